@@ -141,3 +141,16 @@ class PaymentBurstStream(LedgerStream):
 
     def feeds(self) -> dict[str, DataFrame]:
         return {"payments": self.arriving("payments").select("org_id", "created_at", "amount", "delivery_method_id")}
+
+
+STREAMS: dict[str, type[Stream]] = {
+    "review_intake": ReviewIntake,
+    "alert_feed": AlertFeed,
+    "rule_decisions": RuleDecisions,
+    "precision": DailyPrecisionStream,
+    "fraud_confirmations": FraudConfirmationStream,
+    "first_decisions": FirstDecisionStream,
+    "decision_counts": DecisionCountStream,
+    "undecided_payments": UndecidedPaymentStream,
+    "payment_bursts": PaymentBurstStream,
+}
