@@ -69,6 +69,15 @@ def train_review_model(examples: DataFrame) -> PipelineModel:
     return _train(examples.select("names", "amount", "is_fraud"), _REVIEW_NUMBERS, _REVIEW_TOKENS)
 
 
+def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model with its input preparation and load it back, so that what scores is what was saved.
+
+    A freshly trained model also holds on to its session, which cannot always be sent to executors.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `fraud_probability`, which is never null."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))

@@ -38,8 +38,8 @@ def assign_peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
     profiles = checkpointed(profiles)
     logs = [F.log1p(trait) for trait in TRAITS]
     spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
-    payers, means, deviations = profiles.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*spreads)).first()
-    if not payers:
+    means, deviations = profiles.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
+    if not any(deviations):
         return profiles.withColumns({"peer_group": F.lit(0), "distance": F.lit(0.0)})
 
     axes = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]

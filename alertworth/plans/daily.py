@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertworth.operators import precision
+from alertworth.operators import precision, reporting
 from alertworth.operators.joins import side_by_side, stack
 from alertworth.plans import layout
 from alertworth.plans.shared import log_rows
@@ -79,7 +79,7 @@ def report_sections(
     resume: bool = False,
 ) -> DataFrame:
     """Write the analysts' Markdown report and return its sections, a thread per escalated alert. Nothing is sent."""
-    return Run(Tables(spark, data_dir), output_dir, settings).through("report", resume).read(layout.REPORT_SECTIONS)
+    return _sections(Run(Tables(spark, data_dir), output_dir, settings), resume)
 
 
 def chat_delivery(
@@ -95,10 +95,10 @@ def chat_delivery(
     end; running again posts only what has not been delivered. Without a `channel` the messages go
     to the run's outbox folder.
     """
-    folder = open_run(spark, data_dir, output_dir, settings).through("report", resume=True)
-    stored = layout.DELIVERY_RECEIPTS
+    run = open_run(spark, data_dir, output_dir, settings)
+    folder, stored = run.folder, layout.DELIVERY_RECEIPTS
     earlier = (folder.read(stored) if folder.has(stored) else folder.empty(stored)).select("alert_name", "section", "message_id")
-    sections = folder.read(layout.REPORT_SECTIONS).join(earlier, ["alert_name", "section"], "left")
+    sections = _sections(run, resume=True).join(earlier, ["alert_name", "section"], "left")
     channel = channel or OutboxChannel(as_uri(spark, folder.path_of("outbox")))
     folder.write(stored, checkpointed(post_threads(sections, channel, settings.run_date)))
 
@@ -115,6 +115,14 @@ def open_run(spark: SparkSession, data_dir: str, output_dir: str | None, setting
     return Run(tables, f"{output_folder(spark, output_dir)}/{settings.run_date}", settings)
 
 
+def _sections(run: Run, resume: bool) -> DataFrame:
+    """The run's report. One that stopped for lack of payments stores none, but still has that to say."""
+    folder = run.through("report", resume)
+    if run.has_precision:
+        return folder.read(layout.REPORT_SECTIONS)
+    return reporting.report_sections(folder.read(layout.RECOMMENDATIONS), run.settings)
+
+
 def _finish(run: Run, resume: bool) -> RunFolder:
     folder = run.through("report", resume)
     folder.write(layout.RUN_SUMMARY, _summary(folder, run.settings))

@@ -77,6 +77,7 @@ RUN_SUMMARY = StageTable(
 )
 REACH_SKETCHES = StageTable("reach_sketches", "parquet", "alert string, week date, pairs bigint, sketch binary")
 
+REVIEW_MODEL = "review_model"
 FRAUD_MODEL = "fraud_model"
 FRAUD_MODEL_QUALITY = "fraud_model_quality.json"
 CONVERSION_REPORT = "conversion_report.md"

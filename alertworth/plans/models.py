@@ -38,9 +38,9 @@ def fraud_model(
     wide, outcomes = wide_payments(tables), labels.settled_outcomes(tables["payment_labels"])
     is_mature = F.col("p_created_at") < settings.mature_before
 
-    path = folder.path_of(layout.FRAUD_MODEL)
-    classifiers.train_payment_model(wide.where(is_mature).join(outcomes, "payment_id")).write().overwrite().save(path)
-    scored = classifiers.score(PipelineModel.load(path), wide.where(~is_mature)).join(outcomes, "payment_id", "left")
+    trained = classifiers.train_payment_model(wide.where(is_mature).join(outcomes, "payment_id"))
+    model = classifiers.save_and_load(trained, folder.path_of(layout.FRAUD_MODEL))
+    scored = classifiers.score(model, wide.where(~is_mature)).join(outcomes, "payment_id", "left")
     scored = checkpointed(scored.select("payment_id", "is_fraud", "fraud_probability", "m_score"))
 
     areas = classifiers.areas_under_curve(scored, {"model": F.col("fraud_probability"), "stored_score": or_zero("m_score")})
@@ -49,12 +49,15 @@ def fraud_model(
     return scored.drop("m_score")
 
 
-def review_priority_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def review_priority_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Learn from past reviews which alerts signal fraud, and order the unreviewed queue, likeliest fraud first."""
     tables = Tables(spark, data_dir)
     rows = queue.clean_sheet(tables["review_sheet"]).where(queue.has_id()).withColumn("names", split_names("alert_codes"))
     tagged = labels.tag_fraud(rows, tables["payment_labels"])
-    model = classifiers.train_review_model(queue.keep_reviewed(tagged))
+    trained = classifiers.train_review_model(queue.keep_reviewed(tagged))
+    model = classifiers.save_and_load(trained, RunFolder(spark, output_dir).path_of(layout.REVIEW_MODEL))
     waiting = classifiers.score(model, tagged.where(queue.in_scope(settings) & ~queue.is_reviewed()))
     shown = waiting.select("source_file", "row_no", "payment_id", "is_fraud", "fraud_probability")
     return number_rows(shown, [-F.col("fraud_probability"), "source_file", "row_no"], "position")

@@ -21,7 +21,7 @@ from alertworth.functions.times import each_timeframe
 from alertworth.operators import decisions, incremental, labels
 from alertworth.plans import layout
 from alertworth.session import concurrently, sibling_session
-from alertworth.settings import DEFAULTS, Settings
+from alertworth.settings import DEFAULTS, Settings, as_utc
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.sources.scratch import new_folder
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 # What `:end_at` is for a timeframe without an upper bound.
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
 
+_BOUNDS = ("start_at", "end_at")
 _HITS = "job string, payment_id string, hits bigint"
 _JOB_STATES = "job string, url string, timeframe string, name string, failed boolean, error string"
 _TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*+)*+\Z")
@@ -75,7 +76,7 @@ def run_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> tuple[DataF
     just that job. The queries see the tables as views of a separate session.
     """
     spark, scratch = tables.spark, new_folder(tables.spark, "hits")
-    listed = collect_definitions(jobs.withColumns({bound: F.unix_micros(bound) for bound in ("start_at", "end_at")}))
+    listed = collect_definitions(jobs.withColumns({bound: F.col(bound).cast("string") for bound in _BOUNDS}))
     sandbox = sibling_session(spark)
     visible = Tables(sandbox, tables.location)
     for name in INPUT_SCHEMAS:
@@ -96,11 +97,7 @@ def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) ->
     """Store the job's hits, or return why that was not possible."""
     if job.sql_text is None:
         return "the saved query has no text"
-    parameters = {
-        "start_at": F.timestamp_micros(F.lit(job.start_at)),
-        "end_at": F.timestamp_micros(F.lit(job.end_at)),
-        "today": settings.today,
-    }
+    parameters = {"today": settings.today, **{bound: as_utc(datetime.fromisoformat(job[bound])) for bound in _BOUNDS}}
     try:
         payments = _as_subquery(sandbox, job.sql_text, parameters)
         payments.groupBy("payment_id").agg(F.count("*").alias("hits")).withColumn("job", F.lit(job.job)).write.parquet(path)

@@ -119,12 +119,12 @@ class Run:
         return checkpointed(rows.select("payment_id", "alert_codes", "added_at", "reviewed", "risk_status_enum"))
 
     @cached_property
-    def _has_precision(self) -> bool:
+    def has_precision(self) -> bool:
         return not self.folder.read(layout.PRECISION).isEmpty()
 
     def _run_stage(self, stage: str) -> bool:
         """Run a stage and tell whether it succeeded. Only a failed rule conversion lets the run go on."""
-        if stage in _NEED_PRECISION and not self._has_precision:
+        if stage in _NEED_PRECISION and not self.has_precision:
             self._leave_empty(stage, "No reviewed payments are in scope, so no alert was judged.")
             return True
         try:

@@ -51,7 +51,7 @@ class LoopState:
         self._spark = spark
         self._folder: str | None = None
 
-    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def advance(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next state. Returns it with the given aggregates, measured while it was written."""
         observation = Observation()
         measured = rows.observe(observation, *[column.alias(name) for name, column in measures.items()])

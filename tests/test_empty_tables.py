@@ -1,0 +1,21 @@
+"""Every job copes with having nothing to work on."""
+
+import pytest
+
+from alertworth import sql_definitions
+from alertworth.jobs import JOBS
+from tests.support import assert_same_rows, sql_over, write_tables
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in sql_definitions.names():
+        assert_same_rows(result, sql_over(empty_dir).table(name))
+    else:
+        assert result.count() == {"daily_run_resume": 5, "report_sections": 1, "chat_delivery": 1}.get(name, 0)
