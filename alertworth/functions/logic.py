@@ -25,9 +25,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def keys_where(conditions: Mapping[object, Column], key_type: str = "string") -> Column:
-    """The keys whose condition is true, as an array in the mapping's order."""
+    """The keys whose condition is true, as an array in the mapping's order.
+
+    `array_compact` would drop the nulls too, but it makes Spark interpret the conditions instead of compiling them.
+    """
     candidates = F.array(*[F.when(condition, key) for key, condition in conditions.items()])
-    return F.array_compact(candidates.cast(f"array<{key_type}>"))
+    return F.array_except(candidates.cast(f"array<{key_type}>"), F.array(F.lit(None).cast(key_type)))
 
 
 def _balanced(conditions: Sequence[Column], connect: Callable[[Column, Column], Column]) -> Column:

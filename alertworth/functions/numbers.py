@@ -64,11 +64,7 @@ def poisson_weight(*seed: Column | str) -> Column:
     """A Poisson draw with mean 1 that depends only on the seed columns, so a retried task repeats it."""
     draw = F.xxhash64(*seed)
     chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    ceilings = [int((chance - 0.5) * 2**64) for chance in chances]
-    weight = F.when(draw < ceilings[0], 0)
-    for count, ceiling in enumerate(ceilings[1:], start=1):
-        weight = weight.when(draw < ceiling, count)
-    return weight.otherwise(len(ceilings))
+    return sum((draw >= int((chance - 0.5) * 2**64)).cast("int") for chance in chances)
 
 
 def _percent(part: Column | str, whole: Column | str) -> Column:

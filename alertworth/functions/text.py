@@ -14,7 +14,7 @@ WHITE_SPACE = (
 )
 ROUTING_DIGITS = 9
 
-_NAME_EDGE = f"[^,{WHITE_SPACE}]"
+_NAME = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
 def stripped(text: Column | str) -> Column:
@@ -24,8 +24,7 @@ def stripped(text: Column | str) -> Column:
 
 def split_names(cell: Column | str) -> Column:
     """The stripped, non-empty pieces of a comma-separated cell, in written order and with repeats."""
-    piece = f"{_NAME_EDGE}(?:[^,]*{_NAME_EDGE})?"
-    return F.regexp_extract_all(F.coalesce(cell, F.lit("")), F.lit(piece), 0)
+    return F.regexp_extract_all(F.coalesce(cell, F.lit("")), F.lit(_NAME), 0)
 
 
 def join_names(names: Column | str) -> Column:

@@ -200,11 +200,12 @@ def _firing(trees: dict[str, Group | Leaf], is_recent: RecencyTest) -> Column:
 
 def _with_any_alert(rows: DataFrame, firing: Column) -> DataFrame:
     """Keep the rows on which something fires. A filter would evaluate every alert a second time."""
-    return rows.withColumn("alerts", F.explode(F.filter(F.array(firing), lambda names: F.size(names) > 0)))
+    if_any = F.when(F.size("fired") > 0, F.array("fired"))
+    return rows.withColumn("fired", firing).withColumn("alerts", F.explode(if_any))
 
 
 def _bounded(tree: Group | Leaf) -> Group | Leaf:
-    if any(leaf.moves_in_replay for leaf in _leaves(tree)):
+    if _has_moving_leaf(tree):
         return tree
     return Group("and", (Leaf("p_created_at", _RECENCY, timedelta()), tree))
 
@@ -217,17 +218,21 @@ def _could_be_flagged(trees: list[Group | Leaf], settings: Settings) -> Column:
     as_written = counted_back_from(F.lit(settings.today))
     bounding_fields, tests = set(), []
     for tree in trees:
-        own = [leaf for leaf in _required_leaves(tree) if leaf.field.startswith("p_")]
-        bounds = [leaf.field for leaf in own if leaf.moves_in_replay and not leaf.negated]
+        own = [part for part in _required_parts(tree) if all(leaf.field.startswith("p_") for leaf in _leaves(part))]
+        bounds = [part.field for part in own if isinstance(part, Leaf) and part.moves_in_replay and not part.negated]
         if bounds:
             bounding_fields.add(min(bounds))
         else:
-            tests.append(all_of(predicate(leaf, as_written) for leaf in own if not leaf.moves_in_replay))
+            tests.append(all_of(predicate(part, as_written) for part in own if not _has_moving_leaf(part)))
     for field in sorted(bounding_fields):
-        tests += [in_timeframe(F.col(field), timeframe, settings) for timeframe in settings.timeframes]
+        tests[:0] = [in_timeframe(F.col(field), timeframe, settings) for timeframe in settings.timeframes]
     return any_of(tests)
 
 
+def _has_moving_leaf(node: Group | Leaf) -> bool:
+    return any(leaf.moves_in_replay for leaf in _leaves(node))
+
+
 def _leaves(node: Group | Leaf) -> Iterator[Leaf]:
     if isinstance(node, Leaf):
         yield node
@@ -236,13 +241,13 @@ def _leaves(node: Group | Leaf) -> Iterator[Leaf]:
             yield from _leaves(child)
 
 
-def _required_leaves(node: Group | Leaf) -> Iterator[Leaf]:
-    """The leaves that are tied to the root by ANDs alone."""
-    if isinstance(node, Leaf):
-        yield node
-    elif node.kind == "and" and not node.negated:
+def _required_parts(node: Group | Leaf) -> Iterator[Group | Leaf]:
+    """The conditions that are tied to the root by ANDs alone."""
+    if isinstance(node, Group) and node.kind == "and" and not node.negated:
         for child in node.children:
-            yield from _required_leaves(child)
+            yield from _required_parts(child)
+    else:
+        yield node
 
 
 def _build_tree(nodes: list[Row], types: dict[str, DataType]) -> Group | Leaf:

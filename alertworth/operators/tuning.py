@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertworth.functions.numbers import MONEY, poisson_weight, total
@@ -96,17 +96,29 @@ def gate_stability(outcomes: DataFrame, resamples: int, settings: Settings) -> D
     """Per alert and timeframe, the share of Poisson bootstrap resamples of its payers that pass the gate.
 
     Payers are summed first. Their copies per resample are made and added up inside the same task,
-    so the shuffle carries one row per resample and alert, not per payer.
+    so the shuffle carries one row per resample and alert, not per payer. Volume is added up as whole
+    cents in floating point, which is exact at any real volume and much faster than wide decimals.
     """
     keys = ["alert_name", "timeframe"]
     cores = outcomes.sparkSession.sparkContext.defaultParallelism
-    payers = incremental.subtotals(per_alert(outcomes), *keys, "p_org_id").repartition(cores, *keys, "p_org_id")
+    payers = (
+        incremental.subtotals(per_alert(outcomes), *keys, "p_org_id")
+        .withColumn("cents", (F.col("fraud_tpv") * 100).cast("double"))
+        .repartition(cores, *keys, "p_org_id")
+    )
+    weight = F.col("weight")
     resampled = (
         payers.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("weight", poisson_weight("p_org_id", "resample"))
         .groupBy(*keys, "resample")
-        .agg(F.count("*").alias("payers"), *incremental.metric_sums(F.col("weight")))
+        .agg(
+            F.count("*").alias("payers"),
+            F.sum(weight * F.col("label_rows")).alias("manual_review_load"),
+            F.sum(weight * F.col("fraud_rows")).alias("fraud_count"),
+            (F.sum(weight * F.col("cents")) / 100).alias("fraud_tpv"),
+        )
     )
-    passed: Column = F.count_if("passes_threshold")
     gated = incremental.apply_gate(incremental.with_bad_rate(resampled), settings)
-    return gated.groupBy(*keys).agg(F.max("payers").alias("payers"), (passed / resamples).alias("pass_probability"))
+    return gated.groupBy(*keys).agg(
+        F.max("payers").alias("payers"), (F.count_if("passes_threshold") / resamples).alias("pass_probability")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from alertworth.operators import alerts, decisions, facts, incremental, labels, precision, queue
 from alertworth.settings import Settings
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Tables, over_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,8 @@ def precision_of(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def wide_payments(tables: Tables) -> DataFrame:
-    return facts.widen_payments(tables["payments"], tables["organizations"], tables["delivery_methods"])
+    payments = over_all_cores(tables["payments"], "payment_id")
+    return facts.widen_payments(payments, tables["organizations"], tables["delivery_methods"])
 
 
 def first_decisions_of(tables: Tables) -> DataFrame:

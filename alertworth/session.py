@@ -20,6 +20,16 @@ REQUIRED_OPTIONS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Tuning that applies unless the session has chosen otherwise.
+PREFERRED_OPTIONS = {
+    # Judging a payment against every alert costs far more than moving it, so hot keys are split early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # All alerts in one generated method would be too large for the JVM to compile to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 # Options that can only be chosen when the session starts.
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -34,6 +44,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the options that the jobs rely on to an existing session."""
     for key, value in REQUIRED_OPTIONS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_OPTIONS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

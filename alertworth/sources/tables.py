@@ -64,6 +64,12 @@ class Tables:
         return f"{self.location}/{name}.parquet"
 
 
+def over_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
+    """Deal out a table that has fewer splits than the cluster has cores, ahead of costly work on each row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, unique_key)
+
+
 def collect_definitions(definitions: DataFrame, most: int = MAX_DEFINITIONS) -> list[Row]:
     """Bring a table with a row per alert, rule or condition into Python.
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from alertworth.functions.times import parse_time
 from alertworth.sources import xlsx
+from alertworth.sources.tables import over_all_cores
 
 # The decoder travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -56,11 +57,11 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     sheet to about a million rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DECODED))
-    link_column = KEY_COLUMNS["alert_codes"]
+    data_columns, link_column = set(KEY_COLUMNS.values()), KEY_COLUMNS["alert_codes"]
 
     def rows_of(name: str, content: bytes) -> list[tuple]:
         try:
-            rows = xlsx.ActiveSheet(content).rows(link_column)
+            rows = xlsx.ActiveSheet(content).rows(data_columns, link_column)
         except MemoryError:
             raise
         except Exception as error:
@@ -75,7 +76,7 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
                 columns = [list(column) for column in zip(*rows_of(name.as_py(), content.as_py()))]
                 yield from pa.table(columns, schema=schema).to_batches(_ROWS_PER_BATCH)
 
-    return _over_all_cores(workbooks.select("source_file", "content")).mapInArrow(decode, _DECODED)
+    return over_all_cores(workbooks.select("source_file", "content"), "source_file").mapInArrow(decode, _DECODED)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -122,9 +123,3 @@ def audit_headers(decoded: DataFrame) -> DataFrame:
             position.isin(*KEY_COLUMNS.values()).alias("key_column"),
         )
     )
-
-
-def _over_all_cores(workbooks: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so an input of few splits is dealt out to every core."""
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    return workbooks if workbooks.rdd.getNumPartitions() >= cores else workbooks.repartition(cores, "source_file")

@@ -5,16 +5,18 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 # The number formats that ECMA-376 predefines for dates and times.
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ADDRESS = re.compile(r"([A-Z]{1,3})(\d+)")
+_CHUNK_BYTES = 1 << 20
 
 
 class ActiveSheet:
@@ -33,35 +35,38 @@ class ActiveSheet:
 
         _, self._part = related[_relation_id(book.findall("{*}sheets/{*}sheet")[active])]
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        self._strings = [_joined_runs(item) for _, item in self._elements(parts.get("sharedStrings"), "si")]
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
+        shared = self._stream(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()
+        self._strings = [_joined_runs(item) for item in shared]
 
-    def rows(self, link_column: int) -> list[tuple[int, list[str | None], list[int], str | None]]:
+    def rows(
+        self, data_columns: Container[int], link_column: int
+    ) -> list[tuple[int, list[str | None], list[int], str | None]]:
         """Per stored row: its number, its cell texts, the positions that hold dates, and one column's link.
 
-        Dates are given as `yyyy-MM-dd HH:mm:ss.SSS`.
+        Below the first row only `data_columns` are decoded. Dates are given as `yyyy-MM-dd HH:mm:ss.SSS`.
         """
         targets = self._relations(self._part)
         rows, links, row_no = {}, {}, 0
-        for tag, element in self._elements(self._part, "row", "hyperlink"):
-            if tag == "row":
+        for element in self._stream(self._part, "*/{*}sheetData", "*/{*}hyperlinks"):
+            if element.tag.endswith("}row"):
                 row_no = int(element.get("r", row_no + 1))
-                rows[row_no] = self._cells(element)
-            elif _relation_id(element) in targets:
+                rows[row_no] = self._cells(element, None if row_no == 1 else data_columns)
+            elif target := targets.get(_relation_id(element)):
                 corners = [_position(corner) for corner in element.get("ref").split(":")]
                 (left, top), (right, bottom) = corners[0], corners[-1]
                 if left <= link_column <= right:
-                    _, url = targets[_relation_id(element)]
-                    links.update(dict.fromkeys(range(top, min(bottom, row_no) + 1), url))
+                    links.update(dict.fromkeys(range(top, min(bottom, row_no) + 1), target[1]))
         return [(number, texts, dates, links.get(number)) for number, (texts, dates) in rows.items()]
 
-    def _cells(self, row: Element) -> tuple[list[str | None], list[int]]:
+    def _cells(self, row: Element, wanted: Container[int] | None) -> tuple[list[str | None], list[int]]:
         texts, dates, column = {}, [], -1
         for cell in row:
             column = _position(cell.get("r"))[0] if cell.get("r") else column + 1
-            texts[column], is_date = self._cell(cell)
-            if is_date:
-                dates.append(column)
+            if wanted is None or column in wanted:
+                texts[column], is_date = self._cell(cell)
+                if is_date:
+                    dates.append(column)
         return [texts.get(column) for column in range(max(texts, default=-1) + 1)], dates
 
     def _cell(self, cell: Element) -> tuple[str | None, bool]:
@@ -97,24 +102,27 @@ class ActiveSheet:
     def _relations(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and target, by id, of everything that a part of the archive points to."""
         folder, name = posixpath.split(part)
-        relations = {}
-        for _, relation in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        listing, relations = posixpath.join(folder, "_rels", f"{name}.rels"), {}
+        for relation in self._stream(listing, "*") if listing in self._archive.namelist() else ():
             target = relation.get("Target")
             if relation.get("TargetMode") != "External":
                 target = posixpath.normpath(posixpath.join(folder, target)).lstrip("/")
             relations[relation.get("Id")] = (relation.get("Type").rpartition("/")[2], target)
         return relations
 
-    def _elements(self, part: str | None, *tags: str) -> Iterator[tuple[str, Element]]:
-        """Stream the elements with these tags, freeing each afterwards. Only a sheet must be present."""
-        if "row" not in tags and part not in self._archive.namelist():
-            return
+    def _stream(self, part: str, *parent_paths: str) -> Iterator[Element]:
+        """The children of the elements at these paths. Those of the first are dropped once used, chunk by chunk."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                tag = element.tag.rpartition("}")[2]
-                if tag in tags:
-                    yield tag, element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                if (parent := document.find(parent_paths[0])) is not None:
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        for path in parent_paths:
+            yield from document.iterfind(f"{path}/*")
 
 
 def _relation_id(element: Element) -> str | None:
@@ -130,7 +138,7 @@ def _joined_runs(item: Element) -> str:
 
 def _position(address: str) -> tuple[int, int]:
     """Column from 0 and row from 1 of an address such as 'H12'."""
-    letters, digits = re.fullmatch(r"([A-Z]{1,3})(\d+)", address).groups()
+    letters, digits = _ADDRESS.fullmatch(address).groups()
     column = 0
     for letter in letters:
         column = column * 26 + ord(letter) - ord("A") + 1
