@@ -1,7 +1,7 @@
-"""Fraud classifiers: logistic regression on a few numbers and a hashed bag of descriptive tokens.
+"""Fraud classifiers: logistic regression on a few numbers and a bag of descriptive tokens.
 
-The fit is convex and uses every row, so it does not depend on how the input is partitioned. Hashing
-needs no vocabulary, so banks, domains and alert names that were never seen are scored like any other.
+The fit is convex and uses every row, so it does not depend on how the input is partitioned. Missing
+values, and banks, domains or alert names that were never seen, are scored like any other.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,19 +54,21 @@ _PAYMENT_TOKENS = r"""
 _REVIEW_NUMBERS = {"size": "ln(1 + greatest(double(amount), 0))"}
 _REVIEW_TOKENS = "array_append(transform(coalesce(names, array()), name -> 'alert:' || name), 'no amount:' || isnull(amount))"
 
-_HASHED_FEATURES = 1 << 14
+_TOKEN_SLOTS = 1 << 12
 # The inverse variance of the Gaussian prior on each coefficient. It fades as the examples grow.
 _PRIOR_STRENGTH = 2.0
 
 
 def train_payment_model(examples: DataFrame) -> PipelineModel:
     """Learn `is_fraud` from the `PAYMENT_INPUTS` of the wide payment table."""
-    return _train(examples.select(*PAYMENT_INPUTS, "is_fraud"), _PAYMENT_NUMBERS, _PAYMENT_TOKENS)
+    hashed = HashingTF(numFeatures=_TOKEN_SLOTS)
+    return _train(examples.select(*PAYMENT_INPUTS, "is_fraud"), _PAYMENT_NUMBERS, _PAYMENT_TOKENS, hashed)
 
 
 def train_review_model(examples: DataFrame) -> PipelineModel:
     """Learn `is_fraud` from a sheet row's alert `names` and its `amount`."""
-    return _train(examples.select("names", "amount", "is_fraud"), _REVIEW_NUMBERS, _REVIEW_TOKENS)
+    one_slot_each = CountVectorizer(vocabSize=_TOKEN_SLOTS)
+    return _train(examples.select("names", "amount", "is_fraud"), _REVIEW_NUMBERS, _REVIEW_TOKENS, one_slot_each)
 
 
 def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
@@ -97,15 +99,17 @@ def areas_under_curve(rows: DataFrame, scores: Mapping[str, Column]) -> dict[str
     return {**dict.fromkeys(scores), **dict(areas.collect())}
 
 
-def _train(examples: DataFrame, numbers: Mapping[str, str], tokens: str) -> PipelineModel:
+def _train(
+    examples: DataFrame, numbers: Mapping[str, str], tokens: str, encoder: HashingTF | CountVectorizer
+) -> PipelineModel:
     """Add-one smoothing of the base rate keeps the fit defined where a class is absent."""
     smoothing = small_table(examples.sparkSession, [(True,), (False,)], "is_fraud boolean")
     labelled = checkpointed(stack(examples, smoothing).withColumn("label", F.col("is_fraud").cast("double")))
     derived = ", ".join(f"{expression} AS {name}" for name, expression in {**numbers, "tokens": tokens}.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_HASHED_FEATURES, binary=True),
-        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-        LogisticRegression(regParam=_PRIOR_STRENGTH / labelled.count(), standardization=False, maxIter=60, tol=1e-5),
+        encoder.setParams(inputCol="tokens", outputCol="bag", binary=True),
+        VectorAssembler(inputCols=[*numbers, "bag"], outputCol="features"),
+        LogisticRegression(regParam=_PRIOR_STRENGTH / labelled.count(), standardization=False, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(labelled)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -44,8 +46,9 @@ def assign_peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
 
     axes = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = profiles.withColumn("point", F.array(*axes)).withColumn("features", array_to_vector(F.col("point")))
-    starts = [KMeans(k=groups, seed=seed, maxIter=30, tol=1e-2, predictionCol="peer_group") for seed in range(_STARTS)]
-    models = concurrently(profiles.sparkSession, [lambda start=start: start.fit(points) for start in starts])
+    options = {"k": groups, "maxIter": 30, "tol": 1e-2, "solver": "row", "predictionCol": "peer_group"}
+    starts = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(_STARTS)]
+    models = concurrently(profiles.sparkSession, starts)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     point, centre = F.col("point"), F.col("centre")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertworth.functions.logic import is_true
+from alertworth.functions.numbers import or_zero
 from alertworth.functions.times import MICROS_PER_HOUR, micros_between
 from alertworth.operators import decisions as decision_log
 from alertworth.operators.joins import lookup, stack
@@ -24,12 +25,23 @@ class FirstDecisions(MergeStore):
 
     def merge(self, decisions: DataFrame) -> None:
         """Take in decisions that carry their `subcategory`."""
-        self.commit({self.FIRST: decisions})
+        self.commit({self.FIRST: decision_log.earliest_per_entity(decisions)})
 
     def result(self) -> DataFrame:
         return decision_log.mark_incremental(self.read(self.FIRST))
 
 
+def _not_seen_before(decisions: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each decision of a batch once, with its `synced_micros`, unless its id is among those seen.
+
+    Copies of a decision share its sync time, so only the stored ids from the batch's span are read.
+    """
+    arrived = decisions.withColumn("synced_micros", F.unix_micros("synced_at"))
+    earliest, latest = arrived.agg(F.min("synced_micros"), F.max("synced_micros")).first()
+    in_span = seen.where(F.col("synced_micros").between(earliest, latest))
+    return checkpointed(arrived.distinct().join(in_span, "decision_id", "left_anti"))
+
+
 def _add_up_hours(counts: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("decisions", "late_decisions")]
     return counts.groupBy("hour_start", "source", "decision").agg(*sums)
@@ -38,7 +50,7 @@ def _add_up_hours(counts: DataFrame) -> DataFrame:
 class DecisionCounts(MergeStore):
     """Decisions per hour, each counted once however far apart its copies arrive."""
 
-    SEEN = MergedTable("seen", "decision_id bigint, synced_at_micros bigint")
+    SEEN = MergedTable("seen", "decision_id bigint, synced_micros bigint")
     COUNTS = MergedTable(
         "counts",
         "hour_start timestamp, source string, decision string, decisions bigint, late_decisions bigint",
@@ -46,13 +58,8 @@ class DecisionCounts(MergeStore):
     )
 
     def merge(self, decisions: DataFrame) -> None:
-        """Copies of a decision share its sync time, so only stored ids from the batch's span are read."""
-        arrived = decisions.select("decision_id", "created_at", "synced_at", "source", "decision").withColumn(
-            "synced_at_micros", F.unix_micros("synced_at")
-        )
-        earliest, latest = arrived.agg(F.min("synced_at_micros"), F.max("synced_at_micros")).first()
-        seen = self.read(self.SEEN).where(F.col("synced_at_micros").between(earliest, latest))
-        fresh = checkpointed(arrived.distinct().join(seen, "decision_id", "left_anti"))
+        arrived = decisions.select("decision_id", "created_at", "synced_at", "source", "decision")
+        fresh = _not_seen_before(arrived, self.read(self.SEEN))
         self.commit({self.SEEN: fresh, self.COUNTS: decision_log.hourly_counts(fresh)})
 
     def result(self) -> DataFrame:
@@ -71,7 +78,7 @@ class UndecidedPayments(MergeStore):
     def merge(self, payments: DataFrame, decisions: DataFrame) -> None:
         created = payments.select("payment_id", "created_at")
         decided = decisions.select(F.col("entity_id").alias("payment_id"), F.col("created_at").alias("first_decided_at"))
-        self.commit({self.TIMES: stack(created.dropna(), decided.dropna())})
+        self.commit({self.TIMES: _earliest_times(stack(created.dropna(), decided.dropna()))})
 
     def result(self) -> DataFrame:
         in_time = is_true(micros_between("created_at", "first_decided_at") <= MICROS_PER_HOUR)
@@ -79,15 +86,17 @@ class UndecidedPayments(MergeStore):
 
 
 def _latest_revision(periods: DataFrame) -> DataFrame:
-    revision = F.struct("revision", "decision", "valid_from", "valid_to", "decisions", "first_id")
-    latest = periods.groupBy("entity_id", "period_no").agg(F.max(revision).alias("latest"))
-    return latest.select("entity_id", "period_no", "latest.*")
+    key = ("entity_id", "period_no")
+    revision = F.struct("revision", *[name for name in periods.columns if name not in (*key, "revision")])
+    return periods.groupBy(*key).agg(F.max(revision).alias("latest")).select(*key, "latest.*")
 
 
 class DecisionHistory(MergeStore):
     """Each entity's decision states with their validity periods. Merging a batch again changes nothing."""
 
-    LOG = MergedTable("log", "entity_id string, created_at timestamp, decision_id bigint, decision string")
+    LOG = MergedTable(
+        "log", "entity_id string, created_at timestamp, decision_id bigint, decision string, synced_micros bigint"
+    )
     PERIODS = MergedTable(
         "periods",
         """entity_id string, period_no bigint, revision int, decision string, valid_from timestamp,
@@ -101,30 +110,28 @@ class DecisionHistory(MergeStore):
         For rows that arrive in order that is just the open period. More decisions never make fewer
         periods, so the rebuilt ones replace stored ones by number and none has to be deleted.
         """
-        log = self.read(self.LOG)
-        position = F.struct("created_at", "decision_id")
-        arrived = decisions.select(*log.columns).dropna().distinct()
-        fresh = checkpointed(arrived.join(log, log.columns, "left_anti"))
+        log, step = self.read(self.LOG), ["entity_id", "created_at", "decision_id", "decision"]
+        fresh = _not_seen_before(decisions.select(*step, "synced_at").dropna(), log)
 
-        touched = fresh.groupBy("entity_id").agg(F.min(position).alias("changed_from"))
+        position = F.struct("created_at", "decision_id")
         start = F.struct(F.col("valid_from").alias("created_at"), F.col("first_id").alias("decision_id"))
-        reopened = (
-            lookup(self._periods_of(touched), touched, "entity_id", "inner")
-            .where(start < F.col("changed_from"))
+        starts_earlier = start < F.col("changed_from")
+        touched = fresh.groupBy("entity_id").agg(F.min(position).alias("changed_from"))
+        reopened = checkpointed(
+            _latest_revision(lookup(self.parts(self.PERIODS), touched, "entity_id", "inner"))
             .groupBy("entity_id")
-            .agg(F.max(start).alias("resume_at"), (F.max("period_no") - 1).alias("settled"))
+            .agg(
+                F.max(F.when(starts_earlier, start)).alias("resume_at"),
+                F.max(F.when(starts_earlier, F.col("period_no") - 1)).alias("settled"),
+            )
         )
-        resumes = checkpointed(touched.select("entity_id").join(reopened, "entity_id", "left").fillna(0))
 
-        unsettled = lookup(log, resumes, "entity_id", "inner").where(~is_true(position < F.col("resume_at")))
-        rebuilt = decision_log.decision_periods(stack(unsettled.select(*log.columns), fresh))
-        renumbered = lookup(rebuilt, resumes, "entity_id", "inner").withColumns(
-            {"period_no": F.col("period_no") + F.col("settled"), "revision": F.lit(self.batch_count() + 1)}
+        unsettled = lookup(log, reopened, "entity_id", "inner").where(~is_true(position < F.col("resume_at")))
+        rebuilt = decision_log.decision_periods(stack(unsettled, fresh).select(*step))
+        renumbered = lookup(rebuilt, reopened, "entity_id").withColumns(
+            {"period_no": F.col("period_no") + or_zero("settled"), "revision": F.lit(self.batch_count() + 1)}
         )
         self.commit({self.LOG: fresh, self.PERIODS: renumbered})
 
     def result(self) -> DataFrame:
         return self.read(self.PERIODS).drop("revision", "first_id")
-
-    def _periods_of(self, entities: DataFrame) -> DataFrame:
-        return _latest_revision(lookup(self.parts(self.PERIODS), entities, "entity_id", "left_semi"))

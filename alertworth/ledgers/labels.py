@@ -22,7 +22,7 @@ class CurrentLabels(MergeStore):
     LABELS = MergedTable("labels", INPUT_SCHEMAS["payment_labels"], latest_labels)
 
     def merge(self, labels: DataFrame) -> None:
-        self.commit({self.LABELS: labels})
+        self.commit({self.LABELS: latest_labels(labels)})
 
     def result(self) -> DataFrame:
         return self.read(self.LABELS)
@@ -44,10 +44,10 @@ class FraudConfirmations(MergeStore):
     def merge(self, flags: DataFrame, labels: DataFrame) -> None:
         """Take in cleaned, dated sheet rows and labels, and match again the payments that either touches."""
         new_flags = flags.select(*_FLAG_COLUMNS)
-        new_frauds = labels.where("is_fraud").select("payment_id", "labeled_at").dropna()
+        new_frauds = labels.where("is_fraud").select("payment_id", "labeled_at").dropna().distinct()
         touched = stack(new_flags, new_frauds).select("payment_id").distinct()
 
-        frauds = stack(lookup(self.parts(self.FRAUDS), touched, "payment_id", "left_semi"), new_frauds).distinct()
+        frauds = stack(lookup(self.parts(self.FRAUDS), touched, "payment_id", "left_semi"), new_frauds)
         all_flags = stack(self.parts(self.FLAGS), new_flags)
         suspects = lookup(all_flags, frauds.select("payment_id").distinct(), "payment_id", "left_semi")
         confirmed = (

@@ -53,7 +53,7 @@ class ReviewRecords(MergeStore):
         records = rows.where(has_id()).withColumns(
             {"first_added_at": F.col("added_at"), "alerts": split_names("alert_codes"), "sheet_rows": F.lit(1)}
         )
-        self.commit({self.RECORDS: records, self.EXPORTS: exports})
+        self.commit({self.RECORDS: _one_record_per_payment(records), self.EXPORTS: exports})
 
     def log_totals(self) -> None:
         totals = self.read(self.EXPORTS).agg(F.count("*"), total("sheet_rows"), total("without_id")).first()
@@ -99,7 +99,7 @@ class PrecisionTally(MergeStore):
                 .withColumn("pairs", F.col("total_payments") - F.col("fraud_payments"))
             )
             counts, still_open = stack(counts, arrived), arrived.where(F.col("pairs") > 0)
-        self.commit({self.FRAUDS: new_frauds, self._open: still_open, self._counts: counts})
+        self.commit({self.FRAUDS: new_frauds, self._open: still_open, self._counts: self._add_up(counts)})
 
     def result(self, after_batch: int | None = None) -> DataFrame:
         return with_precision(self.read(self._counts, after_batch))

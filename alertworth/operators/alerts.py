@@ -131,10 +131,14 @@ def match_alerts(wide: DataFrame, book: AlertBook, settings: Settings) -> DataFr
     return wide.select(F.explode(firing).alias("alert_name"), "payment_id")
 
 
+def firing_at_creation(book: AlertBook) -> Column:
+    """The names of the alerts that flag a payment when they run on the day it was created."""
+    return _firing(book.trees, counted_back_from(F.date_trunc("day", "p_created_at")))
+
+
 def queue_entries(wide: DataFrame, book: AlertBook) -> DataFrame:
-    """A review-queue entry per flagged payment, judging each payment on the day it was created."""
-    firing = _firing(book.trees, counted_back_from(F.date_trunc("day", "p_created_at")))
-    return _with_any_alert(wide, firing).select(
+    """A review-queue entry per payment that some alert flags on the day it was created."""
+    return _with_any_alert(wide, firing_at_creation(book)).select(
         "payment_id",
         F.col("p_org_id").alias("org_id"),
         F.col("p_amount").alias("amount"),

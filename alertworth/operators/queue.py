@@ -68,18 +68,21 @@ def unique_alerts(queue: DataFrame) -> DataFrame:
     return names.groupBy("alert_name").agg(F.count("*").alias("queue_rows"))
 
 
+def link_mentions(sheet: DataFrame) -> DataFrame:
+    """A row per name in a linked `cell`, whatever the row's id, age or review state, and whether it stands `alone`."""
+    names = split_names("alert_codes")
+    cells = sheet.where(F.col("alert_url").isNotNull()).withColumn("alone", F.size(names) == 1)
+    cell = F.struct("source_file", "row_no", "alert_url")
+    return cells.select(F.explode(names).alias("alert_name"), "alone", cell.alias("cell"))
+
+
 def resolve_links(sheet: DataFrame) -> DataFrame:
-    """One link per alert, from every linked row whatever its id, age or review state.
+    """One link per alert.
 
     A cell has one link however many alerts it names, so only a cell with a single name confirms a
     link, and the last such cell wins. Otherwise the first cell that lists the name is the best guess.
     """
-    names = split_names("alert_codes")
-    mentions = sheet.where(F.col("alert_url").isNotNull()).select(
-        F.explode(names).alias("alert_name"),
-        (F.size(names) == 1).alias("alone"),
-        F.struct("source_file", "row_no", "alert_url").alias("cell"),
-    )
+    mentions = link_mentions(sheet)
     chosen = F.coalesce(F.max(F.when(F.col("alone"), F.col("cell"))), F.min("cell"))
     return mentions.groupBy("alert_name").agg(chosen["alert_url"].alias("url"), F.bool_or("alone").alias("confirmed"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from alertworth.functions.json_values import list_at, parse_document, text_at, value_at
 from alertworth.functions.logic import is_true, keys_where
-from alertworth.functions.numbers import MONEY, money_total, or_zero
+from alertworth.functions.numbers import MONEY, bad_rate_pct, money_total, or_zero
+from alertworth.functions.times import timeframes_holding
 from alertworth.operators import rule_logic
+from alertworth.operators.labels import flag_fraud
 from alertworth.operators.operands import load_json
 from alertworth.settings import Settings
 from alertworth.sources.tables import collect_definitions, small_table
@@ -140,18 +142,39 @@ def apply_rules(entities: DataFrame, book: RuleBook, key: Column | str) -> DataF
     return matches.join(events, "rule_id").select(matches.columns[0], *events.columns)
 
 
-def decide(wide: DataFrame, book: RuleBook) -> DataFrame:
+def decide(wide: DataFrame, book: RuleBook, keep: Sequence[str] = ()) -> DataFrame:
     """Every payment with its matching rules, and the decision of the one with the highest priority."""
     by_precedence = sorted(book.rules, key=lambda rule: (rule.priority is None, -(rule.priority or 0), rule.rule_id))
     ranked_ids = F.lit([rule.rule_id for rule in by_precedence]).cast("array<bigint>")
     decisions = F.map_from_arrays(ranked_ids, F.lit([rule.decision for rule in by_precedence]).cast("array<string>"))
     return (
-        wide.select("payment_id", book.matching_ids().alias("rule_ids"))
+        wide.select("payment_id", *keep, book.matching_ids().alias("rule_ids"))
         .withColumn("top_rule_id", F.get(F.array_intersect(ranked_ids, "rule_ids"), 0))
         .withColumn("decision", decisions[F.col("top_rule_id")])
     )
 
 
+def performance(wide: DataFrame, labels: DataFrame, book: RuleBook, settings: Settings) -> DataFrame:
+    """Per rule and timeframe: the payments it matches, those it decides by priority, and the fraud in each."""
+    in_timeframes = wide.withColumn("timeframe", F.explode(timeframes_holding(F.col("p_created_at"), settings)))
+    decided = flag_fraud(decide(in_timeframes, book, keep=["timeframe"]), labels)
+    is_fraud, decisive = F.col("is_fraud"), F.col("rule_id") == F.col("top_rule_id")
+    counts = (
+        decided.withColumn("rule_id", F.explode_outer("rule_ids"))
+        .groupBy("rule_id", "timeframe")
+        .agg(
+            F.count("*").alias("matched"),
+            F.count_if(is_fraud).alias("matched_fraud"),
+            F.count_if(decisive).alias("decided"),
+            F.count_if(decisive & is_fraud).alias("decided_fraud"),
+        )
+    )
+    rows = [(rule.rule_id, frame.name, rule.decision) for rule in book.rules for frame in settings.timeframes]
+    listed = small_table(wide.sparkSession, rows, "rule_id bigint, timeframe string, decision string")
+    complete = listed.join(counts, ["rule_id", "timeframe"], "left").fillna(0)
+    return complete.withColumn("bad_rate_pct", bad_rate_pct("matched_fraud", "matched"))
+
+
 def leaf_outcomes(wide: DataFrame, book: RuleBook) -> DataFrame:
     """How many payments make each leaf true, false and unknown, from one scan for all rules."""
     leaves = [

@@ -12,26 +12,28 @@ from alertworth.functions.times import MICROS_PER_SECOND, micros_between, week_s
 from alertworth.operators.decisions import first_decision_times
 from alertworth.operators.joins import stack
 
-# 2^14 registers give a standard error of 0.8%, in at most 16 kB.
-_REGISTER_BITS = 14
+# Keeping the 2^14 least hashes gives a standard error of 0.8%, in about 128 kB.
+_KEPT_HASHES_LOG2 = 14
 # Percentiles are off by at most one rank in this many.
 _PERCENTILE_ACCURACY = 10_000
 _PERCENTILES = (50, 90, 99)
 
 
 def weekly_reach_sketches(pairs: DataFrame) -> DataFrame:
-    """Per alert and `week`: the exact number of pairs, and a HyperLogLog `sketch` of their payments."""
+    """Per alert and `week`: the exact number of pairs, and a theta `sketch` of their payments.
+
+    Unlike HyperLogLog's, a merged theta sketch's estimate does not depend on the order of the rows.
+    """
     return pairs.groupBy("alert", week_start("added_at").alias("week")).agg(
-        F.count("*").alias("pairs"), F.hll_sketch_agg("payment_id", _REGISTER_BITS).alias("sketch")
+        F.count("*").alias("pairs"), F.theta_sketch_agg("payment_id", _KEPT_HASHES_LOG2).alias("sketch")
     )
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Distinct payments per alert and week, and over 'all' weeks, from the sketches alone."""
     periods = sketches.withColumn("period", F.explode(F.array(F.col("week").cast("string"), F.lit("all"))))
-    return periods.groupBy("alert", "period").agg(
-        F.sum("pairs").alias("pairs"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_payments")
-    )
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _KEPT_HASHES_LOG2))
+    return periods.groupBy("alert", "period").agg(F.sum("pairs").alias("pairs"), estimate.alias("distinct_payments"))
 
 
 def decision_latency(payments: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from alertworth.operators import decisions, labels, precision, queue, reconciliation, reviews, sketches
+from alertworth.operators import decisions, definitions, labels, precision, queue, reconciliation, reviews, sketches
 from alertworth.plans import layout
-from alertworth.plans.shared import first_decisions_of
+from alertworth.plans.shared import Replay, first_decisions_of
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.tables import Tables
@@ -74,6 +75,30 @@ def decision_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.overturns(tables["decisions"], tables["payments"], tables["payment_labels"])
 
 
+def alert_name_variants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find names in the queue that differ only in case, spacing or punctuation and so split an alert's precision."""
+    rows = queue.scope_queue(Tables(spark, data_dir)["review_sheet"], settings)
+    return definitions.name_variants(queue.unique_alerts(rows))
+
+
+def alert_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find alerts whose link is dead, only guessed, contested, or leads to a query of another name."""
+    tables = Tables(spark, data_dir)
+    return definitions.link_doubts(tables["review_sheet"], tables["saved_queries"])
+
+
+def alert_definition_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check that each alert's stored conditions flag the recent payments that the sheet lists under its name.
+
+    Precision is measured on the sheet and incremental value on the conditions, so where the two part
+    the daily run judges two different alerts as one.
+    """
+    tables = Tables(spark, data_dir)
+    replay = Replay(tables, settings)
+    recent = replay.wide.where(F.col("p_created_at") >= settings.cutoff(settings.scope_days))
+    return definitions.drift(recent, replay.book, tables["review_sheet"])
+
+
 def approx_alert_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the distinct payments each alert flags per week and overall, from stored weekly sketches."""
     folder = RunFolder(spark, output_dir)

@@ -50,6 +50,13 @@ def organization_rule_matches(spark: SparkSession, data_dir: str, settings: Sett
     return rules.with_payment_volume(matches.drop("subcategory", "mos"), tables["payments"])
 
 
+def rule_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge the stored payment rules like alerts, to find those that never decide or that approve fraud."""
+    tables = Tables(spark, data_dir)
+    wide = wide_payments(tables)
+    return rules.performance(wide, tables["payment_labels"], _rule_book(tables, "payment", wide, settings), settings)
+
+
 def alert_gain_over_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure what each alert would catch that the stored payment rules do not already hold or decline."""
     tables = Tables(spark, data_dir)

@@ -36,7 +36,8 @@ STAGES = {
     "report": (layout.REPORT_SECTIONS, layout.RECOMMENDATIONS),
 }
 
-_NEED_PRECISION = ("incremental_value", "rule_candidates", "report")
+# These two need only the sheet and run side by side. The others each wait for the one before.
+_FROM_SHEET = ("precision", "alert_queries")
 
 
 def store_precision(rows: DataFrame, labels: DataFrame, folder: RunFolder, settings: Settings) -> None:
@@ -94,12 +95,12 @@ class Run:
         self.reused = [stage for stage in wanted if stage in complete]
         self._record(complete)
 
-        unbroken = True
-        for stage in wanted[len(self.reused) :]:
-            log.info("Stage %s of run %s", stage, self.settings.run_date)
-            unbroken = self._run_stage(stage) and unbroken
+        unbroken, pending = True, wanted[len(self.reused) :]
+        from_sheet = [stage for stage in pending if stage in _FROM_SHEET]
+        for step in filter(None, [from_sheet, *([stage] for stage in pending[len(from_sheet) :])]):
+            unbroken = self._run_step(step) and unbroken
             if unbroken:
-                complete.append(stage)
+                complete += step
                 self._record(complete)
         return self.folder
 
@@ -113,28 +114,25 @@ class Run:
             catalog = self.tables["feature_catalog"]
         return checkpointed(conversion.map_conditions(self.tables["alert_conditions"], catalog, self.settings))
 
-    @cached_property
-    def _queue(self) -> DataFrame:
-        rows = queue.scope_queue(self.tables["review_sheet"], self.settings)
-        return checkpointed(rows.select("payment_id", "alert_codes", "added_at", "reviewed", "risk_status_enum"))
-
     @cached_property
     def has_precision(self) -> bool:
         return not self.folder.read(layout.PRECISION).isEmpty()
 
-    def _run_stage(self, stage: str) -> bool:
-        """Run a stage and tell whether it succeeded. Only a failed rule conversion lets the run go on."""
-        if stage in _NEED_PRECISION and not self.has_precision:
-            self._leave_empty(stage, "No reviewed payments are in scope, so no alert was judged.")
-            return True
+    def _run_step(self, step: list[str]) -> bool:
+        """Run the stages and tell whether they succeeded. Only a failed rule conversion lets the run go on."""
+        stage = step[0]
+        log.info("Run %s: %s", self.settings.run_date, " and ".join(step))
         try:
-            {
-                "precision": self._store_precision,
-                "alert_queries": self._store_alert_queries,
-                "incremental_value": self._store_incremental_value,
-                "rule_candidates": self._store_rule_candidates,
-                "report": self._store_report,
-            }[stage]()
+            if stage in _FROM_SHEET:
+                self._store_from_sheet(step)
+            elif not self.has_precision:
+                self._leave_empty(stage, "No reviewed payments are in scope, so no alert was judged.")
+            elif stage == "incremental_value":
+                self._store_incremental_value()
+            elif stage == "rule_candidates":
+                self._store_rule_candidates()
+            else:
+                self._store_report()
         except Exception as error:
             if stage != "rule_candidates":
                 self._write_report([f"The run failed at the {stage} stage and needs a manual check."])
@@ -145,11 +143,14 @@ class Run:
             return False
         return True
 
-    def _store_precision(self) -> None:
-        store_precision(self._queue, self.tables["payment_labels"], self.folder, self.settings)
-
-    def _store_alert_queries(self) -> None:
-        store_alert_queries(self._queue, self.tables, self.folder)
+    def _store_from_sheet(self, stages: list[str]) -> None:
+        scoped = queue.scope_queue(self.tables["review_sheet"], self.settings)
+        rows = checkpointed(scoped.select("payment_id", "alert_codes", "added_at", "reviewed", "risk_status_enum"))
+        actions = {
+            "precision": lambda: store_precision(rows, self.tables["payment_labels"], self.folder, self.settings),
+            "alert_queries": lambda: store_alert_queries(rows, self.tables, self.folder),
+        }
+        concurrently(self.spark, [actions[stage] for stage in stages])
 
     def _store_incremental_value(self) -> None:
         precise = precision.qualifying_alerts(self.folder.read(layout.PRECISION), self.settings)

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Split the rows into `count` batches of similar size by a numeric position, nulls going first.
+def batch_bounds(rows: DataFrame, position: Column, count: int) -> list[float]:
+    """The positions, numbers or times, that divide the rows into `count` batches of similar size."""
+    shares = [index / count for index in range(1, count)]
+    positions = rows.select(position.cast("double").alias("position"))
+    return positions.approxQuantile("position", shares, 0.01) or [0.0] * len(shares)
 
-    Every row is in exactly one batch, and rows with the same position are in the same one.
-    """
-    if count == 1:
+
+def split_at(rows: DataFrame, position: Column, bounds: Sequence[float]) -> list[DataFrame]:
+    """Every row in exactly one batch, nulls going first. Rows with the same position stay together."""
+    if not bounds:
         return [rows]
-    position = position.cast("double")
-    shares = [index / count for index in range(1, count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01) or [0.0] * len(shares)
+    cuts = [F.lit(bound).cast(rows.select(position).schema[0].dataType) for bound in bounds]
     return [
         rows.where(position.isNull() | (position <= cuts[0])),
         *[rows.where((position > lower) & (position <= upper)) for lower, upper in pairwise(cuts)],
         rows.where(position > cuts[-1]),
     ]
+
+
+def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    return split_at(rows, position, batch_bounds(rows, position, count))

@@ -60,15 +60,16 @@ class MergeStore:
         return self._scan(table, 0, self.batch_count() if after_batch is None else after_batch)
 
     def commit(self, changes: Mapping[MergedTable, DataFrame]) -> None:
-        """Add a batch to every table of the store, all or nothing."""
+        """Add a batch to every table of the store, all or nothing. Its rows are stored as given."""
         batch = self.batch_count() + 1
 
         def write(table: MergedTable, rows: DataFrame) -> None:
             schema = StructType.fromDDL(table.schema)
             rows = rows.to(schema)
             if _span(batch) > 1:
-                rows = rows.unionByName(self._scan(table, batch - _span(batch), batch - 1))
-            files.write_table(table.combine(rows).to(schema), f"{self._folder(batch)}/{table.name}", "parquet")
+                absorbed = self._scan(table, batch - _span(batch), batch - 1)
+                rows = table.combine(rows.unionByName(absorbed)).to(schema)
+            files.write_table(rows, f"{self._folder(batch)}/{table.name}", "parquet")
 
         concurrently(self.spark, [partial(write, table, rows) for table, rows in changes.items()])
         filesystem.write_text(self.spark, f"{self._folder(batch)}/{_MARKER}", "")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from alertworth.operators.joins import stack
 from alertworth.session import concurrently
 from alertworth.settings import DEFAULTS, Settings
-from alertworth.sources.batches import in_batches
+from alertworth.sources.batches import batch_bounds, split_at
 from alertworth.sources.merge_store import MergeStore
 from alertworth.sources.run_folder import RunFolder, StageTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
@@ -97,7 +98,7 @@ class Stream(ABC):
         folder = output_folder(tables.spark, output_dir)
         landing = RunFolder(tables.spark, f"{folder}/landing")
         stream = cls(tables, landing.path, folder, settings)
-        batches = {name: in_batches(tables[name], F.col(ARRIVAL_TIMES[name]), deliveries) for name in cls.inputs}
+        batches = {name: _deliveries(tables, name, deliveries, landing) for name in cls.inputs}
 
         def deliver(name: str, index: int) -> None:
             delivery = StageTable(f"{name}/delivery-{index}", "parquet", INPUT_SCHEMAS[name])
@@ -133,3 +134,11 @@ class LedgerStream(Stream):
 
     def result(self) -> DataFrame:
         return self.ledger(self.spark, self.output.path_of("ledger")).result()
+
+
+def _deliveries(tables: Tables, name: str, count: int, landing: RunFolder) -> list[DataFrame]:
+    """A table's history in order of arrival. The estimated bounds are kept, so that a second start cuts alike."""
+    arrival, record = F.col(ARRIVAL_TIMES[name]), f"{name}-bounds.json"
+    if not landing.read_text(record):
+        landing.write_text(record, json.dumps(batch_bounds(tables[name], arrival, count)))
+    return split_at(tables[name], arrival, json.loads(landing.read_text(record)))

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from alertworth.operators import sketches
 from alertworth.plans import monitoring, tuning
 from tests.support import rows_of, sql_over
 
@@ -25,6 +26,16 @@ def test_alert_reach(spark, folder):
         assert found == wanted and abs(estimate - distinct) <= max(2, 0.05 * distinct)
 
 
+def test_large_reach_is_close_and_ignores_order_and_repeats(spark):
+    def estimates(ids) -> list[tuple]:
+        pairs = ids.selectExpr("'A' AS alert", "string(id) AS payment_id", "timestamp_seconds(id % 2 * 1e6) AS added_at")
+        return rows_of(sketches.estimate_reach(sketches.weekly_reach_sketches(pairs)), "period distinct_payments")
+
+    in_order = estimates(spark.range(200_000, numPartitions=1))
+    assert [estimate for _, estimate in in_order] == pytest.approx([100_000, 100_000, 200_000], rel=0.05)
+    assert estimates(spark.range(199_999, -1, -1, numPartitions=7).union(spark.range(500))) == in_order
+
+
 def test_decision_latency(spark, folder):
     exact = """
         SELECT date_trunc('week', created_at)::DATE, coalesce(delivery_type, 'unknown'),
