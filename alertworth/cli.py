@@ -75,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="Run a stream on the files that arrive in a landing folder.")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--landing", required=True, help="folder with a subfolder of Parquet files per streamed table")
-    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise catch up and stop")
+    follow.add_argument(
+        "--every", help="keep running at this interval, such as '1 minute'; otherwise catch up and stop"
+    )
     _add_common_options(follow, with_settings=True)
     return parser
 
@@ -86,7 +88,9 @@ def _add_common_options(command: argparse.ArgumentParser, with_settings: bool) -
     add("--output", dest="output_dir", required=True, help="folder to write to")
     add("--master", help="Spark master, if not set by spark-submit")
     if with_settings:
-        add("--as-of", type=datetime.fromisoformat, required=True, help="the run's instant; UTC unless it has an offset")
+        add(
+            "--as-of", type=datetime.fromisoformat, required=True, help="the run's instant; UTC unless it has an offset"
+        )
         add("--scope-days", type=int, help="how far back sheet rows enter the review queue")
         add("--windows", type=trailing_window, nargs="+", metavar="NAME=DAYS", help="the precision windows")
         add("--min-precision-pct", type=float, help="the precision an alert needs to be replayed")

@@ -18,5 +18,7 @@ def calibrate(scored: DataFrame) -> DataFrame:
         scored.groupBy("score").agg(F.count("*").alias("payments"), F.count_if("is_fraud").alias("fraud_payments"))
     ).dropna()
     rates = counts.withColumn("rate", F.col("fraud_payments") / F.col("payments"))
-    fit = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="payments", predictionCol="calibrated_rate")
+    fit = IsotonicRegression(
+        featuresCol="score", labelCol="rate", weightCol="payments", predictionCol="calibrated_rate"
+    )
     return fit.fit(rates).transform(counts)

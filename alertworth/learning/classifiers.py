@@ -45,14 +45,18 @@ _PAYMENT_TOKENS = r"""
             'hour:' || hour(p_created_at) div 3, 'whole thousands:' || (p_amount % 1000 = 0),
             'under a round limit:' || (p_amount % 5000 >= 4700),
             'no score:' || isnull(m_score), 'no identity:' || isnull(m_ip_identity_score)),
-        transform(array(2, 5, 10, 20), days -> if(datediff(p_created_at, dm_created_at) < days, 'payee<' || days, NULL)),
-        transform(array(15, 30, 60, 120), days -> if(datediff(p_created_at, o_created_at) < days, 'payer<' || days, NULL)),
-        transform(array(1, 2, 4), days -> if(datediff(p_scheduled_at, p_created_at) < days, 'leaves<' || days, NULL)),
+        transform(array(2, 5, 10, 20),
+            days -> if(datediff(p_created_at, dm_created_at) < days, 'payee<' || days, NULL)),
+        transform(array(15, 30, 60, 120),
+            days -> if(datediff(p_created_at, o_created_at) < days, 'payer<' || days, NULL)),
+        transform(array(1, 2, 4),
+            days -> if(datediff(p_scheduled_at, p_created_at) < days, 'leaves<' || days, NULL)),
         transform(coalesce(p_tags, array()), tag -> 'tag:' || tag),
         transform(regexp_extract_all(lower(coalesce(p_memo, '')), '\\p{L}+', 0), word -> 'memo:' || word)))"""
 
 _REVIEW_NUMBERS = {"size": "ln(1 + greatest(double(amount), 0))"}
-_REVIEW_TOKENS = "array_append(transform(coalesce(names, array()), name -> 'alert:' || name), 'no amount:' || isnull(amount))"
+_REVIEW_TOKENS = """
+    array_append(transform(coalesce(names, array()), name -> 'alert:' || name), 'no amount:' || isnull(amount))"""
 
 _TOKEN_SLOTS = 1 << 12
 # The inverse variance of the Gaussian prior on each coefficient. It fades as the examples grow.
@@ -82,7 +86,9 @@ def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `fraud_probability`, which is never null."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
+    return model.transform(rows).select(
+        *rows.columns, vector_to_array(F.col("probability"))[1].alias("fraud_probability")
+    )
 
 
 def areas_under_curve(rows: DataFrame, scores: Mapping[str, Column]) -> dict[str, float | None]:

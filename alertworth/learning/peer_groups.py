@@ -44,7 +44,9 @@ def assign_peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
     if not any(deviations):
         return profiles.withColumns({"peer_group": F.lit(0), "distance": F.lit(0.0)})
 
-    axes = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
+    axes = [
+        (log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)
+    ]
     points = profiles.withColumn("point", F.array(*axes)).withColumn("features", array_to_vector(F.col("point")))
     options = {"k": groups, "maxIter": 30, "tol": 1e-2, "solver": "row", "predictionCol": "peer_group"}
     starts = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(_STARTS)]
@@ -52,7 +54,11 @@ def assign_peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     point, centre = F.col("point"), F.col("centre")
-    centres = assigned.groupBy("peer_group").agg(F.array(*[F.avg(point[axis]) for axis in range(len(axes))]).alias("centre"))
+    centres = assigned.groupBy("peer_group").agg(
+        F.array(*[F.avg(point[axis]) for axis in range(len(axes))]).alias("centre")
+    )
     distance = F.sqrt(sum((point[axis] - centre[axis]) ** 2 for axis in range(len(axes))))
     # One row per group.
-    return assigned.join(F.broadcast(centres), "peer_group").select(*profiles.columns, "peer_group", distance.alias("distance"))
+    return assigned.join(F.broadcast(centres), "peer_group").select(
+        *profiles.columns, "peer_group", distance.alias("distance")
+    )

@@ -45,7 +45,9 @@ def learn_rules(examples: DataFrame, facts: Mapping[str, Fact], settings: Settin
     examples = checkpointed(examples.select("training", "is_fraud", *sorted({fact.field for fact in facts.values()})))
     leaves = _candidate_leaves(examples.where("training AND is_fraud"), facts)
     outcomes = [rule_logic.leaf_outcome(leaf, facts, settings.today) for leaf in leaves]
-    tested = checkpointed(examples.select("training", "is_fraud", F.array(*outcomes).cast("array<boolean>").alias("holds")))
+    tested = checkpointed(
+        examples.select("training", "is_fraud", F.array(*outcomes).cast("array<boolean>").alias("holds"))
+    )
     training = tested.where("training")
 
     pool = _search(training, leaves, settings.gate.min_rate)
@@ -110,7 +112,9 @@ def _search(training: DataFrame, leaves: Sequence[dict], min_rate_pct: float) ->
             .select("stem", "is_fraud", F.posexplode("holds").alias("leaf", "held"))
             .where("held")
             .groupBy("stem", "leaf")
-            .agg((100 * F.count_if("is_fraud") - min_rate_pct * F.count("*")).alias("merit"), F.count("*").alias("load"))
+            .agg(
+                (100 * F.count_if("is_fraud") - min_rate_pct * F.count("*")).alias("merit"), F.count("*").alias("load")
+            )
             .where(F.col("load") >= MIN_LOAD)
         )
         best: dict[tuple[str, ...], tuple[LeafNumbers, float]] = {}

@@ -77,7 +77,9 @@ class UndecidedPayments(MergeStore):
 
     def merge(self, payments: DataFrame, decisions: DataFrame) -> None:
         created = payments.select("payment_id", "created_at")
-        decided = decisions.select(F.col("entity_id").alias("payment_id"), F.col("created_at").alias("first_decided_at"))
+        decided = decisions.select(
+            F.col("entity_id").alias("payment_id"), F.col("created_at").alias("first_decided_at")
+        )
         self.commit({self.TIMES: _earliest_times(stack(created.dropna(), decided.dropna()))})
 
     def result(self) -> DataFrame:

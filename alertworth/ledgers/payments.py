@@ -22,7 +22,9 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
 def _latest_revision(runs: DataFrame) -> DataFrame:
     """A withdrawn run has no payments, so it loses against a run rebuilt in the same revision."""
     revision = F.struct("revision", "payments", "last_at", "total_amount", "payees")
-    return runs.groupBy("org_id", "first_at").agg(F.max(revision).alias("latest")).select("org_id", "first_at", "latest.*")
+    return runs.groupBy("org_id", "first_at").agg(F.max(revision).alias("latest")).select(
+        "org_id", "first_at", "latest.*"
+    )
 
 
 def _earliest_per_payer(spans: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ class ReviewRecords(MergeStore):
         """Take in whole exports. Those loaded before are recognised by name and left out."""
         loaded = self.read(self.EXPORTS).select("source_file")
         rows = clean_sheet(lookup(sheet, loaded, "source_file", "left_anti"))
-        exports = rows.groupBy("source_file").agg(F.count("*").alias("sheet_rows"), F.count_if(~has_id()).alias("without_id"))
+        exports = rows.groupBy("source_file").agg(
+            F.count("*").alias("sheet_rows"), F.count_if(~has_id()).alias("without_id")
+        )
         records = rows.where(has_id()).withColumns(
             {"first_added_at": F.col("added_at"), "alerts": split_names("alert_codes"), "sheet_rows": F.lit(1)}
         )
@@ -76,7 +78,9 @@ class PrecisionTally(MergeStore):
         super().__init__(spark, path)
         self._group = StructType.fromDDL(group_schema).names
         self._open = MergedTable("open_pairs", f"payment_id string, {group_schema}, pairs bigint")
-        self._counts = MergedTable("counts", f"{group_schema}, total_payments bigint, fraud_payments bigint", self._add_up)
+        self._counts = MergedTable(
+            "counts", f"{group_schema}, total_payments bigint, fraud_payments bigint", self._add_up
+        )
 
     def merge(self, pairs: DataFrame | None, labels: DataFrame) -> None:
         """Take in new labels and, if there are any, new reviewed pairs that carry the group columns."""
@@ -105,4 +109,6 @@ class PrecisionTally(MergeStore):
         return with_precision(self.read(self._counts, after_batch))
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._group).agg(*[F.sum(name).alias(name) for name in ("total_payments", "fraud_payments")])
+        return counts.groupBy(*self._group).agg(
+            *[F.sum(name).alias(name) for name in ("total_payments", "fraud_payments")]
+        )

@@ -63,12 +63,18 @@ def distance_to_marked(marked_payers: DataFrame, holdings: DataFrame) -> DataFra
         passes += 1
 
         frontier = reached.where("improved")
-        at_accounts = lookup(shared, frontier, "org_id", "inner").groupBy("account_ref").agg(F.min(route).alias("route"))
-        offers = lookup(shared, at_accounts, "account_ref", "inner").select("org_id", "route.*", F.lit(1).alias("length"))
+        at_accounts = lookup(shared, frontier, "org_id", "inner").groupBy("account_ref").agg(
+            F.min(route).alias("route")
+        )
+        offers = lookup(shared, at_accounts, "account_ref", "inner").select(
+            "org_id", "route.*", F.lit(1).alias("length")
+        )
         if shortcuts is not None:
             leaps = frontier.join(shortcuts, "org_id").withColumn("org_id", F.col("target"))
             offers = stack(offers, leaps.select(*offers.columns))
-        routes = stack(reached.withColumn("improved", F.lit(False)), offers.withColumn("hops", F.col("hops") + F.col("length")))
+        routes = stack(
+            reached.withColumn("improved", F.lit(False)), offers.withColumn("hops", F.col("hops") + F.col("length"))
+        )
         reached = routes.groupBy("org_id").agg(F.min(route).alias("route")).select("org_id", "route.*")
 
 
@@ -144,10 +150,14 @@ def _chain_shortcuts(links: DataFrame) -> DataFrame:
         if measured["longest"] <= 2 * length:
             return leaps.select("org_id", "target", "length")
         longest = leaps.where(F.col("length") == length)
-        onward = longest.select(F.col("org_id").alias("target"), F.struct("second", "next_to_last", "target").alias("on"))
+        onward = longest.select(
+            F.col("org_id").alias("target"), F.struct("second", "next_to_last", "target").alias("on")
+        )
         length *= 2
         doubled = longest.join(onward, "target").where(F.col("on.second") != F.col("next_to_last"))
-        leaps = stack(leaps, doubled.select("org_id", "second", "on.next_to_last", "on.target", F.lit(length).alias("length")))
+        leaps = stack(
+            leaps, doubled.select("org_id", "second", "on.next_to_last", "on.target", F.lit(length).alias("length"))
+        )
 
 
 def _solve_risk(linked: DataFrame, shared: DataFrame, tolerance: float) -> DataFrame:

@@ -60,7 +60,9 @@ def review_backlog(sheet: DataFrame) -> DataFrame:
     """
     opened_on = F.to_date("added_at")
     closed_on = F.when(F.col("reviewed") != "", F.greatest(opened_on, F.to_date(parse_time("date_reviewed"))))
-    stays = dated_rows(sheet).where(~review_declined()).select(opened_on.alias("opened_on"), closed_on.alias("closed_on"))
+    stays = dated_rows(sheet).where(~review_declined()).select(
+        opened_on.alias("opened_on"), closed_on.alias("closed_on")
+    )
     closes = F.col("end") == 1
     active_days = (
         stays.select("opened_on", F.posexplode(F.array("opened_on", "closed_on")).alias("end", "active_day"))
@@ -73,7 +75,9 @@ def review_backlog(sheet: DataFrame) -> DataFrame:
         )
     )
     growth = F.col("opened") - F.col("closed")
-    in_order = OrderedRows.of(active_days, [], ["active_day"]).look_back({"waiting": growth}, {"previous": "active_day"})
+    in_order = OrderedRows.of(active_days, [], ["active_day"]).look_back(
+        {"waiting": growth}, {"previous": "active_day"}
+    )
     days_since_previous = F.sequence(F.coalesce(F.date_add("previous", 1), "active_day"), "active_day")
 
     def if_active(figure: Column, otherwise: int | None = 0) -> Column:

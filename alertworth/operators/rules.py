@@ -119,7 +119,9 @@ def validate_rules(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def load_rules(rules: DataFrame, catalog: DataFrame, entity_type: str, fields: StructType, settings: Settings) -> RuleBook:
+def load_rules(
+    rules: DataFrame, catalog: DataFrame, entity_type: str, fields: StructType, settings: Settings
+) -> RuleBook:
     """Validate the rules for one kind of entity and prepare them for a table with these fields."""
     checked = collect_definitions(validate_rules(rules.where(F.col("entity_type") == entity_type), catalog))
     book = RuleBook([], {}, rule_logic.load_facts(catalog, fields), settings.today)
@@ -200,7 +202,9 @@ def leaf_outcomes(wide: DataFrame, book: RuleBook) -> DataFrame:
 
 def with_payment_volume(matches: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the number and the summed amount of the payments of each row's organization."""
-    volume = payments.groupBy("org_id").agg(F.count("*").alias("payments"), money_total("amount").alias("payment_amount"))
+    volume = payments.groupBy("org_id").agg(
+        F.count("*").alias("payments"), money_total("amount").alias("payment_amount")
+    )
     return matches.join(volume, "org_id", "left").withColumns(
         {"payments": or_zero("payments"), "payment_amount": or_zero("payment_amount").cast(MONEY)}
     )

@@ -27,7 +27,9 @@ def takeover_hits(payments: DataFrame, decisions: DataFrame, min_score: float, s
 
     def per_timeframe(rows: DataFrame, time: str) -> DataFrame:
         since = min(frame.start(settings.today) for frame in settings.timeframes)
-        return rows.where(F.col(time) >= since).withColumn("timeframe", F.explode(timeframes_holding(F.col(time), settings)))
+        return rows.where(F.col(time) >= since).withColumn(
+            "timeframe", F.explode(timeframes_holding(F.col(time), settings))
+        )
 
     scores = (
         per_timeframe(decisions.where(F.col("takeover_score") >= min_score), "synced_at")
@@ -87,7 +89,9 @@ def payments_after_silence(payments: DataFrame, min_idle_days: int) -> DataFrame
         .withColumn("idle_days", idle_days)
         .where(F.col("idle_days") >= min_idle_days)
     )
-    return lookup(timed, awakenings, ["org_id", "created_at"], "inner").select(*timed.columns, "previous_at", "idle_days")
+    return lookup(timed, awakenings, ["org_id", "created_at"], "inner").select(
+        *timed.columns, "previous_at", "idle_days"
+    )
 
 
 def volume_spikes(

@@ -62,7 +62,9 @@ def segment_metrics(outcomes: DataFrame) -> DataFrame:
     )
     levels = {"both": segments, "delivery_type": segments[:1], "create_origin": segments[1:], "total": []}
     groups = [
-        F.struct(F.lit(level).alias("level"), *[name if name in kept else F.lit("(all)").alias(name) for name in segments])
+        F.struct(
+            F.lit(level).alias("level"), *[name if name in kept else F.lit("(all)").alias(name) for name in segments]
+        )
         for level, kept in levels.items()
     ]
     figures = [name for name in finest.columns if name not in segments]

@@ -65,7 +65,9 @@ def candidate_backtest(spark: SparkSession, data_dir: str, settings: Settings =
     """Check each converted rule against its alert over all history: what dropped conditions add or lose."""
     tables = Tables(spark, data_dir)
     replay, trees = Replay(tables, settings), conversion.rule_trees(_mapped(tables, settings))
-    return comparison.backtest(replay.wide, tables["payment_labels"], replay.book, trees, tables["feature_catalog"], settings)
+    return comparison.backtest(
+        replay.wide, tables["payment_labels"], replay.book, trees, tables["feature_catalog"], settings
+    )
 
 
 def _mapped(tables: Tables, settings: Settings) -> DataFrame:

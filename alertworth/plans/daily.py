@@ -97,7 +97,9 @@ def chat_delivery(
     """
     run = open_run(spark, data_dir, output_dir, settings)
     folder, stored = run.folder, layout.DELIVERY_RECEIPTS
-    earlier = (folder.read(stored) if folder.has(stored) else folder.empty(stored)).select("alert_name", "section", "message_id")
+    earlier = (folder.read(stored) if folder.has(stored) else folder.empty(stored)).select(
+        "alert_name", "section", "message_id"
+    )
     sections = _sections(run, resume=True).join(earlier, ["alert_name", "section"], "left")
     channel = channel or OutboxChannel(as_uri(spark, folder.path_of("outbox")))
     folder.write(stored, checkpointed(post_threads(sections, channel, settings.run_date)))
@@ -137,7 +139,9 @@ def _summary(folder: RunFolder, settings: Settings) -> DataFrame:
 
     counts = side_by_side(
         alerts_where(
-            folder.read(layout.PRECISION), "alert", alerts_evaluated=F.lit(True), alerts_qualified=precision.is_precise(settings)
+            folder.read(layout.PRECISION), "alert", alerts_evaluated=F.lit(True), alerts_qualified=precision.is_precise(
+                settings
+            )
         ),
         alerts_where(
             folder.read(layout.INCREMENTAL_VALUE),
@@ -148,7 +152,9 @@ def _summary(folder: RunFolder, settings: Settings) -> DataFrame:
             alerts_escalated=F.col("passes_threshold"),
         ),
         alerts_where(
-            folder.read(layout.RULE_CANDIDATES), "alert_name", rules_written=F.lit(True), rules_fully_mappable=F.col("fully_mappable")
+            folder.read(
+                layout.RULE_CANDIDATES
+            ), "alert_name", rules_written=F.lit(True), rules_fully_mappable=F.col("fully_mappable")
         ),
     )
     status = (

@@ -66,7 +66,9 @@ def late_label_restatement(
     their own payments; the sheet is not read again, and applying them twice changes nothing.
     """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
-    tally = PrecisionTally(spark, folder.path_of(f"restated_precision/{settings.run_date}"), "time_window string, alert string")
+    tally = PrecisionTally(
+        spark, folder.path_of(f"restated_precision/{settings.run_date}"), "time_window string, alert string"
+    )
     labels, is_late = tables["payment_labels"], is_true(F.col("labeled_at") > settings.cutoff(late_days))
     if not tally.batch_count():
         reviewed = queue.keep_reviewed(queue.scope_queue(tables["review_sheet"], settings))
@@ -83,7 +85,9 @@ def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return ledger.result()
 
 
-def review_sheet_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def review_sheet_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the exports not yet loaded into a stored review record per payment, and return the records."""
     ledger = ReviewRecords(spark, RunFolder(spark, output_dir).path_of("review_records"))
     for batch in in_batches(Tables(spark, data_dir)["review_sheet"], F.hash("source_file"), batches):

@@ -50,7 +50,9 @@ def workbook_ingest(
     The exports are the files in `workbook_dir`, or else the `review_workbooks` table.
     """
     folder = RunFolder(spark, output_dir)
-    _store_intake(open_workbooks(Tables(spark, data_dir), workbook_dir, folder), layout.WORKBOOK_QUEUE, folder, settings)
+    _store_intake(
+        open_workbooks(Tables(spark, data_dir), workbook_dir, folder), layout.WORKBOOK_QUEUE, folder, settings
+    )
     return folder.read(layout.WORKBOOK_QUEUE)
 
 
@@ -71,7 +73,9 @@ def alert_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """List the alerts in the review queue by code point, and mark those without a link."""
     sheet = Tables(spark, data_dir)["review_sheet"]
     names = queue.mark_unlinked(queue.unique_alerts(queue.scope_queue(sheet, settings)), queue.resolve_links(sheet))
-    return number_rows(names, ["alert_name"], "position", "int").select("alert_name", "position", "queue_rows", "lacks_link")
+    return number_rows(names, ["alert_name"], "position", "int").select(
+        "alert_name", "position", "queue_rows", "lacks_link"
+    )
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,7 +122,9 @@ def sheet_archive(spark: SparkSession, data_dir: str, output_dir: str | None = N
     archives = [StageTable(f"sheet_{name}", name, INPUT_SCHEMAS["review_sheet"]) for name in ("csv", "json")]
     concurrently(spark, [partial(folder.write, archive, sheet) for archive in archives])
     shown = ("source_file", "row_no", "payment_id", "amount", "created_at", "alert_codes", "reviewed", "notes")
-    return stack(*[folder.read(archive).select(F.lit(archive.file_format).alias("file_format"), *shown) for archive in archives])
+    return stack(
+        *[folder.read(archive).select(F.lit(archive.file_format).alias("file_format"), *shown) for archive in archives]
+    )
 
 
 def open_workbooks(tables: Tables, workbook_dir: str | None, folder: RunFolder) -> DataFrame:
@@ -158,4 +164,6 @@ def _store_intake(sheet: DataFrame, table: StageTable, folder: RunFolder, settin
         _store_queue(sheet.select(*table.columns), table, folder, settings)
         folder.write(layout.ALERT_NAMES, queue.unique_alerts(folder.read(table)).orderBy("alert_name"))
 
-    concurrently(folder.spark, [write_queue_and_names, partial(folder.write, layout.ALERT_LINKS, queue.resolve_links(sheet))])
+    concurrently(
+        folder.spark, [write_queue_and_names, partial(folder.write, layout.ALERT_LINKS, queue.resolve_links(sheet))]
+    )

@@ -16,7 +16,9 @@ ALERT_NAMES = StageTable("alert_names", "json", "alert_name string")
 QUEUE_LABELS = StageTable("queue_labels", "csv", "payment_id string, is_fraud boolean, is_bad boolean")
 
 PRECISION = StageTable(
-    "precision", "csv", "time_window string, alert string, total_payments bigint, fraud_payments bigint, precision_pct double"
+    "precision",
+    "csv",
+    "time_window string, alert string, total_payments bigint, fraud_payments bigint, precision_pct double",
 )
 ALERT_QUERIES = StageTable("alert_queries", "csv", "alert_name string, url string, sql_text string")
 INCREMENTAL_VALUE = StageTable(
@@ -47,7 +49,8 @@ REPLAY_RESULTS = StageTable(
 RULE_CANDIDATES = StageTable(
     "rule_candidates",
     "json",
-    "alert_name string, slug string, stats_timeframe string, fully_mappable boolean, is_skeleton boolean, rule_json string",
+    """alert_name string, slug string, stats_timeframe string, fully_mappable boolean, is_skeleton boolean,
+    rule_json string""",
 )
 RULE_DOCUMENTS = StageTable(
     "rule_documents",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +42,9 @@ def fraud_model(
     scored = classifiers.score(model, wide.where(~is_mature)).join(outcomes, "payment_id", "left")
     scored = checkpointed(scored.select("payment_id", "is_fraud", "fraud_probability", "m_score"))
 
-    areas = classifiers.areas_under_curve(scored, {"model": F.col("fraud_probability"), "stored_score": or_zero("m_score")})
+    areas = classifiers.areas_under_curve(
+        scored, {"model": F.col("fraud_probability"), "stored_score": or_zero("m_score")}
+    )
     log.info("Area under the ROC curve: %(model)s for the model, %(stored_score)s for the stored score", areas)
     folder.write_text(layout.FRAUD_MODEL_QUALITY, json.dumps({"area_under_roc": areas}))
     return scored.drop("m_score")
@@ -54,7 +55,9 @@ def review_priority_model(
 ) -> DataFrame:
     """Learn from past reviews which alerts signal fraud, and order the unreviewed queue, likeliest fraud first."""
     tables = Tables(spark, data_dir)
-    rows = queue.clean_sheet(tables["review_sheet"]).where(queue.has_id()).withColumn("names", split_names("alert_codes"))
+    rows = queue.clean_sheet(tables["review_sheet"]).where(queue.has_id()).withColumn(
+        "names", split_names("alert_codes")
+    )
     tagged = labels.tag_fraud(rows, tables["payment_labels"])
     trained = classifiers.train_review_model(queue.keep_reviewed(tagged))
     model = classifiers.save_and_load(trained, RunFolder(spark, output_dir).path_of(layout.REVIEW_MODEL))
@@ -77,7 +80,9 @@ def learned_rule_candidates(
     """Learn and store short rules for the fraud that the decision system lets through, tested on recent payments."""
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables).where(F.isnotnull("p_created_at"))
-    examples = incremental.attach_outcomes(wide, first_decisions_of(tables), labels.label_totals(tables["payment_labels"]))
+    examples = incremental.attach_outcomes(
+        wide, first_decisions_of(tables), labels.label_totals(tables["payment_labels"])
+    )
     examples = examples.withColumns(
         {"is_fraud": F.col("fraud_rows") > 0, "training": F.col("p_created_at") < settings.mature_before}
     )

@@ -18,14 +18,18 @@ from alertworth.sources.tables import Tables
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the sources against each other: payments that the metrics would drop, double or misvalue."""
     tables = Tables(spark, data_dir)
-    return reconciliation.reconcile(tables["payments"], tables["payment_labels"], tables["decisions"], tables["review_sheet"])
+    return reconciliation.reconcile(
+        tables["payments"], tables["payment_labels"], tables["decisions"], tables["review_sheet"]
+    )
 
 
 def fraud_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show recall: the known fraud that the decision system stopped, that only alerts flagged, and that nobody did."""
     tables = Tables(spark, data_dir)
     first = first_decisions_of(tables)
-    return reconciliation.fraud_coverage(tables["payments"], tables["payment_labels"], first, tables["review_sheet"], settings)
+    return reconciliation.fraud_coverage(
+        tables["payments"], tables["payment_labels"], first, tables["review_sheet"], settings
+    )
 
 
 def label_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,7 +60,9 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_backlog(Tables(spark, data_dir)["review_sheet"])
 
 
-def review_audit_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, per_stratum: int = 20) -> DataFrame:
+def review_audit_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, per_stratum: int = 20
+) -> DataFrame:
     """Draw a repeatable, weighted sample of reviewed payments per alert and fraud tag for a second review."""
     tables = Tables(spark, data_dir)
     pairs = precision.reviewed_pairs(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])

@@ -57,9 +57,8 @@ def tagged_alert_pairs(spark: SparkSession, data_dir: str, settings: Settings =
     tables = Tables(spark, data_dir)
     pairs = precision.reviewed_pairs(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])
     shortest_window = F.get(windows_holding(F.col("added_at"), settings), 0).alias("shortest_window")
-    return pairs.select(
-        "source_file", "row_no", "piece_no", "payment_id", "alert", "added_at", "label_fraud", "verdict_fraud", shortest_window
-    )
+    pair = ("source_file", "row_no", "piece_no", "payment_id", "alert", "added_at")
+    return pairs.select(*pair, "label_fraud", "verdict_fraud", shortest_window)
 
 
 def window_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,7 +71,9 @@ def precision_leaderboard(spark: SparkSession, data_dir: str, settings: Settings
     return precision.leaderboard(precision.qualifying_alerts(precision_of(Tables(spark, data_dir), settings), settings))
 
 
-def precision_confidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, z: float = 1.96) -> DataFrame:
+def precision_confidence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, z: float = 1.96
+) -> DataFrame:
     """Tell figures that surely clear the precision bar from those with too few reviews to judge."""
     return precision.confidence_intervals(precision_of(Tables(spark, data_dir), settings), z, settings)
 
@@ -80,7 +81,9 @@ def precision_confidence(spark: SparkSession, data_dir: str, settings: Settings
 def precision_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each alert's precision day by day over the whole sheet, with a trailing week, to see it decay."""
     tables = Tables(spark, data_dir)
-    return precision.precision_trend(precision.reviewed_pairs(queue.dated_rows(tables["review_sheet"]), tables["payment_labels"]))
+    return precision.precision_trend(
+        precision.reviewed_pairs(queue.dated_rows(tables["review_sheet"]), tables["payment_labels"])
+    )
 
 
 def alert_combinations(

@@ -48,7 +48,8 @@ def incremental_payments(spark: SparkSession, data_dir: str, settings: Settings
 def alert_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the review load, fraud, bad rate and fraud volume that every defined alert adds per timeframe."""
     replay = Replay(Tables(spark, data_dir), settings)
-    return incremental.as_reported(incremental.alert_metrics(replay.outcomes(), replay.statuses(), settings)).drop("error")
+    metrics = incremental.alert_metrics(replay.outcomes(), replay.statuses(), settings)
+    return incremental.as_reported(metrics).drop("error")
 
 
 def incremental_value(

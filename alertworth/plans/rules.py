@@ -16,7 +16,9 @@ from alertworth.sources.tables import Tables, small_table
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored rules against the rule format and the feature catalog before they run."""
     tables = Tables(spark, data_dir)
-    return rules.validate_rules(tables["decision_rules"], tables["feature_catalog"]).select("rule_id", "valid", "problems")
+    return rules.validate_rules(tables["decision_rules"], tables["feature_catalog"]).select(
+        "rule_id", "valid", "problems"
+    )
 
 
 def rule_leaf_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

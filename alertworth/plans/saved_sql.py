@@ -85,8 +85,12 @@ def run_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> tuple[DataF
         except PySparkException:
             log.info("Table %s is not available to saved queries", name)
 
-    errors = concurrently(spark, [partial(_run_job, sandbox, job, f"{scratch}/hits-{job.job}", settings) for job in listed])
-    states = [(job.job, job.url, job.timeframe, job.name, error is not None, error) for job, error in zip(listed, errors)]
+    errors = concurrently(
+        spark, [partial(_run_job, sandbox, job, f"{scratch}/hits-{job.job}", settings) for job in listed]
+    )
+    states = [
+        (job.job, job.url, job.timeframe, job.name, error is not None, error) for job, error in zip(listed, errors)
+    ]
     stored = [f"{scratch}/hits-{job.job}" for job, error in zip(listed, errors) if error is None]
     log.info("%d saved query jobs succeeded and %d failed", len(stored), len(listed) - len(stored))
     hits = spark.read.schema(_HITS).parquet(*stored) if stored else small_table(spark, [], _HITS)
@@ -100,7 +104,8 @@ def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) ->
     parameters = {"today": settings.today, **{bound: as_utc(datetime.fromisoformat(job[bound])) for bound in _BOUNDS}}
     try:
         payments = _as_subquery(sandbox, job.sql_text, parameters)
-        payments.groupBy("payment_id").agg(F.count("*").alias("hits")).withColumn("job", F.lit(job.job)).write.parquet(path)
+        hits = payments.groupBy("payment_id").agg(F.count("*").alias("hits"))
+        hits.withColumn("job", F.lit(job.job)).write.parquet(path)
     except (PySparkException, Py4JJavaError) as failure:
         cause = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
         error = cause.strip().partition("\n")[0]

@@ -46,7 +46,9 @@ class Replay:
         self.tables = tables
         self.settings = settings
         self.wide = wide_payments(tables)
-        self.book = alerts.load_alerts(tables["alert_conditions"] if conditions is None else conditions, self.wide.schema)
+        self.book = alerts.load_alerts(
+            tables["alert_conditions"] if conditions is None else conditions, self.wide.schema
+        )
 
     def flagged(self, keep: Sequence[str] = ()) -> DataFrame:
         """A row per timeframe and flagged payment."""

@@ -18,7 +18,9 @@ def takeover_hits_per_org(
 ) -> DataFrame:
     """Replay an account-takeover alert that flags one payment per organization and timeframe."""
     tables = Tables(spark, data_dir)
-    return signals.one_hit_per_payer(signals.takeover_hits(tables["payments"], tables["decisions"], min_score, settings))
+    return signals.one_hit_per_payer(
+        signals.takeover_hits(tables["payments"], tables["decisions"], min_score, settings)
+    )
 
 
 def routing_number_risk(
@@ -55,7 +57,9 @@ def unseen_domain_alert(spark: SparkSession, data_dir: str, new_for_days: int =
 def linked_account_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a linking alert without hindsight: payments to an account already known to have received fraud."""
     tables = Tables(spark, data_dir)
-    return signals.payments_to_tainted_accounts(tables["payments"], tables["delivery_methods"], tables["payment_labels"])
+    return signals.payments_to_tainted_accounts(
+        tables["payments"], tables["delivery_methods"], tables["payment_labels"]
+    )
 
 
 def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ SELECT alert_name, timeframe,
     count(*) FILTER (is_fraud AND NOT held) AS new_fraud,
     coalesce(sum(amount) FILTER (is_fraud AND NOT held), 0)::DECIMAL(28, 2) AS new_fraud_amount,
     min(rule_id) AS closest_rule_id
-FROM (SELECT *, payment_id IN (SELECT payment_id FROM holds) AS held FROM alert_hits JOIN tagged_payments USING (payment_id))
+FROM (SELECT *, payment_id IN (SELECT payment_id FROM holds) AS held
+    FROM alert_hits JOIN tagged_payments USING (payment_id))
 LEFT JOIN closest USING (alert_name, timeframe)
 GROUP BY alert_name, timeframe

@@ -6,7 +6,8 @@ WITH RECURSIVE caught AS MATERIALIZED (
     SELECT []::VARCHAR[], 0::BIGINT, 0::BIGINT
     UNION ALL
     SELECT list_append(picked, alert_name), count(*) AS uncovered, count(*) FILTER (is_fraud) AS fraud
-    FROM (SELECT picked, is_fraud, unnest(alerts) AS alert_name FROM picks, caught WHERE NOT list_has_any(alerts, picked))
+    FROM (SELECT picked, is_fraud, unnest(alerts) AS alert_name FROM picks, caught
+        WHERE NOT list_has_any(alerts, picked))
     GROUP BY picked, alert_name HAVING fraud > 0 AND 100 * fraud >= 8 * uncovered
     QUALIFY row_number() OVER (ORDER BY fraud DESC, uncovered, alert_name) = 1
 )

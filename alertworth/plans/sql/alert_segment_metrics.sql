@@ -6,6 +6,7 @@ SELECT alert_name, timeframe,
     coalesce(sum(amount) FILTER (is_fraud), 0)::DOUBLE AS fraud_tpv,
     round(10000 * fraud_count / manual_review_load) / 100 AS bad_rate_pct
 FROM incremental_payments JOIN (
-    SELECT payment_id, coalesce(delivery_type, 'unknown') AS rail, coalesce(create_origin, 'unknown') AS origin FROM payments
+    SELECT payment_id, coalesce(delivery_type, 'unknown') AS rail, coalesce(create_origin, 'unknown')
+        AS origin FROM payments
 ) USING (payment_id)
 GROUP BY alert_name, timeframe, CUBE (rail, origin)

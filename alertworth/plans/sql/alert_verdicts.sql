@@ -22,8 +22,10 @@ WITH RECURSIVE nodes AS (
     UNION ALL SELECT unnest(['run_day', 'arrival', 'all_history']), NULL, NULL
 ), tested AS (
     SELECT depth, clock, alert_name, parent_id, payment_id, sign,
-        if(leaves.field_type = 'text', (text > texts[1])::INT - (text < texts[1])::INT, sign(number - numbers[1])) AS to_first,
-        if(leaves.field_type = 'text', (text > texts[2])::INT - (text < texts[2])::INT, sign(number - numbers[2])) AS to_second,
+        if(leaves.field_type = 'text', (text > texts[1])::INT - (text < texts[1])::INT,
+            sign(number - numbers[1])) AS to_first,
+        if(leaves.field_type = 'text', (text > texts[2])::INT - (text < texts[2])::INT,
+            sign(number - numbers[2])) AS to_second,
         if(leaves.field_type = 'text', list_contains(texts, text), list_contains(numbers, number)) AS listed,
         CASE sql_op
             WHEN '=' THEN to_first = 0 WHEN '<>' THEN to_first <> 0 WHEN '!=' THEN to_first <> 0
@@ -63,4 +65,5 @@ WITH RECURSIVE nodes AS (
 SELECT clock, alert_name, payment_id
 FROM levels JOIN clocks USING (clock) JOIN payments USING (payment_id)
 WHERE depth = 0 AND truth = 1
-    AND (starts IS NULL OR alert_name IN (SELECT alert_name FROM nodes WHERE moves) OR created_at BETWEEN starts AND ends)
+    AND (starts IS NULL OR alert_name IN (SELECT alert_name FROM nodes WHERE moves)
+        OR created_at BETWEEN starts AND ends)

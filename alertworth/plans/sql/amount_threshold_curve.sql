@@ -13,5 +13,6 @@ WITH curve AS (
 )
 SELECT *, round(10000 * fraud_count / manual_review_load) / 100 AS bad_rate_pct,
     round_even(manual_review_load / 2, 0) < 600
-        AND (bad_rate_pct >= 8 OR (bad_rate_pct >= 6 AND round_even(round(fraud_tpv * 100) / 2, 0) >= 1400000)) AS passes_threshold
+        AND (bad_rate_pct >= 8 OR (bad_rate_pct >= 6
+            AND round_even(round(fraud_tpv * 100) / 2, 0) >= 1400000)) AS passes_threshold
 FROM curve

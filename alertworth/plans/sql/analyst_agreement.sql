@@ -6,7 +6,8 @@ WITH counts AS (
         count(*) FILTER (label_fraud AND NOT verdict_fraud) AS label_only,
         count(*) FILTER (NOT is_fraud) AS neither,
         count(*) AS n,
-        (both_fraud + verdict_only) * (both_fraud + label_only) + (neither + label_only) * (neither + verdict_only) AS chance
+        (both_fraud + verdict_only) * (both_fraud + label_only)
+            + (neither + label_only) * (neither + verdict_only) AS chance
     FROM tagged_sheet
     WHERE is_reviewed AND payment_id <> ''
         AND payment_id IN (SELECT payment_id FROM payment_labels WHERE is_fraud IS NOT NULL)

@@ -4,7 +4,8 @@ WITH judged AS (
             WHEN status = 'skipped' THEN 'skipped'
             WHEN NOT negated AND sql_op IN ('<>', '!=') AND list_contains(skip_values, operand) THEN 'skipped'
             WHEN status IS DISTINCT FROM 'mapped' OR fact IS NULL OR coalesce(sql_op, '') NOT IN (
-                '=', '<>', '!=', '<', '<=', '>', '>=', 'IN', 'NOT IN', 'IS NULL', 'IS NOT NULL', 'BETWEEN', 'LIKE', 'LAST_DAYS'
+                '=', '<>', '!=', '<', '<=', '>', '>=', 'IN', 'NOT IN', 'IS NULL', 'IS NOT NULL',
+                    'BETWEEN', 'LIKE', 'LAST_DAYS'
             ) THEN 'unmapped'
             WHEN value_type = 'timestamp' AND sql_op NOT IN ('LAST_DAYS', 'IS NULL', 'IS NOT NULL') THEN 'flagged'
             ELSE 'mapped'

@@ -10,6 +10,7 @@ WITH coverage AS (
     FROM gated_metrics WHERE passes_threshold GROUP BY alert_name
 )
 SELECT coverage.*, volume IS NOT NULL AS escalated,
-    if(escalated, row_number() OVER (PARTITION BY escalated ORDER BY fully_mappable DESC, volume DESC, alert_name), NULL)::INT
+    if(escalated, row_number() OVER (PARTITION BY escalated ORDER BY fully_mappable DESC, volume DESC,
+        alert_name), NULL)::INT
         AS activation_rank
 FROM coverage LEFT JOIN headline USING (alert_name)

@@ -11,7 +11,8 @@ WITH counts AS (
     FROM gated_metrics
 )
 SELECT '20240131' AS run_date,
-    CASE WHEN alerts_evaluated = 0 THEN 'no_payments' WHEN alerts_escalated = 0 THEN 'nothing_escalated' ELSE 'complete' END
+    CASE WHEN alerts_evaluated = 0 THEN 'no_payments' WHEN alerts_escalated = 0
+        THEN 'nothing_escalated' ELSE 'complete' END
         AS status,
     *
 FROM counts

@@ -1,5 +1,6 @@
 SELECT entity_id, created_at, decision, source, subcategory,
-    coalesce(subcategory IN ('policy', 'compliance') OR (source = 'system' AND decision = 'approve'), false) AS incremental
+    coalesce(subcategory IN ('policy', 'compliance')
+        OR (source = 'system' AND decision = 'approve'), false) AS incremental
 FROM decisions LEFT JOIN decision_codes USING (code_id)
 QUALIFY row_number() OVER (
     PARTITION BY entity_id

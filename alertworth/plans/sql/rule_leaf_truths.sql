@@ -2,7 +2,8 @@
 -- uses: rule_nodes, rule_validation, field_types, field_values
 WITH leaves AS MATERIALIZED (
     SELECT rule_id, entity_type, place, sign, fact, operator, operand, field,
-        if(json_type(operand) = 'ARRAY', operand -> '$[*]', [operand]).list_filter(lambda item: item::VARCHAR <> 'null') AS given,
+        if(json_type(operand) = 'ARRAY', operand -> '$[*]',
+            [operand]).list_filter(lambda item: item::VARCHAR <> 'null') AS given,
         list_filter(given, lambda item: CASE field_type
             WHEN 'number' THEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             WHEN 'boolean' THEN json_type(item) = 'BOOLEAN'
@@ -36,7 +37,9 @@ SELECT rule_id, place, sign, entity_id, CASE operator
     WHEN 'isDateWithinRange' THEN if(field_type = 'time', number, NULL) + if((operand ->> '$.inclusive') = 'true', 1, 0)
         > epoch_us(TIMESTAMP '2024-01-31') + (operand ->> '$.daysOffset')::DOUBLE * 86400e6
     WHEN 'regExpMatches' THEN regexp_matches(
-        if(field_type = 'text', known, NULL), if((operand ->> '$.flags') = 'i', '(?i)', '') || (operand ->> '$.pattern'))
-    WHEN 'lengthGreaterThan' THEN if(field_type = 'text', length(known), len(items)) > try_cast(operand::VARCHAR AS DOUBLE)
+        if(field_type = 'text', known, NULL), if((operand ->> '$.flags') = 'i', '(?i)',
+            '') || (operand ->> '$.pattern'))
+    WHEN 'lengthGreaterThan' THEN if(field_type = 'text', length(known),
+        len(items)) > try_cast(operand::VARCHAR AS DOUBLE)
 END AS holds
 FROM compared

@@ -7,7 +7,8 @@ WITH RECURSIVE inputs AS MATERIALIZED (
     FROM rule_nodes node JOIN decision_rules USING (rule_id) JOIN rule_validation USING (rule_id)
     JOIN (SELECT DISTINCT entity_type, entity_id FROM field_values) USING (entity_type)
     WHERE valid AND kind <> 'leaf'
-        AND NOT EXISTS (FROM rule_nodes child WHERE child.rule_id = node.rule_id AND child.place = list_append(node.place, 1))
+        AND NOT EXISTS (FROM rule_nodes child WHERE child.rule_id = node.rule_id
+            AND child.place = list_append(node.place, 1))
 ), levels(rule_id, place, entity_id, truth) AS (
     FROM inputs WHERE len(place) = (SELECT max(len(place)) FROM inputs)
     UNION ALL (

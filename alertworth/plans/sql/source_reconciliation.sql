@@ -1,5 +1,6 @@
 -- uses: clean_sheet
-SELECT payment_id, 'unknown_in_sheet' AS issue FROM clean_sheet ANTI JOIN payments USING (payment_id) WHERE payment_id <> ''
+SELECT payment_id, 'unknown_in_sheet' AS issue FROM clean_sheet ANTI JOIN payments USING (payment_id)
+    WHERE payment_id <> ''
 UNION SELECT payment_id, 'unknown_in_labels' FROM payment_labels ANTI JOIN payments USING (payment_id)
 UNION SELECT payment_id, 'no_label' FROM payments ANTI JOIN payment_labels USING (payment_id)
 UNION SELECT payment_id, 'no_decision' FROM payments ANTI JOIN decisions ON entity_id = payment_id

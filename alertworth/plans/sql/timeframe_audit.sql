@@ -1,7 +1,8 @@
 -- uses: timeframes
 WITH dated AS (
     SELECT node_id, alert_name, table_alias || '.' || column_name AS field, source_text AS original,
-        if(sql_op = 'LAST_DAYS' AND field IN ('p.created_at', 'p.scheduled_at', 'dm.created_at'), 'replaced', 'kept') AS action
+        if(sql_op = 'LAST_DAYS' AND field IN ('p.created_at', 'p.scheduled_at', 'dm.created_at'),
+            'replaced', 'kept') AS action
     FROM alert_conditions WHERE kind = 'leaf' AND column_name IN ('created_at', 'scheduled_at', 'reviewed_at')
 ), actions AS (
     FROM dated

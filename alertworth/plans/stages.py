@@ -177,7 +177,9 @@ class Run:
             self.folder.write(layout.RULE_CANDIDATES, conversion.rule_candidates(escalated, mapped))
             document = F.from_json("rule_json", layout.RULE_DOCUMENTS.schema)
             labelled = document.withField("rule", file_label("alert_name", "alert_name")).alias("document")
-            self.folder.write(layout.RULE_DOCUMENTS, self.folder.read(layout.RULE_CANDIDATES).select(labelled).select("document.*"))
+            self.folder.write(
+                layout.RULE_DOCUMENTS, self.folder.read(layout.RULE_CANDIDATES).select(labelled).select("document.*")
+            )
 
         def alert_sections() -> list[str]:
             ranked = conversion.activation_order(conversion.conversion_coverage(mapped), escalated)

@@ -13,7 +13,8 @@ from alertworth.plans.shared import Replay, first_decisions_of
 from alertworth.settings import DEFAULTS, Gate, Settings
 from alertworth.sources.tables import Tables, small_table
 
-_PORTFOLIO = "step int, alert_name string, new_payments bigint, new_fraud bigint, total_payments bigint, total_fraud bigint"
+_PORTFOLIO = """
+    step int, alert_name string, new_payments bigint, new_fraud bigint, total_payments bigint, total_fraud bigint"""
 
 
 def alert_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +61,9 @@ def gate_sensitivity(
     return effects.select("timeframe", *thresholds, "alerts_passing", "payments", "fraud_payments")
 
 
-def gate_stability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, resamples: int = 512) -> DataFrame:
+def gate_stability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, resamples: int = 512
+) -> DataFrame:
     """Estimate how likely each gate result is to hold when payers are resampled, exposing those that rest on few.
 
     The estimate is repeatable, and with 512 resamples its standard error is at most 0.023.
@@ -78,4 +81,6 @@ def amount_threshold_curve(spark: SparkSession, data_dir: str, settings: Setting
     """Tune an amount alert: mature load, fraud and gate result for every threshold on each delivery type."""
     tables = Tables(spark, data_dir)
     totals = labels.label_totals(tables["payment_labels"])
-    return incremental.as_reported(tuning.threshold_curve(tables["payments"], first_decisions_of(tables), totals, settings))
+    return incremental.as_reported(
+        tuning.threshold_curve(tables["payments"], first_decisions_of(tables), totals, settings)
+    )

@@ -67,7 +67,11 @@ class Stream(ABC):
         return reader.options(**options).parquet(f"{self.landing_dir}/{table}")
 
     def append_to(self, table: StageTable, rows: DataFrame) -> DataStreamWriter:
-        return rows.select(*table.columns).writeStream.format(table.file_format).option("path", self.output.path_of(table.name))
+        return (
+            rows.select(*table.columns)
+            .writeStream.format(table.file_format)
+            .option("path", self.output.path_of(table.name))
+        )
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the stream with the given arguments of `DataStreamWriter.trigger`."""

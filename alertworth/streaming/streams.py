@@ -21,7 +21,8 @@ from alertworth.sources.run_folder import StageTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.streaming.runtime import LedgerStream, Stream
 
-_SCREENED = "source_file string, row_no bigint, status string, payment_id string, added_at timestamp, alerts array<string>"
+_SCREENED = """
+    source_file string, row_no bigint, status string, payment_id string, added_at timestamp, alerts array<string>"""
 
 
 class ReviewIntake(Stream):
@@ -67,7 +68,8 @@ class AlertFeed(PaymentScreen):
     table = StageTable(
         "queue",
         "parquet",
-        "payment_id string, org_id bigint, amount decimal(18,2), created_at timestamp, alert_count int, alert_codes string",
+        """payment_id string, org_id bigint, amount decimal(18,2), created_at timestamp, alert_count int,
+        alert_codes string""",
     )
 
     def judge(self, wide: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ class AlertFeed(PaymentScreen):
 class RuleDecisions(PaymentScreen):
     """Records what the stored rules would decide. They are validated before the stream starts."""
 
-    table = StageTable("decisions", "parquet", "payment_id string, rule_ids array<bigint>, top_rule_id bigint, decision string")
+    table = StageTable(
+        "decisions", "parquet", "payment_id string, rule_ids array<bigint>, top_rule_id bigint, decision string"
+    )
 
     def judge(self, wide: DataFrame) -> DataFrame:
         rules, catalog = self.tables["decision_rules"], self.tables["feature_catalog"]
@@ -102,7 +106,9 @@ class FraudConfirmationStream(LedgerStream):
 
     def feeds(self) -> dict[str, DataFrame]:
         return {
-            "flags": dated_rows(self.arriving("review_sheet")).select("source_file", "row_no", "payment_id", "added_at"),
+            "flags": dated_rows(self.arriving("review_sheet")).select(
+                "source_file", "row_no", "payment_id", "added_at"
+            ),
             "labels": self.arriving("payment_labels").where("is_fraud").select("payment_id", "is_fraud", "labeled_at"),
         }
 
@@ -121,7 +127,11 @@ class DecisionCountStream(LedgerStream):
     ledger = DecisionCounts
 
     def feeds(self) -> dict[str, DataFrame]:
-        return {"decisions": self.arriving("decisions").select("decision_id", "created_at", "synced_at", "source", "decision")}
+        return {
+            "decisions": self.arriving("decisions").select(
+                "decision_id", "created_at", "synced_at", "source", "decision"
+            )
+        }
 
 
 class UndecidedPaymentStream(LedgerStream):

@@ -109,14 +109,18 @@ class _Dice(Random):
         """A time on or right beside some boundary, or else anywhere in the last months."""
         if self.random() < 0.35:
             return DEFAULTS.as_of - timedelta(minutes=10 * self.randint(-400, 28_000))
-        anchor = self.choice((DEFAULTS.as_of, DEFAULTS.today)) - timedelta(self.choice((0, 1, 3, 7, 14, 30, 45, 90, 180)))
+        anchor = self.choice((DEFAULTS.as_of, DEFAULTS.today)) - timedelta(
+            self.choice((0, 1, 3, 7, 14, 30, 45, 90, 180))
+        )
         return anchor + timedelta(seconds=self.choice((0, 0, 0, 1e-6, -1e-6, 1800, 3600, 3600.000001)))
 
     def time_text(self) -> str | None:
         moment = self.moment()
         eastern = moment.astimezone(timezone(timedelta(hours=5, minutes=30)))
         if self.random() < 0.1:
-            return self.pick("", "soon", "45000", "01/30/2024", "2024-02-30", "2024-01-30 24:00", "2024-1-30", "2024-01-30Z")
+            return self.pick(
+                "", "soon", "45000", "01/30/2024", "2024-02-30", "2024-01-30 24:00", "2024-1-30", "2024-01-30Z"
+            )
         plain = f"{moment:%Y-%m-%d %H:%M:%S.%f}"
         forms = (plain, f" {plain}\t", eastern.isoformat(), eastern.isoformat(" ", "minutes"))
         return self.choice((*forms, f"{moment:%Y-%m-%d}", f"{moment:%Y-%m-%dT%H:%MZ}"))
@@ -124,7 +128,9 @@ class _Dice(Random):
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    alerts = {name: ("and", *_alert_children(dice, 3)) for name in ("A/B", "A B", "a b", "Éclair", "𝒳", "ｚ", *"CDEFGHIJ")}
+    alerts = {
+        name: ("and", *_alert_children(dice, 3)) for name in ("A/B", "A B", "a b", "Éclair", "𝒳", "ｚ", *"CDEFGHIJ")
+    }
     alerts["Broken"] = ("and", ("p.no_such_column", ">", 1), ("p.amount", ">", 1))
     alerts["Unmappable"] = ("and", ("p.is_financed", "=", True))
     names = [*alerts, "Undefined", "Deleted"]
@@ -140,9 +146,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "decisions": decisions + dice.choices(decisions, k=300),
         "decision_codes": records(
             "code_id subcategory",
-            *[(1, "policy"), (2, "compliance"), (2, None), (3, "policy"), (3, "fraud"), (4, "Policy"), (None, "policy")],
+            *[
+                (1, "policy"),
+                (2, "compliance"),
+                (2, None),
+                (3, "policy"),
+                (3, "fraud"),
+                (4, "Policy"),
+                (None, "policy"),
+            ],
         ),
-        "saved_queries": [*saved, {"url": "u/Deleted", "name": "Deleted"}, {"url": "old/C", "name": "C", "sql_text": ""}],
+        "saved_queries": [
+            *saved,
+            {"url": "u/Deleted", "name": "Deleted"},
+            {"url": "old/C", "name": "C", "sql_text": ""},
+        ],
         "alert_conditions": alert_nodes(alerts),
         "feature_catalog": CATALOG,
         "decision_rules": _rules(dice),
@@ -153,7 +171,10 @@ def _alert_children(dice: _Dice, depth: int) -> list[tuple]:
     children = []
     for _ in range(dice.randint(1, 2 if depth == 3 else 3)):
         nested = depth > 0 and dice.random() < 0.4
-        child = (dice.choice(("and", "or", "or")), *_alert_children(dice, depth - 1)) if nested else dice.choice(ALERT_LEAVES)
+        child = (
+            dice.choice(("and", "or", "or")),
+            *_alert_children(dice, depth - 1),
+        ) if nested else dice.choice(ALERT_LEAVES)
         children.append(("not", child) if dice.random() < 0.25 else child)
     return children
 
@@ -168,13 +189,21 @@ def _condition(dice: _Dice, leaves: tuple[dict, ...], depth: int) -> dict:
 
 def _rules(dice: _Dice) -> list[dict]:
     def for_payments(rule_id: int, conditions: dict, decision: str) -> dict:
-        return rule(rule_id, conditions, priority=dice.pick(-1, 10, 10, 50), decision=decision, mos=dice.pick([], ["SF"]))
+        return rule(
+            rule_id, conditions, priority=dice.pick(-1, 10, 10, 50), decision=decision, mos=dice.pick([], ["SF"])
+        )
 
     is_large = leaf("payment.amount", "greaterThan", 700)
     return [
         *[for_payments(number, _condition(dice, RULE_LEAVES, 3), "approved") for number in range(1, 10)],
-        *[for_payments(number, {"all": [is_large, _condition(dice, RULE_LEAVES, 2)]}, "pending") for number in (10, 11, 12)],
-        *[rule(number, _condition(dice, PAYER_RULE_LEAVES, 2), "organization", decision="block") for number in (20, 21, 22)],
+        *[
+            for_payments(number, {"all": [is_large, _condition(dice, RULE_LEAVES, 2)]}, "pending")
+            for number in (10, 11, 12)
+        ],
+        *[
+            rule(number, _condition(dice, PAYER_RULE_LEAVES, 2), "organization", decision="block")
+            for number in (20, 21, 22)
+        ],
         rule(30, {"all": list(RULE_LEAVES)}, decision="declined", subcategory="fraud"),
         rule(31, {"any": [leaf("payment.status", "like", "x")]}, decision="Pending", mos=["sf"]),
         rule(32, {"all": [is_large]}, "organization", decision="block"),
@@ -204,7 +233,9 @@ def _sheet_row(dice: _Dice, row_no: int, names: list[str]) -> dict:
 
 def _payment(dice: _Dice, number: int) -> dict:
     features = {"ip_network_score": dice.pick(0.2, 1, "1"), "ip_is_proxy": dice.pick(True, False, "true", 1)}
-    model = json.dumps({"score": dice.pick(0, 0.25, 0.5, 0.75, 1e-7, "0.9", True, [1]), "features": dice.pick(features, [])})
+    model = json.dumps(
+        {"score": dice.pick(0, 0.25, 0.5, 0.75, 1e-7, "0.9", True, [1]), "features": dice.pick(features, [])}
+    )
     return {
         "payment_id": str(number),
         "org_id": dice.maybe(dice.key(PAYERS)),

@@ -5,7 +5,7 @@ import pytest
 
 from alertworth import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def make_tables(spark, tmp_path_factory):
     """Writes the given rows as input tables, all others empty, and returns their folder."""
@@ -59,5 +64,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Makes small data take the paths of large data: shuffled joins and many partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_ON_A_CLUSTER)

@@ -21,6 +21,12 @@ from alertworth import sql_definitions
 from alertworth.settings import as_utc
 from alertworth.sources.schemas import INPUT_SCHEMAS
 
+# These make small data take the paths of large data: shuffled joins and many partitions.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -109,8 +115,8 @@ def rows_of(result: DataFrame | pa.Table, columns: str | None = None) -> list[tu
     return sorted(rows, key=sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    assert actual.columns == expected.schema.names
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    assert actual.schema.names == expected.schema.names
     found, wanted = rows_of(actual), rows_of(expected)
     for got, want in zip(found, wanted):
         assert all(map(_same_value, got, want)), f"got {got}, expected {want}"

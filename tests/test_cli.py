@@ -5,7 +5,9 @@ from alertworth.cli import main
 from alertworth.jobs import JOBS
 from tests.support import arrow_table, rows_of, sheet
 
-ROWS = sheet("payment_id alert_codes added_at reviewed", ("1", "A", "2025-03-01", "Yes"), ("2", "A", "2025-01-15", "Yes"))
+ROWS = sheet(
+    "payment_id alert_codes added_at reviewed", ("1", "A", "2025-03-01", "Yes"), ("2", "A", "2025-01-15", "Yes")
+)
 
 
 def test_help_lists_every_job(capsys):

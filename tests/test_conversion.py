@@ -67,7 +67,9 @@ def folder(request) -> str:
 def test_leaves(spark, folder):
     plain = PlainConversion(folder)
     found = {
-        (row["node_id"], row["piece"], row["alert_name"]): leaf(row["fact"], row["operator"], json.loads(row["value_json"]))
+        (row["node_id"], row["piece"], row["alert_name"]): leaf(
+            row["fact"], row["operator"], json.loads(row["value_json"])
+        )
         for row in dicts(conversion.rule_leaves(spark, folder))
     }
     assert found == {
@@ -111,7 +113,10 @@ def test_candidates_and_their_files(spark, folder, tmp_path):
             "name": f"{name} — candidate",
             "priority": 10,
             "conditions": plain.trees()[name],
-            "event": {"type": "decision", "params": {"decision": "pending", "mos": [], "subcategory": "fraud", "reason": name}},
+            "event": {
+                "type": "decision",
+                "params": {"decision": "pending", "mos": [], "subcategory": "fraud", "reason": name},
+            },
             "_conversion_notes": {
                 "source_alert": name,
                 "url": escalated[name]["url"],
@@ -129,13 +134,20 @@ def test_backtest_agrees_with_running_the_rules_as_stored_rules(spark, folder, m
 
     sql = sql_over(folder)
     broken = {name for (name,) in rows_of(sql.table("broken_alerts"))}
-    trees = {name: tree for name, tree in PlainConversion(folder).trees().items() if leaf_depths(tree) and name not in broken}
+    trees = {
+        name: tree for name, tree in PlainConversion(folder).trees().items() if leaf_depths(tree) and name not in broken
+    }
     as_rules = make_tables(
         decision_rules=[rule(number, over_all_history(tree)) for number, tree in enumerate(trees.values())],
-        **{name: input_rows(folder, name) for name in ("payments", "organizations", "delivery_methods", "feature_catalog")},
+        **{
+            name: input_rows(folder, name)
+            for name in ("payments", "organizations", "delivery_methods", "feature_catalog")
+        },
     )
     matches = rows_of(sql_over(as_rules).table("payment_rule_matches"), "rule_id payment_id")
-    flags = rows_of(sql.query("SELECT alert_name, payment_id FROM alert_verdicts WHERE clock = 'all_history'", "alert_verdicts"))
+    flags = rows_of(
+        sql.query("SELECT alert_name, payment_id FROM alert_verdicts WHERE clock = 'all_history'", "alert_verdicts")
+    )
     frauds = {payment for (payment,) in rows_of(sql.table("fraud_ids"), "payment_id")}
 
     expected = []
@@ -160,6 +172,8 @@ def test_fixed_date_policies(spark, make_tables, policy, statuses, conditions):
     alert = ("and", ("o.created_at", ">", "2024-01-21"), ("o.created_at", "<", "2024-01-25"))
     tables = make_tables(alert_conditions=alert_nodes({"Dated": alert}), feature_catalog=CATALOG)
     settings = replace(DEFAULTS, fixed_dates=policy)
-    assert [status for _, status in rows_of(conversion.condition_mapping(spark, tables, settings), "node_id status")] == statuses
+    assert [
+        status for _, status in rows_of(conversion.condition_mapping(spark, tables, settings), "node_id status")
+    ] == statuses
     tree = json.loads(conversion.rule_trees(spark, tables, settings).first().conditions_json)
     assert tree == {"all": [leaf("organization.created_at", "isDateWithinRange", value) for value in conditions]}

@@ -83,7 +83,9 @@ def test_a_run_reports_its_escalations_and_failures(spark, tables, tmp_path):
 
     assert "\n\n".join(body for *_, body in sections) in report_in(tmp_path)
     assert "Broken could not be replayed: unknown column p.gone" in report_in(tmp_path)
-    headings = [line for line in folder.read_text(layout.CONVERSION_REPORT).splitlines() if line.startswith(("## ", "- `"))]
+    headings = [
+        line for line in folder.read_text(layout.CONVERSION_REPORT).splitlines() if line.startswith(("## ", "- `"))
+    ]
     assert headings == ["## 1. Large", "## 2. Financed", "## Missing features", "- `p.gone`, needed by Broken",
                         "- `p.is_financed`, needed by Financed"]
     assert folder.read(layout.TIMEFRAME_AUDIT).count() == 6
@@ -188,6 +190,8 @@ def test_delivery_goes_on_after_failures_and_later_sends_only_what_is_missing(sp
     retried = daily.chat_delivery(spark, tables, str(tmp_path), channel=OutboxChannel(f"{tmp_path}/second"))
     receipts = dicts(retried.orderBy("alert_name", "position"))
     assert {receipt["status"] for receipt in receipts} == {"sent"}
-    assert [receipt["thread_id"] for receipt in receipts] == [receipts[0]["message_id"]] * 4 + [receipts[4]["message_id"]] * 4
+    assert [receipt["thread_id"] for receipt in receipts] == [receipts[0]["message_id"]] * 4 + [
+        receipts[4]["message_id"]
+    ] * 4
     posted = [json.loads(path.read_text()) for path in tmp_path.glob("second/*.json")]
     assert len(posted) == 5 and sum(message["thread_id"] == receipts[4]["message_id"] for message in posted) == 1

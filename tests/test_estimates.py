@@ -19,16 +19,21 @@ def folder(request, data_root, awkward_dir) -> str:
 def test_alert_reach(spark, folder):
     exact = """
         SELECT alert, period, count(*), count(DISTINCT payment_id)
-        FROM clean_sheet, unnest(names) AS n(alert), unnest([date_trunc('week', added_at)::DATE::TEXT, 'all']) AS p(period)
+        FROM clean_sheet, unnest(names) AS n(alert),
+            unnest([date_trunc('week', added_at)::DATE::TEXT, 'all']) AS p(period)
         WHERE is_dated GROUP BY ALL"""
     expected = rows_of(sql_over(folder).query(exact, uses="clean_sheet"))
-    for (*found, estimate), (*wanted, distinct) in zip(rows_of(monitoring.approx_alert_reach(spark, folder)), expected, strict=True):
+    for (*found, estimate), (*wanted, distinct) in zip(
+        rows_of(monitoring.approx_alert_reach(spark, folder)), expected, strict=True
+    ):
         assert found == wanted and abs(estimate - distinct) <= max(2, 0.05 * distinct)
 
 
 def test_large_reach_is_close_and_ignores_order_and_repeats(spark):
     def estimates(ids) -> list[tuple]:
-        pairs = ids.selectExpr("'A' AS alert", "string(id) AS payment_id", "timestamp_seconds(id % 2 * 1e6) AS added_at")
+        pairs = ids.selectExpr(
+            "'A' AS alert", "string(id) AS payment_id", "timestamp_seconds(id % 2 * 1e6) AS added_at"
+        )
         return rows_of(sketches.estimate_reach(sketches.weekly_reach_sketches(pairs)), "period distinct_payments")
 
     in_order = estimates(spark.range(200_000, numPartitions=1))
@@ -40,7 +45,8 @@ def test_decision_latency(spark, folder):
     exact = """
         SELECT date_trunc('week', created_at)::DATE, coalesce(delivery_type, 'unknown'),
             list_sort(list((epoch_us(decided_at) - epoch_us(created_at)) / 1e6))
-        FROM payments JOIN (SELECT entity_id, min(created_at) AS decided_at FROM decisions GROUP BY ALL) ON entity_id = payment_id
+        FROM payments
+        JOIN (SELECT entity_id, min(created_at) AS decided_at FROM decisions GROUP BY ALL) ON entity_id = payment_id
         WHERE created_at IS NOT NULL AND decided_at IS NOT NULL GROUP BY 1, 2"""
     latencies = {(week, rail): seconds for week, rail, seconds in rows_of(sql_over(folder).query(exact))}
     for week, rail, count, *percentiles in rows_of(monitoring.approx_decision_latency(spark, folder)):
@@ -83,7 +89,9 @@ def test_gate_stability_agrees_with_a_large_simulation_and_repeats(spark, sample
     estimates = rows_of(tuning.gate_stability(spark, sample_dir))
     assert [row[:3] for row in estimates] == sorted((*key, len(totals)) for key, totals in payers.items())
     for name, timeframe, count, probability in estimates:
-        load, fraud, volume = (np.random.default_rng(1).poisson(1, (20_000, count)) @ np.array(payers[name, timeframe])).T
+        load, fraud, volume = (
+            np.random.default_rng(1).poisson(1, (20_000, count)) @ np.array(payers[name, timeframe])
+        ).T
         rate, monthly = 100 * fraud / np.maximum(load, 1), 30 / days[timeframe]
         passes = (np.rint(load * monthly) < 600) & ((rate >= 8) | ((rate >= 6) & (volume * monthly >= 14_000)))
         assert probability == pytest.approx(passes.mean(), abs=0.1)

@@ -49,7 +49,15 @@ def test_times_are_read_in_iso_forms_only(check):
         "2024-01-30 10:15+05:30": "2024-01-30T04:45",
         "2024-01-30T23:15:01.000250-05:00": "2024-01-31T04:15:01.000250",
     }
-    unreadable = ["45000", "2024-02-30", "2024-1-30", "2024-01-30 24:00", "2024-01-30 10:15:00.1234567", "2024-01-30Z", None]
+    unreadable = [
+        "45000",
+        "2024-02-30",
+        "2024-1-30",
+        "2024-01-30 24:00",
+        "2024-01-30 10:15:00.1234567",
+        "2024-01-30Z",
+        None,
+    ]
     check(times.parse_time, {given: utc(wanted) for given, wanted in readable.items()} | dict.fromkeys(unreadable))
 
 
@@ -78,14 +86,22 @@ def test_json_values_of_the_wrong_type_are_null(check):
 
 
 def test_like_patterns_become_regular_expressions(check):
-    check(like_to_regex, {"a.b%": r"^a\.b", "%x_y": "x.y$", "%(a)%b%": r"\(a\).*b", "$\\": r"^\$\\$", "a.*": r"^a\.\*$"})
+    check(
+        like_to_regex, {"a.b%": r"^a\.b", "%x_y": "x.y$", "%(a)%b%": r"\(a\).*b", "$\\": r"^\$\\$", "a.*": r"^a\.\*$"}
+    )
 
 
 def test_a_group_of_thousands_of_conditions_evaluates(check):
-    check(lambda given: logic.any_of([given == number for number in range(2000)]), {1999: True, -1: False, None: None}, "int")
+    check(
+        lambda given: logic.any_of([given == number for number in range(2000)]),
+        {1999: True, -1: False, None: None},
+        "int",
+    )
 
 
 def test_poisson_weights_have_mean_and_variance_one(spark):
     weight = numbers.poisson_weight("id")
-    mean, variance, zeros = spark.range(200_000).agg(F.avg(weight), F.var_pop(weight), F.avg((weight == 0).cast("int"))).first()
+    mean, variance, zeros = spark.range(200_000).agg(
+        F.avg(weight), F.var_pop(weight), F.avg((weight == 0).cast("int"))
+    ).first()
     assert (mean, variance, zeros) == pytest.approx((1, 1, 0.3679), abs=0.015)

@@ -91,7 +91,9 @@ def test_a_late_payment_joins_two_bursts(tmp_path, follow):
     noon = utc("2024-01-30 12:00")
 
     def bursts_after(*minutes: int) -> list[tuple]:
-        payments = [{"org_id": 1, "created_at": noon + timedelta(minutes=at), "delivery_method_id": at % 2} for at in minutes]
+        payments = [
+            {"org_id": 1, "created_at": noon + timedelta(minutes=at), "delivery_method_id": at % 2} for at in minutes
+        ]
         land(tmp_path, "payments", payments)
         return rows_of(follow(streams.PaymentBurstStream).result(), "first_at payments payees")
 
@@ -101,7 +103,11 @@ def test_a_late_payment_joins_two_bursts(tmp_path, follow):
 
 
 def test_quarantine_keeps_the_raw_values(tmp_path, follow):
-    land(tmp_path, "review_sheet", sheet("payment_id added_at alert_codes", (" 1 ", "soon", "A"), ("2", "2024-01-30", "A")))
+    land(
+        tmp_path,
+        "review_sheet",
+        sheet("payment_id added_at alert_codes", (" 1 ", "soon", "A"), ("2", "2024-01-30", "A")),
+    )
     intake = follow(streams.ReviewIntake)
     quarantined = intake.output.read(intake.QUARANTINE).select("status", "raw.payment_id", "raw.added_at")
     assert rows_of(quarantined) == [("bad_time", " 1 ", "soon")]

@@ -21,7 +21,8 @@ def area_under_curve(scored: list[tuple[float, bool | None]]) -> float:
 
 def test_the_fraud_model_beats_the_stored_score_without_seeing_recent_labels(spark, sample_dir, make_tables, tmp_path):
     recent = """
-        SELECT payment_id, bool_or(is_fraud), coalesce(score, 0) FROM payment_facts LEFT JOIN payment_labels USING (payment_id)
+        SELECT payment_id, bool_or(is_fraud), coalesce(score, 0)
+        FROM payment_facts LEFT JOIN payment_labels USING (payment_id)
         WHERE created_at >= '2024-01-01' GROUP BY ALL"""
     held_out = rows_of(sql_over(sample_dir).query(recent, uses="payment_facts"))
     scored = rows_of(models.fraud_model(spark, sample_dir, str(tmp_path)))
@@ -34,10 +35,14 @@ def test_the_fraud_model_beats_the_stored_score_without_seeing_recent_labels(spa
 
     recent_ids = {row[0] for row in held_out}
     blinded = make_tables(
-        payment_labels=[label for label in input_rows(sample_dir, "payment_labels") if label["payment_id"] not in recent_ids],
+        payment_labels=[
+            label for label in input_rows(sample_dir, "payment_labels") if label["payment_id"] not in recent_ids
+        ],
         **{name: input_rows(sample_dir, name) for name in PAYMENT_TABLES},
     )
-    assert [row[2] for row in rows_of(models.fraud_model(spark, blinded))] == pytest.approx([row[2] for row in scored], abs=1e-9)
+    assert [row[2] for row in rows_of(models.fraud_model(spark, blinded))] == pytest.approx(
+        [row[2] for row in scored], abs=1e-9
+    )
 
 
 def test_models_score_awkward_rows(spark, awkward_dir):
@@ -62,7 +67,8 @@ def test_calibration_is_the_best_non_decreasing_fit(spark, request, as_on_a_clus
     folder = request.getfixturevalue(data)
     counts = """
         SELECT score, count(*) AS payments, count(*) FILTER (is_fraud) AS fraud_payments
-        FROM payment_facts JOIN (SELECT payment_id, bool_or(is_fraud) AS is_fraud FROM payment_labels GROUP BY ALL) USING (payment_id)
+        FROM payment_facts
+        JOIN (SELECT payment_id, bool_or(is_fraud) AS is_fraud FROM payment_labels GROUP BY ALL) USING (payment_id)
         WHERE created_at < '2024-01-01' AND score IS NOT NULL AND is_fraud IS NOT NULL GROUP BY score"""
     calibrated = models.score_calibration(spark, folder)
     assert_same_rows(calibrated.drop("calibrated_rate"), sql_over(folder).query(counts, uses="payment_facts"))
@@ -81,7 +87,11 @@ def test_learned_rules_perform_as_reported_when_run_as_stored_rules(spark, sampl
     documents = [line for path in tmp_path.glob("learned_rules/*.json") for line in path.read_text().splitlines()]
     as_rules = make_tables(
         decision_rules=[
-            {"rule_id": int(json.loads(text)["name"].split()[-1]), "entity_type": "payment", "rule_json": text} for text in documents
+            {
+                "rule_id": int(json.loads(text)["name"].split()[-1]),
+                "entity_type": "payment",
+                "rule_json": text,
+            } for text in documents
         ],
         **{name: input_rows(sample_dir, name) for name in (*PAYMENT_TABLES, "feature_catalog")},
     )
@@ -89,7 +99,8 @@ def test_learned_rules_perform_as_reported_when_run_as_stored_rules(spark, sampl
     assert {match[2:] for match in matches} == {(10, "pending")}
 
     let_through = """
-        SELECT payment_id, payment.created_at, is_fraud FROM tagged_payments payment SEMI JOIN payment_labels USING (payment_id)
+        SELECT payment_id, payment.created_at, is_fraud
+        FROM tagged_payments payment SEMI JOIN payment_labels USING (payment_id)
         JOIN first_decisions ON entity_id = payment_id AND incremental WHERE payment.created_at IS NOT NULL"""
     examples = rows_of(sql_over(sample_dir).query(let_through, uses="tagged_payments first_decisions"))
     training = {payment for payment, created_at, _ in examples if created_at < DEFAULTS.mature_before}
@@ -103,7 +114,9 @@ def test_learned_rules_perform_as_reported_when_run_as_stored_rules(spark, sampl
         assert counts[0] >= 10 and 100 * counts[1] >= 8 * counts[0]
         assert 1 <= len(json.loads(conditions)["all"]) <= 4 and "risk_labels" not in conditions
     caught = {match[1] for match in matches} & frauds
-    assert len(caught & training) >= 0.3 * len(frauds & training) and len(caught & testing) >= 0.3 * len(frauds & testing)
+    assert len(caught & training) >= 0.3 * len(frauds & training) and len(caught & testing) >= 0.3 * len(
+        frauds & testing
+    )
 
 
 @pytest.mark.parametrize("data", ["small_dir", "sample_dir", "awkward_dir"])
@@ -129,5 +142,7 @@ def test_peer_groups_are_tight(spark, request, data):
 @pytest.mark.parametrize("amounts", [[0.1] * 3, [1, 1, 50], [1, 2, 3, 3, 3, 3, 3, 3]])
 def test_identical_payers_share_a_group(spark, make_tables, amounts):
     payments = [{"payment_id": str(org), "org_id": org, "amount": amount} for org, amount in enumerate(amounts)]
-    groups, distances = zip(*rows_of(models.payer_peer_groups(spark, make_tables(payments=payments)), "peer_group distance"))
+    groups, distances = zip(
+        *rows_of(models.payer_peer_groups(spark, make_tables(payments=payments)), "peer_group distance")
+    )
     assert len(set(groups)) == len(set(amounts)) and max(distances) < 1e-12

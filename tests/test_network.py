@@ -20,8 +20,12 @@ def stretched_dir(make_tables) -> str:
     accounts = [*pairwise(chain), *pairwise([*loop, loop[0]]), (*hub, chain[-1]), (chain[100], chain[200])]
     holdings = [(org_id, f"ac{number}") for number, holders in enumerate(accounts) for org_id in holders]
     return make_tables(
-        organizations=[{"org_id": org, "risk_labels": ["fraud"] * (org in (chain[0], loop[0], loop[70]))} for org in ids],
-        delivery_methods=[{"delivery_method_id": no, "org_id": org, "account_ref": ref} for no, (org, ref) in enumerate(holdings)],
+        organizations=[
+            {"org_id": org, "risk_labels": ["fraud"] * (org in (chain[0], loop[0], loop[70]))} for org in ids
+        ],
+        delivery_methods=[
+            {"delivery_method_id": no, "org_id": org, "account_ref": ref} for no, (org, ref) in enumerate(holdings)
+        ],
     )
 
 

@@ -42,7 +42,9 @@ OUTCOMES = [
 
 def test_leaf_outcomes(spark, make_tables):
     tables = make_tables(
-        payments=[{"payment_id": "1", "amount": "10.10", "tags": ["a", None], "memo": "é🧾x", "created_at": "2024-01-21"}],
+        payments=[
+            {"payment_id": "1", "amount": "10.10", "tags": ["a", None], "memo": "é🧾x", "created_at": "2024-01-21"}
+        ],
         decision_rules=[rule(1, {"any": [condition for condition, _ in OUTCOMES]})],
         feature_catalog=CATALOG,
     )
@@ -62,7 +64,10 @@ def test_invalid_rules_are_stored_aside_and_never_match(spark, make_tables, tmp_
         ({**rule(8, IS_LARGE), "rule_json": rule(8, IS_LARGE)["rule_json"] + "}"}, ["malformed"]),
         (rule(9, IS_LARGE, mos=["SF", None]), ["mos"]),
         (rule(10, IS_LARGE, mos="SF"), ["mos"]),
-        (rule(11, leaf("payment.Amount", "Equal"), decision="block", mos=["sf"]), ["decision", "fact", "mos", "operator"]),
+        (
+            rule(11, leaf("payment.Amount", "Equal"), decision="block", mos=["sf"]),
+            ["decision", "fact", "mos", "operator"],
+        ),
     ]
     tables = make_tables(
         payments=[{"payment_id": "1", "amount": 10}],

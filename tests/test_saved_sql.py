@@ -12,7 +12,8 @@ METRICS = """
     SELECT count(*) AS load, count(*) FILTER (is_fraud) AS fraud,
         coalesce(round(10000 * fraud / nullif(load, 0)) / 100, 0) AS rate,
         coalesce(sum(label.amount) FILTER (is_fraud), 0)::DOUBLE AS volume
-    FROM ({}) JOIN payment_labels label USING (payment_id) JOIN first_decisions ON entity_id = payment_id AND incremental"""
+    FROM ({}) JOIN payment_labels label USING (payment_id)
+    JOIN first_decisions ON entity_id = payment_id AND incremental"""
 
 
 def in_duckdb_dialect(text: str, start_at: str, end_at: str) -> str:

@@ -55,7 +55,12 @@ def test_medians_are_exact(spark, as_on_a_cluster):
 
 
 @pytest.mark.parametrize(
-    "job", [replay.alert_metrics, rules.alert_gain_over_rules, precision.precision_confidence, monitoring.source_reconciliation]
+    "job", [
+        replay.alert_metrics,
+        rules.alert_gain_over_rules,
+        precision.precision_confidence,
+        monitoring.source_reconciliation,
+    ]
 )
 def test_each_table_is_scanned_once_without_python_or_nested_loops(spark, small_dir, job):
     plan = executed_plan(job(spark, small_dir))

@@ -1,21 +1,54 @@
-"""Every job that can be stated in SQL returns exactly what its statement does."""
+"""Every job that can be stated in SQL returns exactly what its statement does, and all cope with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from alertworth import sql_definitions
 from alertworth.jobs import JOBS
-from tests.support import assert_same_rows, sql_over
+from alertworth.session import sibling_session
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, sql_over
 
 STATED_JOBS = [name for name in JOBS if name in sql_definitions.names()]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_sample_data(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), sql_over(sample_dir).table(name))
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The future result of each selected job of a test class. Small jobs mostly wait, so several run at once."""
+    folder, session = request.getfixturevalue(request.cls.data), sibling_session(spark)
+    for key, value in request.cls.options.items():
+        session.conf.set(key, value)
+    selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleData:
+    data, options = "sample_dir", {}
+
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_job(self, results, sample_dir, name):
+        assert_same_rows(results[name].result(), sql_over(sample_dir).table(name))
+
+
+class TestOnAwkwardData:
+    data, options = "awkward_dir", AS_ON_A_CLUSTER
+
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_job(self, results, awkward_dir, name):
+        expected = sql_over(awkward_dir).table(name)
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
+
 
+class TestOnEmptyTables:
+    data, options = "empty_dir", {}
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_data(spark, awkward_dir, as_on_a_cluster, name):
-    expected = sql_over(awkward_dir).table(name)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, results, empty_dir, name):
+        result = results[name].result()
+        if name in STATED_JOBS:
+            assert_same_rows(result, sql_over(empty_dir).table(name))
+        else:
+            assert result.num_rows == {"daily_run_resume": 5, "report_sections": 1, "chat_delivery": 1}.get(name, 0)

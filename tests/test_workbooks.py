@@ -58,7 +58,10 @@ def workbook(rows: dict[int, dict], links: dict[str, str] | None = None, propert
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": part("workbook", f"<workbookPr {properties}/>{tabs}"),
         "xl/_rels/workbook.xml.rels": relations(
-            ("worksheet", "about.xml"), ("worksheet", "/xl/queue.xml"), ("styles", "styles.xml"), ("sharedStrings", "s.xml")
+            ("worksheet", "about.xml"), ("worksheet", "/xl/queue.xml"), ("styles", "styles.xml"), (
+                "sharedStrings",
+                "s.xml",
+            )
         ),
         "xl/about.xml": part("worksheet", "<sheetData/>"),
         "xl/queue.xml": part("worksheet", f"<sheetData>{data}</sheetData><hyperlinks>{linked}</hyperlinks>"),
@@ -88,7 +91,9 @@ def export_folder(tmp_path) -> str:
         7: {0: "no date style", 8: number(45321)},
     }
     exports = {
-        "cells.xlsx": workbook(cell_kinds, {"H2": "https://q.test/?a=1&b=2", "G5:I6": "https://q.test/2", "A2": "other"}),
+        "cells.xlsx": workbook(
+            cell_kinds, {"H2": "https://q.test/?a=1&b=2", "G5:I6": "https://q.test/2", "A2": "other"}
+        ),
         "mac.XLSX": workbook({1: HEADERS, 2: {0: "4", 8: number(43859.5, 1)}}, properties='date1904="1"'),
         "drift.xlsx": workbook({1: HEADERS | {1: "amount", 7: "", 10: None, 26: "Extra"}}),
         "empty.xlsx": workbook({}),
@@ -112,7 +117,9 @@ def test_a_folder_of_exports_becomes_the_queue(spark, export_folder, tmp_path, c
         ("cells.xlsx", 6, "9", "B", utc("2024-01-30"), "", "", " later ", "https://q.test/2"),
         ("mac.XLSX", 2, "4", "", utc("2024-01-30 12:00"), "", "", None, None),
     ]
-    lines = [line for part in Path(tmp_path, "unreadable_files").glob("*.json") for line in part.read_text().splitlines()]
+    lines = [
+        line for part in Path(tmp_path, "unreadable_files").glob("*.json") for line in part.read_text().splitlines()
+    ]
     reasons = {entry["source_file"]: entry["reason"].split(":")[0] for entry in map(json.loads, lines)}
     assert reasons == {"cut.xlsx": "BadZipFile", "torn.xlsx": "ParseError"}
     assert "drift.xlsx: header 1 is renamed" in caplog.text
@@ -141,7 +148,9 @@ def test_a_sheet_exported_as_workbooks_gives_the_same_queue_and_precision(spark,
     exported = make_tables(review_workbooks=exports, payment_labels=input_rows(awkward_dir, "payment_labels"))
 
     with_links = "SELECT review_queue.*, alert_url FROM review_queue JOIN review_sheet USING (source_file, row_no)"
-    assert_same_rows(intake.workbook_ingest(spark, exported), sql_over(awkward_dir).query(with_links, uses="review_queue"))
+    assert_same_rows(
+        intake.workbook_ingest(spark, exported), sql_over(awkward_dir).query(with_links, uses="review_queue")
+    )
 
     quarter = replace(DEFAULTS, scope_days=90, windows=(*DEFAULTS.windows, TrailingWindow("3m", 90)))
     from_exports = precision.workbook_precision_quarter(spark, exported)
