@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
     """Run a job, store the table it returns under `<output>/results/<job>`, and show its first rows."""
-    given = {**vars(arguments), "settings": _settings(arguments)}
+    given = {**vars(arguments), "data_dir": _tables(spark, arguments), "settings": _settings(arguments)}
     result = job(spark, **{name: given[name] for name in inspect.signature(job).parameters if name in given})
     path = f"{arguments.output_dir}/results/{arguments.command}"
     files.write_table(result, path, "parquet")
@@ -45,7 +45,7 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    tables = Tables(spark, arguments.data_dir)
+    tables = _tables(spark, arguments)
     stream = STREAMS[arguments.stream](tables, arguments.landing, arguments.output_dir, _settings(arguments))
     if arguments.every:
         stream.start(processingTime=arguments.every)
@@ -55,6 +55,10 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
         stream.result().show(truncate=60)
 
 
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+    return Tables(spark, arguments.data_dir, **dict(arguments.table))
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     chosen = {field.name: getattr(arguments, field.name, None) for field in fields(Settings)}
     return Settings(**{name: value for name, value in chosen.items() if value is not None})
@@ -85,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_common_options(command: argparse.ArgumentParser, with_settings: bool) -> None:
     add = command.add_argument
     add("--input", dest="data_dir", required=True, help="folder with <table>.parquet, or catalog:<database>")
+    add("--table", type=table_source, action="append", default=[], metavar="NAME=PATH", help="a table kept elsewhere")
     add("--output", dest="output_dir", required=True, help="folder to write to")
     add("--master", help="Spark master, if not set by spark-submit")
     if with_settings:
@@ -110,6 +115,11 @@ def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Paramet
         command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
+def table_source(text: str) -> tuple[str, str]:
+    name, source = text.split("=", 1)
+    return name, source
+
+
 def trailing_window(text: str) -> TrailingWindow:
     name, days = text.split("=")
     return TrailingWindow(name, int(days))

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
 
 def parse_document(text: Column | str) -> Column:
-    """The text as a variant; null if it is not JSON.
+    """The text as a variant; null if it is not JSON."""
+    return value_at(F.try_parse_json(_nested(text)), "$.nest[0].document")
+
+
+def parse_as(text: Column | str, schema: str) -> Column:
+    """The text read under a schema, several times faster than as a variant. See `field_of` and `fits_schema`."""
+    return F.from_json(_nested(text), f"nest array<struct<document struct<{schema}>>>, misfit string", _STRICT)
+
 
-    Spark stops reading after the first complete value. Nesting the text makes it read on, so that
-    junk after the value is an error too.
-    """
-    nested = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return value_at(nested, "$[0].document")
+def fits_schema(parsed: Column) -> Column:
+    return parsed["misfit"].isNull()
+
+
+def field_of(parsed: Column, dotted_name: str) -> Column:
+    return reduce(operator.getitem, dotted_name.split("."), F.get(parsed["nest"], 0)["document"])
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -45,3 +58,8 @@ def boolean_at(document: Column | str, path: str) -> Column:
 def quoted(text: Column) -> Column:
     """Text spelled as a JSON string."""
     return F.to_json(text.cast("variant"))
+
+
+def _nested(text: Column | str) -> Column:
+    """Spark stops reading after the first complete value. Nesting the text makes junk after it an error too."""
+    return F.concat(F.lit('{"nest":[{"document":'), text, F.lit("}]}"))

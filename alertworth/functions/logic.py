@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def is_true(condition: Column | str) -> Column:
     """The condition with unknown read as false."""
     return F.coalesce(condition, F.lit(False))

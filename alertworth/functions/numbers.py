@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alertworth.functions.logic import as_column
+
 MONEY = "decimal(28,2)"
 DAYS_PER_MONTH = 30
 
@@ -68,5 +70,4 @@ def poisson_weight(*seed: Column | str) -> Column:
 
 
 def _percent(part: Column | str, whole: Column | str) -> Column:
-    part, whole = (F.col(count) if isinstance(count, str) else count for count in (part, whole))
-    return F.try_divide(part.cast(_COUNT) * 100, whole.cast(_COUNT))
+    return F.try_divide(as_column(part).cast(_COUNT) * 100, as_column(whole).cast(_COUNT))

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alertworth.functions.logic import as_column
+
 # The characters with the Unicode White_Space property. Spark's `trim` only removes the plain space.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -18,8 +20,14 @@ _NAME = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
 def stripped(text: Column | str) -> Column:
-    """The text without leading and trailing white space; null becomes ''."""
-    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    """The text without leading and trailing white space; null becomes ''.
+
+    Trimming is slow, so it is skipped for the usual text that begins and ends in visible ASCII.
+    """
+    text = as_column(text)
+    first_byte, last_byte = (F.substring(text.cast("binary"), at, 1).cast("string") for at in (1, -1))
+    is_bare = first_byte.between("!", "~") & last_byte.between("!", "~")
+    return F.when(is_bare, text).otherwise(F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def split_names(cell: Column | str) -> Column:
@@ -44,7 +52,7 @@ def file_label(name: Column | str, identity: Column | str) -> Column:
 
 def padded_routing(number: Column | str) -> Column:
     """A routing number with its lost leading zeros restored. Empty and over-long ones are unchanged."""
-    number = F.col(number) if isinstance(number, str) else number
+    number = as_column(number)
     is_short = F.length(number).between(1, ROUTING_DIGITS - 1)
     return F.when(is_short, F.lpad(number, ROUTING_DIGITS, "0")).otherwise(number)
 

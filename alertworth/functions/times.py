@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alertworth.functions.logic import keys_where
+from alertworth.functions.logic import as_column, keys_where
 from alertworth.functions.text import stripped
 from alertworth.settings import Settings, Timeframe
 
@@ -44,8 +44,7 @@ def windows_holding(time: Column, settings: Settings) -> Column:
 
 def window_position(name: Column | str, settings: Settings) -> Column:
     """A window's place when windows are listed shortest first."""
-    name = F.col(name) if isinstance(name, str) else name
-    return F.array_position(F.lit([window.name for window in settings.windows]), name)
+    return F.array_position(F.lit([window.name for window in settings.windows]), as_column(name))
 
 
 def in_timeframe(time: Column, timeframe: Timeframe, settings: Settings) -> Column:

@@ -11,7 +11,7 @@ from alertworth.functions.times import MICROS_PER_HOUR, micros_between
 from alertworth.operators import decisions as decision_log
 from alertworth.operators.joins import lookup, stack
 from alertworth.sources.merge_store import MergedTable, MergeStore
-from alertworth.sources.scratch import checkpointed
+from alertworth.sources.scratch import checkpointed, written
 
 
 class FirstDecisions(MergeStore):
@@ -119,7 +119,7 @@ class DecisionHistory(MergeStore):
         start = F.struct(F.col("valid_from").alias("created_at"), F.col("first_id").alias("decision_id"))
         starts_earlier = start < F.col("changed_from")
         touched = fresh.groupBy("entity_id").agg(F.min(position).alias("changed_from"))
-        reopened = checkpointed(
+        reopened = written(
             _latest_revision(lookup(self.parts(self.PERIODS), touched, "entity_id", "inner"))
             .groupBy("entity_id")
             .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from alertworth.operators.joins import lookup, stack
 from alertworth.operators.signals import payment_runs, payment_slots, span_totals
 from alertworth.sources.merge_store import MergedTable, MergeStore
-from alertworth.sources.scratch import checkpointed
+from alertworth.sources.scratch import checkpointed, written
 
 _SPAN = "first_at timestamp, last_at timestamp, payments bigint, total_amount decimal(28,2)"
 
@@ -46,7 +46,7 @@ class PaymentBursts(MergeStore):
         touched = _earliest_per_payer(arrived)
         stored = _latest_revision(lookup(self.parts(self.RUNS), touched, "org_id", "left_semi"))
         within_reach = F.col("last_at") >= F.col("since") - F.lit(self.MAX_GAP)
-        stale = checkpointed(lookup(stored, touched, "org_id", "inner").where((F.col("payments") > 0) & within_reach))
+        stale = written(lookup(stored, touched, "org_id", "inner").where((F.col("payments") > 0) & within_reach))
 
         reopened = _earliest_per_payer(stack(arrived, stale))
         slots = lookup(self.parts(self.SLOTS), reopened, "org_id", "inner").where(F.col("last_at") >= F.col("since"))

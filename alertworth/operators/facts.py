@@ -9,13 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertworth.functions.json_values import boolean_at, number_at, parse_document
+from alertworth.functions.json_values import boolean_at, field_of, fits_schema, number_at, parse_as, parse_document
 from alertworth.functions.text import padded_routing
 from alertworth.operators.joins import lookup
 
 ALIASES = ("p", "o", "dm", "m")
 ROUTING_FIELD = "dm_routing_number"
 
+_MODEL_SCHEMA = "score double, features struct<ip_network_score double, ip_identity_score double, ip_is_proxy boolean>"
+_MODEL_FIELDS = {
+    "m_score": ("score", number_at),
+    "m_ip_network_score": ("features.ip_network_score", number_at),
+    "m_ip_identity_score": ("features.ip_identity_score", number_at),
+    "m_ip_is_proxy": ("features.ip_is_proxy", boolean_at),
+}
+
 # The published fact table: each column and the field of the wide table that it shows.
 _PUBLISHED = {
     "payment_id": "payment_id",
@@ -54,21 +62,18 @@ def under_alias(table: DataFrame, alias: str) -> DataFrame:
 
 
 def with_model_values(payments: DataFrame) -> DataFrame:
-    """`payment_id` and the `p` and `m` fields. The JSON is parsed once, before anything is shuffled."""
-    return (
-        under_alias(payments, "p")
-        .withColumn("model", parse_document("p_model_result"))
-        .withColumns(
-            {
-                "payment_id": F.col("p_payment_id"),
-                "m_score": number_at("model", "$.score"),
-                "m_ip_network_score": number_at("model", "$.features.ip_network_score"),
-                "m_ip_identity_score": number_at("model", "$.features.ip_identity_score"),
-                "m_ip_is_proxy": boolean_at("model", "$.features.ip_is_proxy"),
-            }
-        )
-        .drop("model")
-    )
+    """`payment_id` and the `p` and `m` fields. The JSON is parsed before anything is shuffled.
+
+    A model value of the wrong JSON type is null without costing the others, so the rare text that
+    does not fit the schema is read again value by value.
+    """
+    model, odd_model = F.col("model"), parse_document("p_model_result")
+    values = {
+        name: F.when(fits_schema(model), field_of(model, path)).otherwise(read(odd_model, f"$.{path}"))
+        for name, (path, read) in _MODEL_FIELDS.items()
+    }
+    parsed = under_alias(payments, "p").withColumn("model", parse_as("p_model_result", _MODEL_SCHEMA))
+    return parsed.withColumns({"payment_id": F.col("p_payment_id"), **values}).drop("model")
 
 
 def widen_payments(payments: DataFrame, organizations: DataFrame, delivery_methods: DataFrame) -> DataFrame:

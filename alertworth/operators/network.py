@@ -50,7 +50,7 @@ def distance_to_marked(marked_payers: DataFrame, holdings: DataFrame) -> DataFra
     """
     shared = holdings.where(F.col("holders") > 1).select("org_id", "account_ref")
     route = F.struct("hops", "nearest_org_id", "improved")
-    state, shortcuts, passes = LoopState(holdings.sparkSession), None, 0
+    state, shortcuts, passes = LoopState(), None, 0
     reached = marked_payers.where("marked").select(
         "org_id", F.lit(0).alias("hops"), F.col("org_id").alias("nearest_org_id"), F.lit(True).alias("improved")
     )
@@ -112,7 +112,7 @@ def _least_connected(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014); a chain takes logarithmically many passes. A step
     only ever lowers an endpoint or merges links, so unchanged totals mean an unchanged graph.
     """
-    state, totals = LoopState(links.sparkSession), None
+    state, totals = LoopState(), None
     endpoints = F.col("org_id").cast("decimal(20,0)") + F.col("lesser")
 
     def least_neighbours(of: DataFrame, key: str) -> DataFrame:
@@ -143,7 +143,7 @@ def _chain_shortcuts(links: DataFrame) -> DataFrame:
     steps = lookup(lookup(steps, on_chain, "org_id", "left_semi"), on_chain.toDF("target"), "target", "left_semi")
     leaps = steps.withColumns({"second": F.col("target"), "next_to_last": F.col("org_id"), "length": F.lit(1)})
 
-    state, length = LoopState(links.sparkSession), 1
+    state, length = LoopState(), 1
     while True:
         leaps, measured = state.advance(leaps, longest=F.count_if(F.col("length") == length))
         # An open chain runs out of leaps; on a closed one they would come to exceed its own length.
@@ -178,7 +178,7 @@ def _solve_risk(linked: DataFrame, shared: DataFrame, tolerance: float) -> DataF
     memberships = checkpointed(stack(own_pools, account_pools))
     is_own, mean, divisor = F.col("account_ref") == "", F.col("mean"), F.col("divisor")
 
-    state = LoopState(linked.sparkSession)
+    state = LoopState()
     current = memberships.where(is_own).select("org_id", divisor, F.col("prior").alias("risk"))
     while True:
         risks = current.select("org_id", "risk")

@@ -9,32 +9,32 @@ from alertworth.plans import layout
 from alertworth.plans.shared import Replay
 from alertworth.plans.stages import Run, stored_escalations
 from alertworth.settings import DEFAULTS, Settings
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 
-def condition_mapping(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def condition_mapping(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Resolve every alert condition against the feature catalog: mapped, skipped, flagged or unmapped."""
     return conversion.leaf_statuses(_mapped(Tables(spark, data_dir), settings))
 
 
-def rule_leaves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_leaves(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Translate the mapped conditions into rule operators and operands, including ranges, patterns and dates."""
     return conversion.rule_leaves(_mapped(Tables(spark, data_dir), settings))
 
 
-def rule_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_trees(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Assemble each alert's converted conditions into a nested all/any tree; one with none is a skeleton."""
     return conversion.rule_trees(_mapped(Tables(spark, data_dir), settings))
 
 
-def missing_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_features(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """List the fields that alerts need but the feature store lacks, and which alerts wait for each."""
     return conversion.missing_features(_mapped(Tables(spark, data_dir), settings))
 
 
 def rule_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
@@ -46,7 +46,7 @@ def rule_candidates(
 
 def conversion_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
@@ -61,7 +61,7 @@ def conversion_report(
     return ranked.select("alert_name", *conversion.LEAF_STATUSES, "fully_mappable", "escalated", "activation_rank")
 
 
-def candidate_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def candidate_backtest(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Check each converted rule against its alert over all history: what dropped conditions add or lose."""
     tables = Tables(spark, data_dir)
     replay, trees = Replay(tables, settings), conversion.rule_trees(_mapped(tables, settings))

@@ -17,7 +17,8 @@ from alertworth.sources.chat import Channel, OutboxChannel, post_threads
 from alertworth.sources.filesystem import as_uri
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.scratch import checkpointed, output_folder
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import InputError, Location, Tables
+from alertworth.streaming.streams import FirstDecisionStream
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,11 @@ REQUIRED_INPUTS = (
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    first_decisions_dir: str | None = None,
 ) -> DataFrame:
     """Run precision, incremental value, rule conversion and the report, and sum the run up in one row.
 
@@ -37,17 +42,22 @@ def daily_run(
     Without reviewed payments the run stops with a notice. A failed alert or a failed rule conversion
     is noted in the report and stops nothing.
     """
-    return _finish(open_run(spark, data_dir, output_dir, settings), resume=False).read(layout.RUN_SUMMARY)
+    run = open_run(spark, data_dir, output_dir, settings, first_decisions_dir)
+    return _finish(run, resume=False).read(layout.RUN_SUMMARY)
 
 
 def daily_run_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    first_decisions_dir: str | None = None,
 ) -> DataFrame:
     """Restart a stopped daily run, keeping its finished stages and redoing the rest.
 
     Returns a row per stage: whether it was `reused`, and the rows it has stored.
     """
-    run = open_run(spark, data_dir, output_dir, settings)
+    run = open_run(spark, data_dir, output_dir, settings, first_decisions_dir)
     folder = _finish(run, resume=True)
     counts = [
         folder.read(tables[0]).agg(
@@ -60,7 +70,7 @@ def daily_run_resume(
 
 def recommendations(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
@@ -73,7 +83,7 @@ def recommendations(
 
 def report_sections(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
@@ -84,7 +94,7 @@ def report_sections(
 
 def chat_delivery(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     channel: Channel | None = None,
@@ -110,11 +120,22 @@ def chat_delivery(
     return receipts
 
 
-def open_run(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Run:
+def open_run(
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: str | None,
+    settings: Settings,
+    first_decisions_dir: str | None = None,
+) -> Run:
     """The run for the date of `settings.as_of`, once its inputs and their columns have been checked."""
-    tables = Tables(spark, data_dir)
+    tables, first = Tables(spark, data_dir), None
     tables.require(REQUIRED_INPUTS)
-    return Run(tables, f"{output_folder(spark, output_dir)}/{settings.run_date}", settings)
+    if first_decisions_dir is not None:
+        maintained = FirstDecisionStream.ledger_in(spark, first_decisions_dir)
+        if not maintained.batch_count():
+            raise InputError(f"no first decisions are stored in {first_decisions_dir}")
+        first = maintained.result()
+    return Run(tables, f"{output_folder(spark, output_dir)}/{settings.run_date}", settings, first)
 
 
 def _sections(run: Run, resume: bool) -> DataFrame:

@@ -17,7 +17,7 @@ from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources import files
 from alertworth.sources.batches import in_batches
 from alertworth.sources.run_folder import RunFolder
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 # The daily run is scheduled from Monday to Saturday.
 SCHEDULED_WEEKDAYS = range(6)
@@ -25,7 +25,7 @@ SCHEDULED_WEEKDAYS = range(6)
 
 def precision_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     first_date: date | None = None,
@@ -55,7 +55,7 @@ def precision_backfill(
 
 def late_label_restatement(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     late_days: int = 7,
@@ -77,7 +77,7 @@ def late_label_restatement(
     return precision.restatement(tally.result(after_batch=1), tally.result(), settings)
 
 
-def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def label_upsert(spark: SparkSession, data_dir: Location, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the labels, batch by batch, into a stored table of each payment's current label, and return it."""
     ledger = CurrentLabels(spark, RunFolder(spark, output_dir).path_of("current_labels"))
     for batch in in_batches(Tables(spark, data_dir)["payment_labels"], F.col("labeled_at"), batches):
@@ -86,7 +86,7 @@ def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def review_sheet_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the exports not yet loaded into a stored review record per payment, and return the records."""
     ledger = ReviewRecords(spark, RunFolder(spark, output_dir).path_of("review_records"))
@@ -96,7 +96,9 @@ def review_sheet_merge(
     return ledger.result()
 
 
-def decision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def decision_history(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Load the log in order of arrival into a stored history of decision states, and return that history.
 
     A period is a run of equal decisions. A row that arrives late splits the period it falls in.

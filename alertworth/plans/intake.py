@@ -21,13 +21,13 @@ from alertworth.sources import workbooks
 from alertworth.sources.run_folder import RunFolder, StageTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.sources.scratch import checkpointed
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 log = logging.getLogger(__name__)
 
 
 def review_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean the sheet and store the review queue, with the alerts' links and names.
 
@@ -40,7 +40,7 @@ def review_queue(
 
 def workbook_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     workbook_dir: str | None = None,
@@ -56,7 +56,7 @@ def workbook_ingest(
     return folder.read(layout.WORKBOOK_QUEUE)
 
 
-def header_audit(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
+def header_audit(spark: SparkSession, data_dir: Location, workbook_dir: str | None = None) -> DataFrame:
     """Find renamed, missing and extra headers in the XLSX exports, and the files that cannot be read.
 
     Columns are read by position, so drift in a `key_column` may mean that wrong values were taken in.
@@ -64,12 +64,12 @@ def header_audit(spark: SparkSession, data_dir: str, workbook_dir: str | None =
     return workbooks.audit_headers(_decoded(Tables(spark, data_dir), workbook_dir))
 
 
-def alert_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_links(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Choose one saved-query link per alert, `confirmed` if it comes from a cell naming only that alert."""
     return queue.resolve_links(Tables(spark, data_dir)["review_sheet"])
 
 
-def alert_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_names(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """List the alerts in the review queue by code point, and mark those without a link."""
     sheet = Tables(spark, data_dir)["review_sheet"]
     names = queue.mark_unlinked(queue.unique_alerts(queue.scope_queue(sheet, settings)), queue.resolve_links(sheet))
@@ -78,13 +78,13 @@ def alert_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
-def ingest_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_funnel(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every sheet row, kept or skipped and why, and for how well the alerts are linked."""
     return queue.ingest_funnel(Tables(spark, data_dir)["review_sheet"], settings)
 
 
 def alert_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find and store the saved SQL of every alert in the review queue, marking those not `fetched`."""
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
@@ -96,7 +96,7 @@ def alert_catalog(
 
 def label_lookup(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
@@ -116,7 +116,7 @@ def label_lookup(
     return flags
 
 
-def sheet_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sheet_archive(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Archive the raw sheet as CSV and as JSON, and return the fragile columns as each reads back."""
     sheet, folder = Tables(spark, data_dir)["review_sheet"], RunFolder(spark, output_dir)
     archives = [StageTable(f"sheet_{name}", name, INPUT_SCHEMAS["review_sheet"]) for name in ("csv", "json")]

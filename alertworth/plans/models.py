@@ -18,7 +18,7 @@ from alertworth.plans.shared import first_decisions_of, wide_payments
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.scratch import checkpointed
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ _HINDSIGHT_FIELDS = ("p_status", "o_risk_labels", "o_reviewed_at")
 
 
 def fraud_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and save a fraud model on mature payments, and score the recent ones with the saved model.
 
@@ -51,7 +51,7 @@ def fraud_model(
 
 
 def review_priority_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn from past reviews which alerts signal fraud, and order the unreviewed queue, likeliest fraud first."""
     tables = Tables(spark, data_dir)
@@ -66,7 +66,7 @@ def review_priority_model(
     return number_rows(shown, [-F.col("fraud_probability"), "source_file", "row_no"], "position")
 
 
-def score_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn what fraud rate each stored model score stands for, so that rules can set thresholds by bad rate."""
     tables = Tables(spark, data_dir)
     mature = facts.with_model_values(tables["payments"].where(F.col("created_at") < settings.mature_before))
@@ -75,7 +75,7 @@ def score_calibration(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def learned_rule_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn and store short rules for the fraud that the decision system lets through, tested on recent payments."""
     tables = Tables(spark, data_dir)
@@ -96,6 +96,6 @@ def learned_rule_candidates(
     return learned
 
 
-def payer_peer_groups(spark: SparkSession, data_dir: str, groups: int = 6) -> DataFrame:
+def payer_peer_groups(spark: SparkSession, data_dir: Location, groups: int = 6) -> DataFrame:
     """Group payers by behaviour and measure how far each lies from its peers, as leads for new alerts."""
     return peer_groups.assign_peer_groups(peer_groups.payer_profiles(Tables(spark, data_dir)["payments"]), groups)

@@ -12,10 +12,10 @@ from alertworth.plans import layout
 from alertworth.plans.shared import Replay, first_decisions_of
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.run_folder import RunFolder
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 
-def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reconciliation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Validate the sources against each other: payments that the metrics would drop, double or misvalue."""
     tables = Tables(spark, data_dir)
     return reconciliation.reconcile(
@@ -23,7 +23,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fraud_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fraud_coverage(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Show recall: the known fraud that the decision system stopped, that only alerts flagged, and that nobody did."""
     tables = Tables(spark, data_dir)
     first = first_decisions_of(tables)
@@ -32,14 +32,21 @@ def fraud_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def label_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def label_audit(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where the queue's fraud tags come from, what lacks a label, and what the review filter removes."""
     tables = Tables(spark, data_dir)
     return reviews.label_audit(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])
 
 
 def label_maturity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, horizons: Sequence[int] = (1, 3, 7, 14, 30, 60)
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, horizons: Sequence[int] = (
+        1,
+        3,
+        7,
+        14,
+        30,
+        60,
+    )
 ) -> DataFrame:
     """Show how long fraud takes to be labelled, by weekly cohort, to judge when a timeframe is mature.
 
@@ -49,19 +56,19 @@ def label_maturity(
     return labels.label_maturity(tables["payments"], tables["payment_labels"], horizons, settings)
 
 
-def analyst_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_agreement(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Compare each analyst's verdicts with the warehouse label, the two signals that precision merges."""
     tables = Tables(spark, data_dir)
     return reviews.analyst_agreement(tables["review_sheet"], tables["payment_labels"])
 
 
-def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_backlog(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Track the manual review queue day by day: rows added, rows reviewed and rows still waiting."""
     return reviews.review_backlog(Tables(spark, data_dir)["review_sheet"])
 
 
 def review_audit_sample(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, per_stratum: int = 20
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, per_stratum: int = 20
 ) -> DataFrame:
     """Draw a repeatable, weighted sample of reviewed payments per alert and fraud tag for a second review."""
     tables = Tables(spark, data_dir)
@@ -69,31 +76,31 @@ def review_audit_sample(
     return reviews.audit_sample(pairs, per_stratum)
 
 
-def decision_at_flag_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_at_flag_time(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Find, for each flagged payment, what the decision system had last decided when the alert fired."""
     tables = Tables(spark, data_dir)
     return decisions.decision_at_flag_time(queue.dated_rows(tables["review_sheet"]), tables["decisions"])
 
 
-def decision_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_overturns(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Test the reliance on first decisions: how often one is overturned, how soon, and how much of that is fraud."""
     tables = Tables(spark, data_dir)
     return decisions.overturns(tables["decisions"], tables["payments"], tables["payment_labels"])
 
 
-def alert_name_variants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_name_variants(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Find names in the queue that differ only in case, spacing or punctuation and so split an alert's precision."""
     rows = queue.scope_queue(Tables(spark, data_dir)["review_sheet"], settings)
     return definitions.name_variants(queue.unique_alerts(rows))
 
 
-def alert_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_link_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Find alerts whose link is dead, only guessed, contested, or leads to a query of another name."""
     tables = Tables(spark, data_dir)
     return definitions.link_doubts(tables["review_sheet"], tables["saved_queries"])
 
 
-def alert_definition_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_definition_drift(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that each alert's stored conditions flag the recent payments that the sheet lists under its name.
 
     Precision is measured on the sheet and incremental value on the conditions, so where the two part
@@ -105,7 +112,7 @@ def alert_definition_drift(spark: SparkSession, data_dir: str, settings: Setting
     return definitions.drift(recent, replay.book, tables["review_sheet"])
 
 
-def approx_alert_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_alert_reach(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Estimate the distinct payments each alert flags per week and overall, from stored weekly sketches."""
     folder = RunFolder(spark, output_dir)
     pairs = queue.explode_alerts(queue.dated_rows(Tables(spark, data_dir)["review_sheet"]))
@@ -113,13 +120,13 @@ def approx_alert_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
     return sketches.estimate_reach(folder.read(layout.REACH_SKETCHES))
 
 
-def approx_decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_decision_latency(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Estimate percentiles of the wait for a payment's first decision, by week and delivery type."""
     tables = Tables(spark, data_dir)
     return sketches.decision_latency(tables["payments"], tables["decisions"])
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data_dir: Location, min_share: float = 0.01) -> DataFrame:
     """Spot the entities, payers, accounts and banks that dominate the data, such as a payment stuck in a loop."""
     tables = Tables(spark, data_dir)
     methods = tables["delivery_methods"]

@@ -18,11 +18,11 @@ from alertworth.plans.shared import log_rows, precision_of
 from alertworth.plans.stages import Run, store_precision
 from alertworth.settings import DEFAULTS, Settings, TrailingWindow
 from alertworth.sources.run_folder import RunFolder
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 
 def precision_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute and store each alert's precision over the trailing windows, and log the alerts that qualify.
 
@@ -37,7 +37,7 @@ def precision_report(
 
 def workbook_precision_quarter(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     workbook_dir: str | None = None,
@@ -52,7 +52,7 @@ def workbook_precision_quarter(
     return folder.read(layout.PRECISION)
 
 
-def tagged_alert_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tagged_alert_pairs(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """List the evidence behind precision: each reviewed row and alert, with the source of its fraud tag."""
     tables = Tables(spark, data_dir)
     pairs = precision.reviewed_pairs(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])
@@ -61,24 +61,24 @@ def tagged_alert_pairs(spark: SparkSession, data_dir: str, settings: Settings =
     return pairs.select(*pair, "label_fraud", "verdict_fraud", shortest_window)
 
 
-def window_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def window_coverage(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the alerts, reviewed pairs and distinct payments that each trailing window rests on."""
     return precision.window_coverage(queue.scope_queue(Tables(spark, data_dir)["review_sheet"], settings), settings)
 
 
-def precision_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def precision_leaderboard(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the alerts that reach the precision bar in any window; only these go on to be replayed."""
     return precision.leaderboard(precision.qualifying_alerts(precision_of(Tables(spark, data_dir), settings), settings))
 
 
 def precision_confidence(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, z: float = 1.96
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, z: float = 1.96
 ) -> DataFrame:
     """Tell figures that surely clear the precision bar from those with too few reviews to judge."""
     return precision.confidence_intervals(precision_of(Tables(spark, data_dir), settings), z, settings)
 
 
-def precision_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_trend(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Follow each alert's precision day by day over the whole sheet, with a trailing week, to see it decay."""
     tables = Tables(spark, data_dir)
     return precision.precision_trend(
@@ -87,7 +87,7 @@ def precision_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_combinations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_rows: int = 5, min_share: float = 0.002
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, min_rows: int = 5, min_share: float = 0.002
 ) -> DataFrame:
     """Find sets of alerts that often fire together, with their joint precision, as leads for compound rules.
 

@@ -10,42 +10,42 @@ from alertworth.plans import layout
 from alertworth.plans.shared import Replay, first_decisions_of, wide_payments
 from alertworth.plans.stages import Run, stored_escalations
 from alertworth.settings import DEFAULTS, Settings
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 
-def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_facts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Widen each payment with the payer, payee and model values that alerts and rules read."""
     return facts.published_facts(wide_payments(Tables(spark, data_dir)))
 
 
-def alert_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_matches(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Run every alert as written, on the run day, over all payments. Broken alerts are logged with a reason."""
     replay = Replay(Tables(spark, data_dir), settings)
     return alerts.match_alerts(replay.wide, replay.book, settings)
 
 
-def alert_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_hits(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay every alert over the recent and the mature timeframe by moving its recency filters."""
     return alerts.per_alert(Replay(Tables(spark, data_dir), settings).flagged())
 
 
-def timeframe_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def timeframe_audit(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which date filters of each alert a replay moves to the timeframe, adds, or leaves alone."""
     return alerts.audit_timeframes(Tables(spark, data_dir)["alert_conditions"], settings)
 
 
-def first_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_decisions(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Find each entity's first decision, and whether it let the entity pass as far as fraud goes."""
     return first_decisions_of(Tables(spark, data_dir))
 
 
-def incremental_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def incremental_payments(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """List the evidence behind incremental value: hits that were not stopped for fraud, per label row."""
     tables = Tables(spark, data_dir)
     return incremental.itemise(Replay(tables, settings).flagged(), first_decisions_of(tables), tables["payment_labels"])
 
 
-def alert_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_metrics(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the review load, fraud, bad rate and fraud volume that every defined alert adds per timeframe."""
     replay = Replay(Tables(spark, data_dir), settings)
     metrics = incremental.alert_metrics(replay.outcomes(), replay.statuses(), settings)
@@ -54,7 +54,7 @@ def alert_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def incremental_value(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
@@ -70,7 +70,7 @@ def incremental_value(
 
 def escalated_alerts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,

@@ -10,10 +10,10 @@ from alertworth.plans import layout
 from alertworth.plans.shared import Replay, wide_payments
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.run_folder import RunFolder
-from alertworth.sources.tables import Tables, small_table
+from alertworth.sources.tables import Location, Tables, small_table
 
 
-def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_validation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Check the stored rules against the rule format and the feature catalog before they run."""
     tables = Tables(spark, data_dir)
     return rules.validate_rules(tables["decision_rules"], tables["feature_catalog"]).select(
@@ -21,7 +21,7 @@ def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_leaf_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_leaf_outcomes(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Count how often each condition of each payment rule is true, false or unknown, before any `not`."""
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables)
@@ -29,7 +29,7 @@ def rule_leaf_outcomes(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def payment_rule_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply all valid payment rules to every payment and emit each match's decision event.
 
@@ -43,7 +43,7 @@ def payment_rule_matches(
     return rules.apply_rules(wide, book, "payment_id")
 
 
-def organization_rule_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def organization_rule_matches(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the organization rules to every payer, with the payment volume that each decision would touch."""
     tables = Tables(spark, data_dir)
     payers = facts.under_alias(tables["organizations"], "o")
@@ -52,14 +52,14 @@ def organization_rule_matches(spark: SparkSession, data_dir: str, settings: Sett
     return rules.with_payment_volume(matches.drop("subcategory", "mos"), tables["payments"])
 
 
-def rule_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_performance(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge the stored payment rules like alerts, to find those that never decide or that approve fraud."""
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables)
     return rules.performance(wide, tables["payment_labels"], _rule_book(tables, "payment", wide, settings), settings)
 
 
-def alert_gain_over_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_gain_over_rules(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure what each alert would catch that the stored payment rules do not already hold or decline."""
     tables = Tables(spark, data_dir)
     replay = Replay(tables, settings)

@@ -25,7 +25,7 @@ from alertworth.settings import DEFAULTS, Settings, as_utc
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.sources.scratch import new_folder
-from alertworth.sources.tables import Tables, collect_definitions, small_table
+from alertworth.sources.tables import Location, Tables, collect_definitions, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ _TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*+)*+\Z")
 
 
 def saved_sql_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run every saved query over both timeframes and store what it adds to the decision system.
 
@@ -78,10 +78,9 @@ def run_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> tuple[DataF
     spark, scratch = tables.spark, new_folder(tables.spark, "hits")
     listed = collect_definitions(jobs.withColumns({bound: F.col(bound).cast("string") for bound in _BOUNDS}))
     sandbox = sibling_session(spark)
-    visible = Tables(sandbox, tables.location)
     for name in INPUT_SCHEMAS:
         try:
-            visible[name].createTempView(name)
+            tables.expose_to(sandbox, name)
         except PySparkException:
             log.info("Table %s is not available to saved queries", name)
 

@@ -54,10 +54,14 @@ class Replay:
         """A row per timeframe and flagged payment."""
         return alerts.replay_alerts(self.wide, self.book, self.settings, keep)
 
-    def outcomes(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The flagged payments that the decision system let through, with their label totals."""
+    def outcomes(self, keep: Sequence[str] = (), first: DataFrame | None = None) -> DataFrame:
+        """The flagged payments that were let through, with their label totals.
+
+        Without a table of `first` decisions, they are found in the log.
+        """
+        first = first_decisions_of(self.tables) if first is None else first
         totals = labels.label_totals(self.tables["payment_labels"])
-        return incremental.attach_outcomes(self.flagged(keep), first_decisions_of(self.tables), totals)
+        return incremental.attach_outcomes(self.flagged(keep), first, totals)
 
     def statuses(self) -> DataFrame:
         return incremental.alert_statuses(self.tables.spark, self.book)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from alertworth.operators import network, signals
 from alertworth.operators.labels import flag_fraud
 from alertworth.settings import DEFAULTS, Settings
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 
 
 def takeover_hits_per_org(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_score: float = 0.8
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, min_score: float = 0.8
 ) -> DataFrame:
     """Replay an account-takeover alert that flags one payment per organization and timeframe."""
     tables = Tables(spark, data_dir)
@@ -24,7 +24,7 @@ def takeover_hits_per_org(
 
 
 def routing_number_risk(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, lookback_days: int = 180
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, lookback_days: int = 180
 ) -> DataFrame:
     """Compute the share of bad organizations paying each bank, a feature that outlasts fixed lists of banks."""
     tables = Tables(spark, data_dir)
@@ -33,28 +33,28 @@ def routing_number_risk(
     return signals.routing_number_risk(recent, tables["delivery_methods"], tables["payment_labels"])
 
 
-def idle_org_alert(spark: SparkSession, data_dir: str, min_idle_days: int = 45) -> DataFrame:
+def idle_org_alert(spark: SparkSession, data_dir: Location, min_idle_days: int = 45) -> DataFrame:
     """Replay a dormancy alert over all history: payments from a payer that had long been silent."""
     tables = Tables(spark, data_dir)
     return flag_fraud(signals.payments_after_silence(tables["payments"], min_idle_days), tables["payment_labels"])
 
 
 def volume_spike_alert(
-    spark: SparkSession, data_dir: str, factor: int = 5, lookback_days: int = 30, min_prior_days: int = 3
+    spark: SparkSession, data_dir: Location, factor: int = 5, lookback_days: int = 30, min_prior_days: int = 3
 ) -> DataFrame:
     """Replay a sudden-growth alert over all history: days on which a payer sends a multiple of its usual volume."""
     tables = Tables(spark, data_dir)
     return signals.volume_spikes(tables["payments"], tables["payment_labels"], factor, lookback_days, min_prior_days)
 
 
-def unseen_domain_alert(spark: SparkSession, data_dir: str, new_for_days: int = 7) -> DataFrame:
+def unseen_domain_alert(spark: SparkSession, data_dir: Location, new_for_days: int = 7) -> DataFrame:
     """Replay a new-domain alert over all history: payments to payees whose mail domain had only just appeared."""
     tables = Tables(spark, data_dir)
     hits = signals.payments_to_new_domains(tables["payments"], tables["delivery_methods"], new_for_days)
     return flag_fraud(hits, tables["payment_labels"])
 
 
-def linked_account_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_account_alert(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Replay a linking alert without hindsight: payments to an account already known to have received fraud."""
     tables = Tables(spark, data_dir)
     return signals.payments_to_tainted_accounts(
@@ -62,17 +62,19 @@ def linked_account_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_rings(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Find possible fraud rings: groups of payers connected through shared receiving accounts."""
     return network.rings(*_payer_network(Tables(spark, data_dir)))
 
 
-def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_link_distance(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Count how many shared accounts separate each payer from the nearest payer marked as fraud."""
     return network.distance_to_marked(*_payer_network(Tables(spark, data_dir)))
 
 
-def risk_propagation(spark: SparkSession, data_dir: str, base_risk: float = 0.01, tolerance: float = 1e-9) -> DataFrame:
+def risk_propagation(
+    spark: SparkSession, data_dir: Location, base_risk: float = 0.01, tolerance: float = 1e-9
+) -> DataFrame:
     """Spread risk from marked payers through shared accounts, as a score that popular accounts do not inflate."""
     return network.propagate_risk(*_payer_network(Tables(spark, data_dir)), base_risk, tolerance)
 

@@ -77,14 +77,18 @@ def store_recommendations(folder: RunFolder, settings: Settings) -> None:
 
 
 class Run:
-    """The stages of one run over the given tables, stored in one folder."""
+    """The stages of one run over the given tables, stored in one folder.
 
-    def __init__(self, tables: Tables, output_dir: str | None, settings: Settings):
+    With a maintained table of `first` decisions the run does not read the decision log.
+    """
+
+    def __init__(self, tables: Tables, output_dir: str | None, settings: Settings, first: DataFrame | None = None):
         self.spark = tables.spark
         self.tables = tables
         self.folder = RunFolder(self.spark, output_dir)
         self.settings = settings
         self.reused: list[str] = []
+        self._first = first
         self._notices: list[str] = []
 
     def through(self, last_stage: str, resume: bool = False) -> RunFolder:
@@ -161,7 +165,7 @@ class Run:
         def write_value() -> None:
             replay = Replay(self.tables, self.settings, conditions)
             statuses = chosen.join(replay.statuses(), "alert_name", "left").fillna({"status": "skipped"})
-            metrics = incremental.alert_metrics(replay.outcomes(), statuses, self.settings)
+            metrics = incremental.alert_metrics(replay.outcomes(first=self._first), statuses, self.settings)
             self.folder.write(layout.INCREMENTAL_VALUE, incremental.apply_gate(metrics, self.settings))
 
         def write_audit() -> None:

@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 from alertworth.operators import alert_sets, incremental, labels, tuning
 from alertworth.plans.shared import Replay, first_decisions_of
 from alertworth.settings import DEFAULTS, Gate, Settings
-from alertworth.sources.tables import Tables, small_table
+from alertworth.sources.tables import Location, Tables, small_table
 
 _PORTFOLIO = """
     step int, alert_name string, new_payments bigint, new_fraud bigint, total_payments bigint, total_fraud bigint"""
 
 
-def alert_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_overlap(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Find redundant alerts: how far the payments and the fraud flagged by any two of them coincide."""
     tables = Tables(spark, data_dir)
     return alert_sets.overlap(labels.flag_fraud(Replay(tables, settings).flagged(), tables["payment_labels"]))
 
 
-def alert_unique_catch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_unique_catch(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Split incremental fraud among the alerts that caught it, and show what retiring each would lose."""
     return alert_sets.unique_catch(Replay(Tables(spark, data_dir), settings).outcomes())
 
 
-def alert_portfolio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_portfolio(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose alerts to activate together: each step adds the one that catches most mature fraud not yet covered.
 
     An alert is eligible while the payments it would add still reach the gate's bad rate.
@@ -44,7 +44,7 @@ def alert_portfolio(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def gate_sensitivity(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     settings: Settings = DEFAULTS,
     min_rates: Sequence[int] = (4, 8, 12, 20),
     min_tpvs: Sequence[int] = (7_000, 14_000, 28_000),
@@ -62,7 +62,7 @@ def gate_sensitivity(
 
 
 def gate_stability(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, resamples: int = 512
+    spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, resamples: int = 512
 ) -> DataFrame:
     """Estimate how likely each gate result is to hold when payers are resampled, exposing those that rest on few.
 
@@ -71,13 +71,13 @@ def gate_stability(
     return tuning.gate_stability(Replay(Tables(spark, data_dir), settings).outcomes(["p_org_id"]), resamples, settings)
 
 
-def alert_segment_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_segment_metrics(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Break each alert's incremental value down by delivery type and origin, to see where to narrow it."""
     outcomes = Replay(Tables(spark, data_dir), settings).outcomes(["p_delivery_type", "p_create_origin"])
     return incremental.as_reported(tuning.segment_metrics(outcomes))
 
 
-def amount_threshold_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def amount_threshold_curve(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Tune an amount alert: mature load, fraud and gate result for every threshold on each delivery type."""
     tables = Tables(spark, data_dir)
     totals = labels.label_totals(tables["payment_labels"])

@@ -40,25 +40,36 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class LoopState:
-    """The evolving table of an iterative job.
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, whose true size the optimizer sees.
 
-    Each state is written as Parquet, which cuts the lineage and gives the optimizer true sizes; the
-    estimates that a checkpoint carries along multiply with every join. Only the latest state is kept.
+    A checkpoint keeps the size estimate of its plan, which multiplies with every join. A small table
+    that is thought to be huge makes Spark shuffle whatever is joined to it.
     """
+    return _write_scratch_table(rows)[0]
+
+
+class LoopState:
+    """The evolving table of an iterative job. Each state is `written`, and only the latest is kept."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self) -> None:
         self._folder: str | None = None
 
     def advance(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next state. Returns it with the given aggregates, measured while it was written."""
-        observation = Observation()
+        observation, superseded = Observation(), self._folder
         measured = rows.observe(observation, *[column.alias(name) for name, column in measures.items()])
-        folder = new_folder(self._spark, "state")
-        measured.write.parquet(folder)
-        if self._folder:
-            system, superseded = resolve(self._spark, self._folder)
-            system.delete(superseded, True)
-        self._folder = folder
-        return self._spark.read.schema(rows.schema).parquet(folder), observation.get
+        state, self._folder = _write_scratch_table(measured)
+        if superseded:
+            system, path = resolve(rows.sparkSession, superseded)
+            system.delete(path, True)
+        return state, observation.get
+
+
+def _write_scratch_table(rows: DataFrame) -> tuple[DataFrame, str]:
+    """The rows read back from a folder of their own, which lasts until the application ends, and that folder."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    system, path = resolve(spark, folder)
+    system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder), folder

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from alertworth.session import prepare
+from alertworth.session import concurrently, prepare
 from alertworth.sources.schemas import INPUT_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -24,24 +27,34 @@ class InputError(ValueError):
 class Tables:
     """The input tables under their declared schemas, as in `tables["payments"]`.
 
-    `location` is a folder holding `<table>.parquet`, or `catalog:<database>` for catalog tables.
-    A DataFrame passed by keyword takes the place of the table with that name.
+    `location` is a folder holding `<table>.parquet`, or `catalog:<database>`. A table that lies
+    elsewhere is passed by keyword: as a DataFrame, as `catalog:<database>.<table>`, or as a path,
+    which is read as Parquet unless it ends in `.csv` or `.json`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, **replacements: DataFrame):
+    def __init__(self, spark: SparkSession, location: Location, **elsewhere: DataFrame | str):
         self.spark = prepare(spark)
-        self.location = str(location)
-        self._replacements = replacements
+        if isinstance(location, Tables):
+            usual = location._sources
+        elif str(location).startswith(CATALOG_PREFIX):
+            usual = {name: f"{location}.{name}" for name in INPUT_SCHEMAS}
+        else:
+            usual = {name: f"{location}/{name}.parquet" for name in INPUT_SCHEMAS}
+        if unknown := sorted(set(elsewhere) - set(usual)):
+            raise InputError(f"there is no input table called {', '.join(unknown)}")
+        self._sources: dict[str, DataFrame | str] = {**usual, **elsewhere}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._replacements or self.location.startswith(CATALOG_PREFIX):
-            return self._as_stored(name).to(StructType.fromDDL(INPUT_SCHEMAS[name]))
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        source, schema = self._sources[name], INPUT_SCHEMAS[name]
+        if _file_format(source) in ("parquet", "json"):
+            return self.spark.read.load(source, _file_format(source), schema)
+        declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+        return self._as_stored(source).select(*declared)
 
     def problems(self, name: str) -> list[str]:
         """Why the table cannot be used. A declared schema alone would read a lost column as nulls."""
         try:
-            stored = dict(self._as_stored(name).dtypes)
+            stored = self._as_stored(self._sources[name]).columns
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         declared = StructType.fromDDL(INPUT_SCHEMAS[name])
@@ -49,19 +62,35 @@ class Tables:
 
     def require(self, names: Iterable[str]) -> None:
         """Raise one `InputError` that lists every missing table and column."""
-        problems = [problem for name in names for problem in self.problems(name)]
-        if problems:
-            raise InputError("; ".join(problems))
-
-    def _as_stored(self, name: str) -> DataFrame:
-        if name in self._replacements:
-            return self._replacements[name]
-        if self.location.startswith(CATALOG_PREFIX):
-            return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
-        return self.spark.read.parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+        found = concurrently(self.spark, [partial(self.problems, name) for name in names])
+        if any(found):
+            raise InputError("; ".join(problem for problems in found for problem in problems))
+
+    def expose_to(self, session: SparkSession, name: str) -> None:
+        """Make the table a temporary view of another session."""
+        bridge = f"{name}_{uuid.uuid4().hex}"
+        self[name].createGlobalTempView(bridge)
+        session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{bridge}").createTempView(name)
+        session.catalog.dropGlobalTempView(bridge)
+
+    def _as_stored(self, source: DataFrame | str) -> DataFrame:
+        if isinstance(source, DataFrame):
+            return source
+        if source.startswith(CATALOG_PREFIX):
+            return self.spark.table(source.removeprefix(CATALOG_PREFIX))
+        if _file_format(source) == "csv":
+            return self.spark.read.csv(source, header=True, multiLine=True, escape='"')
+        return self.spark.read.load(source, _file_format(source))
+
+
+# Where a job finds its input: a folder, `catalog:<database>`, or tables put together by hand.
+Location = str | Tables
+
+
+def _file_format(source: DataFrame | str) -> str | None:
+    if isinstance(source, DataFrame) or source.startswith(CATALOG_PREFIX):
+        return None
+    return next((name for name in ("csv", "json") if source.endswith(f".{name}")), "parquet")
 
 
 def over_all_cores(table: DataFrame, unique_key: str) -> DataFrame:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alertworth.settings import DEFAULTS, Settings
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import Location, Tables
 from alertworth.streaming import streams
 
 
-def stream_review_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_review_intake(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Validate arriving sheet rows, setting aside those without an id, a readable time or an alert.
 
     Returns every row with its status, from the accepted table and the quarantine together.
@@ -21,7 +21,7 @@ def stream_review_intake(spark: SparkSession, data_dir: str, output_dir: str | N
     return streams.ReviewIntake.replay(Tables(spark, data_dir), output_dir)
 
 
-def stream_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_precision(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Keep each alert's daily precision current while sheet rows and fraud labels both arrive.
 
     A fraud label counts once, whether it comes before or after the sheet row.
@@ -29,17 +29,17 @@ def stream_precision(spark: SparkSession, data_dir: str, output_dir: str | None
     return streams.DailyPrecisionStream.replay(Tables(spark, data_dir), output_dir)
 
 
-def stream_first_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_first_decisions(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Maintain each entity's first decision, so that the whole log need not be ranked again every day."""
     return streams.FirstDecisionStream.replay(Tables(spark, data_dir), output_dir)
 
 
-def stream_decision_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_decision_counts(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Monitor the decision feed by hour, without redelivered rows, counting those synced over an hour late."""
     return streams.DecisionCountStream.replay(Tables(spark, data_dir), output_dir)
 
 
-def stream_alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_feed(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Run all alerts on arriving payments and queue the flagged ones for review.
 
     "Last N days" counts back from the start of the day on which the payment was created.
@@ -48,22 +48,22 @@ def stream_alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_rule_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Shadow-run the stored rules on arriving payments: all matches, and the highest-priority decision."""
     return streams.RuleDecisions.replay(Tables(spark, data_dir), output_dir, settings)
 
 
-def stream_fraud_confirmations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fraud_confirmations(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Match flagged payments with the first fraud label within 14 days, to show how early alerts warn."""
     return streams.FraudConfirmationStream.replay(Tables(spark, data_dir), output_dir)
 
 
-def stream_undecided_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_undecided_payments(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Watch for payments with no decision within an hour; undecided ones drop out of incremental value."""
     return streams.UndecidedPaymentStream.replay(Tables(spark, data_dir), output_dir)
 
 
-def stream_payment_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_payment_bursts(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Find runs of three or more payments by one payer with at most 30 minutes between them."""
     return streams.PaymentBurstStream.replay(Tables(spark, data_dir), output_dir)

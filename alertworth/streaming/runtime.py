@@ -129,7 +129,7 @@ class LedgerStream(Stream):
         feeds = self.feeds()
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            ledger = self.ledger(batch.sparkSession, self.output.path_of("ledger"))
+            ledger = self.ledger_in(batch.sparkSession, self.output.path)
             if batch_id >= ledger.batch_count():
                 ledger.merge(**{name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in feeds})
 
@@ -137,7 +137,12 @@ class LedgerStream(Stream):
         return {"ledger": together.writeStream.foreachBatch(merge)}
 
     def result(self) -> DataFrame:
-        return self.ledger(self.spark, self.output.path_of("ledger")).result()
+        return self.ledger_in(self.spark, self.output.path).result()
+
+    @classmethod
+    def ledger_in(cls, spark: SparkSession, output_dir: str) -> MergeStore:
+        """The ledger that a stream with this output folder maintains. It can be read while the stream runs."""
+        return cls.ledger(spark, f"{output_dir}/ledger")
 
 
 def _deliveries(tables: Tables, name: str, count: int, landing: RunFolder) -> list[DataFrame]:

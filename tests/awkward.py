@@ -234,7 +234,7 @@ def _sheet_row(dice: _Dice, row_no: int, names: list[str]) -> dict:
 def _payment(dice: _Dice, number: int) -> dict:
     features = {"ip_network_score": dice.pick(0.2, 1, "1"), "ip_is_proxy": dice.pick(True, False, "true", 1)}
     model = json.dumps(
-        {"score": dice.pick(0, 0.25, 0.5, 0.75, 1e-7, "0.9", True, [1]), "features": dice.pick(features, [])}
+        {"score": dice.pick(0, 0.25, 0.5, 0.75, 1e-7, "0.9", "NaN", "", True, [1]), "features": dice.pick(features, [])}
     )
     return {
         "payment_id": str(number),
@@ -249,7 +249,7 @@ def _payment(dice: _Dice, number: int) -> dict:
         "is_financed": dice.pick(True, False),
         "memo": dice.pick(*MEMOS),
         "tags": dice.pick(*TAG_LISTS),
-        "model_result": dice.pick(*[model] * 6, model[:-1], f"{model} junk", f"[{model}]", ""),
+        "model_result": dice.pick(*[model] * 6, model[:-1], f"{model} junk", f"[{model}]", model.replace('"', "'"), ""),
     }
 
 

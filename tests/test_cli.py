@@ -23,6 +23,14 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, make_tables, tmp_
     assert rows_of(stored, "time_window total_payments") == [("2m", 2), ("day", 1)]
 
 
+def test_a_table_can_be_read_from_a_csv_export(spark, make_tables, tmp_path):
+    labels = tmp_path / "labels.csv"
+    labels.write_bytes(b"is_fraud,payment_id,amount,is_bad,labeled_at\r\n1,1,5,,\r\nTrue,02,,0,2025-03-01\r\n")
+    options = ["--table", f"payment_labels={labels}", *"--as-of 2025-03-02 --scope-days 60 --windows 2m=60".split()]
+    main(["precision_report", "--input", make_tables(review_sheet=ROWS), "--output", str(tmp_path), *options], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/results/precision_report")) == [("2m", "A", 2, 1, 50.0)]
+
+
 def test_missing_inputs_end_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="review_sheet cannot be read"):
         main(["daily_run", "--input", str(tmp_path), "--output", str(tmp_path), "--as-of", "2025-03-02"], spark)

@@ -13,6 +13,7 @@ from alertworth.settings import DEFAULTS
 from alertworth.sources.chat import OutboxChannel
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.tables import InputError
+from alertworth.streaming import replays
 from tests.awkward import CATALOG
 from tests.support import alert_nodes, dicts, records, rows_of, sheet, utc
 
@@ -110,6 +111,14 @@ def test_a_run_without_escalations_says_so(spark, tables, tmp_path):
     assert (name, position, section) == ("", 1, "none") and "2024-01-31" in body
 
 
+def test_a_run_can_use_the_first_decisions_that_the_stream_maintains(spark, tables, make_tables, tmp_path):
+    without_log = make_tables(**{**INPUTS, "decisions": []})
+    with pytest.raises(InputError, match="no first decisions"):
+        daily.daily_run(spark, without_log, first_decisions_dir=str(tmp_path))
+    replays.stream_first_decisions(spark, tables, str(tmp_path))
+    assert daily.daily_run(spark, without_log, first_decisions_dir=str(tmp_path)).first().alerts_escalated == 2
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path):
     with pytest.raises(InputError, match="review_sheet cannot be read"):
         daily.daily_run(spark, str(tmp_path), str(tmp_path / "runs"))

@@ -75,7 +75,7 @@ def test_a_replay_pushes_its_timeframes_into_the_payment_scan(spark, small_dir,
     (scan,) = [line for line in plan.splitlines() if "/payments.parquet" in line]
     assert "GreaterThanOrEqual(created_at,2023-11-02" in scan.partition("PushedFilters")[2]
     assert "tags" not in scan.partition("ReadSchema")[2]
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_the_audit_sample_is_cut_before_it_is_shuffled(spark, small_dir):

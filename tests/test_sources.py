@@ -61,7 +61,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_loop_keeps_only_its_latest_state(spark):
-    state = scratch.LoopState(spark)
+    state = scratch.LoopState()
     first, _ = state.advance(spark.range(5), rows=F.count("*"))
     first_file = first.inputFiles()[0]
     second, measured = state.advance(first.where("id > 2"), rows=F.count("*"))
