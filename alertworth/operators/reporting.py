@@ -134,7 +134,7 @@ def conversion_sections(ranked: DataFrame) -> DataFrame:
         bullet_list(F.col("unmapped_conditions"), "None."),
         bullet_list(F.col("analyst_notes"), "None."),
     )
-    return ranked.where("escalated").orderBy("activation_rank").select(body.alias("body"))
+    return ranked.where(F.isnotnull("activation_rank")).orderBy("activation_rank").select(body.alias("body"))
 
 
 def missing_feature_lines(missing: DataFrame) -> DataFrame:

@@ -13,22 +13,37 @@ from alertworth.sources.tables import Location, Tables
 
 
 def condition_mapping(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Resolve every alert condition against the feature catalog: mapped, skipped, flagged or unmapped."""
+    """Tell for each leaf of each alert whether a rule could test it, and under which fact name.
+
+    A leaf is 'mapped', 'skipped' because the decision system already covers it, 'flagged' because it
+    compares with a fixed date, or 'unmapped' because no feature serves its column.
+    """
     return conversion.leaf_statuses(_mapped(Tables(spark, data_dir), settings))
 
 
 def rule_leaves(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Translate the mapped conditions into rule operators and operands, including ranges, patterns and dates."""
+    """Spell each mapped leaf as a rule operator and a JSON operand.
+
+    BETWEEN gives two pieces, LIKE a case-insensitive pattern and "last N days" a day offset. Quoted numbers
+    and booleans lose their quotes, and routing numbers become nine-digit text.
+    """
     return conversion.rule_leaves(_mapped(Tables(spark, data_dir), settings))
 
 
 def rule_trees(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Assemble each alert's converted conditions into a nested all/any tree; one with none is a skeleton."""
+    """Give each alert's conditions as the nested all/any JSON of a rule, with its leaf count and nesting.
+
+    Leaves that are not mapped are left out, and so are groups that this empties. If nothing is left the
+    tree is a skeleton.
+    """
     return conversion.rule_trees(_mapped(Tables(spark, data_dir), settings))
 
 
 def missing_features(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the fields that alerts need but the feature store lacks, and which alerts wait for each."""
+    """Draw up the feature store's to-do list: a row per field that alerts test but rules cannot read.
+
+    `sole_blocker_of` counts the alerts that lack nothing else, which tells what to build first.
+    """
     return conversion.missing_features(_mapped(Tables(spark, data_dir), settings))
 
 
@@ -39,7 +54,11 @@ def rule_candidates(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Write a candidate JSON rule, with notes on what was left out, for each escalated alert."""
+    """Store a complete JSON rule for each escalated alert, one file each, for an analyst to finish.
+
+    A candidate holds payments for review at low priority. Its notes carry the alert's link, its headline
+    figures and every condition that was left out.
+    """
     folder = Run(Tables(spark, data_dir), output_dir, settings).through("rule_candidates", resume)
     return folder.read(layout.RULE_CANDIDATES)
 
@@ -51,9 +70,10 @@ def conversion_report(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Report how completely each alert converts, and the order in which to activate the escalated ones.
+    """Count each alert's leaves by how they convert, and rank the escalated alerts for activation.
 
-    The same is written for analysts as Markdown, together with the missing features.
+    Complete conversions come first, then the greatest monthly fraud volume. The same is written for
+    analysts as Markdown, together with the missing features.
     """
     run = Run(Tables(spark, data_dir), output_dir, settings)
     escalated = stored_escalations(run.through("rule_candidates", resume), settings)
@@ -62,7 +82,11 @@ def conversion_report(
 
 
 def candidate_backtest(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check each converted rule against its alert over all history: what dropped conditions add or lose."""
+    """Run each alert and its converted rule side by side on all payments, and count where they part.
+
+    Dropped conditions and case-insensitive patterns change what is flagged. `fraud_lost` and `fraud_gained`
+    say whether that matters; a `faithful` rule differs nowhere.
+    """
     tables = Tables(spark, data_dir)
     replay, trees = Replay(tables, settings), conversion.rule_trees(_mapped(tables, settings))
     return comparison.backtest(

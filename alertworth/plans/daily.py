@@ -36,11 +36,12 @@ def daily_run(
     settings: Settings = DEFAULTS,
     first_decisions_dir: str | None = None,
 ) -> DataFrame:
-    """Run precision, incremental value, rule conversion and the report, and sum the run up in one row.
+    """Go from the analysts' sheet to their report in one run, and return its one-row summary.
 
-    Everything is stored under `<output_dir>/<yyyyMMdd>`; a rerun replaces that date and no other.
-    Without reviewed payments the run stops with a notice. A failed alert or a failed rule conversion
-    is noted in the report and stops nothing.
+    Everything is stored under `<output_dir>/<yyyyMMdd>`; a rerun replaces that date and no other. The
+    status is 'no_payments' if nothing was reviewed, which stops the run with a notice, 'nothing_escalated',
+    or 'complete'. A failed alert or rule conversion is noted in the report and stops nothing.
+    `first_decisions_dir`, the output folder of the first-decisions stream, saves reading the decision log.
     """
     run = open_run(spark, data_dir, output_dir, settings, first_decisions_dir)
     return _finish(run, resume=False).read(layout.RUN_SUMMARY)
@@ -53,9 +54,11 @@ def daily_run_resume(
     settings: Settings = DEFAULTS,
     first_decisions_dir: str | None = None,
 ) -> DataFrame:
-    """Restart a stopped daily run, keeping its finished stages and redoing the rest.
+    """Pick up a daily run that was cut off, without repeating the stages that it completed.
 
-    Returns a row per stage: whether it was `reused`, and the rows it has stored.
+    A stage is kept only if the run recorded it as complete under the same settings; any other is redone and
+    its leftovers replaced. Returns a row per stage with whether it was `reused` and how many rows it has
+    stored.
     """
     run = open_run(spark, data_dir, output_dir, settings, first_decisions_dir)
     folder = _finish(run, resume=True)
@@ -75,7 +78,11 @@ def recommendations(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Store one record per escalated alert with its precision, incremental value, SQL and rule, ready to send."""
+    """Gather what analysts need to decide on each escalated alert, as JSON records for a sender.
+
+    A record has the windows in which the alert is precise, both timeframes with formatted monthly figures,
+    the saved SQL, and the candidate rule with a `rule_status` of 'full', 'partial' or 'skeleton'.
+    """
     folder = Run(Tables(spark, data_dir), output_dir, settings).through("rule_candidates", resume)
     store_recommendations(folder, settings)
     return folder.read(layout.RECOMMENDATIONS)
@@ -88,7 +95,11 @@ def report_sections(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Write the analysts' Markdown report and return its sections, a thread per escalated alert. Nothing is sent."""
+    """Render the recommendations as Markdown, write them as one report, and return the sections.
+
+    Each alert has a summary, its SQL and, unless conversion failed, its rule and notes. If nothing was
+    escalated a single section says so. Nothing is sent anywhere.
+    """
     return _sections(Run(Tables(spark, data_dir), output_dir, settings), resume)
 
 
@@ -99,11 +110,11 @@ def chat_delivery(
     settings: Settings = DEFAULTS,
     channel: Channel | None = None,
 ) -> DataFrame:
-    """Post the daily run's report as one chat thread per alert, and return a receipt per message.
+    """Send the day's report to a chat channel, a thread per alert, and return a receipt per message.
 
-    Whatever the run still lacks is computed first. A failed send stops nothing and is listed at the
-    end; running again posts only what has not been delivered. Without a `channel` the messages go
-    to the run's outbox folder.
+    Whatever the daily run still lacks is computed first. A failed send stops nothing and is logged at the
+    end; running again posts only what has not been delivered. Without a `channel` the messages go to the
+    run's outbox folder.
     """
     run = open_run(spark, data_dir, output_dir, settings)
     folder, stored = run.folder, layout.DELIVERY_RECEIPTS

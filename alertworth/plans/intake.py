@@ -29,9 +29,10 @@ log = logging.getLogger(__name__)
 def review_queue(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Clean the sheet and store the review queue, with the alerts' links and names.
+    """Turn the hand-kept sheet into the review queue, and store it with the alerts' links and names.
 
-    The queue has every row with a payment id and a readable time within `settings.scope_days`.
+    Text is stripped and `added_at` is read as an ISO time. A row stays if it has a payment id and was added
+    within `settings.scope_days`, or after the run. The log says how many rows were dropped and why.
     """
     sheet, folder = Tables(spark, data_dir)["review_sheet"], RunFolder(spark, output_dir)
     _store_intake(sheet, layout.REVIEW_QUEUE, folder, settings)
@@ -45,9 +46,11 @@ def workbook_ingest(
     settings: Settings = DEFAULTS,
     workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Build and store the review queue from XLSX exports, keeping the link on each alert cell.
+    """Read XLSX exports on the executors and store the review queue that they hold.
 
-    The exports are the files in `workbook_dir`, or else the `review_workbooks` table.
+    The exports are the files in `workbook_dir`, or else the `review_workbooks` table. Columns are taken by
+    position from each active sheet, with the hyperlink on the alert cell as `alert_url`, and then cleaned
+    like the sheet. Unreadable files are listed and skipped.
     """
     folder = RunFolder(spark, output_dir)
     _store_intake(
@@ -57,20 +60,28 @@ def workbook_ingest(
 
 
 def header_audit(spark: SparkSession, data_dir: Location, workbook_dir: str | None = None) -> DataFrame:
-    """Find renamed, missing and extra headers in the XLSX exports, and the files that cannot be read.
+    """Compare each XLSX export's header row with the expected one, a row per difference.
 
-    Columns are read by position, so drift in a `key_column` may mean that wrong values were taken in.
+    The issue is 'renamed', 'missing', 'extra', or 'unreadable' for a whole file. Columns are read by
+    position, so a difference in a `key_column` may mean that wrong values were taken in.
     """
     return workbooks.audit_headers(_decoded(Tables(spark, data_dir), workbook_dir))
 
 
 def alert_links(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Choose one saved-query link per alert, `confirmed` if it comes from a cell naming only that alert."""
+    """Work out which saved query each alert name in the sheet links to.
+
+    A cell has one link for all its names. The link is `confirmed` if it comes from the last cell that names
+    the alert alone; otherwise it is a guess from the first cell that lists it.
+    """
     return queue.resolve_links(Tables(spark, data_dir)["review_sheet"])
 
 
 def alert_names(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the alerts in the review queue by code point, and mark those without a link."""
+    """Number the queue's alert names by code point, with how many rows list each.
+
+    `lacks_link` marks the names that no sheet row links, whose SQL can only be found by name.
+    """
     sheet = Tables(spark, data_dir)["review_sheet"]
     names = queue.mark_unlinked(queue.unique_alerts(queue.scope_queue(sheet, settings)), queue.resolve_links(sheet))
     return number_rows(names, ["alert_name"], "position", "int").select(
@@ -79,14 +90,22 @@ def alert_names(spark: SparkSession, data_dir: Location, settings: Settings = DE
 
 
 def ingest_funnel(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every sheet row, kept or skipped and why, and for how well the alerts are linked."""
+    """Explain in one row what became of the sheet at intake.
+
+    Its rows are split into those without id, with an unreadable time, too old and in scope. The other
+    counts are the alerts in scope, those of them without a link, and all confirmed and guessed links.
+    """
     return queue.ingest_funnel(Tables(spark, data_dir)["review_sheet"], settings)
 
 
 def alert_catalog(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find and store the saved SQL of every alert in the review queue, marking those not `fetched`."""
+    """Pair each alert in the queue with its saved SQL, and store the pairs as CSV.
+
+    The query is found by the alert's link, or by its name if it has no link. If that fails the alert is not
+    `fetched`, is logged, and is never replayed.
+    """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     store_alert_queries(queue.scope_queue(tables["review_sheet"], settings), tables, folder)
     return folder.read(layout.ALERT_QUERIES).select(
@@ -101,9 +120,10 @@ def label_lookup(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Fetch and store the warehouse's fraud flags for each payment of the stored review queue.
+    """Store the warehouse's `is_fraud` and `is_bad` for each distinct payment of the stored queue.
 
-    With `resume`, a queue that is already in the output folder is used; otherwise it is built first.
+    A flag is true if any label row says so; `found` tells a false flag from a missing label. With `resume`,
+    a queue that is already in the output folder is used; otherwise it is built first.
     """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     if not (resume and folder.has(layout.REVIEW_QUEUE)):
@@ -117,7 +137,11 @@ def label_lookup(
 
 
 def sheet_archive(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Archive the raw sheet as CSV and as JSON, and return the fragile columns as each reads back."""
+    """Keep lossless CSV and JSON copies of the raw sheet, and return each copy as it reads back.
+
+    The columns returned are those that text formats tend to damage: leading zeros, outer white space,
+    quotes, line breaks, null against '', cents and microseconds.
+    """
     sheet, folder = Tables(spark, data_dir)["review_sheet"], RunFolder(spark, output_dir)
     archives = [StageTable(f"sheet_{name}", name, INPUT_SCHEMAS["review_sheet"]) for name in ("csv", "json")]
     concurrently(spark, [partial(folder.write, archive, sheet) for archive in archives])

@@ -29,9 +29,10 @@ _HINDSIGHT_FIELDS = ("p_status", "o_risk_labels", "o_reviewed_at")
 def fraud_model(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save a fraud model on mature payments, and score the recent ones with the saved model.
+    """Fit a fraud classifier on mature payments, save it, and give each later payment a probability from it.
 
-    Its area under the ROC curve on those is logged and stored next to that of the existing score.
+    It reads only what is known when a payment is created. Its area under the ROC curve on the later
+    payments is logged and stored next to that of the existing score.
     """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     wide, outcomes = wide_payments(tables), labels.settled_outcomes(tables["payment_labels"])
@@ -53,7 +54,11 @@ def fraud_model(
 def review_priority_model(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn from past reviews which alerts signal fraud, and order the unreviewed queue, likeliest fraud first."""
+    """Rank the unreviewed queue rows by their chance of fraud, so that analysts start with the likeliest.
+
+    The chance is learned from all past reviews, from a row's alert names and amount alone. `is_fraud` is
+    given for checking and is no input.
+    """
     tables = Tables(spark, data_dir)
     rows = queue.clean_sheet(tables["review_sheet"]).where(queue.has_id()).withColumn(
         "names", split_names("alert_codes")
@@ -67,7 +72,11 @@ def review_priority_model(
 
 
 def score_calibration(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn what fraud rate each stored model score stands for, so that rules can set thresholds by bad rate."""
+    """Map each stored model score to the fraud rate it stands for among mature, labelled payments.
+
+    The rate is an isotonic fit, so it never falls as the score rises, and a rule's score threshold can be
+    chosen by the bad rate wanted.
+    """
     tables = Tables(spark, data_dir)
     mature = facts.with_model_values(tables["payments"].where(F.col("created_at") < settings.mature_before))
     scored = mature.select("payment_id", F.col("m_score").alias("score"))
@@ -77,7 +86,11 @@ def score_calibration(spark: SparkSession, data_dir: Location, settings: Setting
 def learned_rule_candidates(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn and store short rules for the fraud that the decision system lets through, tested on recent payments."""
+    """Search for up to ten short rules that catch fraud which the decision system lets through, and store them.
+
+    They are learned on mature payments. Load and fraud on the later ones are given too, to show which rules
+    hold up.
+    """
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables).where(F.isnotnull("p_created_at"))
     examples = incremental.attach_outcomes(
@@ -97,5 +110,8 @@ def learned_rule_candidates(
 
 
 def payer_peer_groups(spark: SparkSession, data_dir: Location, groups: int = 6) -> DataFrame:
-    """Group payers by behaviour and measure how far each lies from its peers, as leads for new alerts."""
+    """Cluster payers by payment count, volume, payees and wires, and give each its distance from its cluster.
+
+    No labels are used, so payers far from their peers are leads for patterns that no alert knows yet.
+    """
     return peer_groups.assign_peer_groups(peer_groups.payer_profiles(Tables(spark, data_dir)["payments"]), groups)

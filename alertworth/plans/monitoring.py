@@ -16,7 +16,11 @@ from alertworth.sources.tables import Location, Tables
 
 
 def source_reconciliation(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Validate the sources against each other: payments that the metrics would drop, double or misvalue."""
+    """List the payment ids on which the sources disagree, a row per id and issue.
+
+    Ids can be unknown to the payments table, lack a label or a decision, or have labels that repeat,
+    conflict or give another amount. Each of these skews the metrics without any error being raised.
+    """
     tables = Tables(spark, data_dir)
     return reconciliation.reconcile(
         tables["payments"], tables["payment_labels"], tables["decisions"], tables["review_sheet"]
@@ -24,7 +28,11 @@ def source_reconciliation(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def fraud_coverage(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show recall: the known fraud that the decision system stopped, that only alerts flagged, and that nobody did."""
+    """Attribute each timeframe's known fraud to whoever caught it, per delivery type.
+
+    Precision says nothing about what is missed. The outcome is 'system', 'alert' if only the sheet has the
+    payment, 'undecided' or 'missed'.
+    """
     tables = Tables(spark, data_dir)
     first = first_decisions_of(tables)
     return reconciliation.fraud_coverage(
@@ -33,7 +41,10 @@ def fraud_coverage(spark: SparkSession, data_dir: Location, settings: Settings =
 
 
 def label_audit(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show where the queue's fraud tags come from, what lacks a label, and what the review filter removes."""
+    """Sum up in one row how the queue gets its fraud tags and how much of it has been reviewed.
+
+    Many ids without a label, or many rows that are fraud by verdict alone, point to a lagging label feed.
+    """
     tables = Tables(spark, data_dir)
     return reviews.label_audit(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])
 
@@ -48,42 +59,61 @@ def label_maturity(
         60,
     )
 ) -> DataFrame:
-    """Show how long fraud takes to be labelled, by weekly cohort, to judge when a timeframe is mature.
+    """Measure how fast fraud comes to light: per creation week, the share labelled within each horizon.
 
-    A figure is `complete` once its horizon has passed for the whole cohort.
+    That tells how far back the mature timeframe has to end. A figure is `complete` once its horizon has
+    passed for the whole week.
     """
     tables = Tables(spark, data_dir)
     return labels.label_maturity(tables["payments"], tables["payment_labels"], horizons, settings)
 
 
 def analyst_agreement(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Compare each analyst's verdicts with the warehouse label, the two signals that precision merges."""
+    """Cross each analyst's verdicts with the fraud labels, and give Cohen's kappa of the two.
+
+    Precision counts either signal as fraud, so an analyst who departs from the labels moves it. Only
+    payments with a definite label count.
+    """
     tables = Tables(spark, data_dir)
     return reviews.analyst_agreement(tables["review_sheet"], tables["payment_labels"])
 
 
 def review_backlog(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Track the manual review queue day by day: rows added, rows reviewed and rows still waiting."""
+    """Give the state of the review queue on every calendar day: opened, closed, still open, and the mean wait.
+
+    A growing backlog means that alerts already cause more reviews than the team can do.
+    """
     return reviews.review_backlog(Tables(spark, data_dir)["review_sheet"])
 
 
 def review_audit_sample(
     spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, per_stratum: int = 20
 ) -> DataFrame:
-    """Draw a repeatable, weighted sample of reviewed payments per alert and fraud tag for a second review."""
+    """Choose payments for a second opinion: up to `per_stratum` per alert and fraud tag.
+
+    The draw depends only on alert and payment, so it can be repeated. `weight` scales a finding back up to
+    its stratum.
+    """
     tables = Tables(spark, data_dir)
     pairs = precision.reviewed_pairs(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])
     return reviews.audit_sample(pairs, per_stratum)
 
 
 def decision_at_flag_time(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Find, for each flagged payment, what the decision system had last decided when the alert fired."""
+    """Attach to each dated sheet row the decision that was in force when it was added.
+
+    An alert that fires on payments already held or declined adds no warning. `earlier_decisions` counts all
+    decisions up to then.
+    """
     tables = Tables(spark, data_dir)
     return decisions.decision_at_flag_time(queue.dated_rows(tables["review_sheet"]), tables["decisions"])
 
 
 def decision_overturns(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Test the reliance on first decisions: how often one is overturned, how soon, and how much of that is fraud."""
+    """Count payments and fraud by first and last decision, with the exact median time between the two.
+
+    Incremental value looks only at first decisions; this shows how much that leaves out.
+    """
     tables = Tables(spark, data_dir)
     return decisions.overturns(tables["decisions"], tables["payments"], tables["payment_labels"])
 
@@ -113,7 +143,11 @@ def alert_definition_drift(spark: SparkSession, data_dir: Location, settings: Se
 
 
 def approx_alert_reach(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct payments each alert flags per week and overall, from stored weekly sketches."""
+    """Store a mergeable sketch per alert and week, and estimate distinct flagged payments from the sketches.
+
+    There is a row per week and one for 'all' weeks. Small counts are exact, and large ones have a standard
+    error below 1%.
+    """
     folder = RunFolder(spark, output_dir)
     pairs = queue.explode_alerts(queue.dated_rows(Tables(spark, data_dir)["review_sheet"]))
     folder.write(layout.REACH_SKETCHES, sketches.weekly_reach_sketches(pairs))
@@ -121,13 +155,21 @@ def approx_alert_reach(spark: SparkSession, data_dir: Location, output_dir: str
 
 
 def approx_decision_latency(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Estimate percentiles of the wait for a payment's first decision, by week and delivery type."""
+    """Give the approximate 50th, 90th and 99th percentile of the seconds until a payment's first decision.
+
+    There is a row per creation week and delivery type. A decision stamped before its payment gives a
+    negative wait.
+    """
     tables = Tables(spark, data_dir)
     return sketches.decision_latency(tables["payments"], tables["decisions"])
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: Location, min_share: float = 0.01) -> DataFrame:
-    """Spot the entities, payers, accounts and banks that dominate the data, such as a payment stuck in a loop."""
+    """Name the decision entities, payers, accounts and banks that hold about `min_share` of their table or more.
+
+    These are the stuck payments and giant billers that skew both figures and joins. One pass with a sketch
+    finds them, so counts are estimates.
+    """
     tables = Tables(spark, data_dir)
     methods = tables["delivery_methods"]
     keys = {

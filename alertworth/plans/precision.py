@@ -24,10 +24,11 @@ from alertworth.sources.tables import Location, Tables
 def precision_report(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute and store each alert's precision over the trailing windows, and log the alerts that qualify.
+    """Store how often each alert was right, per trailing window, and log the alerts that qualify.
 
-    Only reviewed queue rows count. A row is fraud if any label of its payment says so, or if the
-    analyst's verdict does.
+    Only reviewed queue rows count, once per name in their alert cell. A row is fraud if any label of its
+    payment says so, or if the analyst's verdict does. An alert has no row for a window in which nothing of
+    it was reviewed.
     """
     report = Run(Tables(spark, data_dir), output_dir, settings).through("precision").read(layout.PRECISION)
     best_first = precision.qualifying_alerts(report, settings).orderBy(F.desc("best_precision_pct"), "alert")
@@ -44,7 +45,10 @@ def workbook_precision_quarter(
     scope_days: int = 90,
     extra_windows: Sequence[TrailingWindow] = (TrailingWindow("3m", 90),),
 ) -> DataFrame:
-    """Compute and store precision straight from XLSX exports, over a quarter and with a three-month window."""
+    """Store the precision report for XLSX exports instead of the sheet, looking back a whole quarter.
+
+    `scope_days` replaces the usual scope, and `extra_windows` are added to the usual ones.
+    """
     settings = replace(settings, scope_days=scope_days, windows=(*settings.windows, *extra_windows))
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     rows = queue.scope_queue(open_workbooks(tables, workbook_dir, folder), settings)
@@ -53,7 +57,11 @@ def workbook_precision_quarter(
 
 
 def tagged_alert_pairs(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the evidence behind precision: each reviewed row and alert, with the source of its fraud tag."""
+    """Show the rows that precision counts, so that a surprising figure can be traced to sheet lines.
+
+    There is one per reviewed queue row and name in its cell, with whether the label or the verdict makes it
+    fraud, and the shortest window that holds it.
+    """
     tables = Tables(spark, data_dir)
     pairs = precision.reviewed_pairs(queue.scope_queue(tables["review_sheet"], settings), tables["payment_labels"])
     shortest_window = F.get(windows_holding(F.col("added_at"), settings), 0).alias("shortest_window")
@@ -62,24 +70,39 @@ def tagged_alert_pairs(spark: SparkSession, data_dir: Location, settings: Settin
 
 
 def window_coverage(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the alerts, reviewed pairs and distinct payments that each trailing window rests on."""
+    """Count what each trailing window rests on: distinct alerts, reviewed pairs and distinct payments.
+
+    Every window has a row, with zeros if it is empty.
+    """
     return precision.window_coverage(queue.scope_queue(Tables(spark, data_dir)["review_sheet"], settings), settings)
 
 
 def precision_leaderboard(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the alerts that reach the precision bar in any window; only these go on to be replayed."""
+    """Put the alerts that qualify for replay in order of their best precision.
+
+    An alert qualifies by reaching the bar in any window, even on a single review. `best_window` is the
+    shortest window with its best figure.
+    """
     return precision.leaderboard(precision.qualifying_alerts(precision_of(Tables(spark, data_dir), settings), settings))
 
 
 def precision_confidence(
     spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, z: float = 1.96
 ) -> DataFrame:
-    """Tell figures that surely clear the precision bar from those with too few reviews to judge."""
+    """Put a Wilson interval around every precision figure, since many rest on a handful of reviews.
+
+    The `verdict` is 'above' or 'below' if the whole interval lies on that side of the precision bar, and
+    otherwise 'unsure'.
+    """
     return precision.confidence_intervals(precision_of(Tables(spark, data_dir), settings), z, settings)
 
 
 def precision_trend(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Follow each alert's precision day by day over the whole sheet, with a trailing week, to see it decay."""
+    """Chart each alert's daily counts and trailing-week precision over all of the sheet.
+
+    Fraudsters adapt, so precision decays. Every day from an alert's first to its last has a row; the week's
+    precision is null if nothing was reviewed in it.
+    """
     tables = Tables(spark, data_dir)
     return precision.precision_trend(
         precision.reviewed_pairs(queue.dated_rows(tables["review_sheet"]), tables["payment_labels"])
@@ -89,9 +112,10 @@ def precision_trend(spark: SparkSession, data_dir: Location) -> DataFrame:
 def alert_combinations(
     spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, min_rows: int = 5, min_share: float = 0.002
 ) -> DataFrame:
-    """Find sets of alerts that often fire together, with their joint precision, as leads for compound rules.
+    """Mine the reviewed queue for alerts that keep appearing in the same cell, and give each set's precision.
 
-    A set must be on at least `min_rows` of the reviewed queue rows, and on `min_share` of them.
+    A set that beats its members is a lead for a compound rule. It must have two or more names and be on at
+    least `min_rows` rows and on `min_share` of all reviewed rows.
     """
     tables = Tables(spark, data_dir)
     reviewed = queue.keep_reviewed(queue.scope_queue(tables["review_sheet"], settings))

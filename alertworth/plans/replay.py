@@ -14,39 +14,67 @@ from alertworth.sources.tables import Location, Tables
 
 
 def payment_facts(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Widen each payment with the payer, payee and model values that alerts and rules read."""
+    """Publish one wide row per payment, with its payer, its payee and the values in its model result.
+
+    An unknown payer or payee, broken JSON or a value of the wrong type gives nulls, never a lost payment.
+    Routing numbers get their leading zeros back.
+    """
     return facts.published_facts(wide_payments(Tables(spark, data_dir)))
 
 
 def alert_matches(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run every alert as written, on the run day, over all payments. Broken alerts are logged with a reason."""
+    """List the payments that each alert flags today, a row per alert and payment.
+
+    "Last N days" counts back from the run day's midnight. An alert that names an unknown column or operator
+    is logged with the reason and flags nothing.
+    """
     replay = Replay(Tables(spark, data_dir), settings)
     return alerts.match_alerts(replay.wide, replay.book, settings)
 
 
 def alert_hits(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replay every alert over the recent and the mature timeframe by moving its recency filters."""
+    """List the payments that each alert would have flagged in the recent and in the mature timeframe.
+
+    Recency filters on when the payment or payee was created or scheduled are replaced by the timeframe, and
+    an alert without one is bounded on the payment's creation. Other date filters stay as written.
+    """
     return alerts.per_alert(Replay(Tables(spark, data_dir), settings).flagged())
 
 
 def timeframe_audit(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which date filters of each alert a replay moves to the timeframe, adds, or leaves alone."""
+    """Document what a replay does to each alert's date filters, a row per filter and timeframe.
+
+    The `action` is 'replaced', 'kept' or 'added', with the bounds that apply. A replay's figures only mean
+    something if an alert's author agrees with these.
+    """
     return alerts.audit_timeframes(Tables(spark, data_dir)["alert_conditions"], settings)
 
 
 def first_decisions(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Find each entity's first decision, and whether it let the entity pass as far as fraud goes."""
+    """Reduce the decision log to each entity's earliest decision, the one made before anybody looked closer.
+
+    It is `incremental` if the system approved on its own, or if the reason was policy or compliance: either
+    way the entity was not stopped for fraud.
+    """
     return first_decisions_of(Tables(spark, data_dir))
 
 
 def incremental_payments(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the evidence behind incremental value: hits that were not stopped for fraud, per label row."""
+    """Show the rows that incremental value counts, with the `reason` why each payment got through.
+
+    There is one per alert, timeframe and label row of a flagged payment whose first decision did not stop
+    it for fraud.
+    """
     tables = Tables(spark, data_dir)
     return incremental.itemise(Replay(tables, settings).flagged(), first_decisions_of(tables), tables["payment_labels"])
 
 
 def alert_metrics(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure the review load, fraud, bad rate and fraud volume that every defined alert adds per timeframe."""
+    """Sum up what every defined alert adds to the decision system, per timeframe and whatever its precision.
+
+    The figures are review load, fraud count, bad rate and fraud volume. An alert that finds nothing has
+    zeros, and a broken one has zeros and the status 'failed'.
+    """
     replay = Replay(Tables(spark, data_dir), settings)
     metrics = incremental.alert_metrics(replay.outcomes(), replay.statuses(), settings)
     return incremental.as_reported(metrics).drop("error")
@@ -59,10 +87,11 @@ def incremental_value(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Replay the precise alerts, scale what they add to a month, apply the escalation gate and store it all.
+    """Decide which precise alerts are worth escalating, and store the figures of all of them.
 
-    An alert without conditions is 'skipped' and a broken one 'failed', both with zeros. With
-    `resume`, stages that are complete in the output folder are not computed again.
+    Alerts that qualify on precision and whose SQL was fetched are replayed; load and fraud volume are
+    scaled to a month and held against the gate. An alert without conditions is 'skipped' and a broken one
+    'failed', both with zeros. With `resume`, stages that are complete in the output folder are kept.
     """
     folder = Run(Tables(spark, data_dir), output_dir, settings).through("incremental_value", resume)
     return folder.read(layout.INCREMENTAL_VALUE)
@@ -75,7 +104,10 @@ def escalated_alerts(
     settings: Settings = DEFAULTS,
     resume: bool = False,
 ) -> DataFrame:
-    """List the alerts that pass the escalation gate in at least one timeframe, with their link and SQL."""
+    """Name the alerts that came through the gate, with the timeframes they passed in, their link and their SQL.
+
+    Passing in one timeframe is enough.
+    """
     folder = Run(Tables(spark, data_dir), output_dir, settings).through("incremental_value", resume)
     precise = precision.qualifying_alerts(folder.read(layout.PRECISION), settings)
     escalated = stored_escalations(folder, settings).join(precise, F.col("alert_name") == F.col("alert"))

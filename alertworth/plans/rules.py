@@ -14,7 +14,11 @@ from alertworth.sources.tables import Location, Tables, small_table
 
 
 def rule_validation(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Check the stored rules against the rule format and the feature catalog before they run."""
+    """List what is wrong with each stored rule; only those without problems are ever run.
+
+    A rule is 'malformed', or has a 'decision' that its entity type does not allow, a 'fact' that it may not
+    read, an unknown tag in 'mos' or an unknown 'operator'.
+    """
     tables = Tables(spark, data_dir)
     return rules.validate_rules(tables["decision_rules"], tables["feature_catalog"]).select(
         "rule_id", "valid", "problems"
@@ -22,7 +26,11 @@ def rule_validation(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def rule_leaf_outcomes(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count how often each condition of each payment rule is true, false or unknown, before any `not`."""
+    """Count the payments that make each leaf of each valid payment rule true, false and unknown.
+
+    Counts are taken before any `not`. A leaf that is mostly unknown points to a missing feature or an
+    operand of the wrong type.
+    """
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables)
     return rules.leaf_outcomes(wide, _rule_book(tables, "payment", wide, settings))
@@ -31,9 +39,9 @@ def rule_leaf_outcomes(spark: SparkSession, data_dir: Location, settings: Settin
 def payment_rule_matches(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Apply all valid payment rules to every payment and emit each match's decision event.
+    """Evaluate the stored payment rules, giving a row per payment and matching rule with the rule's event.
 
-    Invalid rules are stored aside with their problems.
+    Every match is listed, whatever its priority. Invalid rules are stored aside with their problems.
     """
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables)
@@ -44,7 +52,10 @@ def payment_rule_matches(
 
 
 def organization_rule_matches(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the organization rules to every payer, with the payment volume that each decision would touch."""
+    """Evaluate the stored organization rules, giving a row per payer and matching rule.
+
+    Each row has the payer's payment count and amount, to show how much business the decision would touch.
+    """
     tables = Tables(spark, data_dir)
     payers = facts.under_alias(tables["organizations"], "o")
     book = _rule_book(tables, "organization", payers, settings)
@@ -53,14 +64,22 @@ def organization_rule_matches(spark: SparkSession, data_dir: Location, settings:
 
 
 def rule_performance(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the stored payment rules like alerts, to find those that never decide or that approve fraud."""
+    """Hold the stored payment rules to the same standard as alerts, a row per rule and timeframe.
+
+    `matched` counts a rule's payments and `decided` those on which it has the highest priority, each with
+    its fraud. That shows rules that never decide anything, and approving rules that let fraud through.
+    """
     tables = Tables(spark, data_dir)
     wide = wide_payments(tables)
     return rules.performance(wide, tables["payment_labels"], _rule_book(tables, "payment", wide, settings), settings)
 
 
 def alert_gain_over_rules(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure what each alert would catch that the stored payment rules do not already hold or decline."""
+    """Split each alert's hits into those that a stored rule already holds or declines, and new ones.
+
+    An alert with little new fraud needs no rule of its own; `closest_rule_id` names the rule to extend
+    instead.
+    """
     tables = Tables(spark, data_dir)
     replay = Replay(tables, settings)
     book = _rule_book(tables, "payment", replay.wide, settings)

@@ -41,11 +41,11 @@ _TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*+)*+\Z")
 def saved_sql_replay(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run every saved query over both timeframes and store what it adds to the decision system.
+    """Measure incremental value from the saved SQL itself, a row per saved query and timeframe.
 
-    Every result row is a hit, repeats included. A text that is missing, does not run or lacks
-    `payment_id` is stored as `failed` with its error and zeros, and affects no other. The decision
-    log and the labels are read once for all queries together.
+    Every result row is a hit, repeats included. A text that is missing, does not run or lacks `payment_id`
+    is stored as `failed` with its error and zeros, and affects no other. First decisions and labels are
+    worked out once for all queries together.
     """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     folder.write(layout.REPLAY_JOBS, list_jobs(tables["saved_queries"], settings))

@@ -16,7 +16,11 @@ from alertworth.sources.tables import Location, Tables
 def takeover_hits_per_org(
     spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, min_score: float = 0.8
 ) -> DataFrame:
-    """Replay an account-takeover alert that flags one payment per organization and timeframe."""
+    """Flag one payment per payer and timeframe among those with a high takeover score: the highest-numbered.
+
+    One review per payer is enough. The payment must be created, and the score synced, within the same
+    timeframe.
+    """
     tables = Tables(spark, data_dir)
     return signals.one_hit_per_payer(
         signals.takeover_hits(tables["payments"], tables["decisions"], min_score, settings)
@@ -26,7 +30,11 @@ def takeover_hits_per_org(
 def routing_number_risk(
     spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, lookback_days: int = 180
 ) -> DataFrame:
-    """Compute the share of bad organizations paying each bank, a feature that outlasts fixed lists of banks."""
+    """Rate each bank by the share of its recent payers that have had fraud on any payment.
+
+    As a rule feature this keeps up with fraudsters changing banks, where a fixed list of routing numbers
+    goes stale.
+    """
     tables = Tables(spark, data_dir)
     since = settings.today - timedelta(days=lookback_days)
     recent = tables["payments"].where(F.col("created_at").between(since, settings.as_of))
@@ -34,7 +42,10 @@ def routing_number_risk(
 
 
 def idle_org_alert(spark: SparkSession, data_dir: Location, min_idle_days: int = 45) -> DataFrame:
-    """Replay a dormancy alert over all history: payments from a payer that had long been silent."""
+    """Flag the payments that break a payer's silence of `min_idle_days` or more, with whether they were fraud.
+
+    Dormant accounts are a favourite for takeovers. A payer's very first payments are never flagged.
+    """
     tables = Tables(spark, data_dir)
     return flag_fraud(signals.payments_after_silence(tables["payments"], min_idle_days), tables["payment_labels"])
 
@@ -42,20 +53,30 @@ def idle_org_alert(spark: SparkSession, data_dir: Location, min_idle_days: int =
 def volume_spike_alert(
     spark: SparkSession, data_dir: Location, factor: int = 5, lookback_days: int = 30, min_prior_days: int = 3
 ) -> DataFrame:
-    """Replay a sudden-growth alert over all history: days on which a payer sends a multiple of its usual volume."""
+    """Flag the days on which a payer sends `factor` times its mean volume per active day, or more.
+
+    The mean is over the `lookback_days` before, which must hold at least `min_prior_days` active days. Only
+    positive amounts count.
+    """
     tables = Tables(spark, data_dir)
     return signals.volume_spikes(tables["payments"], tables["payment_labels"], factor, lookback_days, min_prior_days)
 
 
 def unseen_domain_alert(spark: SparkSession, data_dir: Location, new_for_days: int = 7) -> DataFrame:
-    """Replay a new-domain alert over all history: payments to payees whose mail domain had only just appeared."""
+    """Flag the payments to a payee whose mail domain no delivery method had until `new_for_days` before.
+
+    Throwaway domains are used soon after they are set up. Each row says whether the payment was fraud.
+    """
     tables = Tables(spark, data_dir)
     hits = signals.payments_to_new_domains(tables["payments"], tables["delivery_methods"], new_for_days)
     return flag_fraud(hits, tables["payment_labels"])
 
 
 def linked_account_alert(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Replay a linking alert without hindsight: payments to an account already known to have received fraud."""
+    """Flag the payments to an account where another payment had been labelled fraud before they were made.
+
+    Only labels that existed at the time count, so the replay shows what the alert could really have caught.
+    """
     tables = Tables(spark, data_dir)
     return signals.payments_to_tainted_accounts(
         tables["payments"], tables["delivery_methods"], tables["payment_labels"]
@@ -63,19 +84,30 @@ def linked_account_alert(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def account_rings(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Find possible fraud rings: groups of payers connected through shared receiving accounts."""
+    """Put every payer in a ring with all those it is connected to by paying into the same accounts.
+
+    A ring is named by its least payer, and comes with its size and the number of members that analysts have
+    marked as fraud.
+    """
     return network.rings(*_payer_network(Tables(spark, data_dir)))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Count how many shared accounts separate each payer from the nearest payer marked as fraud."""
+    """Give each payer that is connected to a marked fraudster its number of hops to the nearest one.
+
+    A hop is an account that two payers share. Marked payers are at 0, and unconnected ones have no row.
+    """
     return network.distance_to_marked(*_payer_network(Tables(spark, data_dir)))
 
 
 def risk_propagation(
     spark: SparkSession, data_dir: Location, base_risk: float = 0.01, tolerance: float = 1e-9
 ) -> DataFrame:
-    """Spread risk from marked payers through shared accounts, as a score that popular accounts do not inflate."""
+    """Score every payer between `base_risk` and 1 by the company it keeps on shared accounts.
+
+    Risk is averaged at each account, so one fraudster among a biller's many customers barely moves the
+    others.
+    """
     return network.propagate_risk(*_payer_network(Tables(spark, data_dir)), base_risk, tolerance)
 
 

@@ -18,20 +18,29 @@ _PORTFOLIO = """
 
 
 def alert_overlap(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find redundant alerts: how far the payments and the fraud flagged by any two of them coincide."""
+    """Compare every two alerts that share a payment in a timeframe, to find those that duplicate each other.
+
+    `jaccard` near 1 means that they are the same alert, and `containment` near 1 that one lies inside the
+    other.
+    """
     tables = Tables(spark, data_dir)
     return alert_sets.overlap(labels.flag_fraud(Replay(tables, settings).flagged(), tables["payment_labels"]))
 
 
 def alert_unique_catch(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split incremental fraud among the alerts that caught it, and show what retiring each would lose."""
+    """Show what each alert contributes that the others do not, per timeframe.
+
+    The `sole_` figures would be lost by retiring it. `credited_amount` shares each fraud equally among the
+    alerts that caught it, so the credits add up to the fraud caught.
+    """
     return alert_sets.unique_catch(Replay(Tables(spark, data_dir), settings).outcomes())
 
 
 def alert_portfolio(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Choose alerts to activate together: each step adds the one that catches most mature fraud not yet covered.
+    """Pick a set of alerts that work well together, a row per pick with running totals.
 
-    An alert is eligible while the payments it would add still reach the gate's bad rate.
+    Each step takes the alert that finds the most mature fraud among payments not yet covered, as long as
+    those payments reach the gate's bad rate.
     """
     mature = Replay(Tables(spark, data_dir), settings).outcomes().where(F.col("timeframe") == settings.mature.name)
     sets = alert_sets.count_sets(mature.withColumn("is_fraud", F.col("fraud_rows") > 0), "alerts")
@@ -50,9 +59,9 @@ def gate_sensitivity(
     min_tpvs: Sequence[int] = (7_000, 14_000, 28_000),
     max_loads: Sequence[int] = (300, 600, 6_000, 600_000),
 ) -> DataFrame:
-    """Show how other escalation thresholds would change the passing alerts and their combined load and catch.
+    """Try a grid of other gates, giving per timeframe the alerts that pass and their distinct payments and fraud.
 
-    In every combination the reduced rate lies as far below the full one as it does in the real gate.
+    In every gate the reduced rate lies as far below the full one as it does in the real gate.
     """
     discount = settings.gate.min_rate - settings.gate.reduced_rate
     gates = [Gate(rate, rate - discount, tpv, load) for rate, tpv, load in product(min_rates, min_tpvs, max_loads)]
@@ -64,21 +73,28 @@ def gate_sensitivity(
 def gate_stability(
     spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS, resamples: int = 512
 ) -> DataFrame:
-    """Estimate how likely each gate result is to hold when payers are resampled, exposing those that rest on few.
+    """Bootstrap each alert's gate result over payers; a `pass_probability` far from 0 and 1 means luck decided.
 
-    The estimate is repeatable, and with 512 resamples its standard error is at most 0.023.
+    The estimate is the same on every run, and with 512 resamples its standard error is at most 0.023.
     """
     return tuning.gate_stability(Replay(Tables(spark, data_dir), settings).outcomes(["p_org_id"]), resamples, settings)
 
 
 def alert_segment_metrics(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Break each alert's incremental value down by delivery type and origin, to see where to narrow it."""
+    """Give each alert's incremental metrics per delivery type, per origin, per both and in total.
+
+    An alert that fails the gate overall may pass once it is narrowed to the segments where its fraud is.
+    """
     outcomes = Replay(Tables(spark, data_dir), settings).outcomes(["p_delivery_type", "p_create_origin"])
     return incremental.as_reported(tuning.segment_metrics(outcomes))
 
 
 def amount_threshold_curve(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tune an amount alert: mature load, fraud and gate result for every threshold on each delivery type."""
+    """Evaluate the alert "this delivery type, at or above this amount" for every amount that occurs.
+
+    Each row has the mature timeframe's incremental metrics and gate result, so the lowest threshold that
+    passes can be read off.
+    """
     tables = Tables(spark, data_dir)
     totals = labels.label_totals(tables["payment_labels"])
     return incremental.as_reported(

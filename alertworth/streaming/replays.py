@@ -14,15 +14,15 @@ from alertworth.streaming import streams
 
 
 def stream_review_intake(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Validate arriving sheet rows, setting aside those without an id, a readable time or an alert.
+    """Sort arriving sheet rows into an accepted table and a quarantine that keeps their raw values.
 
-    Returns every row with its status, from the accepted table and the quarantine together.
+    Returns every row with its status: 'accepted', 'no_id', 'bad_time' or 'no_alerts'.
     """
     return streams.ReviewIntake.replay(Tables(spark, data_dir), output_dir)
 
 
 def stream_precision(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Keep each alert's daily precision current while sheet rows and fraud labels both arrive.
+    """Tally each alert's precision per day from two streams, the sheet and the labels.
 
     A fraud label counts once, whether it comes before or after the sheet row.
     """
@@ -30,17 +30,23 @@ def stream_precision(spark: SparkSession, data_dir: Location, output_dir: str |
 
 
 def stream_first_decisions(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Maintain each entity's first decision, so that the whole log need not be ranked again every day."""
+    """Fold the arriving decision log into a table of each entity's first decision.
+
+    The daily run can read that table instead of the log; see its `first_decisions_dir`.
+    """
     return streams.FirstDecisionStream.replay(Tables(spark, data_dir), output_dir)
 
 
 def stream_decision_counts(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Monitor the decision feed by hour, without redelivered rows, counting those synced over an hour late."""
+    """Count arriving decisions per hour, source and outcome, each once however often it is delivered.
+
+    `late_decisions` took more than an hour to reach the warehouse.
+    """
     return streams.DecisionCountStream.replay(Tables(spark, data_dir), output_dir)
 
 
 def stream_alert_feed(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Run all alerts on arriving payments and queue the flagged ones for review.
+    """Append a review-queue entry, listing all its alerts, for each arriving payment that is flagged.
 
     "Last N days" counts back from the start of the day on which the payment was created.
     """
@@ -50,20 +56,33 @@ def stream_alert_feed(spark: SparkSession, data_dir: Location, output_dir: str |
 def stream_rule_decisions(
     spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Shadow-run the stored rules on arriving payments: all matches, and the highest-priority decision."""
+    """Record for each arriving payment which stored rules match and what the highest-priority one decides.
+
+    Nothing is acted on, so a rule can be watched before it goes live. Ties go to the least rule id.
+    """
     return streams.RuleDecisions.replay(Tables(spark, data_dir), output_dir, settings)
 
 
 def stream_fraud_confirmations(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Match flagged payments with the first fraud label within 14 days, to show how early alerts warn."""
+    """Pair each flagged payment with the first fraud label in the 14 days after it was flagged.
+
+    `lead_seconds` is the head start that the alert gave.
+    """
     return streams.FraudConfirmationStream.replay(Tables(spark, data_dir), output_dir)
 
 
 def stream_undecided_payments(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Watch for payments with no decision within an hour; undecided ones drop out of incremental value."""
+    """Keep the list of payments that had no decision within an hour of being created.
+
+    A payment that is never decided drops out of incremental value unnoticed. A timely decision clears its
+    payment even if it arrives late.
+    """
     return streams.UndecidedPaymentStream.replay(Tables(spark, data_dir), output_dir)
 
 
 def stream_payment_bursts(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
-    """Find runs of three or more payments by one payer with at most 30 minutes between them."""
+    """Detect bursts in arriving payments: three or more by one payer, each within 30 minutes of the last.
+
+    A row per burst gives its span, amount and distinct payees. A late payment can extend or join bursts.
+    """
     return streams.PaymentBurstStream.replay(Tables(spark, data_dir), output_dir)
