@@ -3,7 +3,8 @@
 A window function gives each key to a single task, which fails when one payer or one stuck payment
 holds a third of a table. Here the rows are instead cut into evenly sized ranges of (key, order).
 Each range is scanned alone, and a key that spans several ranges gets the earlier ranges' totals
-carried in. Only a range's first and last key can span, so the carry has at most two rows per range.
+carried in. Only a range's first and last key can span, so what is broadcast has at most two
+rows per range, however large the data.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ _WHOLE = "_whole"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into ranges by their non-null keys and an ascending order."""
+    """Rows cut into ranges by their non-null keys and an ascending order.
+
+    `edge_rows` are the rows of each range's first and last key.
+    """
 
     ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
-    edge_keys: DataFrame
+    edge_rows: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
@@ -39,14 +43,16 @@ class OrderedRows:
         ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
         key = F.struct(*keys)
         edges = ranged.groupBy(_RANGE).agg(F.array(F.min(key), F.max(key)).alias("edges"))
-        return cls(ranged, tuple(keys), tuple(order), edges.select(_RANGE, F.inline("edges")))
+        edge_keys = edges.select(_RANGE, F.inline("edges"))
+        edge_rows = ranged.join(F.broadcast(edge_keys), edge_keys.columns, "left_semi")
+        return cls(ranged, tuple(keys), tuple(order), edge_rows)
 
     @property
     def rows(self) -> DataFrame:
         return self.ranged.drop(_RANGE, _WHOLE)
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, ranged=self.ranged.where(condition))
+        return replace(self, ranged=self.ranged.where(condition), edge_rows=self.edge_rows.where(condition))
 
     def look_back(
         self, sums: Mapping[str, Column | str], maxima: Mapping[str, Column | str] | None = None
@@ -55,27 +61,27 @@ class OrderedRows:
 
         The maximum of a struct that begins with the order columns is the previous row.
         """
-        maxima = maxima or {}
-        inputs = {**sums, **maxima}
-        fold = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+        inputs = {**sums, **(maxima or {})}
+        fold = {name: F.sum if name in sums else F.max for name in inputs}
+        carried = {name: f"_carried_{name}" for name in inputs}
         part = [_RANGE, *self.keys]
         earlier_rows = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
         earlier_ranges = Window.partitionBy(*self.keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
-        # Both broadcast tables have at most two rows per range, however large the data.
-        on_edges = self.ranged.join(F.broadcast(self.edge_keys), part, "left_semi").select(*part, *inputs.values())
         carry = (
-            stack(on_edges.toDF(*part, *inputs), self.edge_keys)
-            .groupBy(*part)
-            .agg(*[fold[name](name).alias(name) for name in inputs])
-            .select(*part, *[fold[name](name).over(earlier_ranges).alias(f"_carried_{name}") for name in inputs])
+            self.edge_rows.groupBy(*part)
+            .agg(*[fold[name](value).alias(name) for name, value in inputs.items()])
+            .select(*part, *[fold[name](name).over(earlier_ranges).alias(carried[name]) for name in inputs])
         )
         columns = {}
         for name, value in inputs.items():
-            local, carried = fold[name](value).over(earlier_rows), f"_carried_{name}"
-            columns[name] = or_zero(local) + or_zero(carried) if name in sums else F.greatest(local, carried)
-        scanned = self.ranged.join(F.broadcast(carry), part, "left").withColumns(columns)
-        return replace(self, ranged=scanned.drop(*[f"_carried_{name}" for name in inputs]))
+            local, before = fold[name](value).over(earlier_rows), carried[name]
+            columns[name] = or_zero(local) + or_zero(before) if name in sums else F.greatest(local, before)
+
+        def scan(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(carry), part, "left").withColumns(columns).drop(*carried.values())
+
+        return replace(self, ranged=scan(self.ranged), edge_rows=scan(self.edge_rows))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, number_type: str = "bigint") -> DataFrame:
