@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from alertworth.functions.logic import is_true
 from alertworth.functions.numbers import or_zero
 from alertworth.functions.times import MICROS_PER_HOUR, micros_between
+from alertworth.ledgers.ledger import Ledger
 from alertworth.operators import decisions as decision_log
 from alertworth.operators.joins import lookup, stack
-from alertworth.sources.merge_store import MergedTable, MergeStore
+from alertworth.sources.merge_store import MergedTable
 from alertworth.sources.scratch import checkpointed, written
 
 
-class FirstDecisions(MergeStore):
+class FirstDecisions(Ledger):
     """Each entity's first decision. An earlier one replaces the stored one however late it arrives."""
 
     FIRST = MergedTable(
@@ -47,7 +48,7 @@ def _add_up_hours(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start", "source", "decision").agg(*sums)
 
 
-class DecisionCounts(MergeStore):
+class DecisionCounts(Ledger):
     """Decisions per hour, each counted once however far apart its copies arrive."""
 
     SEEN = MergedTable("seen", "decision_id bigint, synced_micros bigint")
@@ -70,7 +71,7 @@ def _earliest_times(rows: DataFrame) -> DataFrame:
     return rows.groupBy("payment_id").agg(*[F.min(name).alias(name) for name in ("created_at", "first_decided_at")])
 
 
-class UndecidedPayments(MergeStore):
+class UndecidedPayments(Ledger):
     """The payments without a decision within an hour. A timely decision clears one even if it arrives late."""
 
     TIMES = MergedTable("times", "payment_id string, created_at timestamp, first_decided_at timestamp", _earliest_times)
@@ -93,7 +94,7 @@ def _latest_revision(periods: DataFrame) -> DataFrame:
     return periods.groupBy(*key).agg(F.max(revision).alias("latest")).select(*key, "latest.*")
 
 
-class DecisionHistory(MergeStore):
+class DecisionHistory(Ledger):
     """Each entity's decision states with their validity periods. Merging a batch again changes nothing."""
 
     LOG = MergedTable(

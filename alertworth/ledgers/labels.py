@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertworth.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
+from alertworth.ledgers.ledger import Ledger
 from alertworth.operators.joins import lookup, stack
 from alertworth.operators.labels import latest_labels
 from alertworth.operators.ordered import as_of_join
-from alertworth.sources.merge_store import MergedTable, MergeStore
+from alertworth.sources.merge_store import MergedTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
 
 _FLAG_COLUMNS = ("source_file", "row_no", "payment_id", "added_at")
 _FLAG_SCHEMA = "source_file string, row_no bigint, payment_id string, added_at timestamp"
 
 
-class CurrentLabels(MergeStore):
+class CurrentLabels(Ledger):
     """Each payment's newest label. Merging a batch again changes nothing."""
 
     LABELS = MergedTable("labels", INPUT_SCHEMAS["payment_labels"], latest_labels)
@@ -32,7 +33,7 @@ def _earliest_confirmation(confirmations: DataFrame) -> DataFrame:
     return confirmations.groupBy(*_FLAG_COLUMNS).agg(F.min("confirmed_at").alias("confirmed_at"))
 
 
-class FraudConfirmations(MergeStore):
+class FraudConfirmations(Ledger):
     """The sheet rows whose payment was labelled fraud soon after it was flagged. Either side may come first."""
 
     WITHIN_DAYS = 14

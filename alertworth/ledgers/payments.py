@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertworth.ledgers.ledger import Ledger
 from alertworth.operators.joins import lookup, stack
 from alertworth.operators.signals import payment_runs, payment_slots, span_totals
-from alertworth.sources.merge_store import MergedTable, MergeStore
+from alertworth.sources.merge_store import MergedTable
 from alertworth.sources.scratch import checkpointed, written
 
 _SPAN = "first_at timestamp, last_at timestamp, payments bigint, total_amount decimal(28,2)"
@@ -22,16 +23,15 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
 def _latest_revision(runs: DataFrame) -> DataFrame:
     """A withdrawn run has no payments, so it loses against a run rebuilt in the same revision."""
     revision = F.struct("revision", "payments", "last_at", "total_amount", "payees")
-    return runs.groupBy("org_id", "first_at").agg(F.max(revision).alias("latest")).select(
-        "org_id", "first_at", "latest.*"
-    )
+    latest = runs.groupBy("org_id", "first_at").agg(F.max(revision).alias("latest"))
+    return latest.select("org_id", "first_at", "latest.*")
 
 
 def _earliest_per_payer(spans: DataFrame) -> DataFrame:
     return spans.groupBy("org_id").agg(F.min("first_at").alias("since"))
 
 
-class PaymentBursts(MergeStore):
+class PaymentBursts(Ledger):
     """Runs of closely spaced payments by one payer. A late payment can join two runs into one."""
 
     MAX_GAP = timedelta(minutes=30)

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from alertworth.functions.logic import is_true
 from alertworth.functions.numbers import or_zero, total
 from alertworth.functions.text import split_names
+from alertworth.ledgers.ledger import Ledger
 from alertworth.operators.joins import lookup, stack
 from alertworth.operators.labels import FRAUD_VERDICTS
 from alertworth.operators.precision import with_precision
 from alertworth.operators.queue import clean_sheet, has_id
-from alertworth.sources.merge_store import MergedTable, MergeStore
+from alertworth.sources.merge_store import MergedTable
 from alertworth.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def _one_record_per_payment(records: DataFrame) -> DataFrame:
     return merged.select("payment_id", "last_row.*", "first_added_at", "alerts", "sheet_rows")
 
 
-class ReviewRecords(MergeStore):
+class ReviewRecords(Ledger):
     """One record per flagged payment, with its latest verdict and every alert that flagged it."""
 
     RECORDS = MergedTable(
@@ -65,7 +66,7 @@ class ReviewRecords(MergeStore):
         return self.read(self.RECORDS)
 
 
-class PrecisionTally(MergeStore):
+class PrecisionTally(Ledger):
     """Precision per group of pairs while both pairs and fraud labels keep arriving.
 
     Pairs that are not fraud yet are remembered by payment, and a payment's first fraud label moves

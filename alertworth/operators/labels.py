@@ -44,9 +44,8 @@ def tag_fraud(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def settled_outcomes(labels: DataFrame) -> DataFrame:
     """The payments whose labels say true or false, with `is_fraud` true if any says true."""
-    return labels.where(F.col("is_fraud").isNotNull()).groupBy("payment_id").agg(
-        F.bool_or("is_fraud").alias("is_fraud")
-    )
+    definite = labels.where(F.isnotnull("is_fraud"))
+    return definite.groupBy("payment_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
 
 
 def label_totals(labels: DataFrame) -> DataFrame:

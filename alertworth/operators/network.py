@@ -6,6 +6,7 @@ travel from payer to account to payer, and are reduced at the account on the way
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -49,33 +50,18 @@ def distance_to_marked(marked_payers: DataFrame, holdings: DataFrame) -> DataFra
     The search spreads from all marked payers at once, and only payers that just improved pass it on.
     """
     shared = holdings.where(F.col("holders") > 1).select("org_id", "account_ref")
-    route = F.struct("hops", "nearest_org_id", "improved")
-    state, shortcuts, passes = LoopState(), None, 0
+    state, shortcuts = LoopState(), None
     reached = marked_payers.where("marked").select(
         "org_id", F.lit(0).alias("hops"), F.col("org_id").alias("nearest_org_id"), F.lit(True).alias("improved")
     )
-    while True:
+    for passes in itertools.count():
         reached, measured = state.advance(reached, improved=F.count_if("improved"))
         if not measured["improved"]:
-            return reached.drop("improved")
+            break
         if passes == _HOPS_BEFORE_SHORTCUTS:
             shortcuts = _chain_shortcuts(_links(holdings))
-        passes += 1
-
-        frontier = reached.where("improved")
-        at_accounts = lookup(shared, frontier, "org_id", "inner").groupBy("account_ref").agg(
-            F.min(route).alias("route")
-        )
-        offers = lookup(shared, at_accounts, "account_ref", "inner").select(
-            "org_id", "route.*", F.lit(1).alias("length")
-        )
-        if shortcuts is not None:
-            leaps = frontier.join(shortcuts, "org_id").withColumn("org_id", F.col("target"))
-            offers = stack(offers, leaps.select(*offers.columns))
-        routes = stack(
-            reached.withColumn("improved", F.lit(False)), offers.withColumn("hops", F.col("hops") + F.col("length"))
-        )
-        reached = routes.groupBy("org_id").agg(F.min(route).alias("route")).select("org_id", "route.*")
+        reached = _spread(reached, shared, shortcuts)
+    return reached.drop("improved")
 
 
 def propagate_risk(marked_payers: DataFrame, holdings: DataFrame, base_risk: float, tolerance: float) -> DataFrame:
@@ -132,6 +118,21 @@ def _least_connected(links: DataFrame) -> DataFrame:
             return links
 
 
+def _spread(reached: DataFrame, shared: DataFrame, shortcuts: DataFrame | None) -> DataFrame:
+    """Offer the just improved routes to the neighbours and keep each payer's best. On a tie the old one stays."""
+    best_route = F.min(F.struct("hops", "nearest_org_id", "improved")).alias("route")
+    frontier = reached.where("improved")
+    at_accounts = lookup(shared, frontier, "org_id", "inner").groupBy("account_ref").agg(best_route)
+    neighbours = lookup(shared, at_accounts, "account_ref", "inner")
+    offers = neighbours.select("org_id", "route.*", F.lit(1).alias("length"))
+    if shortcuts is not None:
+        leaps = frontier.join(shortcuts, "org_id").withColumn("org_id", F.col("target"))
+        offers = stack(offers, leaps.select(*offers.columns))
+    known = reached.withColumn("improved", F.lit(False))
+    routes = stack(known, offers.withColumn("hops", F.col("hops") + F.col("length")))
+    return routes.groupBy("org_id").agg(best_route).select("org_id", "route.*")
+
+
 def _chain_shortcuts(links: DataFrame) -> DataFrame:
     """Leaps of 1, 2, 4, ... hops, as `target` and `length`, along chains of payers with two neighbours each.
 

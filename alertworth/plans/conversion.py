@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertworth.operators import comparison, conversion
 from alertworth.plans import layout
+from alertworth.plans.run import Run
 from alertworth.plans.shared import Replay
-from alertworth.plans.stages import Run, stored_escalations
+from alertworth.plans.stages import stored_escalations
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.tables import Location, Tables
 
@@ -59,7 +60,7 @@ def rule_candidates(
     A candidate holds payments for review at low priority. Its notes carry the alert's link, its headline
     figures and every condition that was left out.
     """
-    folder = Run(Tables(spark, data_dir), output_dir, settings).through("rule_candidates", resume)
+    folder = Run(Tables(spark, data_dir), output_dir, settings, needs_rules=True).through("rule_candidates", resume)
     return folder.read(layout.RULE_CANDIDATES)
 
 
@@ -75,7 +76,7 @@ def conversion_report(
     Complete conversions come first, then the greatest monthly fraud volume. The same is written for
     analysts as Markdown, together with the missing features.
     """
-    run = Run(Tables(spark, data_dir), output_dir, settings)
+    run = Run(Tables(spark, data_dir), output_dir, settings, needs_rules=True)
     escalated = stored_escalations(run.through("rule_candidates", resume), settings)
     ranked = conversion.activation_order(conversion.conversion_coverage(run.mapped_conditions), escalated)
     return ranked.select("alert_name", *conversion.LEAF_STATUSES, "fully_mappable", "escalated", "activation_rank")

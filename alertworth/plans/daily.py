@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from alertworth.operators import precision, reporting
 from alertworth.operators.joins import side_by_side, stack
 from alertworth.plans import layout
+from alertworth.plans.run import STAGES, Run
 from alertworth.plans.shared import log_rows
-from alertworth.plans.stages import STAGES, Run, store_recommendations
+from alertworth.plans.stages import store_recommendations
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.chat import Channel, OutboxChannel, post_threads
 from alertworth.sources.filesystem import as_uri
-from alertworth.sources.run_folder import RunFolder
+from alertworth.sources.run_folder import RunFolder, StageTable
 from alertworth.sources.scratch import checkpointed, output_folder
 from alertworth.sources.tables import InputError, Location, Tables
 from alertworth.streaming.streams import FirstDecisionStream
@@ -118,10 +119,9 @@ def chat_delivery(
     """
     run = open_run(spark, data_dir, output_dir, settings)
     folder, stored = run.folder, layout.DELIVERY_RECEIPTS
-    earlier = (folder.read(stored) if folder.has(stored) else folder.empty(stored)).select(
-        "alert_name", "section", "message_id"
-    )
-    sections = _sections(run, resume=True).join(earlier, ["alert_name", "section"], "left")
+    earlier = folder.read(stored) if folder.has(stored) else folder.empty(stored)
+    key = ["alert_name", "section"]
+    sections = _sections(run, resume=True).join(earlier.select(*key, "message_id"), key, "left")
     channel = channel or OutboxChannel(as_uri(spark, folder.path_of("outbox")))
     folder.write(stored, checkpointed(post_threads(sections, channel, settings.run_date)))
 
@@ -165,28 +165,26 @@ def _finish(run: Run, resume: bool) -> RunFolder:
 
 
 def _summary(folder: RunFolder, settings: Settings) -> DataFrame:
-    def alerts_where(table: DataFrame, name: str, **conditions: Column) -> DataFrame:
-        per_alert = table.groupBy(name).agg(*[F.bool_or(holds).alias(count) for count, holds in conditions.items()])
+    def count_alerts(table: StageTable, alert_column: str, **conditions: Column) -> DataFrame:
+        some_row = [F.bool_or(holds).alias(count) for count, holds in conditions.items()]
+        per_alert = folder.read(table).groupBy(alert_column).agg(*some_row)
         return per_alert.agg(*[F.count_if(count).alias(count) for count in conditions])
 
+    every = F.lit(True)
     counts = side_by_side(
-        alerts_where(
-            folder.read(layout.PRECISION), "alert", alerts_evaluated=F.lit(True), alerts_qualified=precision.is_precise(
-                settings
-            )
+        count_alerts(
+            layout.PRECISION, "alert", alerts_evaluated=every, alerts_qualified=precision.is_precise(settings)
         ),
-        alerts_where(
-            folder.read(layout.INCREMENTAL_VALUE),
+        count_alerts(
+            layout.INCREMENTAL_VALUE,
             "alert_name",
-            alerts_replayed=F.lit(True),
+            alerts_replayed=every,
             alerts_failed=F.col("status") == "failed",
             alerts_skipped=F.col("status") == "skipped",
             alerts_escalated=F.col("passes_threshold"),
         ),
-        alerts_where(
-            folder.read(
-                layout.RULE_CANDIDATES
-            ), "alert_name", rules_written=F.lit(True), rules_fully_mappable=F.col("fully_mappable")
+        count_alerts(
+            layout.RULE_CANDIDATES, "alert_name", rules_written=every, rules_fully_mappable=F.col("fully_mappable")
         ),
     )
     status = (

@@ -60,10 +60,8 @@ def review_priority_model(
     given for checking and is no input.
     """
     tables = Tables(spark, data_dir)
-    rows = queue.clean_sheet(tables["review_sheet"]).where(queue.has_id()).withColumn(
-        "names", split_names("alert_codes")
-    )
-    tagged = labels.tag_fraud(rows, tables["payment_labels"])
+    rows = queue.clean_sheet(tables["review_sheet"]).where(queue.has_id())
+    tagged = labels.tag_fraud(rows.withColumn("names", split_names("alert_codes")), tables["payment_labels"])
     trained = classifiers.train_review_model(queue.keep_reviewed(tagged))
     model = classifiers.save_and_load(trained, RunFolder(spark, output_dir).path_of(layout.REVIEW_MODEL))
     waiting = classifiers.score(model, tagged.where(queue.in_scope(settings) & ~queue.is_reviewed()))

@@ -14,8 +14,9 @@ from alertworth.functions.times import windows_holding
 from alertworth.operators import alert_sets, labels, precision, queue
 from alertworth.plans import layout
 from alertworth.plans.intake import open_workbooks
+from alertworth.plans.run import Run
 from alertworth.plans.shared import log_rows, precision_of
-from alertworth.plans.stages import Run, store_precision
+from alertworth.plans.stages import store_precision
 from alertworth.settings import DEFAULTS, Settings, TrailingWindow
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.tables import Location, Tables

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from alertworth.operators import alerts, facts, incremental, precision
 from alertworth.plans import layout
+from alertworth.plans.run import Run
 from alertworth.plans.shared import Replay, first_decisions_of, wide_payments
-from alertworth.plans.stages import Run, stored_escalations
+from alertworth.plans.stages import stored_escalations
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.tables import Location, Tables
 

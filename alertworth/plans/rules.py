@@ -20,9 +20,8 @@ def rule_validation(spark: SparkSession, data_dir: Location) -> DataFrame:
     read, an unknown tag in 'mos' or an unknown 'operator'.
     """
     tables = Tables(spark, data_dir)
-    return rules.validate_rules(tables["decision_rules"], tables["feature_catalog"]).select(
-        "rule_id", "valid", "problems"
-    )
+    checked = rules.validate_rules(tables["decision_rules"], tables["feature_catalog"])
+    return checked.select("rule_id", "valid", "problems")
 
 
 def rule_leaf_outcomes(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:

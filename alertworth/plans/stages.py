@@ -1,15 +1,13 @@
-"""The chain from the analysts' sheet to their report, as stages that hand over through a run folder.
+"""The stages from the analysts' sheet to their report, which hand over through a run folder.
 
 A stage reads its predecessors' tables from the folder under their declared schemas, so any stage can
-be redone alone. The folder's progress record names the stages that are complete.
+be redone alone.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-from functools import cached_property
-from itertools import takewhile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +19,12 @@ from alertworth.plans.shared import Replay, log_rows
 from alertworth.session import concurrently
 from alertworth.settings import Settings
 from alertworth.sources.run_folder import RunFolder
-from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.sources.scratch import checkpointed
-from alertworth.sources.tables import Tables, collect_definitions, small_table
+from alertworth.sources.tables import Tables, collect_definitions
 
 log = logging.getLogger(__name__)
 
-# The stages in order, each with the tables it stores, the main one first.
-STAGES = {
-    "precision": (layout.PRECISION,),
-    "alert_queries": (layout.ALERT_QUERIES,),
-    "incremental_value": (layout.INCREMENTAL_VALUE, layout.TIMEFRAME_AUDIT),
-    "rule_candidates": (layout.RULE_CANDIDATES, layout.RULE_DOCUMENTS),
-    "report": (layout.REPORT_SECTIONS, layout.RECOMMENDATIONS),
-}
-
-# These two need only the sheet and run side by side. The others each wait for the one before.
-_FROM_SHEET = ("precision", "alert_queries")
+_TITLES = {layout.REPORT: "Fraud alert report", layout.CONVERSION_REPORT: "Rule conversion"}
 
 
 def store_precision(rows: DataFrame, labels: DataFrame, folder: RunFolder, settings: Settings) -> None:
@@ -62,12 +49,54 @@ def store_alert_queries(rows: DataFrame, tables: Tables, folder: RunFolder) -> N
     log_rows(logging.WARNING, "The SQL of alert %r could not be fetched (link: %s)", missed.select("alert_name", "url"))
 
 
+def store_incremental_value(
+    tables: Tables, folder: RunFolder, settings: Settings, first: DataFrame | None = None
+) -> None:
+    """Replay and gate the folder's precise, fetched alerts, and write which of their date filters were moved."""
+    precise = precision.qualifying_alerts(folder.read(layout.PRECISION), settings)
+    fetched = folder.read(layout.ALERT_QUERIES).where(queue.was_fetched()).select("alert_name")
+    chosen = checkpointed(fetched.join(precise, F.col("alert_name") == F.col("alert"), "left_semi"))
+    conditions = tables["alert_conditions"].join(chosen, "alert_name", "left_semi")
+
+    def write_value() -> None:
+        replay = Replay(tables, settings, conditions)
+        statuses = chosen.join(replay.statuses(), "alert_name", "left").fillna({"status": "skipped"})
+        metrics = incremental.alert_metrics(replay.outcomes(first=first), statuses, settings)
+        folder.write(layout.INCREMENTAL_VALUE, incremental.apply_gate(metrics, settings))
+
+    def write_audit() -> None:
+        folder.write(layout.TIMEFRAME_AUDIT, alerts.audit_timeframes(conditions, settings))
+
+    concurrently(folder.spark, [write_value, write_audit])
+
+
 def stored_escalations(folder: RunFolder, settings: Settings) -> DataFrame:
     """The escalated alerts of a run folder, with their link and SQL."""
     escalated = incremental.escalate(folder.read(layout.INCREMENTAL_VALUE), settings)
     return escalated.join(folder.read(layout.ALERT_QUERIES), "alert_name")
 
 
+def store_rule_candidates(mapped: DataFrame, folder: RunFolder, settings: Settings) -> None:
+    """Write the rules for the folder's escalated alerts, as a table and as a file each, and the conversion report."""
+    escalated = stored_escalations(folder, settings)
+
+    def write_rules() -> None:
+        folder.write(layout.RULE_CANDIDATES, conversion.rule_candidates(escalated, mapped))
+        document = F.from_json("rule_json", layout.RULE_DOCUMENTS.schema)
+        labelled = document.withField("rule", file_label("alert_name", "alert_name")).alias("document")
+        folder.write(layout.RULE_DOCUMENTS, folder.read(layout.RULE_CANDIDATES).select(labelled).select("document.*"))
+
+    def alert_sections() -> list[str]:
+        ranked = conversion.activation_order(conversion.conversion_coverage(mapped), escalated)
+        return _bodies(reporting.conversion_sections(ranked)) or ["No alert was escalated."]
+
+    def missing_features() -> str:
+        return "\n".join(_bodies(reporting.missing_feature_lines(conversion.missing_features(mapped)))) or "None."
+
+    _, sections, missing = concurrently(folder.spark, [write_rules, alert_sections, missing_features])
+    write_markdown(folder, layout.CONVERSION_REPORT, [*sections, "## Missing features", missing], settings)
+
+
 def store_recommendations(folder: RunFolder, settings: Settings) -> None:
     """Write the recommendations from the stage tables in a run folder. Rule candidates may be absent."""
     has_rules = folder.has(layout.RULE_CANDIDATES)
@@ -76,173 +105,25 @@ def store_recommendations(folder: RunFolder, settings: Settings) -> None:
     folder.write(layout.RECOMMENDATIONS, reporting.recommendations(*earlier, candidates, settings))
 
 
-class Run:
-    """The stages of one run over the given tables, stored in one folder.
-
-    With a maintained table of `first` decisions the run does not read the decision log.
-    """
-
-    def __init__(self, tables: Tables, output_dir: str | None, settings: Settings, first: DataFrame | None = None):
-        self.spark = tables.spark
-        self.tables = tables
-        self.folder = RunFolder(self.spark, output_dir)
-        self.settings = settings
-        self.reused: list[str] = []
-        self._first = first
-        self._notices: list[str] = []
-
-    def through(self, last_stage: str, resume: bool = False) -> RunFolder:
-        """Run the stages up to `last_stage`. With `resume`, keep those that an earlier start completed."""
-        names = list(STAGES)
-        wanted = names[: names.index(last_stage) + 1]
-        complete = self._recorded_stages() if resume else []
-        self.reused = [stage for stage in wanted if stage in complete]
-        self._record(complete)
-
-        unbroken, pending = True, wanted[len(self.reused) :]
-        from_sheet = [stage for stage in pending if stage in _FROM_SHEET]
-        for step in filter(None, [from_sheet, *([stage] for stage in pending[len(from_sheet) :])]):
-            unbroken = self._run_step(step) and unbroken
-            if unbroken:
-                complete += step
-                self._record(complete)
-        return self.folder
-
-    @cached_property
-    def mapped_conditions(self) -> DataFrame:
-        """All alert conditions against the feature catalog. Without a usable catalog none is mapped."""
-        if problems := self.tables.problems("feature_catalog"):
-            self._notice(f"Rules are skeletons, because {'; '.join(problems)}.")
-            catalog = small_table(self.spark, [], INPUT_SCHEMAS["feature_catalog"])
-        else:
-            catalog = self.tables["feature_catalog"]
-        return checkpointed(conversion.map_conditions(self.tables["alert_conditions"], catalog, self.settings))
-
-    @cached_property
-    def has_precision(self) -> bool:
-        return not self.folder.read(layout.PRECISION).isEmpty()
-
-    def _run_step(self, step: list[str]) -> bool:
-        """Run the stages and tell whether they succeeded. Only a failed rule conversion lets the run go on."""
-        stage = step[0]
-        log.info("Run %s: %s", self.settings.run_date, " and ".join(step))
-        try:
-            if stage in _FROM_SHEET:
-                self._store_from_sheet(step)
-            elif not self.has_precision:
-                self._leave_empty(stage, "No reviewed payments are in scope, so no alert was judged.")
-            elif stage == "incremental_value":
-                self._store_incremental_value()
-            elif stage == "rule_candidates":
-                self._store_rule_candidates()
-            else:
-                self._store_report()
-        except Exception as error:
-            if stage != "rule_candidates":
-                self._write_report([f"The run failed at the {stage} stage and needs a manual check."])
-                raise
-            log.exception("Rule conversion failed")
-            self._notice(f"Rule conversion failed ({type(error).__name__}), so no candidate rules are shown.")
-            self._leave_empty(stage, self._notices[-1])
-            return False
-        return True
-
-    def _store_from_sheet(self, stages: list[str]) -> None:
-        scoped = queue.scope_queue(self.tables["review_sheet"], self.settings)
-        rows = checkpointed(scoped.select("payment_id", "alert_codes", "added_at", "reviewed", "risk_status_enum"))
-        actions = {
-            "precision": lambda: store_precision(rows, self.tables["payment_labels"], self.folder, self.settings),
-            "alert_queries": lambda: store_alert_queries(rows, self.tables, self.folder),
-        }
-        concurrently(self.spark, [actions[stage] for stage in stages])
-
-    def _store_incremental_value(self) -> None:
-        precise = precision.qualifying_alerts(self.folder.read(layout.PRECISION), self.settings)
-        fetched = self.folder.read(layout.ALERT_QUERIES).where(queue.was_fetched()).select("alert_name")
-        chosen = checkpointed(fetched.join(precise, F.col("alert_name") == F.col("alert"), "left_semi"))
-        conditions = self.tables["alert_conditions"].join(chosen, "alert_name", "left_semi")
-
-        def write_value() -> None:
-            replay = Replay(self.tables, self.settings, conditions)
-            statuses = chosen.join(replay.statuses(), "alert_name", "left").fillna({"status": "skipped"})
-            metrics = incremental.alert_metrics(replay.outcomes(first=self._first), statuses, self.settings)
-            self.folder.write(layout.INCREMENTAL_VALUE, incremental.apply_gate(metrics, self.settings))
-
-        def write_audit() -> None:
-            self.folder.write(layout.TIMEFRAME_AUDIT, alerts.audit_timeframes(conditions, self.settings))
-
-        concurrently(self.spark, [write_value, write_audit])
-
-    def _store_rule_candidates(self) -> None:
-        mapped = self.mapped_conditions
-        escalated = stored_escalations(self.folder, self.settings)
-
-        def write_rules() -> None:
-            self.folder.write(layout.RULE_CANDIDATES, conversion.rule_candidates(escalated, mapped))
-            document = F.from_json("rule_json", layout.RULE_DOCUMENTS.schema)
-            labelled = document.withField("rule", file_label("alert_name", "alert_name")).alias("document")
-            self.folder.write(
-                layout.RULE_DOCUMENTS, self.folder.read(layout.RULE_CANDIDATES).select(labelled).select("document.*")
-            )
-
-        def alert_sections() -> list[str]:
-            ranked = conversion.activation_order(conversion.conversion_coverage(mapped), escalated)
-            return _bodies(reporting.conversion_sections(ranked)) or ["No alert was escalated."]
-
-        def missing_features() -> str:
-            return "\n".join(_bodies(reporting.missing_feature_lines(conversion.missing_features(mapped)))) or "None."
-
-        _, sections, missing = concurrently(self.spark, [write_rules, alert_sections, missing_features])
-        self._write_conversion_report([*sections, "## Missing features", missing])
-
-    def _store_report(self) -> None:
-        def threads() -> list[str]:
-            store_recommendations(self.folder, self.settings)
-            sections = reporting.report_sections(self.folder.read(layout.RECOMMENDATIONS), self.settings)
-            self.folder.write(layout.REPORT_SECTIONS, sections)
-            return _bodies(self.folder.read(layout.REPORT_SECTIONS).orderBy("alert_name", "position"))
-
-        def failures() -> list[str]:
-            failed = self.folder.read(layout.INCREMENTAL_VALUE).where(F.col("status") == "failed")
-            notice = F.format_string("%s could not be replayed: %s.", "alert_name", "error")
-            return sorted(set(_bodies(failed.select(notice.alias("body")))))
-
-        sections, failed_alerts = concurrently(self.spark, [threads, failures])
-        self._write_report([*self._notices, *failed_alerts, *sections])
-
-    def _leave_empty(self, stage: str, why: str) -> None:
-        """Replace whatever an earlier run of this date left of a stage that has no output now."""
-        for table in STAGES[stage]:
-            self.folder.write(table, self.folder.empty(table))
-        if stage == "rule_candidates":
-            self._write_conversion_report([why])
-        if stage == "report":
-            self._write_report([why])
-
-    def _notice(self, text: str) -> None:
-        log.warning(text)
-        self._notices.append(text)
-
-    def _write_report(self, paragraphs: list[str]) -> None:
-        self._write_markdown(layout.REPORT, "Fraud alert report", paragraphs)
-
-    def _write_conversion_report(self, paragraphs: list[str]) -> None:
-        self._write_markdown(layout.CONVERSION_REPORT, "Rule conversion", paragraphs)
-
-    def _write_markdown(self, name: str, title: str, paragraphs: list[str]) -> None:
-        self.folder.write_text(name, "\n\n".join([f"# {title}, {self.settings.today.date()}", *paragraphs]) + "\n")
-
-    def _record(self, complete: list[str]) -> None:
-        self.folder.write_text(layout.PROGRESS, json.dumps({"settings": repr(self.settings), "complete": complete}))
-
-    def _recorded_stages(self) -> list[str]:
-        """The leading stages that were completed under these same settings and whose tables are still whole."""
-        try:
-            progress = json.loads(self.folder.read_text(layout.PROGRESS) or "{}")
-        except json.JSONDecodeError:
-            return []
-        recorded = progress.get("complete", []) if progress.get("settings") == repr(self.settings) else []
-        return list(takewhile(lambda stage: stage in recorded and all(map(self.folder.has, STAGES[stage])), STAGES))
+def store_report(folder: RunFolder, settings: Settings, notices: Sequence[str] = ()) -> None:
+    """Write the recommendations, their sections, and the report, which opens with the notices and failed alerts."""
+
+    def threads() -> list[str]:
+        store_recommendations(folder, settings)
+        folder.write(layout.REPORT_SECTIONS, reporting.report_sections(folder.read(layout.RECOMMENDATIONS), settings))
+        return _bodies(folder.read(layout.REPORT_SECTIONS).orderBy("alert_name", "position"))
+
+    def failures() -> list[str]:
+        failed = folder.read(layout.INCREMENTAL_VALUE).where(F.col("status") == "failed")
+        notice = F.format_string("%s could not be replayed: %s.", "alert_name", "error")
+        return sorted(set(_bodies(failed.select(notice.alias("body")))))
+
+    sections, failed_alerts = concurrently(folder.spark, [threads, failures])
+    write_markdown(folder, layout.REPORT, [*notices, *failed_alerts, *sections], settings)
+
+
+def write_markdown(folder: RunFolder, name: str, paragraphs: Sequence[str], settings: Settings) -> None:
+    folder.write_text(name, "\n\n".join([f"# {_TITLES[name]}, {settings.today.date()}", *paragraphs]) + "\n")
 
 
 def _bodies(sections: DataFrame) -> list[str]:

@@ -6,15 +6,15 @@ import json
 from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from alertworth.ledgers.ledger import Ledger
 from alertworth.operators.joins import stack
 from alertworth.session import concurrently
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.batches import batch_bounds, split_at
-from alertworth.sources.merge_store import MergeStore
 from alertworth.sources.run_folder import RunFolder, StageTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.sources.scratch import output_folder
@@ -118,7 +118,7 @@ class Stream(ABC):
 class LedgerStream(Stream):
     """A stream that merges each micro-batch into a ledger."""
 
-    ledger: type[MergeStore]
+    ledger: type[Ledger]
 
     @abstractmethod
     def feeds(self) -> dict[str, DataFrame]:
@@ -140,7 +140,7 @@ class LedgerStream(Stream):
         return self.ledger_in(self.spark, self.output.path).result()
 
     @classmethod
-    def ledger_in(cls, spark: SparkSession, output_dir: str) -> MergeStore:
+    def ledger_in(cls, spark: SparkSession, output_dir: str) -> Ledger:
         """The ledger that a stream with this output folder maintains. It can be read while the stream runs."""
         return cls.ledger(spark, f"{output_dir}/ledger")
 

@@ -109,9 +109,8 @@ class _Dice(Random):
         """A time on or right beside some boundary, or else anywhere in the last months."""
         if self.random() < 0.35:
             return DEFAULTS.as_of - timedelta(minutes=10 * self.randint(-400, 28_000))
-        anchor = self.choice((DEFAULTS.as_of, DEFAULTS.today)) - timedelta(
-            self.choice((0, 1, 3, 7, 14, 30, 45, 90, 180))
-        )
+        days = self.choice((0, 1, 3, 7, 14, 30, 45, 90, 180))
+        anchor = self.choice((DEFAULTS.as_of, DEFAULTS.today)) - timedelta(days)
         return anchor + timedelta(seconds=self.choice((0, 0, 0, 1e-6, -1e-6, 1800, 3600, 3600.000001)))
 
     def time_text(self) -> str | None:

@@ -172,8 +172,7 @@ def test_fixed_date_policies(spark, make_tables, policy, statuses, conditions):
     alert = ("and", ("o.created_at", ">", "2024-01-21"), ("o.created_at", "<", "2024-01-25"))
     tables = make_tables(alert_conditions=alert_nodes({"Dated": alert}), feature_catalog=CATALOG)
     settings = replace(DEFAULTS, fixed_dates=policy)
-    assert [
-        status for _, status in rows_of(conversion.condition_mapping(spark, tables, settings), "node_id status")
-    ] == statuses
+    mapping = conversion.condition_mapping(spark, tables, settings)
+    assert [status for _, status in rows_of(mapping, "node_id status")] == statuses
     tree = json.loads(conversion.rule_trees(spark, tables, settings).first().conditions_json)
     assert tree == {"all": [leaf("organization.created_at", "isDateWithinRange", value) for value in conditions]}

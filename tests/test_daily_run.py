@@ -9,6 +9,8 @@ import pytest
 from alertworth import Gate
 from alertworth.operators import conversion, precision
 from alertworth.plans import daily, layout, stages
+from alertworth.plans.conversion import rule_candidates
+from alertworth.plans.run import STAGES
 from alertworth.settings import DEFAULTS
 from alertworth.sources.chat import OutboxChannel
 from alertworth.sources.run_folder import RunFolder
@@ -55,7 +57,7 @@ def report_in(root: Path) -> str:
 
 def stored_rows(spark, root: Path, run_date: str = "20240131") -> dict[str, list]:
     folder = RunFolder(spark, f"{root}/{run_date}")
-    return {stage: rows_of(folder.read(tables[0])) for stage, tables in stages.STAGES.items()}
+    return {stage: rows_of(folder.read(tables[0])) for stage, tables in STAGES.items()}
 
 
 def fail(*_arguments):
@@ -137,6 +139,8 @@ def test_failed_conversion_is_reported_and_retried_on_resume(spark, tables, tmp_
     with monkeypatch.context() as patch:
         patch.setattr(conversion, "rule_candidates", fail)
         summary = daily.daily_run(spark, tables, str(tmp_path)).first()
+        with pytest.raises(RuntimeError):
+            rule_candidates(spark, tables)
     assert (summary.status, summary.alerts_escalated, summary.rules_written) == ("complete", 2, 0)
     assert {row[2] for row in stored_rows(spark, tmp_path)["report"]} == {"summary", "sql"}
     assert "Rule conversion failed" in report_in(tmp_path)
@@ -199,8 +203,7 @@ def test_delivery_goes_on_after_failures_and_later_sends_only_what_is_missing(sp
     retried = daily.chat_delivery(spark, tables, str(tmp_path), channel=OutboxChannel(f"{tmp_path}/second"))
     receipts = dicts(retried.orderBy("alert_name", "position"))
     assert {receipt["status"] for receipt in receipts} == {"sent"}
-    assert [receipt["thread_id"] for receipt in receipts] == [receipts[0]["message_id"]] * 4 + [
-        receipts[4]["message_id"]
-    ] * 4
+    first_thread, second_thread = receipts[0]["message_id"], receipts[4]["message_id"]
+    assert [receipt["thread_id"] for receipt in receipts] == [first_thread] * 4 + [second_thread] * 4
     posted = [json.loads(path.read_text()) for path in tmp_path.glob("second/*.json")]
     assert len(posted) == 5 and sum(message["thread_id"] == receipts[4]["message_id"] for message in posted) == 1

@@ -101,7 +101,6 @@ def test_a_group_of_thousands_of_conditions_evaluates(check):
 
 def test_poisson_weights_have_mean_and_variance_one(spark):
     weight = numbers.poisson_weight("id")
-    mean, variance, zeros = spark.range(200_000).agg(
-        F.avg(weight), F.var_pop(weight), F.avg((weight == 0).cast("int"))
-    ).first()
+    moments = F.avg(weight), F.var_pop(weight), F.avg((weight == 0).cast("int"))
+    mean, variance, zeros = spark.range(200_000).agg(*moments).first()
     assert (mean, variance, zeros) == pytest.approx((1, 1, 0.3679), abs=0.015)

@@ -40,9 +40,8 @@ def test_the_fraud_model_beats_the_stored_score_without_seeing_recent_labels(spa
         ],
         **{name: input_rows(sample_dir, name) for name in PAYMENT_TABLES},
     )
-    assert [row[2] for row in rows_of(models.fraud_model(spark, blinded))] == pytest.approx(
-        [row[2] for row in scored], abs=1e-9
-    )
+    without_labels = rows_of(models.fraud_model(spark, blinded))
+    assert [row[2] for row in without_labels] == pytest.approx([row[2] for row in scored], abs=1e-9)
 
 
 def test_models_score_awkward_rows(spark, awkward_dir):
@@ -114,9 +113,8 @@ def test_learned_rules_perform_as_reported_when_run_as_stored_rules(spark, sampl
         assert counts[0] >= 10 and 100 * counts[1] >= 8 * counts[0]
         assert 1 <= len(json.loads(conditions)["all"]) <= 4 and "risk_labels" not in conditions
     caught = {match[1] for match in matches} & frauds
-    assert len(caught & training) >= 0.3 * len(frauds & training) and len(caught & testing) >= 0.3 * len(
-        frauds & testing
-    )
+    for part in (training, testing):
+        assert len(caught & part) >= 0.3 * len(frauds & part)
 
 
 @pytest.mark.parametrize("data", ["small_dir", "sample_dir", "awkward_dir"])

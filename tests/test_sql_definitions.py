@@ -1,8 +1,15 @@
-"""Every job that can be stated in SQL returns exactly what its statement does, and all cope with empty tables."""
+"""Every job that can be stated in SQL returns exactly what its statement does.
 
+All jobs, stated or not, also cope with empty tables and return the columns that the guide lists.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from alertworth import sql_definitions
 from alertworth.jobs import JOBS
@@ -10,6 +17,8 @@ from alertworth.session import sibling_session
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, sql_over
 
 STATED_JOBS = [name for name in JOBS if name in sql_definitions.names()]
+JOB_GUIDE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+DOCUMENTED = dict(re.findall(r"^### (\w+)$.*?^Returns: `(.*?)`", JOB_GUIDE, re.MULTILINE | re.DOTALL))
 
 
 @pytest.fixture(scope="class")
@@ -48,6 +57,7 @@ class TestOnEmptyTables:
     @pytest.mark.parametrize("name", JOBS)
     def test_job(self, results, empty_dir, name):
         result = results[name].result()
+        assert from_arrow_schema(result.schema).simpleString() == StructType.fromDDL(DOCUMENTED[name]).simpleString()
         if name in STATED_JOBS:
             assert_same_rows(result, sql_over(empty_dir).table(name))
         else:
