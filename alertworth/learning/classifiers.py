@@ -36,7 +36,7 @@ _PAYMENT_NUMBERS = {
     "size": "ln(1 + greatest(double(p_amount), 0))",
 }
 _PAYMENT_TOKENS = r"""
-    array_compact(concat(
+    array_except(concat(
         array(
             'type:' || p_delivery_type, 'origin:' || p_create_origin, 'financed:' || p_is_financed,
             'payer origin:' || o_create_origin, 'tax id:' || o_tax_id_type, 'verified:' || dm_is_verified,
@@ -52,7 +52,8 @@ _PAYMENT_TOKENS = r"""
         transform(array(1, 2, 4),
             days -> if(datediff(p_scheduled_at, p_created_at) < days, 'leaves<' || days, NULL)),
         transform(coalesce(p_tags, array()), tag -> 'tag:' || tag),
-        transform(regexp_extract_all(lower(coalesce(p_memo, '')), '\\p{L}+', 0), word -> 'memo:' || word)))"""
+        transform(regexp_extract_all(lower(coalesce(p_memo, '')), '\\p{L}+', 0), word -> 'memo:' || word)
+    ), array(NULL))"""
 
 _REVIEW_NUMBERS = {"size": "ln(1 + greatest(double(amount), 0))"}
 _REVIEW_TOKENS = """

@@ -41,12 +41,14 @@ class PaymentBursts(Ledger):
     RUNS = MergedTable("runs", f"org_id bigint, revision int, {_SPAN}, payees bigint", _latest_revision)
 
     def merge(self, payments: DataFrame) -> None:
-        """Withdraw and rebuild each payer's runs from its earliest new payment on; older ones stay as stored."""
+        """Withdraw and rebuild each payer's runs from its earliest new payment on; older ones stay as stored.
+
+        A revision never ends a run earlier, so runs out of reach can be left out before revisions are compared.
+        """
         arrived = checkpointed(_merge_slots(payment_slots(payments, self.MAX_GAP)))
-        touched = _earliest_per_payer(arrived)
-        stored = _latest_revision(lookup(self.parts(self.RUNS), touched, "org_id", "left_semi"))
-        within_reach = F.col("last_at") >= F.col("since") - F.lit(self.MAX_GAP)
-        stale = written(lookup(stored, touched, "org_id", "inner").where((F.col("payments") > 0) & within_reach))
+        revisions = lookup(self.parts(self.RUNS), _earliest_per_payer(arrived), "org_id", "inner")
+        within_reach = revisions.where(F.col("last_at") >= F.col("since") - F.lit(self.MAX_GAP))
+        stale = written(_latest_revision(within_reach).where(F.col("payments") > 0))
 
         reopened = _earliest_per_payer(stack(arrived, stale))
         slots = lookup(self.parts(self.SLOTS), reopened, "org_id", "inner").where(F.col("last_at") >= F.col("since"))

@@ -12,14 +12,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, target = resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = resolve(spark, path)
     with closing(system.open(target)) as stream:

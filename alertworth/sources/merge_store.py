@@ -9,6 +9,7 @@ folders are left in place, so earlier states stay readable. One writer at a time
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +22,6 @@ from alertworth.sources import files, filesystem
 from alertworth.sources.tables import small_table
 
 _FAN_IN = 8
-_PREFIX = "batch-"
-_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,15 @@ class MergeStore:
         self.path = str(path)
 
     def batch_count(self) -> int:
-        """How many batches have been committed."""
-        started = [name for name in filesystem.list_names(self.spark, self.path) if name.startswith(_PREFIX)]
-        done = (name for name in reversed(started) if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"))
-        return int(next(done, "0").removeprefix(_PREFIX))
+        """How many batches have been committed. Their markers have no gaps, so they are searched, not listed."""
+
+        def is_missing(batch: int) -> bool:
+            return not filesystem.exists(self.spark, self._marker(batch))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def read(self, table: MergedTable, after_batch: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after so many batches."""
@@ -72,7 +76,7 @@ class MergeStore:
             files.write_table(rows, f"{self._folder(batch)}/{table.name}", "parquet")
 
         concurrently(self.spark, [partial(write, table, rows) for table, rows in changes.items()])
-        filesystem.write_text(self.spark, f"{self._folder(batch)}/{_MARKER}", "")
+        filesystem.write_text(self.spark, self._marker(batch), "")
 
     def _scan(self, table: MergedTable, after: int, through: int) -> DataFrame:
         folders = []
@@ -84,7 +88,10 @@ class MergeStore:
         return self.spark.read.schema(table.schema).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch:09d}"
+        return f"{self.path}/batch-{batch:09d}"
+
+    def _marker(self, batch: int) -> str:
+        return f"{self.path}/committed/{batch:09d}"
 
 
 def _span(batch: int) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -71,10 +72,10 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
         return [(name, *row, None) for row in rows]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                columns = [list(column) for column in zip(*rows_of(name.as_py(), content.as_py()))]
-                yield from pa.table(columns, schema=schema).to_batches(_ROWS_PER_BATCH)
+        exports = (export for batch in batches for export in zip(*batch.columns))
+        rows = (row for name, content in exports for row in rows_of(name.as_py(), content.as_py()))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
     return over_all_cores(workbooks.select("source_file", "content"), "source_file").mapInArrow(decode, _DECODED)
 

@@ -8,6 +8,7 @@ import re
 from collections.abc import Container, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
@@ -15,7 +16,7 @@ from zipfile import ZipFile
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_ADDRESS = re.compile(r"([A-Z]{1,3})(\d+)")
+_MAX_COLUMNS = 16_384
 _CHUNK_BYTES = 1 << 20
 
 
@@ -53,21 +54,25 @@ class ActiveSheet:
                 row_no = int(element.get("r", row_no + 1))
                 rows[row_no] = self._cells(element, None if row_no == 1 else data_columns)
             elif target := targets.get(_relation_id(element)):
-                corners = [_position(corner) for corner in element.get("ref").split(":")]
-                (left, top), (right, bottom) = corners[0], corners[-1]
-                if left <= link_column <= right:
+                corners = element.get("ref").split(":")
+                top, bottom = _row_of(corners[0]), _row_of(corners[-1])
+                if _column_of(corners[0]) <= link_column <= _column_of(corners[-1]):
                     links.update(dict.fromkeys(range(top, min(bottom, row_no) + 1), target[1]))
         return [(number, texts, dates, links.get(number)) for number, (texts, dates) in rows.items()]
 
     def _cells(self, row: Element, wanted: Container[int] | None) -> tuple[list[str | None], list[int]]:
         texts, dates, column = {}, [], -1
         for cell in row:
-            column = _position(cell.get("r"))[0] if cell.get("r") else column + 1
+            address = cell.get("r")
+            column = _column_of(address) if address else column + 1
             if wanted is None or column in wanted:
                 texts[column], is_date = self._cell(cell)
                 if is_date:
                     dates.append(column)
-        return [texts.get(column) for column in range(max(texts, default=-1) + 1)], dates
+        width = max(texts, default=-1) + 1
+        if width > _MAX_COLUMNS:
+            raise ValueError("a cell lies beyond the last column that a sheet can have")
+        return [texts.get(column) for column in range(width)], dates
 
     def _cell(self, cell: Element) -> tuple[str | None, bool]:
         kind, value = cell.get("t", "n"), None
@@ -136,10 +141,13 @@ def _joined_runs(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _position(address: str) -> tuple[int, int]:
-    """Column from 0 and row from 1 of an address such as 'H12'."""
-    letters, digits = _ADDRESS.fullmatch(address).groups()
+def _column_of(address: str) -> int:
+    """The column, from 0, of an address such as 'H12'."""
     column = 0
-    for letter in letters:
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return column - 1, int(digits)
+    for letter in address.rstrip(digits):
+        column = column * 26 + ascii_uppercase.index(letter) + 1
+    return column - 1
+
+
+def _row_of(address: str) -> int:
+    return int(address.lstrip(ascii_uppercase))

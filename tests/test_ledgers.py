@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from alertworth import Tables
 from alertworth.ledgers.decisions import DecisionCounts, DecisionHistory
 from alertworth.ledgers.labels import CurrentLabels
+from alertworth.ledgers.payments import PaymentBursts
 from alertworth.ledgers.reviews import ReviewRecords
 from alertworth.plans import history
+from alertworth.sources.batches import in_batches
 from alertworth.streaming import replays, streams
 from tests.support import arrow_table, assert_same_rows, input_rows, rows_of, sheet, sql_over, utc
 
@@ -87,6 +89,13 @@ def test_redelivered_decisions_count_once_across_batches(spark, awkward_dir, tmp
     assert_same_rows(DecisionCounts(spark, tmp_path).result(), sql_over(awkward_dir).table("stream_decision_counts"))
 
 
+def test_bursts_survive_many_unordered_batches_and_the_folding_of_their_tables(spark, awkward_dir, tmp_path):
+    ledger = PaymentBursts(spark, tmp_path)
+    for batch in in_batches(Tables(spark, awkward_dir)["payments"], F.hash("payment_id"), 9):
+        ledger.merge(batch)
+    assert_same_rows(ledger.result(), sql_over(awkward_dir).table("stream_payment_bursts"))
+
+
 def test_a_late_payment_joins_two_bursts(tmp_path, follow):
     noon = utc("2024-01-30 12:00")
 

@@ -138,6 +138,14 @@ def test_header_drift_is_listed_by_position(spark, export_folder):
     assert rows_of(audit.where("source_file = 'empty.xlsx'"), "position issue") == [(at, "missing") for at in range(16)]
 
 
+def test_a_sheet_of_many_chunks_is_read_whole(spark, make_tables):
+    rows = {row_no: {0: f"p{row_no}", 7: "A, B", 8: "2024-01-30"} for row_no in range(2, 25_002)}
+    content = workbook({1: HEADERS, **rows}, {"H25001": "https://q.test/last"})
+    queue = intake.workbook_ingest(spark, make_tables(review_workbooks=[{"source_file": "big", "content": content}]))
+    assert rows_of(queue, "row_no payment_id") == [(row_no, cells[0]) for row_no, cells in rows.items()]
+    assert rows_of(queue.dropna(subset="alert_url"), "row_no") == [(25_001,)]
+
+
 def test_a_sheet_exported_as_workbooks_gives_the_same_queue_and_precision(spark, awkward_dir, make_tables):
     rows, exports = input_rows(awkward_dir, "review_sheet"), []
     for name in {row["source_file"] for row in rows}:
