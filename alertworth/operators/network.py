@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from alertworth.functions.logic import is_true
 from alertworth.functions.numbers import or_zero, total
+from alertworth.operators.components import least_connected
 from alertworth.operators.joins import lookup, stack
 from alertworth.sources.scratch import LoopState, checkpointed
 
@@ -37,7 +38,7 @@ def account_holdings(organizations: DataFrame, delivery_methods: DataFrame) -> D
 
 def rings(marked_payers: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each payer with its connected group: the least payer in it, its size and its marked members."""
-    members = marked_payers.join(_least_connected(_links(holdings)), "org_id", "left").select(
+    members = marked_payers.join(least_connected(_links(holdings), "org_id"), "org_id", "left").select(
         "org_id", "marked", F.coalesce("lesser", "org_id").alias("ring_id")
     )
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"), F.count_if("marked").alias("marked_orgs"))
@@ -91,33 +92,6 @@ def _links(holdings: DataFrame) -> DataFrame:
     return followers.select("org_id", F.col("least_holder").alias("lesser")).distinct()
 
 
-def _least_connected(links: DataFrame) -> DataFrame:
-    """Rewire the links until each payer points straight at the least payer it is connected to.
-
-    This is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014); a chain takes logarithmically many passes. A step
-    only ever lowers an endpoint or merges links, so unchanged totals mean an unchanged graph.
-    """
-    state, totals = LoopState(), None
-    endpoints = F.col("org_id").cast("decimal(20,0)") + F.col("lesser")
-
-    def least_neighbours(of: DataFrame, key: str) -> DataFrame:
-        return of.groupBy(F.col("org_id").alias(key)).agg(F.min("lesser").alias("least"))
-
-    while True:
-        lifted = lookup(links, least_neighbours(links, "lesser"), "lesser").select(
-            "org_id", F.coalesce("least", "lesser").alias("lesser")
-        )
-        follower = F.when(F.col("lesser") == F.col("least"), F.col("org_id")).otherwise(F.col("lesser"))
-        gathered = lookup(lifted, least_neighbours(lifted, "org_id"), "org_id", "inner").select(
-            follower.alias("org_id"), F.col("least").alias("lesser")
-        )
-        previous_totals = totals
-        links, totals = state.advance(gathered.distinct(), links=F.count("*"), endpoints=F.sum(endpoints))
-        if totals == previous_totals:
-            return links
-
-
 def _spread(reached: DataFrame, shared: DataFrame, shortcuts: DataFrame | None) -> DataFrame:
     """Offer the just improved routes to the neighbours and keep each payer's best. On a tie the old one stays."""
     best_route = F.min(F.struct("hops", "nearest_org_id", "improved")).alias("route")
