@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# A key that no input can know, and so cannot forge.
+_SEAL = f"k{secrets.token_hex(5)}"
 
 
 def parse_document(text: Column | str) -> Column:
-    """The text as a variant; null if it is not JSON."""
-    return value_at(F.try_parse_json(_nested(text)), "$.nest[0].document")
+    """The text as a variant; null unless it is exactly one JSON value."""
+    pair = value_at(F.try_parse_json(_sealed(text)), f"$.{_SEAL}")
+    return F.when(value_at(pair, f"$[1].{_SEAL}").isNotNull(), value_at(pair, "$[0]"))
 
 
 def parse_as(text: Column | str, schema: str) -> Column:
     """The text read under a schema, several times faster than as a variant. See `field_of` and `fits_schema`."""
-    return F.from_json(_nested(text), f"nest array<struct<document struct<{schema}>>>, misfit string", _STRICT)
+    return F.from_json(_sealed(text), f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, misfit string", _STRICT)
 
 
 def fits_schema(parsed: Column) -> Column:
-    return parsed["misfit"].isNull()
+    """True if the text was exactly one JSON value, of the schema's types."""
+    return parsed["misfit"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
 
 
 def field_of(parsed: Column, dotted_name: str) -> Column:
-    return reduce(operator.getitem, dotted_name.split("."), F.get(parsed["nest"], 0)["document"])
+    return reduce(operator.getitem, dotted_name.split("."), F.get(parsed[_SEAL], 0))
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -60,6 +65,7 @@ def quoted(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
-def _nested(text: Column | str) -> Column:
-    """Spark stops reading after the first complete value. Nesting the text makes junk after it an error too."""
-    return F.concat(F.lit('{"nest":[{"document":'), text, F.lit("}]}"))
+def _sealed(text: Column | str) -> Column:
+    """The text in a list, followed by a seal. Spark ignores whatever follows a complete value, so the
+    seal being second is what shows that the text neither went on nor closed the list itself."""
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Node = TypeVar("Node")
+
+# Trees up to this deep stay plain ANDs and ORs, which Spark can push into a scan.
+_PLAIN_DEPTH = 12
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -28,6 +35,62 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return _balanced(list(conditions) or [F.lit(False)], operator.or_)
 
 
+def tree_holds(
+    root: Node, parts_of: Callable[[Node], tuple[str, Sequence[Node], bool]], test_leaf: Callable[[Node], Column]
+) -> Column:
+    """A column that is true exactly where a tree of any depth is. Elsewhere it may be false or null.
+
+    `parts_of` gives a node's kind ('and', 'or' or 'leaf'), its children and whether it is negated.
+    Spark walks expressions recursively, so a deep tree must not become a deep expression. Negations
+    move down to the leaves, and each path along the largest children becomes one flat CASE, which
+    leaves a nesting that grows only with the logarithm of the tree's size.
+    """
+    pending, visited = [(root, False)], []
+    while pending:
+        node, negated_above = pending.pop()
+        kind, children, negated = parts_of(node)
+        visited.append((node, kind, len(children), negated != negated_above))
+        pending += [(child, negated != negated_above) for child in reversed(children)]
+
+    built: list[_Subtree] = []
+    for node, kind, child_count, negated in reversed(visited):
+        if kind == "leaf":
+            built.append(_Subtree(~test_leaf(node) if negated else test_leaf(node)))
+        else:
+            built.append(_Subtree.of([built.pop() for _ in range(child_count)], needs_all=(kind == "and") != negated))
+    return built[0].column()
+
+
+@dataclass(frozen=True, eq=False)
+class _Subtree:
+    """The value of the first of the `exits` whose condition holds, or else the `base`."""
+
+    base: Column
+    exits: tuple[tuple[Column, bool], ...] = ()
+    size: int = 1
+    depth: int = 0
+
+    @classmethod
+    def of(cls, children: list[_Subtree], needs_all: bool) -> _Subtree:
+        connect = all_of if needs_all else any_of
+        size = 1 + sum(child.size for child in children)
+        depth = 1 + max((child.depth for child in children), default=0)
+        if depth <= _PLAIN_DEPTH:
+            return cls(connect(child.column() for child in children), (), size, depth)
+        largest = max(children, key=lambda child: child.size)
+        others = connect(child.column() for child in children if child is not largest)
+        decisive = (~is_true(others), False) if needs_all else (others, True)
+        return cls(largest.base, (decisive, *largest.exits), size, depth)
+
+    def column(self) -> Column:
+        if not self.exits:
+            return self.base
+        cases = F.when(*self.exits[0])
+        for condition, value in self.exits[1:]:
+            cases = cases.when(condition, value)
+        return cases.otherwise(self.base)
+
+
 def keys_where(conditions: Mapping[object, Column], key_type: str = "string") -> Column:
     """The keys whose condition is true, as an array in the mapping's order.
 

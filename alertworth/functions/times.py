@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alertworth.functions.logic import as_column, keys_where
+from alertworth.functions.logic import any_of, as_column, keys_where
 from alertworth.functions.text import stripped
 from alertworth.settings import Settings, Timeframe
 
@@ -37,6 +39,16 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def shifted(time: Column, span: timedelta) -> Column:
+    """The time moved by a span, even to before the year 1, where Python's times end."""
+    return F.timestamp_micros(F.unix_micros(time) + span // timedelta(microseconds=1))
+
+
+def first_run_knowing(time: Column, settings: Settings) -> Column:
+    """The first date whose run, at the time of day of `settings.as_of`, is at or after the time."""
+    return F.date_add(F.to_date(shifted(time, settings.today - settings.as_of - timedelta(microseconds=1))), 1)
+
+
 def windows_holding(time: Column, settings: Settings) -> Column:
     """Names of the trailing windows that reach back to the time, shortest first."""
     return keys_where({window.name: time >= settings.cutoff(window.days) for window in settings.windows})
@@ -52,6 +64,11 @@ def in_timeframe(time: Column, timeframe: Timeframe, settings: Settings) -> Colu
     return time >= start if end is None else time.between(start, end)
 
 
+def in_any_timeframe(time: Column, settings: Settings) -> Column:
+    """A plain test on the time, which unlike `timeframes_holding` reaches the scan."""
+    return any_of(in_timeframe(time, frame, settings) for frame in settings.timeframes)
+
+
 def timeframes_holding(time: Column, settings: Settings) -> Column:
     """Names of the replay timeframes in which the time lies."""
     return keys_where({frame.name: in_timeframe(time, frame, settings) for frame in settings.timeframes})

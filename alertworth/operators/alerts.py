@@ -1,4 +1,4 @@
-"""Alerts defined as condition trees, run over all payments in a single scan.
+"""Alerts defined as condition trees, all run together on each payment.
 
 The trees come from a table, so a new alert needs no code. Each becomes one boolean column with
 SQL's three-valued logic, and a payment is flagged only where that column is true.
@@ -10,17 +10,18 @@ import logging
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
+from functools import partial
 from json import JSONDecodeError
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from alertworth.functions.logic import all_of, any_of, is_true, keys_where
+from alertworth.functions.logic import all_of, any_of, is_true, keys_where, tree_holds
 from alertworth.functions.text import ROUTING_DIGITS, join_names
-from alertworth.functions.times import each_timeframe, in_timeframe
+from alertworth.functions.times import each_timeframe, in_any_timeframe, shifted
 from alertworth.operators import operands
 from alertworth.operators.facts import ROUTING_FIELD, field_name
 from alertworth.settings import Settings
@@ -63,6 +64,7 @@ class Leaf:
     sql_op: str
     operand: object
     negated: bool = False
+    node_id: int | None = None
 
     @property
     def moves_in_replay(self) -> bool:
@@ -104,25 +106,25 @@ def load_alerts(conditions: DataFrame, fields: StructType) -> AlertBook:
     return book
 
 
-def predicate(node: Group | Leaf, is_recent: RecencyTest) -> Column:
-    """The tree as a boolean column. `is_recent` says what its "last N days" leaves mean."""
-    if isinstance(node, Group):
-        connect = all_of if node.kind == "and" else any_of
-        outcome = connect([predicate(child, is_recent) for child in node.children])
-    elif node.sql_op == _RECENCY:
-        outcome = is_recent(node)
-    elif node.sql_op in _NULL_TESTS:
-        outcome = _NULL_TESTS[node.sql_op](node.field)
-    elif node.operand is None:
-        outcome = F.lit(None).cast("boolean")
-    else:
-        outcome = _TESTS[node.sql_op](F.col(node.field), node.operand)
-    return ~outcome if node.negated else outcome
+def predicate(tree: Group | Leaf, is_recent: RecencyTest) -> Column:
+    """A column that is true where the tree is. `is_recent` says what its "last N days" leaves mean."""
+
+    def parts_of(node: Group | Leaf) -> tuple[str, tuple, bool]:
+        return (node.kind, node.children, node.negated) if isinstance(node, Group) else ("leaf", (), node.negated)
+
+    def test(leaf: Leaf) -> Column:
+        if leaf.sql_op == _RECENCY:
+            return is_recent(leaf)
+        if leaf.sql_op in _NULL_TESTS:
+            return _NULL_TESTS[leaf.sql_op](leaf.field)
+        return _unknown() if leaf.operand is None else _TESTS[leaf.sql_op](F.col(leaf.field), leaf.operand)
+
+    return tree_holds(tree, parts_of, test)
 
 
 def counted_back_from(midnight: Column) -> RecencyTest:
     """"Last N days" as written: at or after N days before the given midnight."""
-    return lambda leaf: F.col(leaf.field) >= midnight - F.lit(leaf.operand).cast("interval day to second")
+    return lambda leaf: _unknown() if leaf.operand is None else F.col(leaf.field) >= shifted(midnight, -leaf.operand)
 
 
 def match_alerts(wide: DataFrame, book: AlertBook, settings: Settings) -> DataFrame:
@@ -155,14 +157,46 @@ def replay_alerts(wide: DataFrame, book: AlertBook, settings: Settings, keep: Se
     bounded on the payment's creation time. The names stay in one row so that later joins move each
     payment once per timeframe, however many alerts flag it. `keep` names further fields to carry.
     """
-    as_written = counted_back_from(F.lit(settings.today))
-    lower, upper = F.col("lower_bound"), F.col("upper_bound")
-    in_bounds = {field: F.col(field).between(lower, F.coalesce(upper, field)) for field in ACTIVITY_FIELDS}
-    trees = {name: _bounded(tree) for name, tree in book.trees.items()}
+    in_reach = partial(in_any_timeframe, settings=settings)
+    shown = ["timeframe", "payment_id", "alerts", *keep]
+    return _replay(wide, book, each_timeframe(settings), F.lit(settings.today), in_reach, shown)
+
+
+def replay_on_dates(wide: DataFrame, book: AlertBook, run_dates: Sequence[date], settings: Settings) -> DataFrame:
+    """`replay_alerts` for each `run_date`, on the payments that had been created when it ran."""
+    runs = [replace(settings, as_of=datetime.combine(day, settings.as_of.timetz())) for day in run_dates]
+    frames = [
+        F.struct(
+            F.lit(run.today).alias("today"),
+            F.lit(frame.name).alias("timeframe"),
+            F.lit(frame.start(run.today)).alias("lower_bound"),
+            F.lit(frame.end(run.today)).cast("timestamp").alias("upper_bound"),
+        )
+        for run in runs
+        for frame in settings.timeframes
+    ]
+    earliest = min(frame.start(run.today) for run in runs for frame in settings.timeframes)
+    today, shown = F.col("today"), ["timeframe", "payment_id", "alerts"]
+    flagged = _replay(
+        wide, book, F.inline(F.array(*frames)), today, lambda time: time >= earliest, [*shown, "today", "p_created_at"]
+    )
+    known = flagged.where(~is_true(F.col("p_created_at") > shifted(today, settings.as_of - settings.today)))
+    return known.select(F.to_date(today).alias("run_date"), *shown)
+
 
-    firing = _firing(trees, lambda leaf: in_bounds[leaf.field] if leaf.moves_in_replay else as_written(leaf))
-    candidates = wide.where(_could_be_flagged(list(trees.values()), settings)).select("*", each_timeframe(settings))
-    return _with_any_alert(candidates, firing).select("timeframe", "payment_id", "alerts", *keep)
+def without_each_leaf(tree: Group | Leaf) -> Iterator[tuple[Leaf, Group | Leaf]]:
+    """Each leaf that a replay does not move, with the tree that lacks it and any group that this empties."""
+    pending = [(tree, ())]
+    while pending:
+        node, path = pending.pop()
+        if isinstance(node, Group):
+            pending += [(child, ((node, place), *path)) for place, child in enumerate(node.children)]
+        elif not node.moves_in_replay:
+            rest = ()
+            for group, place in path:
+                children = group.children[:place] + rest + group.children[place + 1 :]
+                rest = (replace(group, children=children),) if children else ()
+            yield node, Group("and", rest)
 
 
 def per_alert(flagged: DataFrame) -> DataFrame:
@@ -172,7 +206,7 @@ def per_alert(flagged: DataFrame) -> DataFrame:
 
 
 def audit_timeframes(conditions: DataFrame, settings: Settings) -> DataFrame:
-    """What a replay does to each date filter: 'replaced' by the timeframe, 'kept', or newly 'added'."""
+    """What a replay does to each date filter: 'replaced' by the timeframe, 'kept' for a `reason`, or 'added'."""
     is_date_leaf = is_true(
         (F.col("kind") == "leaf") & F.col("column_name").isin("created_at", "scheduled_at", "reviewed_at")
     )
@@ -181,6 +215,11 @@ def audit_timeframes(conditions: DataFrame, settings: Settings) -> DataFrame:
     unbounded_root = (F.col("depth") == 0) & ~F.bool_or(moves).over(Window.partitionBy("alert_name"))
     action = F.when(moves, "replaced").when(is_date_leaf, "kept").when(unbounded_root, "added")
     added, bounded = F.col("action") == "added", F.col("action") != "kept"
+    reason = (
+        F.when(F.col("column_name") == "reviewed_at", "a review date describes the payer, not when the activity was")
+        .when(~is_true(wide_field.isin(*ACTIVITY_FIELDS)), "the field does not tell when the activity was")
+        .otherwise("it tests a fixed date or a missing one, not recency")
+    )
     return (
         conditions.withColumn("action", action)
         .where(F.col("action").isNotNull())
@@ -194,6 +233,7 @@ def audit_timeframes(conditions: DataFrame, settings: Settings) -> DataFrame:
             "action",
             F.when(bounded, F.col("lower_bound")).alias("lower_bound"),
             F.when(bounded, F.col("upper_bound")).alias("upper_bound"),
+            F.when(~bounded, reason).alias("reason"),
         )
     )
 
@@ -214,65 +254,106 @@ def _bounded(tree: Group | Leaf) -> Group | Leaf:
     return Group("and", (Leaf("p_created_at", _RECENCY, timedelta()), tree))
 
 
-def _could_be_flagged(trees: list[Group | Leaf], settings: Settings) -> Column:
-    """A test on the payment's own columns that every hit passes.
+def _replay(
+    wide: DataFrame,
+    book: AlertBook,
+    frames: Column,
+    today: Column,
+    in_reach: Callable[[Column], Column],
+    shown: Sequence[str],
+) -> DataFrame:
+    """Run the alerts within the bounds that `frames` generates. `in_reach` holds for every time inside any of them.
 
-    It reaches the scan, so most of history is dropped before it is parsed or joined.
+    Payments are read in two disjoint parts. Those whose own dates are in reach pass a pure date
+    filter and meet all alerts. The rest of history meets only the alerts that put no bound on the
+    payment, such as those on new payees, and is read with just their columns and their filters.
     """
-    as_written = counted_back_from(F.lit(settings.today))
-    bounding_fields, tests = set(), []
-    for tree in trees:
-        own = [part for part in _required_parts(tree) if all(leaf.field.startswith("p_") for leaf in _leaves(part))]
-        bounds = [part.field for part in own if isinstance(part, Leaf) and part.moves_in_replay and not part.negated]
-        if bounds:
-            bounding_fields.add(min(bounds))
-        else:
-            tests.append(all_of(predicate(part, as_written) for part in own if not _has_moving_leaf(part)))
-    for field in sorted(bounding_fields):
-        tests[:0] = [in_timeframe(F.col(field), timeframe, settings) for timeframe in settings.timeframes]
-    return any_of(tests)
+    as_written = counted_back_from(today)
+    lower, upper = F.col("lower_bound"), F.col("upper_bound")
+    in_bounds = {field: F.col(field).between(lower, F.coalesce(upper, field)) for field in ACTIVITY_FIELDS}
+
+    def flagged(payments: DataFrame, trees: dict[str, Group | Leaf]) -> DataFrame:
+        firing = _firing(trees, lambda leaf: in_bounds[leaf.field] if leaf.moves_in_replay else as_written(leaf))
+        return _with_any_alert(payments.select("*", frames), firing).select(*shown)
+
+    def could_flag(tree: Group | Leaf) -> Column:
+        timeless = [
+            predicate(part, as_written)
+            for part in _required_parts(tree)
+            if all(leaf.field.startswith("p_") and leaf.sql_op != _RECENCY for leaf in _leaves(part))
+        ]
+        return all_of([*timeless, *(in_reach(F.col(field)) for field in _bounding_fields(tree))])
+
+    trees = {name: _bounded(tree) for name, tree in book.trees.items()}
+    own_bounds = {
+        name: next((field for field in _bounding_fields(tree) if field.startswith("p_")), None)
+        for name, tree in trees.items()
+    }
+    in_dates = any_of(in_reach(F.col(field)) for field in sorted(set(own_bounds.values()) - {None}))
+    hits = flagged(wide.where(in_dates), trees)
+    if unbounded := {name: tree for name, tree in trees.items() if own_bounds[name] is None}:
+        history = wide.where(~is_true(in_dates) & any_of(map(could_flag, unbounded.values())))
+        return hits.unionByName(flagged(history, unbounded))
+    return hits
+
+
+def _bounding_fields(tree: Group | Leaf) -> list[str]:
+    """The fields that must lie in the timeframe for the tree to hold."""
+    leaves = (part for part in _required_parts(tree) if isinstance(part, Leaf))
+    return sorted({leaf.field for leaf in leaves if leaf.moves_in_replay and not leaf.negated})
 
 
 def _has_moving_leaf(node: Group | Leaf) -> bool:
     return any(leaf.moves_in_replay for leaf in _leaves(node))
 
 
-def _leaves(node: Group | Leaf) -> Iterator[Leaf]:
-    if isinstance(node, Leaf):
-        yield node
-    else:
-        for child in node.children:
-            yield from _leaves(child)
+def _leaves(tree: Group | Leaf) -> Iterator[Leaf]:
+    return _opened(tree, lambda _: True)
 
 
-def _required_parts(node: Group | Leaf) -> Iterator[Group | Leaf]:
+def _required_parts(tree: Group | Leaf) -> Iterator[Group | Leaf]:
     """The conditions that are tied to the root by ANDs alone."""
-    if isinstance(node, Group) and node.kind == "and" and not node.negated:
-        for child in node.children:
-            yield from _required_parts(child)
-    else:
-        yield node
+    return _opened(tree, lambda group: group.kind == "and" and not group.negated)
+
+
+def _opened(tree: Group | Leaf, opens: Callable[[Group], bool]) -> Iterator[Group | Leaf]:
+    """The nodes that are left when the chosen groups are replaced by their children, from the root down."""
+    pending = [tree]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, Group) and opens(node):
+            pending += reversed(node.children)
+        else:
+            yield node
+
+
+def _unknown() -> Column:
+    return F.lit(None).cast("boolean")
 
 
 def _build_tree(nodes: list[Row], types: dict[str, DataType]) -> Group | Leaf:
-    """Assemble an alert's nodes from the deepest up. The alert is what hangs from its root."""
-    children, root = defaultdict(list), None
-    for node in sorted(nodes, key=lambda node: (-node.depth, node.ordinal, node.node_id)):
+    """Assemble an alert by `parent_id`. Leaving out a stray condition would flag the wrong payments, so none is."""
+    children = defaultdict(list)
+    for node in sorted(nodes, key=lambda node: (node.ordinal, node.node_id)):
+        children[node.parent_id].append(node)
+    if len(children[None]) != 1 or len({node.node_id for node in nodes}) < len(nodes):
+        raise BrokenAlert(f"its conditions are not one tree ({len(children[None])} of them have no parent)")
+    top_down = list(children[None])
+    for node in top_down:
+        top_down += [] if node.kind == "leaf" else children[node.node_id]
+    if len(top_down) < len(nodes):
+        raise BrokenAlert(f"{len(nodes) - len(top_down)} of its conditions are not attached to its root")
+
+    built = {}
+    for node in reversed(top_down):
         if node.kind == "leaf":
-            built = _build_leaf(node, types)
+            built[node.node_id] = _build_leaf(node, types)
         elif node.kind in ("and", "or"):
-            built = Group(node.kind, tuple(children.pop(node.node_id, ())), node.negated)
+            members = tuple(built[child.node_id] for child in children[node.node_id])
+            built[node.node_id] = Group(node.kind, members, node.negated)
         else:
             raise BrokenAlert(f"unknown node kind {node.kind!r}")
-        if node.depth == 0 and root is None:
-            root = built
-        else:
-            children[node.parent_id].append(built)
-    if root is None:
-        raise BrokenAlert("no root node")
-    if children:
-        log.warning("Alert %r has conditions that are not attached to its root; they are not run", nodes[0].alert_name)
-    return root
+    return built[top_down[0].node_id]
 
 
 def _build_leaf(node: Row, types: dict[str, DataType]) -> Leaf:
@@ -285,7 +366,7 @@ def _build_leaf(node: Row, types: dict[str, DataType]) -> Leaf:
         operand = _operand(node.sql_op, operands.load_json(node.value_json or "null"), field, types[field])
     except (JSONDecodeError, operands.UnfitOperand) as fault:
         raise BrokenAlert(f"bad operand for {node.table_alias}.{node.column_name}: {fault}") from fault
-    return Leaf(field, node.sql_op, operand, node.negated)
+    return Leaf(field, node.sql_op, operand, node.negated, node.node_id)
 
 
 def _operand(sql_op: str, value: object, field: str, column_type: DataType) -> object:

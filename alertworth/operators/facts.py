@@ -80,7 +80,7 @@ def widen_payments(payments: DataFrame, organizations: DataFrame, delivery_metho
     """A row per payment with every field as stored. An unknown payer or payee gives nulls."""
     payers = under_alias(organizations, "o").withColumn("p_org_id", F.col("o_org_id"))
     payees = under_alias(delivery_methods, "dm").withColumn("p_delivery_method_id", F.col("dm_delivery_method_id"))
-    return lookup(lookup(with_model_values(payments), payers, "p_org_id"), payees, "p_delivery_method_id")
+    return lookup(lookup(with_model_values(payments), payees, "p_delivery_method_id"), payers, "p_org_id")
 
 
 def published_facts(wide: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, NumericType, St
 
 from alertworth.settings import as_utc
 
-_MAX_DAYS = 500_000
+_CALENDAR_DAYS = (datetime.max - datetime.min).days + 1
 
 
 class UnfitOperand(ValueError):
@@ -62,9 +62,10 @@ def unquoted(value: object, column_type: DataType) -> object:
 
 
 def day_span(days: object) -> timedelta:
-    if not is_number(days) or abs(days) > _MAX_DAYS:
+    """Any number of days. More than the calendar has reach past every time, just as its own length does."""
+    if not is_number(days):
         raise UnfitOperand(f"{days!r} is not a number of days")
-    return timedelta(days=float(days))
+    return timedelta(days=float(max(-_CALENDAR_DAYS, min(days, _CALENDAR_DAYS))))
 
 
 def item_list(value: object) -> list:

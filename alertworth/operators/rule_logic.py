@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType, TimestampType
 
-from alertworth.functions.logic import all_of, any_of, is_true
+from alertworth.functions.logic import all_of, is_true, tree_holds
 from alertworth.functions.text import padded_routing
+from alertworth.functions.times import shifted
 from alertworth.operators.facts import ROUTING_FIELD, field_name
 from alertworth.operators.operands import UnfitOperand, day_span, item_list, typed
 from alertworth.sources.tables import collect_definitions
@@ -51,21 +52,23 @@ def group_of(condition: dict) -> tuple[str, list] | None:
 
 def leaves_of(condition: dict) -> Iterator[dict]:
     """The leaves in document order."""
-    if group := group_of(condition):
-        for child in group[1]:
-            yield from leaves_of(child)
-    else:
-        yield condition
+    pending = [condition]
+    while pending:
+        node = pending.pop()
+        if group := group_of(node):
+            pending += reversed(group[1])
+        else:
+            yield node
 
 
 def evaluate(condition: dict, test_leaf: Callable[[dict], Column]) -> Column:
-    """The condition as a column. An empty `all` is true and an empty `any` false."""
-    if group := group_of(condition):
-        keyword, children = group
-        outcome = (all_of if keyword == "all" else any_of)([evaluate(child, test_leaf) for child in children])
-    else:
-        outcome = test_leaf(condition)
-    return ~outcome if condition.get("not") is True else outcome
+    """A column that is true where the condition is. An empty `all` is true and an empty `any` false."""
+
+    def parts_of(node: dict) -> tuple[str, list, bool]:
+        keyword, children = group_of(node) or (None, [])
+        return {"all": "and", "any": "or", None: "leaf"}[keyword], children, node.get("not") is True
+
+    return tree_holds(condition, parts_of, test_leaf)
 
 
 def leaf_outcome(leaf: dict, facts: Mapping[str, Fact], today: datetime) -> Column:
@@ -130,7 +133,7 @@ def _null_or_empty(fact: Fact, _operand: object) -> Column:
 
 def _date_within(fact: Fact, operand: object, today: datetime) -> Column:
     _require(isinstance(fact.data_type, TimestampType) and isinstance(operand, dict))
-    bound = today + day_span(operand.get("daysOffset"))
+    bound = shifted(F.lit(today), day_span(operand.get("daysOffset")))
     return fact.value >= bound if operand.get("inclusive") is True else fact.value > bound
 
 

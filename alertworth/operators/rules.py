@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from alertworth.functions.json_values import list_at, parse_document, text_at, value_at
 from alertworth.functions.logic import is_true, keys_where
 from alertworth.functions.numbers import MONEY, bad_rate_pct, money_total, or_zero
-from alertworth.functions.times import timeframes_holding
+from alertworth.functions.times import in_any_timeframe, timeframes_holding
 from alertworth.operators import rule_logic
 from alertworth.operators.labels import flag_fraud
 from alertworth.operators.operands import load_json
@@ -126,12 +126,12 @@ def load_rules(
     checked = collect_definitions(validate_rules(rules.where(F.col("entity_type") == entity_type), catalog))
     book = RuleBook([], {}, rule_logic.load_facts(catalog, fields), settings.today)
     for row in sorted(checked, key=lambda row: row.rule_id):
-        if row.valid:
-            conditions = load_json(row.rule_json)["conditions"]
+        conditions = _conditions_in(row.rule_json) if row.valid else None
+        if conditions is not None:
             book.rules.append(Rule(row.rule_id, row.priority, row.decision, row.subcategory, row.mos, conditions))
         else:
-            log.warning("Rule %d is set aside: %s", row.rule_id, ", ".join(row.problems))
-            book.invalid[row.rule_id] = row.problems
+            book.invalid[row.rule_id] = row.problems or ["malformed"]
+            log.warning("Rule %d is set aside: %s", row.rule_id, ", ".join(book.invalid[row.rule_id]))
     return book
 
 
@@ -158,7 +158,10 @@ def decide(wide: DataFrame, book: RuleBook, keep: Sequence[str] = ()) -> DataFra
 
 def performance(wide: DataFrame, labels: DataFrame, book: RuleBook, settings: Settings) -> DataFrame:
     """Per rule and timeframe: the payments it matches, those it decides by priority, and the fraud in each."""
-    in_timeframes = wide.withColumn("timeframe", F.explode(timeframes_holding(F.col("p_created_at"), settings)))
+    created = F.col("p_created_at")
+    in_timeframes = wide.where(in_any_timeframe(created, settings)).withColumn(
+        "timeframe", F.explode(timeframes_holding(created, settings))
+    )
     decided = flag_fraud(decide(in_timeframes, book, keep=["timeframe"]), labels)
     is_fraud, decisive = F.col("is_fraud"), F.col("rule_id") == F.col("top_rule_id")
     counts = (
@@ -210,6 +213,13 @@ def with_payment_volume(matches: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _conditions_in(rule_json: str) -> dict | None:
+    try:
+        return load_json(rule_json)["conditions"]
+    except (ValueError, RecursionError):
+        return None
+
+
 def _leaves(conditions: Column, rule_json: Column) -> Column:
     """Fact and operator of every node that is no group, at any depth.
 

@@ -6,12 +6,18 @@ from dataclasses import replace
 
 import pytest
 
-from alertworth.operators.conversion import RULE_OPERATORS
 from alertworth.plans import conversion
 from alertworth.settings import DEFAULTS
 from tests.awkward import CATALOG
 from tests.support import alert_nodes, dicts, input_rows, leaf, rows_of, rule, sql_over
 
+# The rule operator that each SQL operator must become.
+RULE_OPERATORS = {
+    "=": "equal", "<>": "notEqual", "!=": "notEqual", "<": "lessThan", "<=": "lessThanInclusive",
+    ">": "greaterThan", ">=": "greaterThanInclusive", "IN": "in", "NOT IN": "notIn", "IS NULL": "isNull",
+    "IS NOT NULL": "isNotNull", "LIKE": "regExpMatches", "LAST_DAYS": "isDateWithinRange",
+}
+
 
 class PlainConversion:
     def __init__(self, folder: str):
