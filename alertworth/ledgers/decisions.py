@@ -11,7 +11,7 @@ from alertworth.functions.times import MICROS_PER_HOUR, micros_between
 from alertworth.ledgers.ledger import Ledger
 from alertworth.operators import decisions as decision_log
 from alertworth.operators.joins import lookup, stack
-from alertworth.sources.merge_store import MergedTable
+from alertworth.sources.merge_store import MergedTable, among
 from alertworth.sources.scratch import checkpointed, written
 
 
@@ -98,13 +98,16 @@ class DecisionHistory(Ledger):
     """Each entity's decision states with their validity periods. Merging a batch again changes nothing."""
 
     LOG = MergedTable(
-        "log", "entity_id string, created_at timestamp, decision_id bigint, decision string, synced_micros bigint"
+        "log",
+        "entity_id string, created_at timestamp, decision_id bigint, decision string, synced_micros bigint",
+        sorted_by=("entity_id", "created_at", "decision_id"),
     )
     PERIODS = MergedTable(
         "periods",
         """entity_id string, period_no bigint, revision int, decision string, valid_from timestamp,
         valid_to timestamp, decisions bigint, first_id bigint""",
         _latest_revision,
+        sorted_by=("entity_id", "period_no"),
     )
 
     def merge(self, decisions: DataFrame) -> None:
@@ -113,7 +116,8 @@ class DecisionHistory(Ledger):
         For rows that arrive in order that is just the open period. More decisions never make fewer
         periods, so the rebuilt ones replace stored ones by number and none has to be deleted.
         """
-        log, step = self.read(self.LOG), ["entity_id", "created_at", "decision_id", "decision"]
+        in_batch, step = among(decisions, "entity_id"), ["entity_id", "created_at", "decision_id", "decision"]
+        log = self.parts(self.LOG).where(in_batch)
         fresh = _not_seen_before(decisions.select(*step, "synced_at").dropna(), log)
 
         position = F.struct("created_at", "decision_id")
@@ -121,7 +125,7 @@ class DecisionHistory(Ledger):
         starts_earlier = start < F.col("changed_from")
         touched = fresh.groupBy("entity_id").agg(F.min(position).alias("changed_from"))
         reopened = written(
-            _latest_revision(lookup(self.parts(self.PERIODS), touched, "entity_id", "inner"))
+            _latest_revision(lookup(self.parts(self.PERIODS).where(in_batch), touched, "entity_id", "inner"))
             .groupBy("entity_id")
             .agg(
                 F.max(F.when(starts_earlier, start)).alias("resume_at"),

@@ -38,18 +38,27 @@ class FraudConfirmations(Ledger):
 
     WITHIN_DAYS = 14
 
-    FLAGS = MergedTable("flags", _FLAG_SCHEMA)
-    FRAUDS = MergedTable("frauds", "payment_id string, labeled_at timestamp", lambda rows: rows.distinct())
+    FLAGS = MergedTable("flags", _FLAG_SCHEMA, sorted_by=("added_at", "source_file", "row_no"))
+    FRAUDS = MergedTable(
+        "frauds", "payment_id string, labeled_at timestamp", lambda rows: rows.distinct(), ("labeled_at", "payment_id")
+    )
     CONFIRMED = MergedTable("confirmed", f"{_FLAG_SCHEMA}, confirmed_at timestamp", _earliest_confirmation)
 
     def merge(self, flags: DataFrame, labels: DataFrame) -> None:
-        """Take in cleaned, dated sheet rows and labels, and match again the payments that either touches."""
+        """Take in cleaned, dated sheet rows and labels, and match again the payments that either touches.
+
+        A new flag can only meet labels from its own time on, and a new label only flags of the days before
+        it, so older state is not read. A late row just reaches further back.
+        """
         new_flags = flags.select(*_FLAG_COLUMNS)
         new_frauds = labels.where("is_fraud").select("payment_id", "labeled_at").dropna().distinct()
         touched = stack(new_flags, new_frauds).select("payment_id").distinct()
+        reach = F.coalesce(F.unix_micros("added_at"), F.unix_micros("labeled_at") - self.WITHIN_DAYS * MICROS_PER_DAY)
+        since = F.timestamp_micros(F.lit(stack(new_flags, new_frauds).agg(F.min(reach)).first()[0]).cast("long"))
 
-        frauds = stack(lookup(self.parts(self.FRAUDS), touched, "payment_id", "left_semi"), new_frauds)
-        all_flags = stack(self.parts(self.FLAGS), new_flags)
+        stored_frauds = self.parts(self.FRAUDS).where(F.col("labeled_at") >= since)
+        frauds = stack(lookup(stored_frauds, touched, "payment_id", "left_semi"), new_frauds)
+        all_flags = stack(self.parts(self.FLAGS).where(F.col("added_at") >= since), new_flags)
         suspects = lookup(all_flags, frauds.select("payment_id").distinct(), "payment_id", "left_semi")
         confirmed = (
             as_of_join(suspects, frauds, "payment_id", -F.unix_micros("added_at"), -F.unix_micros("labeled_at"))

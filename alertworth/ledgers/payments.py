@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertworth.ledgers.ledger import Ledger
@@ -31,14 +31,23 @@ def _earliest_per_payer(spans: DataFrame) -> DataFrame:
     return spans.groupBy("org_id").agg(F.min("first_at").alias("since"))
 
 
+def _earliest(payers: DataFrame) -> Column:
+    """The least `since` as a constant, which a scan of the stored state can skip rows by."""
+    return F.timestamp_micros(F.lit(payers.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long"))
+
+
 class PaymentBursts(Ledger):
     """Runs of closely spaced payments by one payer. A late payment can join two runs into one."""
 
     MAX_GAP = timedelta(minutes=30)
     MIN_PAYMENTS = 3
 
-    SLOTS = MergedTable("slots", f"org_id bigint, slot bigint, delivery_method_id bigint, {_SPAN}", _merge_slots)
-    RUNS = MergedTable("runs", f"org_id bigint, revision int, {_SPAN}, payees bigint", _latest_revision)
+    SLOTS = MergedTable(
+        "slots", f"org_id bigint, slot bigint, delivery_method_id bigint, {_SPAN}", _merge_slots, ("last_at", "org_id")
+    )
+    RUNS = MergedTable(
+        "runs", f"org_id bigint, revision int, {_SPAN}, payees bigint", _latest_revision, ("last_at", "org_id")
+    )
 
     def merge(self, payments: DataFrame) -> None:
         """Withdraw and rebuild each payer's runs from its earliest new payment on; older ones stay as stored.
@@ -46,12 +55,15 @@ class PaymentBursts(Ledger):
         A revision never ends a run earlier, so runs out of reach can be left out before revisions are compared.
         """
         arrived = checkpointed(_merge_slots(payment_slots(payments, self.MAX_GAP)))
-        revisions = lookup(self.parts(self.RUNS), _earliest_per_payer(arrived), "org_id", "inner")
+        touched = _earliest_per_payer(arrived)
+        recent_runs = self.parts(self.RUNS).where(F.col("last_at") >= _earliest(touched) - F.lit(self.MAX_GAP))
+        revisions = lookup(recent_runs, touched, "org_id", "inner")
         within_reach = revisions.where(F.col("last_at") >= F.col("since") - F.lit(self.MAX_GAP))
         stale = written(_latest_revision(within_reach).where(F.col("payments") > 0))
 
         reopened = _earliest_per_payer(stack(arrived, stale))
-        slots = lookup(self.parts(self.SLOTS), reopened, "org_id", "inner").where(F.col("last_at") >= F.col("since"))
+        recent_slots = self.parts(self.SLOTS).where(F.col("last_at") >= _earliest(reopened))
+        slots = lookup(recent_slots, reopened, "org_id", "inner").where(F.col("last_at") >= F.col("since"))
         runs = stack(payment_runs(stack(slots, arrived), self.MAX_GAP), stale.withColumn("payments", F.lit(0)))
         self.commit({self.SLOTS: arrived, self.RUNS: runs.withColumn("revision", F.lit(self.batch_count() + 1))})
 

@@ -16,7 +16,7 @@ from alertworth.operators.joins import lookup, stack
 from alertworth.operators.labels import FRAUD_VERDICTS
 from alertworth.operators.precision import with_precision
 from alertworth.operators.queue import clean_sheet, has_id
-from alertworth.sources.merge_store import MergedTable
+from alertworth.sources.merge_store import MergedTable, among
 from alertworth.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -73,22 +73,25 @@ class PrecisionTally(Ledger):
     them over. Further labels for it, true or false, change nothing.
     """
 
-    FRAUDS = MergedTable("frauds", "payment_id string")
+    FRAUDS = MergedTable("frauds", "payment_id string", sorted_by=("payment_id",))
 
     def __init__(self, spark: SparkSession, path: str, group_schema: str = "alert string, day date"):
         super().__init__(spark, path)
         self._group = StructType.fromDDL(group_schema).names
-        self._open = MergedTable("open_pairs", f"payment_id string, {group_schema}, pairs bigint")
+        self._open = MergedTable(
+            "open_pairs", f"payment_id string, {group_schema}, pairs bigint", sorted_by=("payment_id", *self._group)
+        )
         self._counts = MergedTable(
             "counts", f"{group_schema}, total_payments bigint, fraud_payments bigint", self._add_up
         )
 
     def merge(self, pairs: DataFrame | None, labels: DataFrame) -> None:
         """Take in new labels and, if there are any, new reviewed pairs that carry the group columns."""
-        known = self.read(self.FRAUDS)
         labelled = labels.where("is_fraud").select("payment_id").distinct()
+        touched = among(labelled if pairs is None else stack(labelled, pairs), "payment_id")
+        known = self.parts(self.FRAUDS).where(touched)
         new_frauds = checkpointed(labelled.join(known, "payment_id", "left_anti"))
-        open_before = self.read(self._open)
+        open_before = self.parts(self._open).where(touched)
         counts = lookup(open_before, new_frauds, "payment_id", "left_semi").withColumns(
             {"total_payments": F.lit(0), "fraud_payments": F.col("pairs")}
         )

@@ -24,10 +24,16 @@ REQUIRED_OPTIONS = {
 PREFERRED_OPTIONS = {
     # Judging a payment against every alert costs far more than moving it, so hot keys are split early.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # All alerts in one generated method would be too large for the JVM to compile to machine code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Times stored in Spark's older default form have no statistics, so no filter on them could skip rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Small partitions keep one machine's cores busy. A cluster keeps Spark's larger ones.
+SINGLE_MACHINE_OPTIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 # Options that can only be chosen when the session starts.
@@ -40,11 +46,15 @@ STARTUP_OPTIONS = {
 }
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the options that the jobs rely on to an existing session."""
     for key, value in REQUIRED_OPTIONS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_OPTIONS.items():
+    for key, value in (PREFERRED_OPTIONS | (SINGLE_MACHINE_OPTIONS if on_one_machine(spark) else {})).items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 

@@ -24,6 +24,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file so that it is never seen without its whole text."""
+    write_text(spark, f"{path}.draft", text)
+    system, target = resolve(spark, path)
+    if not system.rename(target.suffix(".draft"), target):
+        raise OSError(f"{path} could not be published")
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The path in full, so that it means the same place on every machine."""
     system, target = resolve(spark, path)

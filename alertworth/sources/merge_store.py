@@ -14,14 +14,17 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertworth.session import concurrently, prepare
-from alertworth.sources import files, filesystem
+from alertworth.sources import filesystem
 from alertworth.sources.tables import small_table
 
 _FAN_IN = 8
+_LISTED_KEYS = 256
+_PAGE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -29,20 +32,32 @@ class MergedTable:
     """A table's name and columns, and how rows that share a key become one.
 
     `combine` must give the same result however its input is grouped into batches. Without it, rows
-    are simply appended.
+    are simply appended. Files are `sorted_by` the given columns and cut into small pages, so that a
+    filter on the first of them, as from `among`, reads only the pages that can match.
     """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sorted_by: tuple[str, ...] = ()
+
+
+def among(rows: DataFrame, key: str) -> Column:
+    """A filter that reaches the scan and passes at least the rows' keys: their list if it is short, else their range."""
+    keys = rows.select(key).dropna()
+    listed = [value for (value,) in keys.distinct().take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return F.col(key).isin(listed)
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
 
 
 class MergeStore:
-    """Merged tables under one path that change together."""
+    """Merged tables under one path that change together. A commit's marker records the writer's `origin`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
         self.path = str(path)
+        self.origin = ""
 
     def batch_count(self) -> int:
         """How many batches have been committed. Their markers have no gaps, so they are searched, not listed."""
@@ -55,6 +70,11 @@ class MergeStore:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
 
+    def last_origin(self, prefix: str) -> str | None:
+        """The origin of the latest commit whose origin begins with the prefix."""
+        origins = (filesystem.read_text(self.spark, self._marker(batch)) for batch in range(self.batch_count(), 0, -1))
+        return next((origin for origin in origins if origin.startswith(prefix)), None)
+
     def read(self, table: MergedTable, after_batch: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after so many batches."""
         return table.combine(self.parts(table, after_batch))
@@ -73,10 +93,13 @@ class MergeStore:
             if _span(batch) > 1:
                 absorbed = self._scan(table, batch - _span(batch), batch - 1)
                 rows = table.combine(rows.unionByName(absorbed)).to(schema)
-            files.write_table(rows, f"{self._folder(batch)}/{table.name}", "parquet")
+                rows = rows.repartitionByRange(*table.sorted_by) if table.sorted_by else rows
+            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+            writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS).mode("overwrite")
+            writer.parquet(f"{self._folder(batch)}/{table.name}")
 
         concurrently(self.spark, [partial(write, table, rows) for table, rows in changes.items()])
-        filesystem.write_text(self.spark, self._marker(batch), "")
+        filesystem.publish_text(self.spark, self._marker(batch), self.origin)
 
     def _scan(self, table: MergedTable, after: int, through: int) -> DataFrame:
         folders = []

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from alertworth.session import on_one_machine
 from alertworth.sources.filesystem import resolve
 
 
@@ -18,8 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        single_machine = context.master == "local" or context.master.startswith("local[")
-        if not configured and not single_machine:
+        if not configured and not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="alertworth-"))
     return context.getCheckpointDir()
@@ -29,6 +29,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that is removed when the application ends."""
+    folder = new_folder(spark, label)
+    system, path = resolve(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """The folder a job was asked to write to, or else a new shared one."""
     return new_folder(spark, "output") if requested is None else str(requested)
@@ -68,8 +77,6 @@ class LoopState:
 
 def _write_scratch_table(rows: DataFrame) -> tuple[DataFrame, str]:
     """The rows read back from a folder of their own, which lasts until the application ends, and that folder."""
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    system, path = resolve(spark, folder)
-    system.deleteOnExit(path)
+    spark, folder = rows.sparkSession, temporary_folder(rows.sparkSession, "table")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), folder

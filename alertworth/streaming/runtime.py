@@ -18,7 +18,7 @@ from alertworth.sources.batches import batch_bounds, split_at
 from alertworth.sources.run_folder import RunFolder, StageTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.sources.scratch import output_folder
-from alertworth.sources.tables import Tables
+from alertworth.sources.tables import InputError, Tables
 
 # The column that tells, for each streamed table, roughly when a row arrived.
 ARRIVAL_TIMES = {
@@ -73,6 +73,10 @@ class Stream(ABC):
             .option("path", self.output.path_of(table.name))
         )
 
+    def query_id(self, sink: str) -> str:
+        """The id under which a started sink numbers its batches. It changes only if its progress is discarded."""
+        return json.loads(self.output.read_text(f"progress/{sink}/metadata"))["id"]
+
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the stream with the given arguments of `DataStreamWriter.trigger`."""
         return [
@@ -97,7 +101,8 @@ class Stream(ABC):
         """Build the stream's tables from stored history, and return its result.
 
         The history lands in several deliveries, and the stream stops after each and restarts from
-        its saved progress. A replay that was cut off can be run again on the same folder.
+        its saved progress. A replay that was cut off can be run again on the same folder, but
+        raises `InputError` if the history has changed meanwhile; new rows belong in the landing folder.
         """
         folder = output_folder(tables.spark, output_dir)
         landing = RunFolder(tables.spark, f"{folder}/landing")
@@ -116,7 +121,10 @@ class Stream(ABC):
 
 
 class LedgerStream(Stream):
-    """A stream that merges each micro-batch into a ledger."""
+    """A stream that merges each micro-batch into a ledger, which may already hold other history.
+
+    A commit records its query and batch, and only a second delivery of that very batch is skipped.
+    """
 
     ledger: type[Ledger]
 
@@ -129,8 +137,9 @@ class LedgerStream(Stream):
         feeds = self.feeds()
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            ledger = self.ledger_in(batch.sparkSession, self.output.path)
-            if batch_id >= ledger.batch_count():
+            ledger, query_id = self.ledger_in(batch.sparkSession, self.output.path), self.query_id("ledger")
+            ledger.origin = f"{query_id}/{batch_id}"
+            if ledger.last_origin(query_id) != ledger.origin:
                 ledger.merge(**{name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in feeds})
 
         together = stack(*[rows.select(F.struct(*rows.columns).alias(name)) for name, rows in feeds.items()])
@@ -147,7 +156,15 @@ class LedgerStream(Stream):
 
 def _deliveries(tables: Tables, name: str, count: int, landing: RunFolder) -> list[DataFrame]:
     """A table's history in order of arrival. The estimated bounds are kept, so that a second start cuts alike."""
-    arrival, record = F.col(ARRIVAL_TIMES[name]), f"{name}-bounds.json"
+    table, arrival, record = tables[name], F.col(ARRIVAL_TIMES[name]), f"{name}-deliveries.json"
+    row_hashes = F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)")).cast("string")
+    contents = list(table.agg(F.count("*"), row_hashes).first())
     if not landing.read_text(record):
-        landing.write_text(record, json.dumps(batch_bounds(tables[name], arrival, count)))
-    return split_at(tables[name], arrival, json.loads(landing.read_text(record)))
+        landing.write_text(record, json.dumps({"contents": contents, "bounds": batch_bounds(table, arrival, count)}))
+    planned = json.loads(landing.read_text(record))
+    if planned["contents"] != contents or len(planned["bounds"]) != count - 1:
+        raise InputError(
+            f"{name} or its number of deliveries has changed since it was replayed into {landing.path}; "
+            "put new rows there and follow them, or replay into a new folder"
+        )
+    return split_at(table, arrival, planned["bounds"])

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from alertworth.ledgers.decisions import DecisionCounts, FirstDecisions, UndecidedPayments
 from alertworth.ledgers.labels import FraudConfirmations
@@ -17,6 +21,8 @@ from alertworth.operators.decisions import attach_codes
 from alertworth.operators.facts import widen_payments
 from alertworth.operators.queue import dated_rows, explode_alerts, keep_reviewed, screen_rows
 from alertworth.operators.rules import decide, load_rules
+from alertworth.session import prepare
+from alertworth.sources import filesystem
 from alertworth.sources.run_folder import StageTable
 from alertworth.sources.schemas import INPUT_SCHEMAS
 from alertworth.streaming.runtime import LedgerStream, Stream
@@ -45,21 +51,37 @@ class ReviewIntake(Stream):
 
 
 class PaymentScreen(Stream):
-    """Widens each arriving payment with its payer and payee, judges it, and appends the outcome to `table`."""
+    """Widens each arriving payment with its payer and payee, judges it, and adds the outcome to `table`.
+
+    Payers and payees are read anew for every batch, so that new ones are seen. A batch has a folder
+    of its own, which a second attempt replaces.
+    """
 
     inputs = ("payments",)
     table: StageTable
 
     @abstractmethod
-    def judge(self, wide: DataFrame) -> DataFrame:
-        """The rows to append for the widened payments."""
+    def judge(self, fields: StructType) -> Callable[[DataFrame], DataFrame]:
+        """Load the definitions, and return what makes the rows to add from widened payments with these fields."""
 
     def sinks(self) -> dict[str, DataStreamWriter]:
-        wide = widen_payments(self.arriving("payments"), self.tables["organizations"], self.tables["delivery_methods"])
-        return {self.table.name: self.append_to(self.table, self.judge(wide))}
+        def widened(payments: DataFrame) -> DataFrame:
+            return widen_payments(payments, self.tables["organizations"], self.tables["delivery_methods"])
+
+        arriving, name = self.arriving("payments"), self.table.name
+        judge = self.judge(widened(arriving).schema)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            prepare(batch.sparkSession)
+            own_folder = replace(self.table, name=f"{name}/batch={self.query_id(name)}-{batch_id}")
+            self.output.write(own_folder, judge(widened(batch)))
+
+        return {name: arriving.writeStream.foreachBatch(store)}
 
     def result(self) -> DataFrame:
-        return self.output.read(self.table)
+        if not filesystem.exists(self.spark, self.output.path_of(self.table.name)):
+            return self.output.empty(self.table)
+        return self.output.read(self.table).drop("batch")
 
 
 class AlertFeed(PaymentScreen):
@@ -72,8 +94,8 @@ class AlertFeed(PaymentScreen):
         alert_codes string""",
     )
 
-    def judge(self, wide: DataFrame) -> DataFrame:
-        return queue_entries(wide, load_alerts(self.tables["alert_conditions"], wide.schema))
+    def judge(self, fields: StructType) -> Callable[[DataFrame], DataFrame]:
+        return partial(queue_entries, book=load_alerts(self.tables["alert_conditions"], fields))
 
 
 class RuleDecisions(PaymentScreen):
@@ -83,9 +105,9 @@ class RuleDecisions(PaymentScreen):
         "decisions", "parquet", "payment_id string, rule_ids array<bigint>, top_rule_id bigint, decision string"
     )
 
-    def judge(self, wide: DataFrame) -> DataFrame:
+    def judge(self, fields: StructType) -> Callable[[DataFrame], DataFrame]:
         rules, catalog = self.tables["decision_rules"], self.tables["feature_catalog"]
-        return decide(wide, load_rules(rules, catalog, "payment", wide.schema, self.settings))
+        return partial(decide, book=load_rules(rules, catalog, "payment", fields, self.settings))
 
 
 class DailyPrecisionStream(LedgerStream):

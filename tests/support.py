@@ -157,3 +157,9 @@ def executed_plan(result: DataFrame) -> str:
     """The plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the one scan of a plan without shuffles had to read."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

@@ -16,8 +16,21 @@ from alertworth.ledgers.payments import PaymentBursts
 from alertworth.ledgers.reviews import ReviewRecords
 from alertworth.plans import history
 from alertworth.sources.batches import in_batches
+from alertworth.sources.merge_store import MergedTable, MergeStore, among
+from alertworth.sources.tables import InputError
 from alertworth.streaming import replays, streams
-from tests.support import arrow_table, assert_same_rows, input_rows, rows_of, sheet, sql_over, utc
+from tests.support import (
+    alert_nodes,
+    arrow_table,
+    assert_same_rows,
+    input_rows,
+    records,
+    rows_of,
+    rows_scanned,
+    sheet,
+    sql_over,
+    utc,
+)
 
 
 def scattered(table: DataFrame) -> list[DataFrame]:
@@ -127,3 +140,48 @@ def test_a_replay_run_again_changes_nothing(spark, awkward_dir, tmp_path):
     replays.stream_review_intake(spark, awkward_dir, str(tmp_path))
     again = replays.stream_review_intake(spark, awkward_dir, str(tmp_path))
     assert_same_rows(again, sql_over(awkward_dir).table("stream_review_intake"))
+
+    grown = Tables(spark, awkward_dir)["review_sheet"]
+    with pytest.raises(InputError, match="review_sheet .* has changed"):
+        replays.stream_review_intake(spark, Tables(spark, awkward_dir, review_sheet=grown.union(grown)), str(tmp_path))
+
+
+def test_a_ledger_loaded_with_history_takes_its_first_stream_batch(spark, tmp_path, follow):
+    history_rows = spark.createDataFrame(arrow_table("decisions", [{"entity_id": "old"}]))
+    ledger = streams.FirstDecisionStream.ledger_in(spark, str(tmp_path / "stored"))
+    ledger.merge(history_rows.withColumn("subcategory", F.lit("routine")))
+    land(tmp_path, "decisions", [{"entity_id": "new"}])
+    assert rows_of(follow(streams.FirstDecisionStream).result(), "entity_id") == [("new",), ("old",)]
+
+
+def test_a_running_stream_sees_new_payees(spark, make_tables, tmp_path):
+    def pay_new_payee(number: int) -> None:
+        land(tmp_path, "delivery_methods", records("delivery_method_id is_verified", (number, False)))
+        land(tmp_path, "payments", records("payment_id delivery_method_id", (str(number), number)))
+
+    pay_new_payee(1)
+    definitions = make_tables(alert_conditions=alert_nodes({"Unverified": ("and", ("dm.is_verified", "=", False))}))
+    tables = Tables(spark, definitions, delivery_methods=str(tmp_path / "delivery_methods"))
+    feed = streams.AlertFeed(tables, str(tmp_path), str(tmp_path / "stored"))
+    (query,) = feed.start(processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        pay_new_payee(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(feed.result(), "payment_id") == [("1",), ("2",)]
+
+
+@pytest.mark.parametrize("key", ["id", "at"])
+def test_a_small_batch_reads_as_little_of_a_long_history_as_of_a_short_one(spark, tmp_path, key):
+    table = MergedTable("state", "id string, at timestamp", sorted_by=(key,))
+
+    def rows_read(history_rows: int) -> int:
+        store, at = MergeStore(spark, tmp_path / str(history_rows)), F.timestamp_seconds(10**9 - F.col("id"))
+        state = spark.range(0, history_rows, 1, 1).select(F.hex(F.xxhash64("id")).alias("id"), at.alias("at"))
+        store.commit({table: state})
+        touched = among(state.limit(3), "id") if key == "id" else F.col("at") > F.timestamp_seconds(F.lit(10**9 - 3))
+        return rows_scanned(store.parts(table).where(touched))
+
+    assert 3 <= rows_read(200_000) <= 2 * rows_read(20_000) <= 12_000
