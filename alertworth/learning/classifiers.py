@@ -59,20 +59,22 @@ _REVIEW_NUMBERS = {"size": "ln(1 + greatest(double(amount), 0))"}
 _REVIEW_TOKENS = """
     array_append(transform(coalesce(names, array()), name -> 'alert:' || name), 'no amount:' || isnull(amount))"""
 
-_TOKEN_SLOTS = 1 << 12
+DEFAULT_TOKEN_SLOTS = 1 << 18
+# The longest vector that Spark has, so that no name is ever left out.
+_EVERY_NAME = 2**31 - 1
 # The inverse variance of the Gaussian prior on each coefficient. It fades as the examples grow.
 _PRIOR_STRENGTH = 2.0
 
 
-def train_payment_model(examples: DataFrame) -> PipelineModel:
-    """Learn `is_fraud` from the `PAYMENT_INPUTS` of the wide payment table."""
-    hashed = HashingTF(numFeatures=_TOKEN_SLOTS)
+def train_payment_model(examples: DataFrame, token_slots: int = DEFAULT_TOKEN_SLOTS) -> PipelineModel:
+    """Learn `is_fraud` from the `PAYMENT_INPUTS` of the wide payment table, hashing tokens into so many slots."""
+    hashed = HashingTF(numFeatures=token_slots)
     return _train(examples.select(*PAYMENT_INPUTS, "is_fraud"), _PAYMENT_NUMBERS, _PAYMENT_TOKENS, hashed)
 
 
 def train_review_model(examples: DataFrame) -> PipelineModel:
-    """Learn `is_fraud` from a sheet row's alert `names` and its `amount`."""
-    one_slot_each = CountVectorizer(vocabSize=_TOKEN_SLOTS)
+    """Learn `is_fraud` from a sheet row's alert `names` and its `amount`. Every name gets its own weight."""
+    one_slot_each = CountVectorizer(vocabSize=_EVERY_NAME)
     return _train(examples.select("names", "amount", "is_fraud"), _REVIEW_NUMBERS, _REVIEW_TOKENS, one_slot_each)
 
 

@@ -27,18 +27,23 @@ _HINDSIGHT_FIELDS = ("p_status", "o_risk_labels", "o_reviewed_at")
 
 
 def fraud_model(
-    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    token_slots: int = classifiers.DEFAULT_TOKEN_SLOTS,
 ) -> DataFrame:
     """Fit a fraud classifier on mature payments, save it, and give each later payment a probability from it.
 
     It reads only what is known when a payment is created. Its area under the ROC curve on the later
-    payments is logged and stored next to that of the existing score.
+    payments is logged and stored next to that of the existing score. Banks, mail domains and memo words are
+    hashed into `token_slots` weights; raise it if there are nearly as many of them, so that few share one.
     """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     wide, outcomes = wide_payments(tables), labels.settled_outcomes(tables["payment_labels"])
     is_mature = F.col("p_created_at") < settings.mature_before
 
-    trained = classifiers.train_payment_model(wide.where(is_mature).join(outcomes, "payment_id"))
+    trained = classifiers.train_payment_model(wide.where(is_mature).join(outcomes, "payment_id"), token_slots)
     model = classifiers.save_and_load(trained, folder.path_of(layout.FRAUD_MODEL))
     scored = classifiers.score(model, wide.where(~is_mature)).join(outcomes, "payment_id", "left")
     scored = checkpointed(scored.select("payment_id", "is_fraud", "fraud_probability", "m_score"))

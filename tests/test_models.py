@@ -8,7 +8,7 @@ import pytest
 
 from alertworth.plans import layout, models
 from alertworth.settings import DEFAULTS
-from tests.support import assert_same_rows, dicts, input_rows, rows_of, sql_over
+from tests.support import assert_same_rows, dicts, input_rows, rows_of, sheet, sql_over
 
 PAYMENT_TABLES = ("payments", "organizations", "delivery_methods")
 
@@ -144,3 +144,13 @@ def test_identical_payers_share_a_group(spark, make_tables, amounts):
         *rows_of(models.payer_peer_groups(spark, make_tables(payments=payments)), "peer_group distance")
     )
     assert len(set(groups)) == len(set(amounts)) and max(distances) < 1e-12
+
+
+def test_the_rarest_of_thousands_of_alert_names_is_learned(spark, make_tables):
+    common = [",".join(f"name {number}" for number in range(first, first + 100)) for first in range(0, 5000, 100)]
+    reviews = [(names, "Yes", "Good Payment") for names in common * 21] + [("Rare", "Yes", "Bad Payment")] * 20
+    rows = [(str(number), "2024-01-30", *review) for number, review in enumerate(reviews)]
+    rows += [(name, "2024-01-30", name, "No", "") for name in ("Rare", "Unseen")]
+    tables = make_tables(review_sheet=sheet("payment_id added_at alert_codes reviewed risk_status_enum", *rows))
+    chances = dict(rows_of(models.review_priority_model(spark, tables), "payment_id fraud_probability"))
+    assert chances["Rare"] > 2 * chances["Unseen"]
