@@ -1,4 +1,4 @@
-"""Alerts set against rules. Both are evaluated on the same row, so payments are scanned once."""
+"""Alerts set against rules, which are evaluated on the same rows, and against their own saved SQL."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertworth.functions.logic import is_true, keys_where
-from alertworth.functions.numbers import money_total, total
+from alertworth.functions.numbers import money_total, or_zero, total
 from alertworth.operators import alerts, rule_logic
+from alertworth.operators.joins import stack
 from alertworth.operators.labels import flag_fraud
 from alertworth.operators.operands import load_json
 from alertworth.operators.rules import HOLDING_DECISIONS, RuleBook
@@ -106,3 +107,28 @@ def gain_over_rules(
         money_total(not_held("fraud_amount")).alias("new_fraud_amount"),
         F.min(F.when(rule_id.isNotNull(), F.struct(-F.col("payments"), rule_id)))["rule_id"].alias("closest_rule_id"),
     )
+
+
+def flagging_sides(by_sql: DataFrame, by_tree: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each payment that an alert flags in a timeframe, once, with the `side` that does: 'sql', 'tree' or 'both'."""
+    key = ["alert_name", "timeframe", "payment_id"]
+    hits = stack(*[rows.select(*key, F.lit(side).alias("side")) for side, rows in (("sql", by_sql), ("tree", by_tree))])
+    from_sql = F.col("side") == "sql"
+    side = F.when(F.bool_and(from_sql), "sql").when(F.bool_or(from_sql), "both").otherwise("tree")
+    return flag_fraud(hits.dropna().groupBy(*key).agg(side.alias("side")), labels)
+
+
+def agreement(jobs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Add to each alert and timeframe its counts by side and a `status`. One with an `obstacle` has that instead."""
+    keys, side, is_fraud = ["alert_name", "timeframe"], F.col("side"), F.col("is_fraud")
+    counted = {
+        "matched_both": side == "both",
+        "sql_only": side == "sql",
+        "tree_only": side == "tree",
+        "sql_only_fraud": (side == "sql") & is_fraud,
+        "tree_only_fraud": (side == "tree") & is_fraud,
+    }
+    counts = sides.groupBy(*keys).agg(*[F.count_if(holds).alias(name) for name, holds in counted.items()])
+    verdict = F.when(F.col("sql_only") + F.col("tree_only") > 0, "differs").otherwise("agrees")
+    shown = {name: F.when(F.isnull("obstacle"), or_zero(name)) for name in counted}
+    return jobs.join(counts, keys, "left").withColumns({"status": F.coalesce("obstacle", verdict), **shown})

@@ -27,11 +27,11 @@ def attach_codes(decisions: DataFrame, codes: DataFrame) -> DataFrame:
     return lookup(decisions, codes.groupBy("code_id").agg(F.min("subcategory").alias("subcategory")), "code_id")
 
 
-def earliest_per_entity(coded: DataFrame) -> DataFrame:
+def earliest_per_entity(coded: DataFrame, *more_keys: str) -> DataFrame:
     """Each entity's least decision by time, then decision, source and subcategory, nulls last."""
     nulls_last = [part for name in _FIRST_BY for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    earliest = coded.groupBy("entity_id").agg(F.min(F.struct(*nulls_last)).alias("first"))
-    return earliest.select("entity_id", *[f"first.{name}" for name in _FIRST_BY])
+    earliest = coded.groupBy("entity_id", *more_keys).agg(F.min(F.struct(*nulls_last)).alias("first"))
+    return earliest.select("entity_id", *more_keys, *[f"first.{name}" for name in _FIRST_BY])
 
 
 def mark_incremental(first: DataFrame) -> DataFrame:

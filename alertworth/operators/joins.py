@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+class KeyFilter:
+    """A Bloom filter over a table's keys, to drop the rows of another table at its scan, before any shuffle.
+
+    It never drops a wanted row, and lets through about one in a hundred of the others. The filter is
+    broadcast and has at most `MAX_WORDS` rows of two numbers; beyond four keys a word it only gets looser.
+    """
+
+    MAX_WORDS = 1 << 22
+
+    def __init__(self, table: DataFrame, key: str, key_count: int):
+        self._words = min(key_count // 4 + 1, self.MAX_WORDS)
+        word, bits = self._place(key)
+        self._table = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        word, bits = self._place(key)
+        return rows.join(self._table, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+    def _place(self, key: str) -> tuple[Column, Column]:
+        """A key's word, and its three bits in that word."""
+        bits = " | ".join(f"(1L << int((xxhash64(`{key}`) >> {shift}) & 63))" for shift in (0, 6, 12))
+        return F.shiftrightunsigned(F.xxhash64(key), 18) % self._words, F.expr(bits)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, repeats included. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -48,10 +48,10 @@ def settled_outcomes(labels: DataFrame) -> DataFrame:
     return definite.groupBy("payment_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
 
 
-def label_totals(labels: DataFrame) -> DataFrame:
+def label_totals(labels: DataFrame, *more_keys: str) -> DataFrame:
     """Per labelled payment: its label rows, the fraud ones, and their summed and greatest amount."""
     fraud_amount = F.when(F.col("is_fraud"), F.col("amount"))
-    return labels.groupBy("payment_id").agg(
+    return labels.groupBy("payment_id", *more_keys).agg(
         F.count("*").alias("label_rows"),
         F.count_if("is_fraud").alias("fraud_rows"),
         money_total(fraud_amount).alias("fraud_tpv"),

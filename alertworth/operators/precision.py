@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertworth.functions.numbers import precision_pct, total, wilson_bounds
-from alertworth.functions.times import window_position, windows_holding
+from alertworth.functions.times import first_run_knowing, window_position, windows_holding
 from alertworth.operators.joins import lookup
 from alertworth.operators.labels import FRAUD_VERDICTS, tag_fraud
 from alertworth.operators.ordered import number_rows
@@ -140,13 +140,10 @@ def precision_as_known(rows: DataFrame, labels: DataFrame, run_dates: Sequence[d
     def run_at_or_before(time: Column) -> Column:
         return F.to_date(time - run_time)
 
-    def run_at_or_after(time: Column) -> Column:
-        return F.date_add(run_at_or_before(time - F.lit(timedelta(microseconds=1))), 1)
-
     labelled = (
         labels.where("is_fraud")
         .groupBy("payment_id")
-        .agg(F.min(F.coalesce(run_at_or_after(F.col("labeled_at")), always)).alias("labelled_from"))
+        .agg(F.min(F.coalesce(first_run_knowing(F.col("labeled_at"), settings), always)).alias("labelled_from"))
     )
     added = F.col("added_at")
     relevant = keep_reviewed(rows).where(added.between(first_run - timedelta(days=settings.scope_days), last_run))
@@ -155,7 +152,7 @@ def precision_as_known(rows: DataFrame, labels: DataFrame, run_dates: Sequence[d
         explode_alerts(lookup(relevant, labelled, "payment_id"))
         .groupBy(
             "alert",
-            run_at_or_after(added).alias("visible_from"),
+            first_run_knowing(added, settings).alias("visible_from"),
             run_at_or_before(added).alias("ageing_from"),
             F.when(by_verdict, always).otherwise(F.col("labelled_from")).alias("fraud_from"),
         )

@@ -93,7 +93,7 @@ def mark_unlinked(names: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def find_saved_sql(names: DataFrame, links: DataFrame, saved_queries: DataFrame) -> DataFrame:
-    """Each alert's url and SQL text: by its link, or by its name if it has none.
+    """Each alert's url and SQL text, and whether it was `fetched`: by its link, or by its name if it has none.
 
     A dead link is not retried by name, since a query of the same name may be an old version.
     """
@@ -104,14 +104,13 @@ def find_saved_sql(names: DataFrame, links: DataFrame, saved_queries: DataFrame)
         .select("alert_name", F.coalesce("url", "named_url").alias("url"))
     )
     return lookup(located, saved_queries.select("url", "sql_text"), "url").select(
-        "alert_name", "url", F.coalesce("sql_text", F.lit(NOT_FETCHED)).alias("sql_text")
+        "alert_name",
+        "url",
+        F.coalesce("sql_text", F.lit(NOT_FETCHED)).alias("sql_text"),
+        F.isnotnull("sql_text").alias("fetched"),
     )
 
 
-def was_fetched() -> Column:
-    return F.col("sql_text") != NOT_FETCHED
-
-
 def row_class_counts(settings: Settings) -> list[Column]:
     """Aggregates over cleaned rows: how many there are, and how many fall in each of `ROW_CLASSES`."""
     row_class = (

@@ -10,7 +10,6 @@ from alertworth.functions.numbers import money_total
 from alertworth.functions.text import or_unknown
 from alertworth.functions.times import timeframes_holding
 from alertworth.operators.joins import stack
-from alertworth.operators.labels import known_frauds
 from alertworth.operators.queue import clean_sheet, has_id
 from alertworth.settings import Settings
 
@@ -46,19 +45,17 @@ def reconcile(payments: DataFrame, labels: DataFrame, decisions: DataFrame, shee
     return seen.select("payment_id", F.explode(keys_where(issues)).alias("issue"))
 
 
-def fraud_coverage(
-    payments: DataFrame, labels: DataFrame, first: DataFrame, sheet: DataFrame, settings: Settings
-) -> DataFrame:
+def fraud_coverage(fraud_payments: DataFrame, first: DataFrame, sheet: DataFrame, settings: Settings) -> DataFrame:
     """Known fraud per timeframe and delivery type, by who caught it: 'system', 'alert', or nobody.
 
     Fraud that nobody caught is 'undecided' if it never got a decision, and otherwise 'missed'.
     """
-    frauds = payments.select(
+    frauds = fraud_payments.select(
         "payment_id",
         "amount",
         or_unknown("delivery_type").alias("delivery_type"),
         F.explode(timeframes_holding(F.col("created_at"), settings)).alias("timeframe"),
-    ).join(known_frauds(labels), "payment_id")
+    )
     flagged = clean_sheet(sheet).where(has_id()).select("payment_id", F.lit(True).alias("flagged")).distinct()
     outcome = (
         F.when(~F.col("incremental"), "system")

@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertworth.functions.numbers import MONEY, poisson_weight, total
 from alertworth.functions.text import or_unknown
-from alertworth.functions.times import in_timeframe
 from alertworth.operators import incremental
 from alertworth.operators.alerts import per_alert
 from alertworth.operators.joins import lookup, stack
@@ -73,10 +72,8 @@ def segment_metrics(outcomes: DataFrame) -> DataFrame:
     return incremental.with_bad_rate(summed)
 
 
-def threshold_curve(payments: DataFrame, first: DataFrame, totals: DataFrame, settings: Settings) -> DataFrame:
+def threshold_curve(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """Mature metrics and gate result of the alert "this delivery type, at or above this amount", per amount."""
-    mature = payments.where(in_timeframe(F.col("created_at"), settings.mature, settings))
-    outcomes = incremental.attach_outcomes(mature.dropna(subset=["amount", "delivery_type"]), first, totals)
     at_amount = incremental.subtotals(outcomes, "delivery_type", F.col("amount").alias("threshold"))
     above = OrderedRows.of(at_amount, ["delivery_type"], [-F.col("threshold")]).look_back(
         {"load_above": "label_rows", "fraud_above": "fraud_rows", "tpv_above": "fraud_tpv"}
@@ -124,3 +121,23 @@ def gate_stability(outcomes: DataFrame, resamples: int, settings: Settings) -> D
     return gated.groupBy(*keys).agg(
         F.max("payers").alias("payers"), (F.count_if("passes_threshold") / resamples).alias("pass_probability")
     )
+
+
+def ablation_effects(variants: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Set each gated variant, which lacks the leaf `node_id`, against its whole alert, whose `node_id` is null."""
+
+    def of_whole(name: str) -> Column:
+        return F.max(F.when(F.isnull("node_id"), F.col(name))).over(Window.partitionBy("alert_name", "timeframe"))
+
+    compared = variants.withColumns(
+        {
+            "load_change": F.col("manual_review_load") - of_whole("manual_review_load"),
+            "fraud_change": F.col("fraud_count") - of_whole("fraud_count"),
+            "gate_changed": F.col("passes_threshold") != of_whole("passes_threshold"),
+        }
+    )
+    return compared.join(leaves.withColumnRenamed("status", "mapping_status"), ["node_id", "alert_name"]).select(
+        *("node_id", "timeframe", "alert_name", "field", "mapping_status"),
+        *incremental.METRICS,
+        *("load_change", "fraud_change", "passes_threshold", "gate_changed"),
+    )

@@ -4,26 +4,25 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertworth.operators import precision, reporting
-from alertworth.operators.joins import side_by_side, stack
-from alertworth.plans import layout
+from alertworth.operators.joins import stack
+from alertworth.plans import layout, notices
 from alertworth.plans.run import STAGES, Run
 from alertworth.plans.shared import log_rows
-from alertworth.plans.stages import store_recommendations
+from alertworth.plans.stages import run_counts, store_recommendations
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.chat import Channel, OutboxChannel, post_threads
 from alertworth.sources.filesystem import as_uri
-from alertworth.sources.run_folder import RunFolder, StageTable
+from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.scratch import checkpointed, output_folder
-from alertworth.sources.tables import InputError, Location, Tables
+from alertworth.sources.tables import InputError, Location, Tables, small_table
 from alertworth.streaming.streams import FirstDecisionStream
 
 log = logging.getLogger(__name__)
 
-# The feature catalog is not among them: without it the run goes on and its rules are skeletons.
+# The feature catalog is checked at the start too, but without it the run goes on and its rules are skeletons.
 REQUIRED_INPUTS = (
     "review_sheet", "payment_labels", "saved_queries", "alert_conditions",
     "payments", "organizations", "delivery_methods", "decisions", "decision_codes",
@@ -99,7 +98,7 @@ def report_sections(
     """Render the recommendations as Markdown, write them as one report, and return the sections.
 
     Each alert has a summary, its SQL and, unless conversion failed, its rule and notes. If nothing was
-    escalated a single section says so. Nothing is sent anywhere.
+    escalated, or no payment was in scope, a single section says so. Nothing is sent anywhere.
     """
     return _sections(Run(Tables(spark, data_dir), output_dir, settings), resume)
 
@@ -114,21 +113,45 @@ def chat_delivery(
     """Send the day's report to a chat channel, a thread per alert, and return a receipt per message.
 
     Whatever the daily run still lacks is computed first. A failed send stops nothing and is logged at the
-    end; running again posts only what has not been delivered. Without a `channel` the messages go to the
-    run's outbox folder.
+    end; running again posts only what has not been delivered. If the run fails, the channel is told before
+    the error is raised. Without a `channel` the messages go to the run's outbox folder.
     """
-    run = open_run(spark, data_dir, output_dir, settings)
-    folder, stored = run.folder, layout.DELIVERY_RECEIPTS
-    earlier = folder.read(stored) if folder.has(stored) else folder.empty(stored)
-    key = ["alert_name", "section"]
-    sections = _sections(run, resume=True).join(earlier.select(*key, "message_id"), key, "left")
-    channel = channel or OutboxChannel(as_uri(spark, folder.path_of("outbox")))
-    folder.write(stored, checkpointed(post_threads(sections, channel, settings.run_date)))
+    run = _dated_run(Tables(spark, data_dir), output_dir, settings)
+    channel = channel or _outbox(run)
+    return _deliver(_sections_or_notice(run, channel), run, channel)
 
-    receipts = folder.read(stored)
-    undelivered = receipts.where(F.col("status") != "sent").select("section", "alert_name", "error")
-    log_rows(logging.WARNING, "The %s of %r was not delivered: %s", undelivered)
-    return receipts
+
+def run_notices(
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    channel: Channel | None = None,
+) -> DataFrame:
+    """Complete the daily run, deliver its threads, and tell the channel how it went; a row per kind of notice.
+
+    Silence must never look like a quiet day. So failed precision or an empty sheet is posted as such and stops
+    the run. Otherwise the notices name the alerts evaluated, qualified, escalated and sent, and any that were not
+    fetched, failed, were skipped or could not be sent. They are also stored, as `delivery.md`. Without a
+    `channel` the messages go to the run's outbox folder.
+    """
+    run = _dated_run(Tables(spark, data_dir), output_dir, settings)
+    channel = channel or _outbox(run)
+    try:
+        sections = _sections_or_notice(run, channel)
+    except Exception:
+        if "precision" not in run.failures:
+            raise
+        log.exception("Precision failed")
+        return notices.as_table([notices.of_failure(run)], run)
+
+    run.folder.write(layout.RUN_SUMMARY, _summary(run.folder, settings))
+    if run.has_precision:
+        given = notices.of_finished(run, _deliver(sections.where(F.col("section") != "none"), run, channel))
+    else:
+        given = [notices.Notice("no_payments")]
+    notices.announce(given, run, channel)
+    return notices.as_table(given, run)
 
 
 def open_run(
@@ -146,7 +169,7 @@ def open_run(
         if not maintained.batch_count():
             raise InputError(f"no first decisions are stored in {first_decisions_dir}")
         first = maintained.result()
-    return Run(tables, f"{output_folder(spark, output_dir)}/{settings.run_date}", settings, first)
+    return _dated_run(tables, output_dir, settings, first)
 
 
 def _sections(run: Run, resume: bool) -> DataFrame:
@@ -154,7 +177,38 @@ def _sections(run: Run, resume: bool) -> DataFrame:
     folder = run.through("report", resume)
     if run.has_precision:
         return folder.read(layout.REPORT_SECTIONS)
-    return reporting.report_sections(folder.read(layout.RECOMMENDATIONS), run.settings)
+    body = notices.Notice("no_payments").body(run.settings)
+    return small_table(folder.spark, [("", 1, "none", body)], layout.REPORT_SECTIONS.schema)
+
+
+def _dated_run(tables: Tables, output_dir: str | None, settings: Settings, first: DataFrame | None = None) -> Run:
+    return Run(tables, f"{output_folder(tables.spark, output_dir)}/{settings.run_date}", settings, first)
+
+
+def _outbox(run: Run) -> Channel:
+    return OutboxChannel(as_uri(run.tables.spark, run.folder.path_of("outbox")))
+
+
+def _sections_or_notice(run: Run, channel: Channel) -> DataFrame:
+    """Complete the run and return its report. If a stage fails, the channel hears of it before the error is raised."""
+    try:
+        return _sections(run, resume=True)
+    except Exception:
+        notices.announce([notices.of_failure(run)], run, channel)
+        raise
+
+
+def _deliver(sections: DataFrame, run: Run, channel: Channel) -> DataFrame:
+    """Post the sections that have no receipt yet, and store and return all receipts."""
+    folder, stored, key = run.folder, layout.DELIVERY_RECEIPTS, ["alert_name", "section"]
+    earlier = folder.read(stored) if folder.has(stored) else folder.empty(stored)
+    with_receipts = sections.join(earlier.select(*key, "message_id"), key, "left")
+    folder.write(stored, checkpointed(post_threads(with_receipts, channel, run.settings.run_date)))
+
+    receipts = folder.read(stored)
+    undelivered = receipts.where(F.col("status") != "sent").select("section", "alert_name", "error")
+    log_rows(logging.WARNING, "The %s of %r was not delivered: %s", undelivered)
+    return receipts
 
 
 def _finish(run: Run, resume: bool) -> RunFolder:
@@ -165,31 +219,9 @@ def _finish(run: Run, resume: bool) -> RunFolder:
 
 
 def _summary(folder: RunFolder, settings: Settings) -> DataFrame:
-    def count_alerts(table: StageTable, alert_column: str, **conditions: Column) -> DataFrame:
-        some_row = [F.bool_or(holds).alias(count) for count, holds in conditions.items()]
-        per_alert = folder.read(table).groupBy(alert_column).agg(*some_row)
-        return per_alert.agg(*[F.count_if(count).alias(count) for count in conditions])
-
-    every = F.lit(True)
-    counts = side_by_side(
-        count_alerts(
-            layout.PRECISION, "alert", alerts_evaluated=every, alerts_qualified=precision.is_precise(settings)
-        ),
-        count_alerts(
-            layout.INCREMENTAL_VALUE,
-            "alert_name",
-            alerts_replayed=every,
-            alerts_failed=F.col("status") == "failed",
-            alerts_skipped=F.col("status") == "skipped",
-            alerts_escalated=F.col("passes_threshold"),
-        ),
-        count_alerts(
-            layout.RULE_CANDIDATES, "alert_name", rules_written=every, rules_fully_mappable=F.col("fully_mappable")
-        ),
-    )
     status = (
         F.when(F.col("alerts_evaluated") == 0, "no_payments")
         .when(F.col("alerts_escalated") == 0, "nothing_escalated")
         .otherwise("complete")
     )
-    return counts.withColumns({"run_date": F.lit(settings.run_date), "status": status})
+    return run_counts(folder, settings).withColumns({"run_date": F.lit(settings.run_date), "status": status})

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertworth.functions.logic import is_true
 from alertworth.ledgers.decisions import DecisionHistory
 from alertworth.ledgers.labels import CurrentLabels
 from alertworth.ledgers.reviews import PrecisionTally, ReviewRecords
-from alertworth.operators import precision, queue
-from alertworth.plans import layout
+from alertworth.operators import alerts, decisions, gate_history, precision, queue
+from alertworth.plans import layout, stages
+from alertworth.plans.shared import Hits, Replay
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources import files
 from alertworth.sources.batches import in_batches
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.tables import Location, Tables
 
-# The daily run is scheduled from Monday to Saturday.
-SCHEDULED_WEEKDAYS = range(6)
-
 
 def precision_backfill(
     spark: SparkSession,
@@ -34,25 +33,50 @@ def precision_backfill(
     """Store the precision report of every scheduled day in a range, from what was known on each day.
 
     The range defaults to the month so far. Only its dates are replaced, and the whole stored history
-    is returned. The last date is run once more at the end, because its inputs may have moved on
-    while a long backfill ran.
+    is returned.
     """
     tables, path = Tables(spark, data_dir), RunFolder(spark, output_dir).path_of("precision_history")
-    last_date = last_date or settings.today.date()
-    first_date = first_date or last_date.replace(day=1)
-    days = (first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1))
-    run_dates = [day for day in days if day.weekday() in SCHEDULED_WEEKDAYS]
-    if not run_dates:
-        raise ValueError(f"no run is scheduled from {first_date} to {last_date}")
-
-    for dates in [run_dates, run_dates[-1:]] if len(run_dates) > 1 else [run_dates]:
-        rows = queue.dated_rows(tables["review_sheet"])
-        reports = precision.precision_as_known(rows, tables["payment_labels"], dates, settings)
-        files.replace_partitions(reports, path, "run_date", dates)
+    run_dates, rows = _run_dates(first_date, last_date, settings), queue.dated_rows(tables["review_sheet"])
+    reports = precision.precision_as_known(rows, tables["payment_labels"], run_dates, settings)
+    files.replace_partitions(reports, path, "run_date", run_dates)
     history = files.read_table(spark, path, "parquet", f"{layout.PRECISION.schema}, run_date date")
     return history.select("run_date", *layout.PRECISION.columns)
 
 
+def escalation_history(
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Store every defined alert's gate result on each scheduled day of a range, from what was known on that day.
+
+    A run knows the payments created, the labels set and the decisions synced by its time. `streak` counts the
+    runs in a row on which the alert escalated, which tells a steady alert from one that passed once. The range
+    defaults to the month so far. Only its dates are replaced, and the whole stored history is returned and
+    summed up in a report.
+    """
+    tables, folder, stored = Tables(spark, data_dir), RunFolder(spark, output_dir), layout.GATE_HISTORY
+    run_dates, replay = _run_dates(first_date, last_date, settings), Replay(tables, settings)
+    hits = Hits(tables, alerts.replay_on_dates(replay.wide, replay.book, run_dates, settings))
+    coded_log = decisions.attach_codes(hits.decisions(), tables["decision_codes"])
+    outcomes = gate_history.outcomes_as_known(hits.rows, coded_log, hits.labels(), run_dates, settings)
+    sheet = queue.dated_rows(tables["review_sheet"])
+    reports = precision.precision_as_known(sheet, tables["payment_labels"], run_dates, settings)
+    results = gate_history.gate_results(outcomes, replay.statuses(), reports, run_dates, settings)
+    declared = results.to(StructType.fromDDL(stored.schema))
+    files.replace_partitions(declared, folder.path_of(stored.name), "run_date", run_dates)
+
+    history = folder.read(stored)
+    escalations = F.count_distinct(F.when(F.col("escalated"), F.col("run_date")))
+    line = F.format_string("- %s escalated on %d of %d run dates", "alert_name", escalations, F.count_distinct("run_date"))
+    lines = stages.bodies(history.groupBy("alert_name").agg(line.alias("body")).orderBy("alert_name"))
+    stages.write_markdown(folder, layout.HISTORY_REPORT, ["\n".join(lines)], settings)
+    return gate_history.with_streaks(history.select("run_date", *history.drop("run_date", "error").columns))
+
+
 def late_label_restatement(
     spark: SparkSession,
     data_dir: Location,
@@ -107,3 +131,11 @@ def decision_history(
     for batch in in_batches(Tables(spark, data_dir)["decisions"], F.col("synced_at"), batches):
         ledger.merge(batch)
     return ledger.result()
+
+
+def _run_dates(first_date: date | None, last_date: date | None, settings: Settings) -> list[date]:
+    last_date = last_date or settings.today.date()
+    first_date = first_date or last_date.replace(day=1)
+    if not (run_dates := gate_history.scheduled_dates(first_date, last_date)):
+        raise ValueError(f"no run is scheduled from {first_date} to {last_date}")
+    return run_dates

@@ -109,7 +109,7 @@ def alert_catalog(
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     store_alert_queries(queue.scope_queue(tables["review_sheet"], settings), tables, folder)
     return folder.read(layout.ALERT_QUERIES).select(
-        "alert_name", slug("alert_name").alias("slug"), "url", "sql_text", queue.was_fetched().alias("fetched")
+        "alert_name", slug("alert_name").alias("slug"), "url", "sql_text", "fetched"
     )
 
 
@@ -152,16 +152,18 @@ def sheet_archive(spark: SparkSession, data_dir: Location, output_dir: str | Non
 
 
 def open_workbooks(tables: Tables, workbook_dir: str | None, folder: RunFolder) -> DataFrame:
-    """The exports' rows. Unexpected headers are warned about, unreadable files are listed, and neither fails."""
+    """The exports' rows. Unexpected headers and unreadable files are all stored and warned about; neither fails."""
     decoded = checkpointed(_decoded(tables, workbook_dir))
     unreadable = workbooks.unreadable_files(decoded)
-    drift = workbooks.audit_headers(decoded).where(F.col("issue") != "unreadable").drop("key_column")
+    drift = workbooks.audit_headers(decoded).where(F.col("issue") != "unreadable")
+    gravest_first = drift.orderBy(F.desc("key_column"), "source_file", "position").drop("key_column")
     concurrently(
         tables.spark,
         [
             partial(folder.write, layout.UNREADABLE_FILES, unreadable),
             partial(log_rows, logging.WARNING, "%s cannot be read: %s", unreadable),
-            partial(log_rows, logging.WARNING, "%s: header %d is %s (expected %r, found %r)", drift),
+            partial(folder.write, layout.HEADER_DRIFT, drift),
+            partial(log_rows, logging.WARNING, "%s: header %d is %s (expected %r, found %r)", gravest_first),
         ],
     )
     return workbooks.sheet_rows(decoded)

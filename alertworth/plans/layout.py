@@ -11,6 +11,11 @@ _METRICS = "manual_review_load bigint, fraud_count bigint, bad_rate_pct double,
 REVIEW_QUEUE = StageTable("review_queue", "csv", _QUEUE)
 WORKBOOK_QUEUE = StageTable("workbook_queue", "csv", f"{_QUEUE}, alert_url string")
 UNREADABLE_FILES = StageTable("unreadable_files", "json", "source_file string, reason string")
+HEADER_DRIFT = StageTable(
+    "header_drift",
+    "json",
+    "source_file string, position int, issue string, expected string, actual string, key_column boolean",
+)
 ALERT_LINKS = StageTable("alert_links", "json", "alert_name string, url string, confirmed boolean")
 ALERT_NAMES = StageTable("alert_names", "json", "alert_name string")
 QUEUE_LABELS = StageTable("queue_labels", "csv", "payment_id string, is_fraud boolean, is_bad boolean")
@@ -20,7 +25,7 @@ PRECISION = StageTable(
     "csv",
     "time_window string, alert string, total_payments bigint, fraud_payments bigint, precision_pct double",
 )
-ALERT_QUERIES = StageTable("alert_queries", "csv", "alert_name string, url string, sql_text string")
+ALERT_QUERIES = StageTable("alert_queries", "csv", "alert_name string, url string, sql_text string, fetched boolean")
 INCREMENTAL_VALUE = StageTable(
     "incremental_value",
     "csv",
@@ -31,7 +36,7 @@ TIMEFRAME_AUDIT = StageTable(
     "timeframe_audit",
     "csv",
     """node_id bigint, timeframe string, alert_name string, field string, original string, action string,
-    lower_bound timestamp, upper_bound timestamp""",
+    lower_bound timestamp, upper_bound timestamp, reason string""",
 )
 
 REPLAY_JOBS = StageTable(
@@ -45,6 +50,27 @@ REPLAY_RESULTS = StageTable(
     f"url string, timeframe string, name string, {_METRICS}, failed boolean, error string, job string",
     partition_by=("job",),
 )
+SAVED_SQL_VALUE = StageTable(
+    "saved_sql_value",
+    "csv",
+    f"""alert_name string, timeframe string, url string, status string, {_METRICS}, monthly_manual_review_load bigint,
+    monthly_fraud_tpv double, passes_threshold boolean, escalated boolean, error string""",
+)
+AGREEMENT = StageTable(
+    "agreement",
+    "json",
+    """alert_name string, timeframe string, status string, matched_both bigint, sql_only bigint, tree_only bigint,
+    sql_only_fraud bigint, tree_only_fraud bigint, reason string""",
+)
+DISAGREEMENTS = StageTable(
+    "disagreements", "parquet", "alert_name string, timeframe string, payment_id string, side string, is_fraud boolean"
+)
+GATE_HISTORY = StageTable(
+    "gate_history",
+    "parquet",
+    f"""alert_name string, timeframe string, status string, {_METRICS}, passes_threshold boolean, qualified boolean,
+    escalated boolean, error string, run_date date""",
+)
 
 RULE_CANDIDATES = StageTable(
     "rule_candidates",
@@ -85,4 +111,7 @@ FRAUD_MODEL = "fraud_model"
 FRAUD_MODEL_QUALITY = "fraud_model_quality.json"
 CONVERSION_REPORT = "conversion_report.md"
 REPORT = "report.md"
+SAVED_SQL_REPORT = "saved_sql_report.md"
+HISTORY_REPORT = "escalation_history.md"
+DELIVERY_REPORT = "delivery.md"
 PROGRESS = "progress.json"

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertworth.functions.times import in_any_timeframe
 from alertworth.operators import decisions, definitions, labels, precision, queue, reconciliation, reviews, sketches
+from alertworth.operators.drift import stability_indexes
 from alertworth.plans import layout
-from alertworth.plans.shared import Replay, first_decisions_of
+from alertworth.plans.shared import Hits, Replay, wide_payments
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.tables import Location, Tables
@@ -34,10 +36,20 @@ def fraud_coverage(spark: SparkSession, data_dir: Location, settings: Settings =
     payment, 'undecided' or 'missed'.
     """
     tables = Tables(spark, data_dir)
-    first = first_decisions_of(tables)
-    return reconciliation.fraud_coverage(
-        tables["payments"], tables["payment_labels"], first, tables["review_sheet"], settings
-    )
+    payments = tables["payments"].select("payment_id", "amount", "delivery_type", "created_at")
+    in_timeframes = payments.where(in_any_timeframe(F.col("created_at"), settings))
+    frauds = Hits(tables, in_timeframes.join(labels.known_frauds(tables["payment_labels"]), "payment_id", "left_semi"))
+    return reconciliation.fraud_coverage(frauds.rows, frauds.first_decisions(), tables["review_sheet"], settings)
+
+
+def fact_drift(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far each fact that rules read has shifted from the mature to the recent timeframe.
+
+    `psi` is the population stability index over the fact's bins, and null if a timeframe has no payments. Above
+    about 0.25, thresholds tuned on mature payments are stale; a jump in nulls points to a failing feed.
+    """
+    tables = Tables(spark, data_dir)
+    return stability_indexes(wide_payments(tables), tables["feature_catalog"], settings)
 
 
 def label_audit(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:

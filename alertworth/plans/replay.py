@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from alertworth.operators import alerts, facts, incremental, precision
 from alertworth.plans import layout
 from alertworth.plans.run import Run
-from alertworth.plans.shared import Replay, first_decisions_of, wide_payments
+from alertworth.plans.shared import Hits, Replay, first_decisions_of, wide_payments
 from alertworth.plans.stages import stored_escalations
 from alertworth.settings import DEFAULTS, Settings
 from alertworth.sources.tables import Location, Tables
@@ -26,8 +26,8 @@ def payment_facts(spark: SparkSession, data_dir: Location) -> DataFrame:
 def alert_matches(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """List the payments that each alert flags today, a row per alert and payment.
 
-    "Last N days" counts back from the run day's midnight. An alert that names an unknown column or operator
-    is logged with the reason and flags nothing.
+    "Last N days" counts back from the run day's midnight. An alert that names an unknown column or operator,
+    or whose conditions are not one tree, is logged with the reason and flags nothing.
     """
     replay = Replay(Tables(spark, data_dir), settings)
     return alerts.match_alerts(replay.wide, replay.book, settings)
@@ -48,7 +48,7 @@ def timeframe_audit(spark: SparkSession, data_dir: Location, settings: Settings
     The `action` is 'replaced', 'kept' or 'added', with the bounds that apply. A replay's figures only mean
     something if an alert's author agrees with these.
     """
-    return alerts.audit_timeframes(Tables(spark, data_dir)["alert_conditions"], settings)
+    return alerts.audit_timeframes(Tables(spark, data_dir)["alert_conditions"], settings).drop("reason")
 
 
 def first_decisions(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -67,7 +67,8 @@ def incremental_payments(spark: SparkSession, data_dir: Location, settings: Sett
     it for fraud.
     """
     tables = Tables(spark, data_dir)
-    return incremental.itemise(Replay(tables, settings).flagged(), first_decisions_of(tables), tables["payment_labels"])
+    hits = Hits(tables, Replay(tables, settings).flagged())
+    return incremental.itemise(hits.rows, hits.first_decisions(), hits.labels())
 
 
 def alert_metrics(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:

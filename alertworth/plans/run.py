@@ -38,7 +38,8 @@ class Run:
 
     With a maintained table of `first` decisions the run does not read the decision log. A failed
     rule conversion is noted and leaves no rules, unless the run `needs_rules`; any other failure is
-    raised after a notice has been written in place of the report.
+    raised after a notice has been written in place of the report, and leaves nothing of an earlier
+    run's later stages. `failures` has the error of each stage that failed.
     """
 
     def __init__(
@@ -53,6 +54,7 @@ class Run:
         self.folder = RunFolder(tables.spark, output_dir)
         self.settings = settings
         self.reused: list[str] = []
+        self.failures: dict[str, Exception] = {}
         self._first = first
         self._needs_rules = needs_rules
         self._notices: list[str] = []
@@ -64,6 +66,10 @@ class Run:
         complete = self._recorded_stages() if resume else []
         self.reused = [stage for stage in wanted if stage in complete]
         self._record(complete)
+        if self.reused != wanted:
+            self._withdraw_summary("incomplete")
+        if "rule_candidates" in wanted and self._catalog_problems:
+            self._notice(f"Rules are skeletons, because {'; '.join(self._catalog_problems)}.")
 
         unbroken = True
         for step in _steps([stage for stage in wanted if stage not in complete]):
@@ -76,8 +82,7 @@ class Run:
     @cached_property
     def mapped_conditions(self) -> DataFrame:
         """All alert conditions against the feature catalog. Without a usable catalog none is mapped."""
-        if problems := self.tables.problems("feature_catalog"):
-            self._notice(f"Rules are skeletons, because {'; '.join(problems)}.")
+        if self._catalog_problems:
             catalog = small_table(self.tables.spark, [], INPUT_SCHEMAS["feature_catalog"])
         else:
             catalog = self.tables["feature_catalog"]
@@ -87,15 +92,20 @@ class Run:
     def has_precision(self) -> bool:
         return not self.folder.read(layout.PRECISION).isEmpty()
 
+    @cached_property
+    def _catalog_problems(self) -> list[str]:
+        return self.tables.problems("feature_catalog")
+
     def _attempt(self, step: list[str]) -> bool:
         """Run a step and tell whether it succeeded."""
         log.info("Run %s: %s", self.settings.run_date, " and ".join(step))
         try:
             self._store(step)
         except Exception as error:
+            failed = next((stage for stage in step if stage in self.failures), step[0])
+            self.failures[failed] = error
             if step != ["rule_candidates"] or self._needs_rules:
-                notice = f"The run failed at the {step[0]} stage and needs a manual check."
-                stages.write_markdown(self.folder, layout.REPORT, [notice], self.settings)
+                self._give_up(failed)
                 raise
             log.exception("Rule conversion failed")
             notice = f"Rule conversion failed ({type(error).__name__}), so no candidate rules are shown."
@@ -120,11 +130,34 @@ class Run:
         tables, folder, settings = self.tables, self.folder, self.settings
         scoped = queue.scope_queue(tables["review_sheet"], settings)
         rows = checkpointed(scoped.select("payment_id", "alert_codes", "added_at", "reviewed", "risk_status_enum"))
-        actions = {
-            "precision": partial(stages.store_precision, rows, tables["payment_labels"], folder, settings),
-            "alert_queries": partial(stages.store_alert_queries, rows, tables, folder),
-        }
-        concurrently(tables.spark, [actions[stage] for stage in step])
+
+        def store(stage: str) -> None:
+            try:
+                if stage == "precision":
+                    stages.store_precision(rows, tables["payment_labels"], folder, settings)
+                else:
+                    stages.store_alert_queries(rows, tables, folder)
+            except Exception as error:
+                self.failures[stage] = error
+                raise
+
+        concurrently(tables.spark, [partial(store, stage) for stage in step])
+
+    def _give_up(self, failed: str) -> None:
+        """Say that the run failed, and empty what an earlier run of this date made from the failed stage on."""
+        notice, names = f"The run failed at the {failed} stage and needs a manual check.", list(STAGES)
+        stages.write_markdown(self.folder, layout.REPORT, [notice], self.settings)
+        self._withdraw_summary("failed")
+        for stage in names[names.index(failed) :]:
+            if stage not in _FROM_SHEET and self.folder.has(STAGES[stage][0]):
+                self._leave_empty(stage, notice)
+
+    def _withdraw_summary(self, status: str) -> None:
+        """Replace an earlier run's summary, which no longer describes the folder, by one without counts."""
+        summary = layout.RUN_SUMMARY
+        if self.folder.has(summary):
+            row = (self.settings.run_date, status, *[None] * (len(summary.columns) - 2))
+            self.folder.write(summary, small_table(self.tables.spark, [row], summary.schema))
 
     def _leave_empty(self, stage: str, why: str) -> None:
         """Replace whatever an earlier run of this date left of a stage that has no output now."""

@@ -2,6 +2,9 @@
 
 A saved text is one Spark SQL query over the input tables. It yields `payment_id` and may use the
 timestamp parameters `:start_at`, `:end_at` and `:today`.
+
+Saved SQL is trusted code. Commands such as DROP or INSERT do not run, but a query can read any file or
+table that the session can, and call JVM methods. Let only those save queries who may submit jobs.
 """
 
 from __future__ import annotations
@@ -13,19 +16,21 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertworth.functions.text import file_label
 from alertworth.functions.times import each_timeframe
-from alertworth.operators import decisions, incremental, labels
-from alertworth.plans import layout
+from alertworth.operators import alerts, comparison, incremental, queue, reporting
+from alertworth.plans import layout, stages
+from alertworth.plans.run import Run
+from alertworth.plans.shared import Hits, Replay
 from alertworth.session import concurrently, sibling_session
 from alertworth.settings import DEFAULTS, Settings, as_utc
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.schemas import INPUT_SCHEMAS
-from alertworth.sources.scratch import new_folder
-from alertworth.sources.tables import Location, Tables, collect_definitions, small_table
+from alertworth.sources.scratch import temporary_folder, written
+from alertworth.sources.tables import InputError, Location, Tables, collect_definitions, small_table
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +40,11 @@ END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
 _BOUNDS = ("start_at", "end_at")
 _HITS = "job string, payment_id string, hits bigint"
 _JOB_STATES = "job string, url string, timeframe string, name string, failed boolean, error string"
-_TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*+)*+\Z")
+_TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*+|/\*.*?\*/)*+\Z", re.DOTALL)
+# What Spark reports when storage or executors failed, which says nothing about the query.
+_CLUSTER_FAULT = re.compile(
+    r"FAILED_READ_FILE|ExecutorLostFailure|FetchFailed|java\.io\.\w*Exception|SparkContext (was|has been) shut ?down"
+)
 
 
 def saved_sql_replay(
@@ -49,15 +58,78 @@ def saved_sql_replay(
     """
     tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
     folder.write(layout.REPLAY_JOBS, list_jobs(tables["saved_queries"], settings))
-    states, hits = run_jobs(folder.read(layout.REPLAY_JOBS), tables, settings)
-
-    first = decisions.first_decisions(decisions.decisions_for(tables["decisions"], hits), tables["decision_codes"])
-    outcomes = incremental.attach_outcomes(hits, first, labels.label_totals(tables["payment_labels"]))
-    results = incremental.fill_with_zeros(states, incremental.measure(outcomes, ["job"], F.col("hits")), ["job"])
-    folder.write(layout.REPLAY_RESULTS, results)
+    folder.write(layout.REPLAY_RESULTS, measure_jobs(folder.read(layout.REPLAY_JOBS), tables, settings))
     return folder.read(layout.REPLAY_RESULTS).drop("error", "job")
 
 
+def saved_sql_escalation(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Hold each precise alert against the gate by its saved SQL, a row per alert and timeframe.
+
+    This measures the query that analysts are shown, and lets an alert without conditions escalate too. Only
+    the texts of precise alerts are run, each once. One that fails has zeros and its `error`, and stops no other.
+    All rows are stored as CSV, and the escalated alerts are written up in a report.
+    """
+    tables = Tables(spark, data_dir)
+    folder = Run(tables, output_dir, settings).through("alert_queries")
+    chosen = written(stages.stored_qualifiers(folder, settings).where("fetched"))
+    measured = measure_jobs(list_jobs(_queries_of(chosen), settings), tables, settings)
+    gated = incremental.apply_gate(chosen.select("alert_name", "url").join(measured, "url"), settings)
+    verdicts = {
+        "status": F.when(F.col("failed"), "failed").otherwise("ok"),
+        "escalated": F.bool_or("passes_threshold").over(Window.partitionBy("alert_name")),
+    }
+    folder.write(layout.SAVED_SQL_VALUE, gated.withColumns(verdicts))
+
+    stored, no_rules = folder.read(layout.SAVED_SQL_VALUE), folder.empty(layout.RULE_CANDIDATES)
+    records = reporting.recommendations(folder.read(layout.PRECISION), stored, chosen, no_rules, settings)
+    sections = reporting.report_sections(records, settings).orderBy("alert_name", "position")
+    stages.write_markdown(folder, layout.SAVED_SQL_REPORT, stages.bodies(sections), settings)
+    return stored
+
+
+def saved_sql_agreement(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the payments on which each defined alert's saved SQL and its conditions disagree, per timeframe.
+
+    Analysts are shown the first while the gate measures the second, so the two should flag the same. The status
+    is 'agrees' or 'differs', or without counts 'no_sql', 'sql_failed' or 'tree_broken'. The reasons for those,
+    and every disagreeing payment with the side that flags it, are stored.
+    """
+    tables, folder = Tables(spark, data_dir), RunFolder(spark, output_dir)
+    stages.store_alert_queries(queue.scope_queue(tables["review_sheet"], settings), tables, folder)
+    replay = Replay(tables, settings)
+    trees = replay.statuses().select("alert_name", F.col("error").alias("tree_error"))
+    texts = written(folder.read(layout.ALERT_QUERIES).where("fetched").join(trees, "alert_name", "left_semi"))
+    states, hits = run_jobs(list_jobs(_queries_of(texts), settings), tables, settings)
+
+    keys = ["alert_name", "timeframe"]
+    jobs = trees.select("*", each_timeframe(settings)).join(texts.join(states, "url"), keys, "left")
+    obstacle = (
+        F.when(F.isnull("job"), "no_sql")
+        .when(F.col("failed"), "sql_failed")
+        .when(F.isnotnull("tree_error"), "tree_broken")
+    )
+    reason = F.coalesce("error", "tree_error")
+    jobs = written(jobs.select(*keys, "job", obstacle.alias("obstacle"), reason.alias("reason")))
+
+    by_sql, by_tree = hits.join(jobs, "job"), alerts.per_alert(replay.flagged())
+    sides = written(comparison.flagging_sides(by_sql, by_tree, tables["payment_labels"]))
+    disagreements = sides.where(F.col("side") != "both").join(jobs.where(F.isnull("obstacle")), keys, "left_semi")
+    folder.write(layout.DISAGREEMENTS, disagreements)
+    folder.write(layout.AGREEMENT, comparison.agreement(jobs, sides))
+    return folder.read(layout.AGREEMENT).drop("reason")
+
+
+def measure_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """Run the jobs, and give each its incremental metrics, which are zeros if it `failed`."""
+    states, hits = run_jobs(jobs, tables, settings)
+    metrics = incremental.measure(Hits(tables, hits).outcomes(), ["job"], F.col("hits"))
+    return incremental.fill_with_zeros(states, metrics, ["job"])
+
+
 def list_jobs(saved_queries: DataFrame, settings: Settings) -> DataFrame:
     """A `job` per saved query and timeframe, with the bounds to run it for."""
     return saved_queries.select("*", each_timeframe(settings)).withColumns(
@@ -73,15 +145,16 @@ def run_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> tuple[DataF
     """Run the jobs side by side. Returns whether each `failed`, and its `hits` per payment.
 
     Each job stores its hits in an action of its own, so an error that only shows on the data fails
-    just that job. The queries see the tables as views of a separate session.
+    just that job. A fault of the storage or the cluster is raised instead, as zeros would pass for a
+    result. The queries see the tables as views of a separate session.
     """
-    spark, scratch = tables.spark, new_folder(tables.spark, "hits")
+    spark, scratch = tables.spark, temporary_folder(tables.spark, "hits")
     listed = collect_definitions(jobs.withColumns({bound: F.col(bound).cast("string") for bound in _BOUNDS}))
     sandbox = sibling_session(spark)
     for name in INPUT_SCHEMAS:
         try:
             tables.expose_to(sandbox, name)
-        except PySparkException:
+        except InputError:
             log.info("Table %s is not available to saved queries", name)
 
     errors = concurrently(
@@ -96,6 +169,11 @@ def run_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> tuple[DataF
     return small_table(spark, states, _JOB_STATES), hits
 
 
+def _queries_of(catalog: DataFrame) -> DataFrame:
+    """The saved queries that the alerts use, each once."""
+    return catalog.groupBy("url", "sql_text").agg(F.min("alert_name").alias("name"))
+
+
 def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) -> str | None:
     """Store the job's hits, or return why that was not possible."""
     if job.sql_text is None:
@@ -107,6 +185,8 @@ def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) ->
         hits.withColumn("job", F.lit(job.job)).write.parquet(path)
     except (PySparkException, Py4JJavaError) as failure:
         cause = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
+        if isinstance(failure, Py4JJavaError) and _CLUSTER_FAULT.search(cause):
+            raise
         error = cause.strip().partition("\n")[0]
         log.warning("Saved query %r failed for %s: %s", job.name, job.timeframe, error)
         return error
@@ -114,7 +194,7 @@ def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) ->
 
 
 def _as_subquery(sandbox: SparkSession, text: str, parameters: dict) -> DataFrame:
-    """The text's payment ids. As a subquery it can only read: a DROP or an INSERT does not parse."""
+    """The text's payment ids. As a subquery it cannot be a command: a DROP or an INSERT does not parse."""
 
     def select_from(query: str) -> DataFrame:
         return sandbox.sql(f"SELECT CAST(payment_id AS STRING) AS payment_id FROM (\n{query}\n)", parameters)

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from alertworth.operators import alerts, decisions, facts, incremental, labels, precision, queue
+from alertworth.operators.joins import KeyFilter
 from alertworth.settings import Settings
+from alertworth.sources.scratch import written
 from alertworth.sources.tables import Tables, over_all_cores
 
 log = logging.getLogger(__name__)
@@ -17,12 +19,13 @@ _LOGGED_ROWS = 100
 
 
 def log_rows(level: int, message: str, rows: DataFrame) -> None:
-    """Log a line per row, filling `message` with its values. A long list is left to the stored table."""
+    """Log a line per row, filling `message` with its values. Of a long list, which must also be stored, the
+    first rows are logged and then how many there are."""
     shown = rows.take(_LOGGED_ROWS + 1)
     for row in shown[:_LOGGED_ROWS]:
         log.log(level, message, *row)
     if len(shown) > _LOGGED_ROWS:
-        log.log(level, "... and more")
+        log.log(level, "... and more, %d in all; the output folder lists every one", rows.count())
 
 
 def precision_of(tables: Tables, settings: Settings) -> DataFrame:
@@ -31,6 +34,7 @@ def precision_of(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def wide_payments(tables: Tables) -> DataFrame:
+    tables.require(["payments", "organizations", "delivery_methods"])
     payments = over_all_cores(tables["payments"], "payment_id")
     return facts.widen_payments(payments, tables["organizations"], tables["delivery_methods"])
 
@@ -39,6 +43,33 @@ def first_decisions_of(tables: Tables) -> DataFrame:
     return decisions.first_decisions(tables["decisions"], tables["decision_codes"])
 
 
+class Hits:
+    """Rows with a `payment_id`, stored once, and the little of the log and the labels that concerns them.
+
+    Both are narrowed at their scans, so what is sorted and shuffled follows the hits and not all of history.
+    A few other payments get through, which the join with the hits then drops.
+    """
+
+    def __init__(self, tables: Tables, rows: DataFrame):
+        self.rows = written(rows)
+        self._tables = tables
+        self._wanted = KeyFilter(self.rows, "payment_id", self.rows.count())
+
+    def decisions(self) -> DataFrame:
+        return self._wanted.narrow(self._tables["decisions"], "entity_id")
+
+    def labels(self) -> DataFrame:
+        return self._wanted.narrow(self._tables["payment_labels"], "payment_id")
+
+    def first_decisions(self) -> DataFrame:
+        return decisions.first_decisions(self.decisions(), self._tables["decision_codes"])
+
+    def outcomes(self, first: DataFrame | None = None) -> DataFrame:
+        """The rows that were let through, with their label totals. A table of `first` decisions replaces the log."""
+        first = self.first_decisions() if first is None else self._wanted.narrow(first, "entity_id")
+        return incremental.attach_outcomes(self.rows, first, labels.label_totals(self.labels()))
+
+
 class Replay:
     """Alerts replayed over both timeframes: all defined ones, or those in `conditions`."""
 
@@ -59,9 +90,7 @@ class Replay:
 
         Without a table of `first` decisions, they are found in the log.
         """
-        first = first_decisions_of(self.tables) if first is None else first
-        totals = labels.label_totals(self.tables["payment_labels"])
-        return incremental.attach_outcomes(self.flagged(keep), first, totals)
+        return Hits(self.tables, self.flagged(keep)).outcomes(first)
 
     def statuses(self) -> DataFrame:
         return incremental.alert_statuses(self.tables.spark, self.book)

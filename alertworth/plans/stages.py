@@ -9,22 +9,30 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertworth.functions.text import file_label
 from alertworth.operators import alerts, conversion, incremental, precision, queue, reporting
+from alertworth.operators.joins import side_by_side
 from alertworth.plans import layout
 from alertworth.plans.shared import Replay, log_rows
 from alertworth.session import concurrently
 from alertworth.settings import Settings
-from alertworth.sources.run_folder import RunFolder
+from alertworth.sources.run_folder import RunFolder, StageTable
 from alertworth.sources.scratch import checkpointed
 from alertworth.sources.tables import Tables, collect_definitions
 
 log = logging.getLogger(__name__)
 
-_TITLES = {layout.REPORT: "Fraud alert report", layout.CONVERSION_REPORT: "Rule conversion"}
+_TITLES = {
+    layout.REPORT: "Fraud alert report",
+    layout.CONVERSION_REPORT: "Rule conversion",
+    layout.SAVED_SQL_REPORT: "Alerts escalated by their saved SQL",
+    layout.HISTORY_REPORT: "Escalation history",
+    layout.DELIVERY_REPORT: "Notices and delivery",
+}
+_COUNTS = "Alerts evaluated: {alerts_evaluated}. Qualified: {alerts_qualified}. Escalated: {alerts_escalated}."
 
 
 def store_precision(rows: DataFrame, labels: DataFrame, folder: RunFolder, settings: Settings) -> None:
@@ -45,17 +53,21 @@ def store_alert_queries(rows: DataFrame, tables: Tables, folder: RunFolder) -> N
     """Write the link and saved SQL of every alert in a review queue, and log those that were not found."""
     links = queue.resolve_links(tables["review_sheet"])
     folder.write(layout.ALERT_QUERIES, queue.find_saved_sql(queue.unique_alerts(rows), links, tables["saved_queries"]))
-    missed = folder.read(layout.ALERT_QUERIES).where(~queue.was_fetched())
+    missed = folder.read(layout.ALERT_QUERIES).where(~F.col("fetched"))
     log_rows(logging.WARNING, "The SQL of alert %r could not be fetched (link: %s)", missed.select("alert_name", "url"))
 
 
+def stored_qualifiers(folder: RunFolder, settings: Settings) -> DataFrame:
+    """The precise alerts of a run folder, with their link, their SQL and whether that was `fetched`."""
+    precise = precision.qualifying_alerts(folder.read(layout.PRECISION), settings)
+    return folder.read(layout.ALERT_QUERIES).join(precise, F.col("alert_name") == F.col("alert"), "left_semi")
+
+
 def store_incremental_value(
     tables: Tables, folder: RunFolder, settings: Settings, first: DataFrame | None = None
 ) -> None:
     """Replay and gate the folder's precise, fetched alerts, and write which of their date filters were moved."""
-    precise = precision.qualifying_alerts(folder.read(layout.PRECISION), settings)
-    fetched = folder.read(layout.ALERT_QUERIES).where(queue.was_fetched()).select("alert_name")
-    chosen = checkpointed(fetched.join(precise, F.col("alert_name") == F.col("alert"), "left_semi"))
+    chosen = checkpointed(stored_qualifiers(folder, settings).where("fetched").select("alert_name"))
     conditions = tables["alert_conditions"].join(chosen, "alert_name", "left_semi")
 
     def write_value() -> None:
@@ -88,10 +100,10 @@ def store_rule_candidates(mapped: DataFrame, folder: RunFolder, settings: Settin
 
     def alert_sections() -> list[str]:
         ranked = conversion.activation_order(conversion.conversion_coverage(mapped), escalated)
-        return _bodies(reporting.conversion_sections(ranked)) or ["No alert was escalated."]
+        return bodies(reporting.conversion_sections(ranked)) or ["No alert was escalated."]
 
     def missing_features() -> str:
-        return "\n".join(_bodies(reporting.missing_feature_lines(conversion.missing_features(mapped)))) or "None."
+        return "\n".join(bodies(reporting.missing_feature_lines(conversion.missing_features(mapped)))) or "None."
 
     _, sections, missing = concurrently(folder.spark, [write_rules, alert_sections, missing_features])
     write_markdown(folder, layout.CONVERSION_REPORT, [*sections, "## Missing features", missing], settings)
@@ -106,26 +118,56 @@ def store_recommendations(folder: RunFolder, settings: Settings) -> None:
 
 
 def store_report(folder: RunFolder, settings: Settings, notices: Sequence[str] = ()) -> None:
-    """Write the recommendations, their sections, and the report, which opens with the notices and failed alerts."""
+    """Write the recommendations, their sections, and the report, which opens with counts, notices and failures."""
 
     def threads() -> list[str]:
         store_recommendations(folder, settings)
         folder.write(layout.REPORT_SECTIONS, reporting.report_sections(folder.read(layout.RECOMMENDATIONS), settings))
-        return _bodies(folder.read(layout.REPORT_SECTIONS).orderBy("alert_name", "position"))
+        return bodies(folder.read(layout.REPORT_SECTIONS).orderBy("alert_name", "position"))
 
     def failures() -> list[str]:
         failed = folder.read(layout.INCREMENTAL_VALUE).where(F.col("status") == "failed")
         notice = F.format_string("%s could not be replayed: %s.", "alert_name", "error")
-        return sorted(set(_bodies(failed.select(notice.alias("body")))))
-
-    sections, failed_alerts = concurrently(folder.spark, [threads, failures])
-    write_markdown(folder, layout.REPORT, [*notices, *failed_alerts, *sections], settings)
+        return sorted(set(bodies(failed.select(notice.alias("body")))))
+
+    def counts() -> str:
+        return _COUNTS.format(**run_counts(folder, settings).first().asDict())
+
+    sections, failed_alerts, headline = concurrently(folder.spark, [threads, failures, counts])
+    write_markdown(folder, layout.REPORT, [headline, *notices, *failed_alerts, *sections], settings)
+
+
+def run_counts(folder: RunFolder, settings: Settings) -> DataFrame:
+    """One row with the number of alerts that reached each stage of a run."""
+
+    def count_alerts(table: StageTable, alert_column: str, **conditions: Column) -> DataFrame:
+        some_row = [F.bool_or(holds).alias(count) for count, holds in conditions.items()]
+        per_alert = folder.read(table).groupBy(alert_column).agg(*some_row)
+        return per_alert.agg(*[F.count_if(count).alias(count) for count in conditions])
+
+    every = F.lit(True)
+    return side_by_side(
+        count_alerts(
+            layout.PRECISION, "alert", alerts_evaluated=every, alerts_qualified=precision.is_precise(settings)
+        ),
+        count_alerts(
+            layout.INCREMENTAL_VALUE,
+            "alert_name",
+            alerts_replayed=every,
+            alerts_failed=F.col("status") == "failed",
+            alerts_skipped=F.col("status") == "skipped",
+            alerts_escalated=F.col("passes_threshold"),
+        ),
+        count_alerts(
+            layout.RULE_CANDIDATES, "alert_name", rules_written=every, rules_fully_mappable=F.col("fully_mappable")
+        ),
+    )
 
 
 def write_markdown(folder: RunFolder, name: str, paragraphs: Sequence[str], settings: Settings) -> None:
     folder.write_text(name, "\n\n".join([f"# {_TITLES[name]}, {settings.today.date()}", *paragraphs]) + "\n")
 
 
-def _bodies(sections: DataFrame) -> list[str]:
+def bodies(sections: DataFrame) -> list[str]:
     """The texts of a report for people to read, which has a few per alert."""
     return [section.body for section in collect_definitions(sections)]

@@ -8,8 +8,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertworth.operators import alert_sets, incremental, labels, tuning
-from alertworth.plans.shared import Replay, first_decisions_of
+from alertworth.functions.times import in_timeframe
+from alertworth.operators import alert_sets, alerts, conversion, incremental, labels, tuning
+from alertworth.plans.shared import Hits, Replay
 from alertworth.settings import DEFAULTS, Gate, Settings
 from alertworth.sources.tables import Location, Tables, small_table
 
@@ -96,7 +97,29 @@ def amount_threshold_curve(spark: SparkSession, data_dir: Location, settings: Se
     passes can be read off.
     """
     tables = Tables(spark, data_dir)
-    totals = labels.label_totals(tables["payment_labels"])
-    return incremental.as_reported(
-        tuning.threshold_curve(tables["payments"], first_decisions_of(tables), totals, settings)
-    )
+    mature = tables["payments"].where(in_timeframe(F.col("created_at"), settings.mature, settings))
+    hits = Hits(tables, mature.select("payment_id", "amount", "delivery_type").dropna())
+    return incremental.as_reported(tuning.threshold_curve(hits.outcomes(), settings))
+
+
+def condition_ablation(spark: SparkSession, data_dir: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay each alert without each of its conditions, a row per left-out leaf and timeframe.
+
+    The metrics and gate result are those of the reduced alert, and the changes are against the whole one. An
+    'unmapped' leaf whose loss changes the gate names a feature worth building; one that changes nothing can go.
+    The recency filters that a replay moves are never left out. All variants are replayed together.
+    """
+    tables = Tables(spark, data_dir)
+    replay = Replay(tables, settings)
+    variants = [(name, None, tree) for name, tree in replay.book.trees.items()]
+    for name, tree in replay.book.trees.items():
+        variants += [(name, leaf.node_id, reduced) for leaf, reduced in alerts.without_each_leaf(tree)]
+    book = alerts.AlertBook({str(number): tree for number, (_, _, tree) in enumerate(variants)}, {})
+    rows = [(str(number), name, node_id) for number, (name, node_id, _) in enumerate(variants)]
+
+    outcomes = Hits(tables, alerts.replay_alerts(replay.wide, book, settings)).outcomes()
+    metrics = incremental.alert_metrics(outcomes, incremental.alert_statuses(spark, book), settings)
+    gated = incremental.apply_gate(metrics, settings).withColumnRenamed("alert_name", "variant")
+    named = gated.join(small_table(spark, rows, "variant string, alert_name string, node_id bigint"), "variant")
+    mapped = conversion.map_conditions(tables["alert_conditions"], tables["feature_catalog"], settings)
+    return incremental.as_reported(tuning.ablation_effects(named, conversion.leaf_statuses(mapped)))

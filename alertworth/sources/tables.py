@@ -43,8 +43,12 @@ class Tables:
         if unknown := sorted(set(elsewhere) - set(usual)):
             raise InputError(f"there is no input table called {', '.join(unknown)}")
         self._sources: dict[str, DataFrame | str] = {**usual, **elsewhere}
+        self._sound: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
+        """The table with its files listed anew. One that is absent or lacks a column raises `InputError`."""
+        if problems := self.problems(name):
+            raise InputError("; ".join(problems))
         source, schema = self._sources[name], INPUT_SCHEMAS[name]
         if _file_format(source) in ("parquet", "json"):
             return self.spark.read.load(source, _file_format(source), schema)
@@ -53,12 +57,17 @@ class Tables:
 
     def problems(self, name: str) -> list[str]:
         """Why the table cannot be used. A declared schema alone would read a lost column as nulls."""
+        if name in self._sound:
+            return []
         try:
-            stored = self._as_stored(self._sources[name]).columns
+            stored = [column.lower() for column in self._as_stored(self._sources[name]).columns]
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         declared = StructType.fromDDL(INPUT_SCHEMAS[name])
-        return [f"{name} lacks column {column}" for column in declared.names if column not in stored]
+        lost = [f"{name} lacks column {column}" for column in declared.names if column not in stored]
+        if not lost:
+            self._sound.add(name)
+        return lost
 
     def require(self, names: Iterable[str]) -> None:
         """Raise one `InputError` that lists every missing table and column."""

@@ -55,6 +55,10 @@ def report_in(root: Path) -> str:
     return (root / "20240131" / layout.REPORT).read_bytes().decode()
 
 
+def posted_in(outbox: Path) -> str:
+    return "\n".join(json.loads(path.read_text())["text"] for path in outbox.glob("*.json"))
+
+
 def stored_rows(spark, root: Path, run_date: str = "20240131") -> dict[str, list]:
     folder = RunFolder(spark, f"{root}/{run_date}")
     return {stage: rows_of(folder.read(tables[0])) for stage, tables in STAGES.items()}
@@ -135,6 +139,49 @@ def test_failed_precision_leaves_a_notice_and_stops(spark, tables, tmp_path, mon
     assert not (tmp_path / "20240131" / layout.INCREMENTAL_VALUE.name).exists()
 
 
+def test_a_failed_rerun_leaves_no_complete_summary_and_no_old_rules(spark, tables, tmp_path, monkeypatch):
+    daily.daily_run(spark, tables, str(tmp_path))
+    monkeypatch.setattr(precision, "alert_precision", fail)
+    with pytest.raises(RuntimeError):
+        daily.daily_run(spark, tables, str(tmp_path))
+    summary = RunFolder(spark, f"{tmp_path}/20240131").read(layout.RUN_SUMMARY)
+    assert rows_of(summary, "status alerts_escalated") == [("failed", None)]
+    assert not list(tmp_path.glob("20240131/rule_documents/*/*.json"))
+
+
+def test_notices_name_the_alerts_at_each_step_and_the_threads_that_were_not_sent(spark, tables, tmp_path):
+    class PickyOutbox(OutboxChannel):
+        def post(self, message):
+            if "Recommended alert: Financed" in message.text:
+                raise ConnectionError("rate limited")
+            return super().post(message)
+
+    notices = daily.run_notices(spark, tables, str(tmp_path), channel=PickyOutbox(f"{tmp_path}/posted"))
+    assert dict(rows_of(notices, "kind alerts")) == {
+        "evaluated": sorted([*NAMES, "Unsaved", "Imprecise"]),
+        "qualified": sorted([*NAMES, "Unsaved"]),
+        "not_fetched": ["Unsaved"],
+        "alert_failed": ["Broken"],
+        "alert_skipped": ["Undefined"],
+        "escalated": ["Financed", "Large"],
+        "sent": ["Large"],
+        "send_failed": ["Financed"],
+    }
+    assert "Run of 2024-01-31. Threads sent: 1 (Large)." in posted_in(tmp_path / "posted")
+    assert "Alerts evaluated: 6. Qualified: 5. Escalated: 2." in report_in(tmp_path)
+
+
+def test_a_dead_feed_and_a_failed_run_reach_the_channel(spark, empty_dir, tmp_path, monkeypatch):
+    assert rows_of(daily.run_notices(spark, empty_dir, f"{tmp_path}/a"), "kind alerts") == [("no_payments", [])]
+    assert "No payments are in scope" in posted_in(tmp_path / "a/20240131/outbox")
+
+    monkeypatch.setattr(precision, "alert_precision", fail)
+    assert rows_of(daily.run_notices(spark, empty_dir, f"{tmp_path}/b"), "kind") == [("precision_failed",)]
+    with pytest.raises(RuntimeError):
+        daily.chat_delivery(spark, empty_dir, f"{tmp_path}/c")
+    assert all("Precision could not" in posted_in(tmp_path / run / "20240131/outbox") for run in "bc")
+
+
 def test_failed_conversion_is_reported_and_retried_on_resume(spark, tables, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(conversion, "rule_candidates", fail)

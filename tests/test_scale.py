@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from alertworth.operators.joins import lookup
+from alertworth.operators.joins import KeyFilter, lookup
 from alertworth.operators.ordered import OrderedRows, exact_medians
 from alertworth.plans import monitoring, precision, replay, rules
-from alertworth.sources.tables import small_table
+from alertworth.sources.tables import Tables, small_table
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 
@@ -63,7 +63,10 @@ def test_medians_are_exact(spark, as_on_a_cluster):
     ]
 )
 def test_each_table_is_scanned_once_without_python_or_nested_loops(spark, small_dir, job):
-    plan = executed_plan(job(spark, small_dir))
+    conditions = spark.read.parquet(f"{small_dir}/alert_conditions.parquet")
+    on_new_payees = conditions.where("table_alias = 'dm' AND sql_op = 'LAST_DAYS'")
+    bounded_by_payment_dates = conditions.join(on_new_payees, "alert_name", "left_anti")
+    plan = executed_plan(job(spark, Tables(spark, small_dir, alert_conditions=bounded_by_payment_dates)))
     scanned = re.findall(r"Location: .*?/(\w+)\.parquet", plan)
     assert len(scanned) == len(set(scanned)) > 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
@@ -72,10 +75,27 @@ def test_each_table_is_scanned_once_without_python_or_nested_loops(spark, small_
 def test_a_replay_pushes_its_timeframes_into_the_payment_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     plan = executed_plan(replay.alert_hits(spark, small_dir))
-    (scan,) = [line for line in plan.splitlines() if "/payments.parquet" in line]
-    assert "GreaterThanOrEqual(created_at,2023-11-02" in scan.partition("PushedFilters")[2]
-    assert "tags" not in scan.partition("ReadSchema")[2]
-    assert plan.count("from_json") == 1
+    scans = [line.partition("PushedFilters")[2].split("ReadSchema") for line in plan.splitlines() if "FileScan" in line]
+    ((wide_filter, wide_columns),) = [scan for scan in scans if "model_result" in scan[1]]
+    assert "GreaterThanOrEqual(created_at,2023-11-02" in wide_filter and "tags" not in wide_columns
+    assert set(re.findall(r"\((\w+)[,)]", wide_filter)) <= {"created_at", "scheduled_at"}
+    payee_scans = [line for line in plan.splitlines() if "/delivery_methods.parquet" in line]
+    assert sum("GreaterThanOrEqual(created_at,2023-11-02" in scan for scan in payee_scans) == 1
+    assert plan.count("from_json") == 1 and plan.count("/payments.parquet") == 2
+
+
+def test_a_replay_narrows_the_log_and_the_labels_before_it_aggregates_them(spark, small_dir, as_on_a_cluster):
+    plan = executed_plan(replay.alert_metrics(spark, small_dir))
+    for table in ("decisions", "payment_labels"):
+        since_last_shuffle = plan.partition(f"/{table}.parquet")[0].rpartition("Exchange")[2]
+        assert "LeftSemi" in since_last_shuffle.rpartition("Aggregate")[2]
+
+
+def test_a_key_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(100_000).select("id", F.col("id").cast("string").alias("key"))
+    narrowed = KeyFilter(rows.where("id < 5000"), "key", 5000).narrow(rows, "key")
+    wanted, others = narrowed.agg(F.count_if(F.col("id") < 5000), F.count_if(F.col("id") >= 5000)).first()
+    assert wanted == 5000 and others < 1500
 
 
 def test_the_audit_sample_is_cut_before_it_is_shuffled(spark, small_dir):

@@ -61,4 +61,5 @@ class TestOnEmptyTables:
         if name in STATED_JOBS:
             assert_same_rows(result, sql_over(empty_dir).table(name))
         else:
-            assert result.num_rows == {"daily_run_resume": 5, "report_sections": 1, "chat_delivery": 1}.get(name, 0)
+            says_so = name in ("report_sections", "chat_delivery", "run_notices")
+            assert result.num_rows == (5 if name == "daily_run_resume" else says_so)

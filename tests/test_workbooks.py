@@ -164,3 +164,12 @@ def test_a_sheet_exported_as_workbooks_gives_the_same_queue_and_precision(spark,
     from_exports = precision.workbook_precision_quarter(spark, exported)
     assert_same_rows(from_exports, precision.precision_report(spark, awkward_dir, settings=quarter))
     assert_same_rows(from_exports.where("time_window <> '3m'"), sql_over(awkward_dir).table("precision_report"))
+
+
+def test_every_header_difference_is_stored_and_counted(spark, empty_dir, tmp_path, caplog):
+    (tmp_path / "exports").mkdir()
+    for number in range(15):
+        (tmp_path / "exports" / f"{number}.xlsx").write_bytes(workbook({1: HEADERS | dict.fromkeys(range(10), "Moved")}))
+    intake.workbook_ingest(spark, empty_dir, str(tmp_path), workbook_dir=str(tmp_path / "exports"))
+    assert sum(len(path.read_text().splitlines()) for path in tmp_path.glob("header_drift/*.json")) == 150
+    assert "150 in all" in caplog.text
