@@ -39,7 +39,7 @@ class _Winnower:
         extensions: dict[int, list[tuple[int, int, int]]] = {}
         for start in range(len(filled)):
             least = None
-            for end in range(start + 1, min(len(filled), start + self.min_lines) + 1):
+            for end in range(start + 1, min(len(filled), start + max(self.min_lines, 2)) + 1):
                 if end - start < self.min_lines and bytes_before[end] - bytes_before[start] < self.min_bytes:
                     continue
                 if least is None:
