@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertworth.llm.arrays import bounds_of, byte_strings, flat_bytes, pack, rows_by_key, unpack
-from alertworth.llm.runtime import corpus_bytes, prepare_for_texts, shard_count, staged, text_bytes
+from alertworth.llm.runtime import corpus_bytes, prepare_for_texts, private_name, shard_count, staged, text_bytes
 from alertworth.sources.tables import small_table
 
 # The usual pre-tokens of byte-level BPE: contractions, letters, digits, other marks and white space.
@@ -34,6 +34,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _ID = np.dtype("<u4")
 _TEXT_BYTES_PER_SHARD = 64 << 20
 _DOCUMENTS_PER_BATCH = 256
+_RARE = 255
 _BLOCKS = "block string, doc_ids array<long>, layout binary, words array<struct<shard: int, parcel: binary>>"
 
 
@@ -45,7 +46,7 @@ class Vocabulary:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        if sum(len(token) + _ID.itemsize for token in self.ranks) > MAX_VOCABULARY_BYTES:
+        if sum(map(len, self.ranks)) + _ID.itemsize * max(self.ranks.values(), default=0) > MAX_VOCABULARY_BYTES:
             raise ValueError(f"the vocabulary is larger than {MAX_VOCABULARY_BYTES} bytes")
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each byte")
@@ -87,22 +88,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column `ids` by `decoded`, the bytes that the ids stand for.
 
-    Null or no ids give no bytes, and a null or unknown id gives U+FFFD. The join with the token-byte
-    table is a broadcast, so a row's tokens stay together and in order and nothing is shuffled. The
-    row's other columns ride on its last token.
+    Null or no ids give no bytes, and a null or unknown id gives U+FFFD. The ids are joined with the
+    token-byte table where they stand: the table is laid out by id and sent to every task, so that
+    nothing is shuffled and no token needs a row of its own.
     """
-    spark = prepare_for_texts(encoded.sparkSession)
-    rows = encoded.withColumn("decoded", F.lit(b"")).select(F.struct("*").dropFields("ids").alias("row"), "ids")
-    tokens = rows.withColumn("last", F.size("ids") - 1).select(
-        "row", "last", F.posexplode_outer("ids").alias("position", "id")
-    )
-    position = F.col("position")
-    spelled = tokens.join(F.broadcast(vocabulary.token_bytes(spark)), "id", "left").select(
-        F.when(position.isNull() | (position == F.col("last")), F.array("row")).alias("row"),
-        F.coalesce("bytes", F.when(position.isNull(), b"").otherwise("�".encode())).alias("bytes"),
-    )
-    whole = spelled.mapInArrow(_concatenate, spelled.select("row", F.lit(b"").alias("bytes")).schema)
-    return whole.select(F.col("row")[0].withField("decoded", F.col("bytes")).alias("row")).select("row.*")
+    spark, table = encoded.sparkSession, private_name()
+    slots = spark.range(max(vocabulary.ranks.values()) + 1, numPartitions=1)
+    tokens = slots.join(F.broadcast(vocabulary.token_bytes(spark)), "id", "left")
+    by_id = F.sort_array(F.collect_list(F.struct("id", F.col("bytes").cast("string").alias("bytes"))))["bytes"]
+    spelled = F.transform(F.coalesce("ids", F.array()), lambda token_id: F.get(table, token_id))
+    decoded = F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    return encoded.withColumn(table, tokens.agg(by_id).scalar()).withColumn("decoded", decoded).drop("ids", table)
 
 
 def _split(
@@ -110,7 +106,8 @@ def _split(
 ) -> Iterator[pa.RecordBatch]:
     doc_ids, counts, words, size = [], [], [], 0
     for batch in batches:
-        found = [pattern.findall(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
+        texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
+        found = [pattern.findall(text, concurrent=False) for text in texts]
         doc_ids += batch["doc_id"].to_pylist()
         counts += map(len, found)
         words.append(pa.array(found, pa.list_(pa.string())).flatten())
@@ -123,7 +120,7 @@ def _split(
 
 
 def _block(doc_ids: list[int | None], counts: list[int], words: list[pa.Array], shards: int) -> pa.RecordBatch:
-    """One row for a block. Words are numbered from the commonest, which makes the positions compress well."""
+    """One row for a block. Words are numbered from the commonest, so that most positions fit in a byte."""
     coded = pa.concat_arrays(words).dictionary_encode()
     codes = coded.indices.to_numpy()
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
@@ -133,10 +130,11 @@ def _block(doc_ids: list[int | None], counts: list[int], words: list[pa.Array],
     for shard, members in rows_by_key(homes):
         text, bounds = flat_bytes(distinct.take(members))
         parcels.append((shard, pack(np.diff(bounds).astype(np.int32), text)))
+    common, rare = np.minimum(positions, _RARE).astype(np.uint8), positions[positions >= _RARE]
     return pa.record_batch({
         "block": [uuid.uuid4().hex],
         "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-        "layout": [pack(np.array(counts, np.int32), homes, positions)],
+        "layout": [pack(np.array(counts, np.int32), homes, common, rare)],
         "words": pa.array([parcels], pa.list_(pa.struct({"shard": pa.int32(), "parcel": pa.binary()}))),
     })
 
@@ -161,7 +159,9 @@ def _encode_words(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) ->
 
 def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Put each word's ids at its positions, and cut the result into documents."""
-    counts, homes, positions = unpack(block["layout"][0].as_py(), np.int32, np.int32, np.int32)
+    counts, homes, common, rare = unpack(block["layout"][0].as_py(), np.int32, np.int32, np.uint8, np.int32)
+    positions = common.astype(np.int32)
+    positions[common == _RARE] = rare
     parts = [unpack(parcel, np.int32, _ID) for parcel in answers.sort_by("shard")["parcel"].to_pylist()]
     by_shard = pa.chunked_array([byte_strings(ids, sizes) for sizes, ids in parts], pa.large_binary())
     by_word = by_shard.combine_chunks().take(np.argsort(np.argsort(homes, kind="stable")))
@@ -173,16 +173,3 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         "packed_ids": byte_strings(data, np.diff(bounds)).cast(pa.binary()),
     })
     return pa.Table.from_batches(documents.to_batches(_DOCUMENTS_PER_BATCH))
-
-
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of consecutive tokens up to each one that carries a row."""
-    unfinished = []
-    for batch in batches:
-        data, bounds = flat_bytes(batch["bytes"])
-        lasts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        *texts, rest = (part.tobytes() for part in np.split(data, bounds[lasts + 1]))
-        if texts:
-            texts[0], unfinished = b"".join([*unfinished, texts[0]]), []
-            yield pa.record_batch({"row": batch["row"].take(lasts), "bytes": pa.array(texts, pa.binary())})
-        unfinished.append(rest)

@@ -1,3 +1,4 @@
+import re
 import struct
 from hashlib import sha256
 from random import Random
@@ -49,12 +50,11 @@ def test_the_lowest_rank_merges_first_and_never_across_words(spark):
     assert rows_of(encoded, "doc_id ids") == [(1, [97, 256, 259]), (2, [])]
 
 
-def test_decoding_joins_without_a_shuffle_and_marks_unknown_ids(spark):
+def test_decoding_shares_the_token_table_and_marks_unknown_ids(spark):
     rows = [(1, [104, 999, None, 105], "old"), (2, None, "old"), (None, [], None)]
     decoded = decode(small_table(spark, rows, "row int, ids array<int>, decoded string"), Vocabulary(SINGLE_BYTES))
     assert rows_of(decoded) == [(None, b""), (1, "h��i".encode()), (2, b"")]
-    plan = executed_plan(decoded)
-    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
+    assert re.search(r"transform\(.*[sS]ubquery", executed_plan(decoded)), "the table must not be copied into each row"
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
