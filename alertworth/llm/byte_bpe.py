@@ -3,7 +3,7 @@
 Documents are taken in blocks. A block is split into pre-tokens, its words, and stored as its distinct
 words and the word at each position. The distinct words are shuffled by hash, so that all blocks' copies
 of a word meet in one task and even the commonest word comes only once per block. Their ids are joined
-back to the blocks and laid out by position.
+back to the blocks, which never move, and laid out by position.
 """
 
 from __future__ import annotations
@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertworth.llm.arrays import bounds_of, byte_strings, flat_bytes, pack, rows_by_key, unpack
-from alertworth.llm.runtime import corpus_bytes, prepare_for_texts, private_name, shard_count, staged, text_bytes
+from alertworth.llm.runtime import (
+    corpus_bytes,
+    prepare_for_texts,
+    private_name,
+    shard_count,
+    staged_in_buckets,
+    text_bytes,
+)
 from alertworth.sources.tables import small_table
 
 # The usual pre-tokens of byte-level BPE: contractions, letters, digits, other marks and white space.
@@ -75,7 +82,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
     shards = shard_count(spark, corpus_bytes(texts), _TEXT_BYTES_PER_SHARD)
     ranks, pattern = spark.sparkContext.broadcast(vocabulary.ranks), regex.compile(vocabulary.pattern)
 
-    blocks = staged(texts.mapInArrow(lambda batches: _split(batches, pattern, shards, block_bytes), _BLOCKS))
+    split = texts.mapInArrow(lambda batches: _split(batches, pattern, shards, block_bytes), _BLOCKS)
+    blocks = staged_in_buckets(split, "block", shards)
     encoded = (
         blocks.select("block", F.inline("words"))
         .repartitionById(shards, "shard")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from alertworth.session import prepare
-from alertworth.sources.scratch import written
+from alertworth.sources.scratch import temporary_folder, written
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,6 +36,19 @@ def staged(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, usual)
 
 
+def staged_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store a few large rows in the shared folder so that grouping them by `key` takes no shuffle.
+
+    Only a catalog table can have buckets. Its entry is dropped again at once, which leaves the files.
+    """
+    spark, name = rows.sparkSession, f"staged{private_name()}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=temporary_folder(spark, "buckets"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text, and none for null."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -48,6 +48,7 @@ def test_the_lowest_rank_merges_first_and_never_across_words(spark):
     ranks = SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"c ": 258, b" ab": 259}
     encoded = encode(documents(spark, [(1, "abc ab"), (2, None)]), Vocabulary(ranks))
     assert rows_of(encoded, "doc_id ids") == [(1, [97, 256, 259]), (2, [])]
+    assert executed_plan(encoded).count("Exchange hashpartitioning(block") == 1, "only the ids travel to the blocks"
 
 
 def test_decoding_shares_the_token_table_and_marks_unknown_ids(spark):
