@@ -3,7 +3,7 @@
 Stripping the markup leaves a line per block of text, and blank lines where containers begin and end or
 page furniture stood. Summed over a sliding window, the lines' lengths surge where the article begins
 and dive to nothing where it ends, and the lines between are kept. Markup only shapes the lines: links,
-and text outside an element that claims to be the article, count for less.
+and text outside an element that looks like the article, count for less.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 _OUTSIDE_WEIGHT = 0.05
+# The share of a page's text from which an element is taken for the article on its title, or its name, alone.
+_TITLED_SHARE, _UNTITLED_SHARE = 0.4, 0.25
 
 
 class _Line(NamedTuple):
@@ -64,6 +66,11 @@ class _Element:
     has_main: bool = False
     chars: int = 0
     blocks: int = 0
+    paragraphs: int = 0
+
+    @property
+    def holds_prose(self) -> bool:
+        return self.paragraphs > 1
 
 
 # A page in reading order: texts, and each element once where it opens (true) and once where it closes.
@@ -136,6 +143,7 @@ def _parse(page: str) -> _Events:
             for parent in stack[-1:]:
                 parent.chars += element.chars
                 parent.blocks += max(element.blocks, element.tag in _BLOCKS and element.chars > 0)
+                parent.paragraphs += element.tag == "p"
                 parent.has_title |= element.has_title
                 parent.has_main |= element.has_main
             if element.tag == tag:
@@ -209,24 +217,29 @@ def _without_furniture(events: _Events) -> _Events:
     return kept
 
 
-def _claimed_article(events: _Events) -> _Element | None:
-    """The innermost claimant with a title and text beside it, or else the largest if it has a fair share of the text."""
+def _likely_article(events: _Events) -> _Element | None:
+    """The element that the markup suggests is the article, by its tag, its name or the title in it."""
     chars, opened_at, sizes = 0, {}, {}
     for event in events:
         if isinstance(event, str):
             chars += len(event.strip())
-        elif event[0].claims_article:
+        elif event[0].claims_article or event[0].tag in ("div", "td"):
             element = event[0]
             sizes[element] = min(element.chars, chars - opened_at.setdefault(element, chars))
     titled = [element for element in sizes if element.has_title and element.blocks > 1 and sizes[element]]
-    claimants = titled or [element for element in sizes if 4 * sizes[element] > chars]
-    return max(claimants, key=lambda element: (element.tag == "article", sizes[element]), default=None)
+    suggested = (
+        [element for element in titled if element.tag == "article"]
+        or [element for element in titled[-1:] if element.holds_prose and sizes[element] > _TITLED_SHARE * chars]
+        or [element for element in titled if element.claims_article]
+        or [element for element in sizes if element.claims_article and sizes[element] > _UNTITLED_SHARE * chars]
+    )
+    return max(suggested, key=sizes.get, default=None)
 
 
 def _lines(events: _Events, gap: int) -> Iterator[_Line]:
     """The page as lines. Outside the article, furniture and the edges of larger containers leave `gap` blank ones."""
     events = _without_furniture(events)
-    article = _claimed_article(events)
+    article = _likely_article(events)
     parts, link_chars, open_tags, inside, blanks = [], 0, Counter(), False, 0
     for event in events:
         if isinstance(event, str):
@@ -237,8 +250,9 @@ def _lines(events: _Events, gap: int) -> Iterator[_Line]:
         if element.tag in _BLOCKS or not element.tag or element is article:
             if text := " ".join("".join(parts).split()):
                 plain = len(text) - link_chars if 2 * link_chars < len(text) else 0
+                weight = len(text) if inside else plain * (_OUTSIDE_WEIGHT if article else 1)
                 yield from [_Line()] * blanks
-                yield _Line(text, len(text) if inside else plain * (_OUTSIDE_WEIGHT if article else 1), open_tags["h1"] > 0)
+                yield _Line(text, weight, open_tags["h1"] > 0)
                 blanks = 0
             parts, link_chars = [], 0
             is_large = element.tag in _CONTAINERS and element.blocks > 1

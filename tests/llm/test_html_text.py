@@ -34,8 +34,9 @@ STORY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p><p>End.</p>"
         f"<title>No</title><script>x='</p><p>{OTHER}'</script><!-- <p>{OTHER} --><div title='a>b'>{STORY}<a href='",
         f"<nav>{MENU}<article>{STORY}",
         f"<div><h1>Title</h1></div><div>{STORY.removeprefix('<h1>Title</h1>')}</div><p hidden>{OTHER}",
+        f"<div><div>{STORY}</div><div><p>{OTHER}</p><p>Well said.</p></div></div>",
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_the_article_is_found_with_or_without_hints(page):
     assert main_text(page) == f"Title {ONE} Yes. {TWO} End."
@@ -59,7 +60,7 @@ def test_long_runs_of_junk_are_read_in_linear_time(junk):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <article> </article> <nav> <h1> <a> <li> </div> <br/> <main> x & < >".split())))
+@given(st.lists(st.sampled_from("<p> </p> <article> <div> </div> <nav> <h1> <a> <li> <br/> <main> x & < >".split())))
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
