@@ -61,7 +61,8 @@ def top_k_products(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, skip_own_id)
 
-    cells = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(candidates, "shard", shards, "block", blocks))
+    asking = dealt(queries, "block", blocks, "shard", shards)
+    cells = asking.cogroup(dealt(candidates, "shard", shards, "block", blocks))
     matches = cells.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -28,7 +28,11 @@ _FOREVER = 2**63 - 1
 # Of changes made to a pattern at one instant, the later in this list holds.
 _ACTIONS = ("remove", "allow", "block")
 # The host and the path of a URL whose scheme, user and port may be left out.
-_URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*\]|[^\s/?#:]++)(?::\d*+)?(/[^?#]*|(?=[?#]|\s*$))"
+_URL = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]]*\]|[^\s/?#:]++)(?::\d*+)?"
+    r"(/[^?#]*|(?=[?#]|\s*$))"
+)
 _IP_ADDRESS = r"^(\[.*\]|[\d.]+)$"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alertworth.llm import queries
 from alertworth.llm.quality import QualityRules, judge_quality
 from tests.llm.corpus import documents, prose
-from tests.support import dicts, input_rows, rows_of
+from tests.support import dicts, input_rows
 
 
 def numbered(first: int, count: int) -> str:
