@@ -77,6 +77,7 @@ def with_streaks(history: DataFrame) -> DataFrame:
     days = F.datediff("run_date", F.lit(_A_MONDAY.isoformat()).cast("date"))
     run_no = F.floor(days / 7) * RUN_DAYS_A_WEEK + days % 7
     alike = ["alert_name", "timeframe", "escalated"]
-    unbroken = history.withColumn("stretch", run_no - F.row_number().over(Window.partitionBy(*alike).orderBy("run_date")))
+    place = F.row_number().over(Window.partitionBy(*alike).orderBy("run_date"))
+    unbroken = history.withColumn("stretch", run_no - place)
     length = F.row_number().over(Window.partitionBy(*alike, "stretch").orderBy("run_date"))
     return unbroken.withColumn("streak", F.when(F.col("escalated"), length).otherwise(0)).drop("stretch")

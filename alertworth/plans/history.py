@@ -70,8 +70,8 @@ def escalation_history(
     files.replace_partitions(declared, folder.path_of(stored.name), "run_date", run_dates)
 
     history = folder.read(stored)
-    escalations = F.count_distinct(F.when(F.col("escalated"), F.col("run_date")))
-    line = F.format_string("- %s escalated on %d of %d run dates", "alert_name", escalations, F.count_distinct("run_date"))
+    escalations, runs = F.count_distinct(F.when(F.col("escalated"), F.col("run_date"))), F.count_distinct("run_date")
+    line = F.format_string("- %s escalated on %d of %d run dates", "alert_name", escalations, runs)
     lines = stages.bodies(history.groupBy("alert_name").agg(line.alias("body")).orderBy("alert_name"))
     stages.write_markdown(folder, layout.HISTORY_REPORT, ["\n".join(lines)], settings)
     return gate_history.with_streaks(history.select("run_date", *history.drop("run_date", "error").columns))

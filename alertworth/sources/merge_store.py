@@ -43,7 +43,7 @@ class MergedTable:
 
 
 def among(rows: DataFrame, key: str) -> Column:
-    """A filter that reaches the scan and passes at least the rows' keys: their list if it is short, else their range."""
+    """A filter that reaches the scan and passes at least the rows' keys: a short list, or else their range."""
     keys = rows.select(key).dropna()
     listed = [value for (value,) in keys.distinct().take(_LISTED_KEYS + 1)]
     if len(listed) <= _LISTED_KEYS:

@@ -101,8 +101,9 @@ def test_each_past_run_sees_only_what_had_arrived(spark, make_tables, tmp_path):
 
 def test_leaving_out_a_condition_also_drops_the_group_it_empties(spark, make_tables):
     not_card = ("not", ("or", ("p.delivery_type", "=", "card")))
+    small = [(f"3{number}", 5, "ach", False) for number in range(19)]
     tables = make_tables(
-        **let_through(("1", 700, "ach", True), ("2", 700, "card", False), *[(f"3{n}", 5, "ach", False) for n in range(19)]),
+        **let_through(("1", 700, "ach", True), ("2", 700, "card", False), *small),
         alert_conditions=alert_nodes(
             {
                 "Both": ("and", ("p.created_at", "LAST_DAYS", 1), ("p.amount", ">", 100), not_card),
@@ -110,7 +111,7 @@ def test_leaving_out_a_condition_also_drops_the_group_it_empties(spark, make_tab
                 "Broken": ("and", ("p.gone", "=", 1)),
             }
         ),
-        feature_catalog=records("table_alias column_name fact value_type status", ("p", "amount", "a", "number", "mapped")),
+        feature_catalog=records("table_alias column_name fact status", ("p", "amount", "a", "mapped")),
     )
     recent = tuning.condition_ablation(spark, tables).where("timeframe = 'last_2w'").drop("timeframe")
     assert rows_of(recent) == [
@@ -121,8 +122,10 @@ def test_leaving_out_a_condition_also_drops_the_group_it_empties(spark, make_tab
 
 
 def test_drift_is_measured_over_mature_deciles_and_common_values(spark, make_tables):
-    mature = [(amount, {1: "rare", 2: "usual", 3: "usual"}.get(amount, "ach"), "2024-01-01") for amount in range(1, 201)]
-    recent = [(20, "rare", "2024-01-17"), (20.01, "new", "2024-01-20"), (999, "ach", "2024-01-20"), (None, "ach", "2024-02-02")]
+    types = {1: "rare", 2: "usual", 3: "usual"}
+    mature = [(amount, types.get(amount, "ach"), "2024-01-01") for amount in range(1, 201)]
+    recent = [(20, "rare", "2024-01-17"), (20.01, "new", "2024-01-20")]
+    recent += [(999, "ach", "2024-01-20"), (None, "ach", "2024-02-02")]
     payments = [(str(number), *row) for number, row in enumerate([*mature, *recent, (1, "between", "2024-01-16")])]
     tables = make_tables(
         payments=records("payment_id amount delivery_type created_at", *payments),

@@ -29,7 +29,8 @@ def test_a_spike_is_five_times_three_or_more_days_of_the_last_thirty(spark, make
 def test_a_domain_is_new_for_less_than_seven_days(spark, make_tables):
     tables = make_tables(
         delivery_methods=records(
-            "delivery_method_id contact_email created_at", (1, "a@New.test ", "2024-01-03"), (2, "b@new.test", "2024-01-01")
+            "delivery_method_id contact_email created_at",
+            (1, "a@New.test ", "2024-01-03"), (2, "b@new.test", "2024-01-01")
         ),
         payments=records(
             "payment_id delivery_method_id created_at",
@@ -89,7 +90,8 @@ def test_a_decision_after_exactly_one_hour_is_in_time(spark, make_tables):
     tables = make_tables(
         payments=records("payment_id created_at", *[(name, "2024-01-01") for name in "123"]),
         decisions=records(
-            "entity_id created_at synced_at", ("1", "2024-01-01 01:00", "2024-01-20"), ("2", "2024-01-01 01:00:01", "2024-01-02")
+            "entity_id created_at synced_at",
+            ("1", "2024-01-01 01:00", "2024-01-20"), ("2", "2024-01-01 01:00:01", "2024-01-02")
         ),
     )
     undecided = replays.stream_undecided_payments(spark, tables)
@@ -100,7 +102,8 @@ def test_arriving_payments_meet_alerts_as_of_their_own_day_and_rules_by_priority
     over_five = {"all": [leaf("amount", "greaterThan", 5)]}
     tables = make_tables(
         payments=records(
-            "payment_id amount delivery_method_id created_at", ("1", 6, 1, "2023-06-03 23:00"), ("2", 5, 1, "2023-06-04")
+            "payment_id amount delivery_method_id created_at",
+            ("1", 6, 1, "2023-06-03 23:00"), ("2", 5, 1, "2023-06-04")
         ),
         delivery_methods=records("delivery_method_id created_at", (1, "2023-06-01")),
         alert_conditions=alert_nodes({"New payee": ("and", ("dm.created_at", "LAST_DAYS", 2))}),
@@ -108,4 +111,5 @@ def test_arriving_payments_meet_alerts_as_of_their_own_day_and_rules_by_priority
         decision_rules=[rule(1, over_five, priority=None), rule(2, over_five, decision="declined"), rule(3, over_five)],
     )
     assert rows_of(replays.stream_alert_feed(spark, tables), "payment_id alert_codes") == [("1", "New payee")]
-    assert rows_of(replays.stream_rule_decisions(spark, tables)) == [("1", [1, 2, 3], 2, "declined"), ("2", [], None, None)]
+    decided = replays.stream_rule_decisions(spark, tables)
+    assert rows_of(decided) == [("1", [1, 2, 3], 2, "declined"), ("2", [], None, None)]

@@ -64,7 +64,9 @@ def test_segments_name_a_missing_type_unknown(spark, tables):
 
 def test_a_threshold_includes_its_own_amount(spark, tables):
     assert rows_of(tuning.amount_threshold_curve(spark, tables)) == [
-        ("ach", 100, 2, 1, 300.0, 50.0, True), ("ach", 300, 1, 1, 300.0, 100.0, True), ("card", 200, 1, 0, 0.0, 0.0, False),
+        ("ach", 100, 2, 1, 300.0, 50.0, True),
+        ("ach", 300, 1, 1, 300.0, 100.0, True),
+        ("card", 200, 1, 0, 0.0, 0.0, False),
     ]
 
 

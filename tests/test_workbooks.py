@@ -168,8 +168,9 @@ def test_a_sheet_exported_as_workbooks_gives_the_same_queue_and_precision(spark,
 
 def test_every_header_difference_is_stored_and_counted(spark, empty_dir, tmp_path, caplog):
     (tmp_path / "exports").mkdir()
+    drifted = workbook({1: HEADERS | dict.fromkeys(range(10), "Moved")})
     for number in range(15):
-        (tmp_path / "exports" / f"{number}.xlsx").write_bytes(workbook({1: HEADERS | dict.fromkeys(range(10), "Moved")}))
+        (tmp_path / "exports" / f"{number}.xlsx").write_bytes(drifted)
     intake.workbook_ingest(spark, empty_dir, str(tmp_path), workbook_dir=str(tmp_path / "exports"))
     assert sum(len(path.read_text().splitlines()) for path in tmp_path.glob("header_drift/*.json")) == 150
     assert "150 in all" in caplog.text
