@@ -9,12 +9,13 @@ from alertworth.operators.joins import lookup
 from alertworth.sources.scratch import LoopState
 
 
-def least_connected(links: DataFrame, node: str) -> DataFrame:
+def least_connected(links: DataFrame, node: str, partitions: int | None = None) -> DataFrame:
     """Rewire links from a `node` to a `lesser` one until each points straight at the least it is connected to.
 
     This is the alternation of large-star and small-star steps from Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014); a chain takes logarithmically many passes. A step
-    only ever lowers an endpoint or merges links, so unchanged totals mean an unchanged graph.
+    only ever lowers an endpoint or merges links, so unchanged totals mean an unchanged graph. Links
+    never multiply either, so a caller that knows their number can keep them to so many `partitions`.
     """
     state, totals = LoopState(), None
     endpoints = F.col(node).cast("decimal(20,0)") + F.col("lesser")
@@ -23,6 +24,7 @@ def least_connected(links: DataFrame, node: str) -> DataFrame:
         return of.groupBy(F.col(node).alias(key)).agg(F.min("lesser").alias("least"))
 
     while True:
+        links = links.coalesce(partitions) if partitions else links
         lifted = lookup(links, least_neighbours(links, "lesser"), "lesser").select(
             node, F.coalesce("least", "lesser").alias("lesser")
         )
