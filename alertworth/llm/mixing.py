@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertworth.llm.runtime import private_name, staged
+from alertworth.llm.runtime import partitions_filled, private_name, staged
 from alertworth.operators.joins import lookup
 from alertworth.operators.ordered import OrderedRows, number_rows
 from alertworth.session import prepare
@@ -62,6 +62,7 @@ def mix_sources(
     described = docs.select(_source_key().alias("key"), identity.alias("identity"), size.alias("size"))
     units = staged(described.groupBy("key", "identity", "size").agg(F.sum("size").alias("words")))
     histogram = staged(units.groupBy("key", "size").agg(F.sum("words").alias("words")))
+    histogram = histogram.coalesce(partitions_filled(histogram))
 
     tilts = _solve_tilts(histogram, _targets(histogram, weights, budget, max_copies), max_copies)
     rated = lookup(units, tilts, "key", "inner").withColumn("rate", _rate(max_copies))

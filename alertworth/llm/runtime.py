@@ -17,6 +17,7 @@ from alertworth.sources.scratch import temporary_folder, written
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHORT_ROWS_PER_TASK = 250_000
 
 
 def prepare_for_texts(spark: SparkSession) -> SparkSession:
@@ -63,6 +64,11 @@ def shard_count(spark: SparkSession, total: float, per_shard: float) -> int:
     return max(math.ceil(total / per_shard), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partitions_filled(stored: DataFrame) -> int:
+    """How many partitions a stored table of short rows fills. A loop over one that fits in one never shuffles."""
+    return max(1, math.ceil(stored.count() / _SHORT_ROWS_PER_TASK))
+
+
 def private_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

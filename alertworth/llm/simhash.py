@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from alertworth.llm.runtime import private_name, staged, text_bytes, with_fields
+from alertworth.llm.runtime import partitions_filled, private_name, staged, text_bytes, with_fields
 from alertworth.operators.components import least_connected
 from alertworth.operators.joins import lookup, stack
 
@@ -106,7 +106,7 @@ def group_fingerprints(printed: DataFrame, max_distance: int = 4, segments: int
     plans = [_segments(number, max_distance) for number in ([segments] if segments else range(2, max_distance + 3))]
     plan = min(plans, key=lambda plan: sum(segment.cost(count) for segment in plan))
     forest = staged(_neighbours(nodes, plan, max_distance).mapInArrow(_spanning_forest, "node long, lesser long"))
-    labels = nodes.join(least_connected(forest, "node"), "node", "left")
+    labels = nodes.join(least_connected(forest, "node", partitions_filled(forest)), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lesser", "node"))
     return lookup(printed, labels, "fingerprint").select("doc_id", "fingerprint", component.alias("component_id"))
 
