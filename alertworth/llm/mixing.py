@@ -164,6 +164,8 @@ def _round(rated: DataFrame) -> DataFrame:
     gaps = rounded.groupBy("key").agg((F.max("target") - F.sum(words * F.col("copies"))).alias("gap"))
     gap_left = F.abs(F.col("gap") - words * (other_way - F.col("copies")))
     helpful = lookup(rounded, gaps, "key", "inner").where(gap_left < F.abs("gap"))
-    best = helpful.groupBy("key").agg(F.min(F.struct(gap_left, "identity"))["identity"].alias("identity"))
+    # As in `lookup`, a disguised key gets a shuffle of its own, so the join need not keep a source in one task.
+    per_source = helpful.groupBy(F.greatest("key", "key"))
+    best = per_source.agg(F.min(F.struct(gap_left, "identity"))["identity"].alias("identity"))
     turned = rounded.join(best.select("identity", F.lit(True).alias("turned")), "identity", "left")
     return turned.withColumn("copies", F.when(F.col("turned"), other_way).otherwise(F.col("copies")))
