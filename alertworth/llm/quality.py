@@ -5,6 +5,7 @@ A word is a run of anything but ASCII white space. Each document is judged alone
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -57,7 +58,7 @@ class QualityRules:
     def broken_rule(self, line: str) -> str | None:
         """The first rule that a line fails, if any. A blank line fails none."""
         data = line.encode()
-        words = len(data.split())
+        words = len(spelled := data.split())
         if not words:
             return None
         separators = sum(map(line.count, _MENU_SEPARATORS))
@@ -69,6 +70,8 @@ class QualityRules:
             return "symbols"
         if line.count("!") > max(3, words / 2):
             return "exclamations"
+        if sum(map(operator.eq, spelled, spelled[1:])) > max(3, words / 2):
+            return "stutter"
         # Lines of middling length may be wrapped prose, which breaks anywhere.
         if not self.fragment_words < words < self.run_on_words and not _SENTENCE_MARK.search(line):
             return "unpunctuated"

@@ -20,6 +20,7 @@ def numbered(first: int, count: int) -> str:
         ("This site uses cookies.", "boilerplate"),
         ("win### big$$$ now***.", "symbols"),
         ("BUY!! IT!! NOW!!", "exclamations"),
+        ("buy buy buy buy now now now now.", "stutter"),
         ("Next page", "unpunctuated"),
         (numbered(0, 120), "unpunctuated"),
         ("a line of wrapped prose that breaks off in the", None),
@@ -27,7 +28,7 @@ def numbered(first: int, count: int) -> str:
         ("It costs $5 & tax!", None),
         ("  ", None),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_line_rules(line, rule):
     assert QualityRules().broken_rule(line) == rule
