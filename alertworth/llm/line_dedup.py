@@ -69,7 +69,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
 
     found, lines = private_name(), private_name()
     numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
-    marked = docs.join(staged(runs.groupBy("doc_id").agg(numbers.alias(found))), "doc_id", "left")
+    cuts = staged(runs.groupBy("doc_id").agg(numbers.alias(found)))
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them per partition spares sorting the texts.
+    marked = docs.join(cuts.hint("shuffle_hash"), "doc_id", "left")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found)
     rest = F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n")
     results = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alertworth.llm import queries
 from alertworth.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import documents
-from tests.support import input_rows, rows_of
+from tests.support import executed_plan, input_rows, rows_of
 
 
 def by_brute_force(rows: list[tuple], min_lines: int = 3, min_bytes: int = 200) -> list[tuple]:
@@ -53,3 +53,8 @@ def test_an_empty_table_gives_an_empty_one(spark):
 def test_the_lines_of_stored_documents(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(small_dir, "documents")]
     assert rows_of(queries.repeated_lines(spark, small_dir), "doc_id text removed_lines") == by_brute_force(rows)
+
+
+def test_cuts_reach_the_texts_without_a_broadcast_or_a_sort(spark):
+    plan = executed_plan(remove_repeated_lines(documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")])))
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "Sort" not in plan
