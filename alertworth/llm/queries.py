@@ -64,8 +64,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that came earlier, and which lines those were."""
-    cut = remove_repeated_lines(_spread(spark, data_dir, "documents", "doc_id"))
+    """Each document without the lines that came earlier, however short, and which lines those were."""
+    cut = remove_repeated_lines(_spread(spark, data_dir, "documents", "doc_id"), min_lines=1)
     return cut.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"), "removed_lines")
 
 

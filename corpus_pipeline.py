@@ -31,8 +31,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the runs of lines that came earlier, and the documents of which that leaves nothing."""
-    cut = remove_repeated_lines(_set_aside(over_all_cores(docs, "doc_id")))
+    """Remove every line that came earlier, however short, and the documents of which that leaves nothing."""
+    cut = remove_repeated_lines(_set_aside(over_all_cores(docs, "doc_id")), min_lines=1)
     return _restored(cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")), "text")
 
 

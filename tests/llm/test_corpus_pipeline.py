@@ -42,6 +42,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     )
 
 
+def test_a_shared_one_line_footer_stays_only_in_the_first_document(spark):
+    # The pages and their footer are made up for the test.
+    footer = "Thanks for reading."
+    texts = [*(f"Story {doc_id}\n{footer}" for doc_id in range(40)), footer]
+    docs = small_table(spark, [(n, text, None, "a", None, "mine", 7) for n, text in enumerate(texts)], DOCUMENTS)
+    assert rows_of(corpus_pipeline.drop_repeated_lines(spark, docs, ""), "doc_id text") == [
+        (0, texts[0]), *((doc_id, f"Story {doc_id}") for doc_id in range(1, 40)),
+    ]
+
+
 def test_a_folder_without_documents_gives_no_tokens(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

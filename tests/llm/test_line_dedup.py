@@ -52,7 +52,17 @@ def test_an_empty_table_gives_an_empty_one(spark):
 
 def test_the_lines_of_stored_documents(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(small_dir, "documents")]
-    assert rows_of(queries.repeated_lines(spark, small_dir), "doc_id text removed_lines") == by_brute_force(rows)
+    cut = queries.repeated_lines(spark, small_dir)
+    assert rows_of(cut, "doc_id text removed_lines") == by_brute_force(rows, min_lines=1)
+
+
+def test_short_lines_stay_only_where_they_first_occur(spark, tmp_path):
+    # The pages and their footer are made up for the test.
+    rows = [(doc_id, f"Story {doc_id}\nThanks for reading.") for doc_id in range(40)]
+    documents(spark, [*rows, (40, "Twice\n\nOnce\nTwice")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.repeated_lines(spark, str(tmp_path)), "doc_id text removed_lines") == [
+        (*rows[0], []), *((doc_id, f"Story {doc_id}", [1]) for doc_id in range(1, 40)), (40, "Twice\n\nOnce", [3]),
+    ]
 
 
 def test_cuts_reach_the_texts_without_a_broadcast_or_a_sort(spark):
