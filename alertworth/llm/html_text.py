@@ -13,7 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary table th tr ul".split()
 )
+_WHOLE_PAGE = frozenset(["", "html", "body"])
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 # Words by which a class, id or role says that an element is page furniture.
 _FURNITURE_NAMES = frozenset(
@@ -67,6 +68,7 @@ class _Element:
     chars: int = 0
     blocks: int = 0
     paragraphs: int = 0
+    lines: range = range(0)
 
     @property
     def holds_prose(self) -> bool:
@@ -80,14 +82,17 @@ _Events = list[str | tuple[_Element, bool]]
 @dataclass(frozen=True)
 class LineBlocks:
     """A block is `window` lines. A stretch surges if a block reaches `surge` characters, or the page's peak
-    where that is lower, and if it holds `min_share` of the text of the fullest stretch."""
+    where that is lower. Outside the article, or else the container that holds the title, it must also hold
+    `min_share` of the text of the fullest stretch."""
 
     window: int = 3
     surge: int = 80
     min_share: float = 0.3
 
     def main_text(self, page: str) -> str:
-        lines = list(_lines(_parse(page), self.window))
+        events = _without_furniture(_parse(page))
+        article = _likely_article(events)
+        lines = list(_lines(events, article, self.window))
         weights = [line.weight for line in lines]
         blocks = [sum(weights[first : first + self.window]) for first in range(len(lines))]
         runs = [list(run) for filled, run in groupby(range(len(lines)), lambda first: blocks[first] > 0) if filled]
@@ -98,11 +103,14 @@ class LineBlocks:
         peaks = [max(blocks[number] for number in stretch) for stretch in stretches]
         fullest = max(totals)
         surge = min(self.surge, peaks[totals.index(fullest)])
-        surging = [n for n, total in enumerate(totals) if peaks[n] >= surge and total >= self.min_share * fullest]
+        container = article or _title_container(events, lines, stretches[totals.index(fullest)])
+        inside = [stretch[0] in container.lines for stretch in stretches]
+        large = [total >= self.min_share * fullest for total in totals]
+        surging = [n for n, peak in enumerate(peaks) if peak >= surge and (inside[n] or large[n])]
         first, last = surging[0], surging[-1]
         titled = [n for n, stretch in enumerate(stretches[: last + 1]) if any(lines[at].is_title for at in stretch)]
-        if titled and titled[-1] == first - 1:
-            first -= 1
+        if titled and (titled[-1] == first - 1 or inside[titled[-1]]):
+            first = min(first, titled[-1])
         kept = (lines[number].text for stretch in stretches[first : last + 1] for number in stretch)
         return " ".join(filter(None, kept))
 
@@ -236,11 +244,36 @@ def _likely_article(events: _Events) -> _Element | None:
     return max(suggested, key=sizes.get, default=None)
 
 
-def _lines(events: _Events, gap: int) -> Iterator[_Line]:
-    """The page as lines. Outside the article, furniture and the edges of larger containers leave `gap` blank ones."""
-    events = _without_furniture(events)
-    article = _likely_article(events)
-    parts, link_chars, open_tags, inside, blanks = [], 0, Counter(), False, 0
+def _title_container(events: _Events, lines: list[_Line], fullest: list[int]) -> _Element:
+    """The smallest container around both the fullest stretch and a title, or else around that stretch alone.
+
+    A section that holds no more than the stretch is only a part of the text. The whole page is around
+    everything, so it holds a title only if no smaller container does.
+    """
+    closed = (event[0] for event in events if not isinstance(event, str) and not event[1])
+    containers = [element for element in closed if element.tag in _CONTAINERS or element.tag in _WHOLE_PAGE]
+    titles_before = [0, *accumulate(line.is_title for line in lines)]
+    filled_before = [0, *accumulate(line.weight > 0 for line in lines)]
+    heaviest = max(fullest, key=lambda number: lines[number].weight)
+    filled = sum(lines[number].weight > 0 for number in fullest)
+
+    def count(before: list[int], element: _Element) -> int:
+        return before[element.lines.stop] - before[element.lines.start]
+
+    def is_whole(element: _Element) -> bool:
+        return heaviest in element.lines and (element.tag != "section" or count(filled_before, element) > filled)
+
+    titled = [element for element in containers if count(titles_before, element)]
+    holders = [element for element in titled if element.tag not in _WHOLE_PAGE or element is titled[0]]
+    return next(filter(is_whole, holders + containers))
+
+
+def _lines(events: _Events, article: _Element | None, gap: int) -> Iterator[_Line]:
+    """The page as lines. Outside the article, furniture and the edges of larger containers leave `gap` blank ones.
+
+    Notes in each block element, and in the article, which `lines` it spans.
+    """
+    parts, link_chars, open_tags, inside, blanks, count = [], 0, Counter(), False, 0, 0
     for event in events:
         if isinstance(event, str):
             parts.append(_decode_references(event))
@@ -253,7 +286,8 @@ def _lines(events: _Events, gap: int) -> Iterator[_Line]:
                 weight = len(text) if inside else plain * (_OUTSIDE_WEIGHT if article else 1)
                 yield from [_Line()] * blanks
                 yield _Line(text, weight, open_tags["h1"] > 0)
-                blanks = 0
+                blanks, count = 0, count + blanks + 1
+            element.lines = range(count if opens else element.lines.start, count)
             parts, link_chars = [], 0
             is_large = element.tag in _CONTAINERS and element.blocks > 1
             if element is article or not inside and (element.is_furniture or is_large):

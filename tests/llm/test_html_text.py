@@ -47,6 +47,35 @@ def test_text_between_two_surges_is_kept():
     assert main_text("".join(f"<div>{section}</div>" for section in sections)) == f"{ONE} a b c d {TWO}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{other}<div class=post-content><h1>Title</h1>{opening}{middle}{closing}</div>{other}",
+        "{other}<div class=post-content><div><h1>Title</h1></div>{opening}{middle}{closing}</div>{other}",
+        "{other}<div><h1>Title</h1><div>{opening}</div><div>{middle}</div><div>{closing}</div></div>{other}",
+        "{other}<section><h1>Title</h1>{opening}{middle}{closing}</section>{other}",
+        "<body>{other}<div><h1>Title</h1></div><div>{opening}{middle}{closing}</div>{other}</body>",
+        "<body><h1>Title</h1>{opening}{middle}{closing}<footer>{other}</footer></body>",
+    ],
+    ids=range(6),
+)
+def test_uneven_sections_are_kept_without_an_article_tag(layout):
+    long = prose(Random(3), 3000)
+    sections = {"opening": ONE, "middle": long, "closing": TWO}
+    marked_up = {name: f"<section><p>{text}</p><p>Yes.</p></section>" for name, text in sections.items()}
+    page = layout.format(other=f"<div><p>{OTHER}</p><p>About us</p></div>", **marked_up)
+    assert main_text(page).split(long) == [f"Title {ONE} Yes. ", f" Yes. {TWO} Yes."]
+
+
+@pytest.mark.parametrize(
+    "opening", ["<section><h1>Title</h1><p>By<p>us", "<h1>Title</h1><section><p>By<p>us</section><section>"]
+)
+def test_a_title_and_a_conclusion_stay_with_a_long_section(opening):
+    long = prose(Random(3), 3000)
+    page = f"<div>{opening}<p>{long}<p>Yes.</section><section><p>{TWO}<p>End.</section></div><div><p>{OTHER}<p>Top"
+    assert main_text(page).split(long) == ["Title By us ", f" Yes. {TWO} End."]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> A&amp;B  &lt;i&gt;\n un<b>brok</b>en &amp;amp; &#x1F642; 1 < 2<br>next</p><p></p><p>last"
     assert main_text(page) == "A&B <i> unbroken &amp; 🙂 1 < 2 next last"
