@@ -21,10 +21,10 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from alertworth.functions.logic import all_of, any_of, is_true, keys_where, tree_holds
 from alertworth.functions.text import ROUTING_DIGITS, join_names
-from alertworth.functions.times import each_timeframe, in_any_timeframe, shifted
+from alertworth.functions.times import each_timeframe, first_run_knowing, in_any_timeframe, shifted
 from alertworth.operators import operands
 from alertworth.operators.facts import ROUTING_FIELD, field_name
-from alertworth.settings import Settings
+from alertworth.settings import Settings, Timeframe
 from alertworth.sources.tables import collect_definitions
 
 log = logging.getLogger(__name__)
@@ -157,31 +157,55 @@ def replay_alerts(wide: DataFrame, book: AlertBook, settings: Settings, keep: Se
     bounded on the payment's creation time. The names stay in one row so that later joins move each
     payment once per timeframe, however many alerts flag it. `keep` names further fields to carry.
     """
+
+    def framed(payments: DataFrame) -> DataFrame:
+        return payments.select("*", each_timeframe(settings))
+
     in_reach = partial(in_any_timeframe, settings=settings)
     shown = ["timeframe", "payment_id", "alerts", *keep]
-    return _replay(wide, book, each_timeframe(settings), F.lit(settings.today), in_reach, shown)
+    return _replay(wide, book, framed, F.lit(settings.today), in_reach, shown)
 
 
 def replay_on_dates(wide: DataFrame, book: AlertBook, run_dates: Sequence[date], settings: Settings) -> DataFrame:
-    """`replay_alerts` for each `run_date`, on the payments that had been created when it ran."""
-    runs = [replace(settings, as_of=datetime.combine(day, settings.as_of.timetz())) for day in run_dates]
-    frames = [
-        F.struct(
-            F.lit(run.today).alias("today"),
+    """`replay_alerts` for all run dates, each on the payments that had been created when it ran.
+
+    A row holds for every run from the day `since` to before the day `until`. From one day to the next, a payment's
+    alerts can only change when one of its times crosses a bound, so it is judged once per stretch between such days.
+    """
+    first_run, last_run = (datetime.combine(day, settings.as_of.timetz()) for day in (min(run_dates), max(run_dates)))
+    first, last = (replace(settings, as_of=run).today for run in (first_run, last_run))
+    known_from, end = F.col("known_from"), F.date_add(F.lit(last.date()), 1)
+
+    def day_older_than(field: str, age: timedelta) -> Column:
+        in_range = F.col(field).between(shifted(F.lit(first), -age), shifted(F.lit(last), -age))
+        return F.greatest(F.when(in_range, F.date_add(F.to_date(shifted(F.col(field), age)), 1)), known_from)
+
+    def turning_days(frame: Timeframe) -> Column:
+        days = [day_older_than(field, age) for field, age in _turning_ages(book, frame)]
+        return F.struct(
             F.lit(frame.name).alias("timeframe"),
-            F.lit(frame.start(run.today)).alias("lower_bound"),
-            F.lit(frame.end(run.today)).cast("timestamp").alias("upper_bound"),
+            F.lit(frame.from_days).alias("from_days"),
+            F.lit(frame.to_days).cast("int").alias("to_days"),
+            F.sort_array(F.array_distinct(F.array(known_from, *days, end))).alias("turns"),
+        )
+
+    def framed(payments: DataFrame) -> DataFrame:
+        # As columns of their own the days are compiled. Inside the generator they would be interpreted.
+        frames = {f"frame_{no}": turning_days(frame) for no, frame in enumerate(settings.timeframes)}
+        bounds = {"lower_bound": F.date_sub("since", "from_days"), "upper_bound": F.date_sub("since", "to_days")}
+        return (
+            payments.where(~is_true(F.col("p_created_at") > last_run))
+            .withColumn("known_from", first_run_knowing(F.greatest("p_created_at", F.lit(first_run)), settings))
+            .withColumns(frames)
+            .select("*", F.inline(F.array(*frames)))
+            .select("*", F.posexplode(F.array_remove("turns", end)).alias("turn", "since"))
+            .withColumn("until", F.get("turns", F.col("turn") + 1))
+            .withColumns({name: day.cast("timestamp") for name, day in bounds.items()})
         )
-        for run in runs
-        for frame in settings.timeframes
-    ]
-    earliest = min(frame.start(run.today) for run in runs for frame in settings.timeframes)
-    today, shown = F.col("today"), ["timeframe", "payment_id", "alerts"]
-    flagged = _replay(
-        wide, book, F.inline(F.array(*frames)), today, lambda time: time >= earliest, [*shown, "today", "p_created_at"]
-    )
-    known = flagged.where(~is_true(F.col("p_created_at") > shifted(today, settings.as_of - settings.today)))
-    return known.select(F.to_date(today).alias("run_date"), *shown)
+
+    earliest = min(frame.start(first) for frame in settings.timeframes)
+    shown = ["since", "until", "timeframe", "payment_id", "alerts"]
+    return _replay(wide, book, framed, F.col("since").cast("timestamp"), lambda time: time >= earliest, shown)
 
 
 def without_each_leaf(tree: Group | Leaf) -> Iterator[tuple[Leaf, Group | Leaf]]:
@@ -254,15 +278,29 @@ def _bounded(tree: Group | Leaf) -> Group | Leaf:
     return Group("and", (Leaf("p_created_at", _RECENCY, timedelta()), tree))
 
 
+def _turning_ages(book: AlertBook, frame: Timeframe) -> list[tuple[str, timedelta]]:
+    """Each field with each age beyond which some recency test on it gives another answer."""
+    bounds = [timedelta(days=frame.from_days)]
+    if frame.to_days is not None:
+        bounds.append(timedelta(days=frame.to_days, microseconds=-1))
+    ages = set()
+    for leaf in (leaf for tree in book.trees.values() for leaf in _leaves(_bounded(tree))):
+        if leaf.moves_in_replay:
+            ages.update((leaf.field, age) for age in bounds)
+        elif leaf.sql_op == _RECENCY and leaf.operand is not None:
+            ages.add((leaf.field, leaf.operand))
+    return sorted(ages)
+
+
 def _replay(
     wide: DataFrame,
     book: AlertBook,
-    frames: Column,
+    framed: Callable[[DataFrame], DataFrame],
     today: Column,
     in_reach: Callable[[Column], Column],
     shown: Sequence[str],
 ) -> DataFrame:
-    """Run the alerts within the bounds that `frames` generates. `in_reach` holds for every time inside any of them.
+    """Run the alerts within the bounds that `framed` adds. `in_reach` holds for every time inside any of them.
 
     Payments are read in two disjoint parts. Those whose own dates are in reach pass a pure date
     filter and meet all alerts. The rest of history meets only the alerts that put no bound on the
@@ -274,7 +312,7 @@ def _replay(
 
     def flagged(payments: DataFrame, trees: dict[str, Group | Leaf]) -> DataFrame:
         firing = _firing(trees, lambda leaf: in_bounds[leaf.field] if leaf.moves_in_replay else as_written(leaf))
-        return _with_any_alert(payments.select("*", frames), firing).select(*shown)
+        return _with_any_alert(framed(payments), firing).select(*shown)
 
     def could_flag(tree: Group | Leaf) -> Column:
         timeless = [

@@ -6,7 +6,7 @@ operator here therefore reduces it before the shuffle, or orders it in ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertworth.functions.logic import is_true
@@ -29,11 +29,20 @@ def attach_codes(decisions: DataFrame, codes: DataFrame) -> DataFrame:
 
 def earliest_per_entity(coded: DataFrame, *more_keys: str) -> DataFrame:
     """Each entity's least decision by time, then decision, source and subcategory, nulls last."""
-    nulls_last = [part for name in _FIRST_BY for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    earliest = coded.groupBy("entity_id", *more_keys).agg(F.min(F.struct(*nulls_last)).alias("first"))
+    earliest = coded.groupBy("entity_id", *more_keys).agg(_least_decision().alias("first"))
     return earliest.select("entity_id", *more_keys, *[f"first.{name}" for name in _FIRST_BY])
 
 
+def earliest_so_far(coded: DataFrame, day: str) -> DataFrame:
+    """For each entity and each `day` on which it has rows, its earliest decision among the rows up to that day.
+
+    The window function sees one row per entity and day, so the calendar bounds its groups.
+    """
+    so_far = Window.partitionBy("entity_id").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earliest = earliest_per_entity(coded, day).withColumn("first", _least_decision().over(so_far))
+    return earliest.select("entity_id", day, *[f"first.{name}" for name in _FIRST_BY])
+
+
 def mark_incremental(first: DataFrame) -> DataFrame:
     """Add `incremental`: the system approved the entity itself, or handled it for a reason other than fraud."""
     auto_approved = (F.col("source") == "system") & (F.col("decision") == "approve")
@@ -132,3 +141,8 @@ def hourly_counts(decisions: DataFrame) -> DataFrame:
         F.count("*").alias("decisions"),
         F.count_if(micros_between("created_at", "synced_at") > MICROS_PER_HOUR).alias("late_decisions"),
     )
+
+
+def _least_decision() -> Column:
+    nulls_last = [part for name in _FIRST_BY for part in (F.isnull(name).alias(f"no_{name}"), name)]
+    return F.min(F.struct(*nulls_last))

@@ -1,7 +1,8 @@
 """The escalation gate on past run dates, from what each run could know.
 
-The log and the labels are read once for all dates. They are first reduced per payment and the first
-run to know of them, and only those rows are repeated for the later runs.
+The log and the labels are read once for all dates, and reduced per payment and the first run to know
+of them. A payment's rows hold for a stretch of runs, from the day `since` to before the day `until`.
+Only their sums per alert and stretch are repeated for each run date.
 """
 
 from __future__ import annotations
@@ -33,22 +34,30 @@ def scheduled_dates(first: date, last: date) -> list[date]:
 def outcomes_as_known(
     flagged: DataFrame, coded_log: DataFrame, labels: DataFrame, run_dates: Sequence[date], settings: Settings
 ) -> DataFrame:
-    """The flagged rows of each `run_date` that had been let through and labelled by then, with their label totals."""
+    """The flagged rows, once per day that brought labels, with the totals of those labels.
+
+    Each stretch is cut down to the runs that knew the labels and took the payment to have been let through.
+    """
 
     def dated(rows: DataFrame, arrival: str) -> DataFrame:
         known_from = F.greatest(first_run_knowing(F.col(arrival), settings), F.lit(min(run_dates)))
-        return rows.withColumn("known_from", known_from)
-
-    def per_run(rows: DataFrame) -> DataFrame:
-        repeated = rows.withColumn("run_date", F.explode(F.lit(list(run_dates))))
-        return repeated.where(F.col("run_date") >= F.col("known_from"))
-
-    candidates = decisions.earliest_per_entity(dated(coded_log, "synced_at"), "known_from")
-    first = decisions.mark_incremental(decisions.earliest_per_entity(per_run(candidates), "run_date"))
-    let_through = first.where("incremental").select(F.col("entity_id").alias("payment_id"), "run_date")
-    key = ["payment_id", "run_date"]
-    totals = incremental.subtotals(per_run(label_totals(dated(labels, "labeled_at"), "known_from")), *key)
-    return flagged.join(let_through, key).join(totals, key)
+        return rows.withColumn("known_from", known_from).where(F.col("known_from") <= max(run_dates))
+
+    first = decisions.mark_incremental(decisions.earliest_so_far(dated(coded_log, "synced_at"), "known_from"))
+    next_arrival = F.lead("known_from").over(Window.partitionBy("entity_id").orderBy("known_from"))
+    let_through = (
+        first.withColumn("first_until", next_arrival)
+        .where("incremental")
+        .select(F.col("entity_id").alias("payment_id"), F.col("known_from").alias("first_since"), "first_until")
+    )
+    return (
+        flagged.join(let_through, "payment_id")
+        .join(label_totals(dated(labels, "labeled_at"), "known_from"), "payment_id")
+        .withColumn("since", F.greatest("since", "first_since", "known_from"))
+        .withColumn("until", F.least("until", "first_until"))
+        .where(F.col("since") < F.col("until"))
+        .select(*flagged.columns, "label_rows", "fraud_rows", "fraud_tpv")
+    )
 
 
 def gate_results(
@@ -59,7 +68,12 @@ def gate_results(
     jobs = statuses.withColumn("run_date", F.explode(F.lit(list(run_dates)))).withColumn(
         "timeframe", F.explode(F.lit([frame.name for frame in settings.timeframes]))
     )
-    metrics = incremental.fill_with_zeros(jobs, incremental.measure(per_alert(outcomes), keys), keys)
+    per_run = (
+        incremental.subtotals(per_alert(outcomes), "alert_name", "timeframe", "since", "until")
+        .withColumn("run_date", F.explode(F.lit(list(run_dates))))
+        .where((F.col("since") <= F.col("run_date")) & (F.col("run_date") < F.col("until")))
+    )
+    metrics = incremental.fill_with_zeros(jobs, incremental.measure(per_run, keys), keys)
     precise = reports.groupBy("run_date", F.col("alert").alias("alert_name")).agg(
         F.bool_or(is_precise(settings)).alias("qualified")
     )

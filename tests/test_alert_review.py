@@ -1,13 +1,18 @@
 """Hand-worked cases of the jobs that question an alert: its saved SQL, its past, its conditions and its facts."""
 
 import math
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 
+from alertworth.operators import alerts, decisions, gate_history
 from alertworth.plans import history, layout, monitoring, saved_sql, tuning
+from alertworth.plans.shared import Replay
+from alertworth.settings import DEFAULTS, Settings, Timeframe
 from alertworth.sources.run_folder import RunFolder
-from tests.support import alert_nodes, records, rows_of, sheet
+from alertworth.sources.tables import Tables
+from tests.support import alert_nodes, records, rows_of, sheet, utc
 
 
 def let_through(*payments: tuple) -> dict[str, list[dict]]:
@@ -99,6 +104,48 @@ def test_each_past_run_sees_only_what_had_arrived(spark, make_tables, tmp_path):
     assert "Any escalated on 2 of 5 run dates" in (tmp_path / layout.HISTORY_REPORT).read_text()
 
 
+def test_a_payment_is_not_repeated_for_each_past_run(spark, make_tables):
+    any_amount = alert_nodes({"Any": ("and", ("p.amount", ">", 0))})
+    tables = Tables(spark, make_tables(**let_through(("1", 10, "ach", True)), alert_conditions=any_amount))
+    replay, run_dates = Replay(tables, DEFAULTS), gate_history.scheduled_dates(date(2024, 1, 1), date(2024, 4, 30))
+    flagged = alerts.replay_on_dates(replay.wide, replay.book, run_dates, DEFAULTS)
+    coded_log = decisions.attach_codes(tables["decisions"], tables["decision_codes"])
+    outcomes = gate_history.outcomes_as_known(flagged, coded_log, tables["payment_labels"], run_dates, DEFAULTS)
+    assert flagged.count() == 2
+    assert rows_of(outcomes, "timeframe since until label_rows") == [
+        ("last_2w", date(2024, 1, 20), date(2024, 2, 4), 1),
+        ("mature_90_30", date(2024, 2, 19), date(2024, 4, 20), 1),
+    ]
+
+
+def test_stretches_of_past_runs_agree_with_a_replay_on_each_day(spark, make_tables):
+    settings = Settings(recent=Timeframe("recent", "Recent", 2), mature=Timeframe("mature", "Mature", 4, 2))
+    edges = [timedelta(hours=hours, microseconds=micros) for hours in (0, 2, 12) for micros in (-1, 0, 1)]
+    times = [None, *(utc("2024-01-06") + timedelta(days=days) + edge for days in range(11) for edge in edges)]
+    payments = [(str(no), no * 7 % 100, no * 13 % 100, time, times[no * 31 % 100]) for no, time in enumerate(times)]
+    folder = make_tables(
+        payments=records("payment_id org_id delivery_method_id created_at scheduled_at", *payments),
+        organizations=records("org_id reviewed_at", *enumerate(times)),
+        delivery_methods=records("delivery_method_id created_at", *enumerate(reversed(times))),
+        alert_conditions=alert_nodes(
+            {
+                "Either": ("or", ("p.created_at", "LAST_DAYS", 1), ("not", ("p.scheduled_at", "LAST_DAYS", 1))),
+                "New payee": ("and", ("dm.created_at", "LAST_DAYS", 1)),
+                "Reviewed": ("or", ("o.reviewed_at", "LAST_DAYS", 3), ("o.reviewed_at", "LAST_DAYS", None)),
+            }
+        ),
+    )
+    replay = Replay(Tables(spark, folder), settings)
+    run_dates = gate_history.scheduled_dates(date(2024, 1, 11), date(2024, 1, 15))
+    stretches = rows_of(alerts.replay_on_dates(replay.wide, replay.book, run_dates, settings))
+    assert {name for *_, names in stretches for name in names} == {"Either", "New payee", "Reviewed"}
+    for day in run_dates:
+        run = replace(settings, as_of=utc(f"{day} 02:00"))
+        known = replay.wide.where(replay.wide.p_created_at.isNull() | (replay.wide.p_created_at <= run.as_of))
+        on_that_day = sorted(tuple(hit) for since, until, *hit in stretches if since <= day < until)
+        assert on_that_day == rows_of(alerts.replay_alerts(known, replay.book, run))
+
+
 def test_leaving_out_a_condition_also_drops_the_group_it_empties(spark, make_tables):
     not_card = ("not", ("or", ("p.delivery_type", "=", "card")))
     small = [(f"3{number}", 5, "ach", False) for number in range(19)]
