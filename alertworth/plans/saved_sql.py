saved_sql_replay: run both timeframes of a saved query in one action

Symptom: Each saved query ran once per timeframe in separate actions, so scans, shuffles and broadcasts that do not depend on the bounds were done twice.
Evidence: At ten times sf0.1 the job read 40,709,774 rows in 116 scans and 253 stages and wrote 136 MB of shuffle; delivery_methods was scanned 18 times, organizations 10 times.
Fix: A query's two timeframes are stored by one action, in which Spark reuses the common parts. The texts still run as written, eight jobs at a time, each in tasks of its own. If the action fails, each timeframe runs alone, so an error stays with its timeframe.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1587 -> 848 s, shuffle 1.25 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.93 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5287 -> 2726 s, shuffle 9.45 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 39.73 -> 35.65 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1712 -> 827 s, shuffle 1.21 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 5.89 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from datetime import datetime, timezone
 from functools import partial
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from alertworth.functions.text import file_label
 from alertworth.functions.times import each_timeframe
 from alertworth.operators import alerts, comparison, incremental, queue, reporting
+from alertworth.operators.joins import stack
 from alertworth.plans import layout, stages
 from alertworth.plans.run import Run
 from alertworth.plans.shared import Hits, Replay
@@ -37,6 +39,9 @@ log = logging.getLogger(__name__)
 # What `:end_at` is for a timeframe without an upper bound.
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
 
+# Each runs its two timeframes side by side, so the cluster holds the broadcasts of eight jobs at most.
+_QUERIES_AT_ONCE = 4
+
 _BOUNDS = ("start_at", "end_at")
 _HITS = "job string, payment_id string, hits bigint"
 _JOB_STATES = "job string, url string, timeframe string, name string, failed boolean, error string"
@@ -144,28 +149,31 @@ def list_jobs(saved_queries: DataFrame, settings: Settings) -> DataFrame:
 def run_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Run the jobs side by side. Returns whether each `failed`, and its `hits` per payment.
 
-    Each job stores its hits in an action of its own, so an error that only shows on the data fails
-    just that job. A fault of the storage or the cluster is raised instead, as zeros would pass for a
+    Each saved query stores its hits in an action of its own, so an error that only shows on the data
+    disturbs no other. A fault of the storage or the cluster is raised instead, as zeros would pass for a
     result. The queries see the tables as views of a separate session.
     """
     spark, scratch = tables.spark, temporary_folder(tables.spark, "hits")
     listed = collect_definitions(jobs.withColumns({bound: F.col(bound).cast("string") for bound in _BOUNDS}))
     sandbox = sibling_session(spark)
+    # Otherwise one task would work on a partition of each timeframe, and need the memory for both.
+    sandbox.conf.set("spark.sql.unionOutputPartitioning", "false")
     for name in INPUT_SCHEMAS:
         try:
             tables.expose_to(sandbox, name)
         except InputError:
             log.info("Table %s is not available to saved queries", name)
 
-    errors = concurrently(
-        spark, [partial(_run_job, sandbox, job, f"{scratch}/hits-{job.job}", settings) for job in listed]
-    )
-    states = [
-        (job.job, job.url, job.timeframe, job.name, error is not None, error) for job, error in zip(listed, errors)
-    ]
-    stored = [f"{scratch}/hits-{job.job}" for job, error in zip(listed, errors) if error is None]
+    jobs_of = defaultdict(list)
+    for job in listed:
+        jobs_of[job.url].append(job)
+    queries = [partial(_run_query, sandbox, own_jobs, scratch, settings) for own_jobs in jobs_of.values()]
+    outcomes = [outcome for query in concurrently(spark, queries, _QUERIES_AT_ONCE) for outcome in query]
+
+    states = [(job.job, job.url, job.timeframe, job.name, error is not None, error) for job, _, error in outcomes]
+    stored = [path for _, path, error in outcomes if error is None]
     log.info("%d saved query jobs succeeded and %d failed", len(stored), len(listed) - len(stored))
-    hits = spark.read.schema(_HITS).parquet(*stored) if stored else small_table(spark, [], _HITS)
+    hits = spark.read.schema(_HITS).parquet(*sorted(set(stored))) if stored else small_table(spark, [], _HITS)
     return small_table(spark, states, _JOB_STATES), hits
 
 
@@ -174,15 +182,32 @@ def _queries_of(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("url", "sql_text").agg(F.min("alert_name").alias("name"))
 
 
+def _run_query(
+    sandbox: SparkSession, jobs: list[Row], scratch: str, settings: Settings
+) -> list[tuple[Row, str, str | None]]:
+    """Store the hits of one url's jobs. Returns each job with the folder of its hits and its error, if any.
+
+    In one action, the timeframes share every scan, shuffle and broadcast that does not depend on their bounds.
+    If that action fails, each job runs alone, since the error may lie in the data of just one timeframe.
+    So do the jobs of a url that has no text or is listed twice.
+    """
+    if len(jobs) == len(settings.timeframes) and jobs[0].sql_text is not None:
+        path = f"{scratch}/query-{jobs[0].job}"
+        try:
+            stack(*[_hits_of(sandbox, job, settings) for job in jobs]).write.parquet(path)
+            return [(job, path, None) for job in jobs]
+        except (PySparkException, Py4JJavaError):
+            log.info("Saved query %r failed as a whole, so each timeframe runs alone", jobs[0].name)
+    paths = [f"{scratch}/hits-{job.job}" for job in jobs]
+    return [(job, path, _run_job(sandbox, job, path, settings)) for job, path in zip(jobs, paths)]
+
+
 def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) -> str | None:
     """Store the job's hits, or return why that was not possible."""
     if job.sql_text is None:
         return "the saved query has no text"
-    parameters = {"today": settings.today, **{bound: as_utc(datetime.fromisoformat(job[bound])) for bound in _BOUNDS}}
     try:
-        payments = _as_subquery(sandbox, job.sql_text, parameters)
-        hits = payments.groupBy("payment_id").agg(F.count("*").alias("hits"))
-        hits.withColumn("job", F.lit(job.job)).write.parquet(path)
+        _hits_of(sandbox, job, settings).write.parquet(path)
     except (PySparkException, Py4JJavaError) as failure:
         cause = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
         if isinstance(failure, Py4JJavaError) and _CLUSTER_FAULT.search(cause):
@@ -193,6 +218,13 @@ def _run_job(sandbox: SparkSession, job: Row, path: str, settings: Settings) ->
     return None
 
 
+def _hits_of(sandbox: SparkSession, job: Row, settings: Settings) -> DataFrame:
+    """The job's `hits` per payment. Counting right on top of the text lets Spark drop its ORDER BY."""
+    parameters = {"today": settings.today, **{bound: as_utc(datetime.fromisoformat(job[bound])) for bound in _BOUNDS}}
+    payments = _as_subquery(sandbox, job.sql_text, parameters)
+    return payments.groupBy("payment_id").count().toDF("payment_id", "hits").withColumn("job", F.lit(job.job))
+
+
 def _as_subquery(sandbox: SparkSession, text: str, parameters: dict) -> DataFrame:
     """The text's payment ids. As a subquery it cannot be a command: a DROP or an INSERT does not parse."""
 

@@ -2,11 +2,23 @@ import json
 import logging
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from alertworth.plans.saved_sql import saved_sql_replay
+from alertworth.sources.tables import Tables
 from tests.support import input_rows, records, rows_of, sql_over
 
 BOUNDS = {"last_2w": ("2024-01-17", "9999-12-31"), "mature_90_30": ("2023-11-02", "2024-01-01")}
 UNRUNNABLE = ("Midnight Batch", "Old Blocklist", "Round Thousands", "Shared Handset")
+IN_BOUNDS = "created_at BETWEEN :start_at AND :end_at"
+
+# A recent and a mature payment by one payer, both let through and both fraud.
+TWO_FRAUDS = {
+    "payments": records("payment_id org_id created_at", ("1", 7, "2024-01-20"), ("2", 7, "2023-12-01")),
+    "decisions": records("entity_id source decision", ("1", "system", "approve"), ("2", "system", "approve")),
+    "payment_labels": records("payment_id amount is_fraud", ("1", 10, True), ("2", 200, True)),
+}
 
 METRICS = """
     SELECT count(*) AS load, count(*) FILTER (is_fraud) AS fraud,
@@ -62,3 +74,57 @@ def test_failures_stay_with_their_job_and_commands_never_run(spark, make_tables,
     assert "5 saved query jobs succeeded and 5 failed" in caplog.text
     assert not (tmp_path / "planted").exists()
     assert not spark.catalog.tableExists("payments")
+
+
+@pytest.mark.parametrize(
+    ("text", "volumes"),
+    [
+        ("SELECT payment_id FROM payments ORDER BY created_at", [210.0, 210.0]),
+        (
+            f"""SELECT payment_id FROM (
+                SELECT *, lag(created_at) OVER (PARTITION BY org_id ORDER BY created_at) AS before_at FROM payments)
+            WHERE {IN_BOUNDS} AND before_at IS NULL""",
+            [0.0, 200.0],
+        ),
+    ],
+    ids=["without bounds", "window over all history"],
+)
+def test_what_does_not_depend_on_the_bounds_is_read_once(spark, make_tables, text, volumes):
+    folder = make_tables(**TWO_FRAUDS, saved_queries=records("url name sql_text", ("u", "Alert", text)))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(payment_id):
+        rows_read.add(1)
+        return True
+
+    tables = Tables(spark, folder, payments=Tables(spark, folder)["payments"].where(counted("payment_id")))
+    assert rows_of(saved_sql_replay(spark, tables), "timeframe fraud_tpv") == list(zip(BOUNDS, volumes))
+    assert rows_read.value == 2
+
+
+def test_odd_saved_queries_keep_their_own_rows(spark, make_tables):
+    bounded = f"SELECT payment_id FROM payments WHERE {IN_BOUNDS}"
+    saved_queries = records(
+        "url name sql_text",
+        ("listed twice", "first", bounded),
+        ("listed twice", "second", f"{bounded} UNION ALL {bounded}"),
+        (None, "no url", bounded),
+        ("a", "no text", None),
+        ("b", "no rows", f"{bounded} AND amount < 0"),
+        ("c", "null ids", f"{bounded} UNION ALL SELECT NULL"),
+    )
+    results = saved_sql_replay(spark, make_tables(**TWO_FRAUDS, saved_queries=saved_queries))
+    volumes = {
+        "first": (10, 200),
+        "no rows": (0, 0),
+        "no text": (0, 0),
+        "no url": (10, 200),
+        "null ids": (10, 200),
+        "second": (20, 400),
+    }
+    assert rows_of(results, "name timeframe fraud_tpv failed") == [
+        (name, timeframe, volume, name == "no text")
+        for name, per_timeframe in volumes.items()
+        for timeframe, volume in zip(BOUNDS, per_timeframe)
+    ]
