@@ -118,17 +118,25 @@ def flagging_sides(by_sql: DataFrame, by_tree: DataFrame, labels: DataFrame) ->
     return flag_fraud(hits.dropna().groupBy(*key).agg(side.alias("side")), labels)
 
 
-def agreement(jobs: DataFrame, sides: DataFrame) -> DataFrame:
-    """Add to each alert and timeframe its counts by side and a `status`. One with an `obstacle` has that instead."""
+def agreement(jobs: DataFrame, disagreements: DataFrame, sql_hits: DataFrame) -> DataFrame:
+    """Add to each alert and timeframe its counts by side and a `status`. One with an `obstacle` has that instead.
+
+    `sql_hits` has each payment once per `job`. Those that are not among the `disagreements` are flagged by both sides.
+    """
     keys, side, is_fraud = ["alert_name", "timeframe"], F.col("side"), F.col("is_fraud")
     counted = {
-        "matched_both": side == "both",
         "sql_only": side == "sql",
         "tree_only": side == "tree",
         "sql_only_fraud": (side == "sql") & is_fraud,
         "tree_only_fraud": (side == "tree") & is_fraud,
     }
-    counts = sides.groupBy(*keys).agg(*[F.count_if(holds).alias(name) for name, holds in counted.items()])
+    counts = disagreements.groupBy(*keys).agg(*[F.count_if(holds).alias(name) for name, holds in counted.items()])
+    sql_counts = sql_hits.groupBy("job").agg(F.count("payment_id").alias("sql_payments"))
     verdict = F.when(F.col("sql_only") + F.col("tree_only") > 0, "differs").otherwise("agrees")
-    shown = {name: F.when(F.isnull("obstacle"), or_zero(name)) for name in counted}
-    return jobs.join(counts, keys, "left").withColumns({"status": F.coalesce("obstacle", verdict), **shown})
+    shown = {name: F.when(F.isnull("obstacle"), or_zero(name)) for name in ("matched_both", *counted)}
+    return (
+        jobs.join(counts, keys, "left")
+        .join(sql_counts, "job", "left")
+        .withColumn("matched_both", F.col("sql_payments") - or_zero("sql_only"))
+        .withColumns({"status": F.coalesce("obstacle", verdict), **shown})
+    )

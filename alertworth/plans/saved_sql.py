@@ -121,10 +121,10 @@ def saved_sql_agreement(
     jobs = written(jobs.select(*keys, "job", obstacle.alias("obstacle"), reason.alias("reason")))
 
     by_sql, by_tree = hits.join(jobs, "job"), alerts.per_alert(replay.flagged())
-    sides = written(comparison.flagging_sides(by_sql, by_tree, tables["payment_labels"]))
+    sides = comparison.flagging_sides(by_sql, by_tree, tables["payment_labels"])
     disagreements = sides.where(F.col("side") != "both").join(jobs.where(F.isnull("obstacle")), keys, "left_semi")
     folder.write(layout.DISAGREEMENTS, disagreements)
-    folder.write(layout.AGREEMENT, comparison.agreement(jobs, sides))
+    folder.write(layout.AGREEMENT, comparison.agreement(jobs, folder.read(layout.DISAGREEMENTS), hits))
     return folder.read(layout.AGREEMENT).drop("reason")
 
 

@@ -3,7 +3,10 @@
 import math
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from alertworth.operators import alerts, decisions, gate_history
@@ -11,6 +14,7 @@ from alertworth.plans import history, layout, monitoring, saved_sql, tuning
 from alertworth.plans.shared import Replay
 from alertworth.settings import DEFAULTS, Settings, Timeframe
 from alertworth.sources.run_folder import RunFolder
+from alertworth.sources.scratch import shared_folder
 from alertworth.sources.tables import Tables
 from tests.support import alert_nodes, records, rows_of, sheet, utc
 
@@ -76,6 +80,34 @@ def test_sql_and_conditions_are_compared_payment_by_payment(spark, make_tables,
     assert rows_of(stored, "alert_name payment_id side") == [("Drifted", "2", "tree"), ("Drifted", "3", "sql")]
 
 
+def test_payments_that_both_sides_flag_are_counted_but_not_stored(spark, make_tables, tmp_path):
+    large, every = ("and", ("p.amount", ">", 100)), ("and", ("p.amount", ">", 0))
+    over_100 = f"{IN_BOUNDS} AND amount > 100"
+    tables = make_tables(
+        **THREE,
+        review_sheet=sheet(
+            "payment_id alert_codes added_at alert_url",
+            ("1", "Same, Wider", "2024-01-30", "u/Same"),
+            ("1", "Nulls", "2024-01-30", None),
+        ),
+        alert_conditions=alert_nodes({"Same": large, "Wider": every, "Nulls": large}),
+        saved_queries=saved(
+            Same=f"{over_100} UNION ALL {over_100} UNION ALL SELECT NULL", Nulls="SELECT NULL AS payment_id"
+        ),
+    )
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(scratch.rglob("*.parquet"))
+    results = rows_of(saved_sql.saved_sql_agreement(spark, tables, str(tmp_path)))
+    assert results[::2] == [
+        ("Nulls", "last_2w", "differs", 0, 0, 2, 0, 1),
+        ("Same", "last_2w", "agrees", 2, 0, 0, 0, 0),
+        ("Wider", "last_2w", "differs", 2, 0, 1, 0, 0),
+    ]
+    assert {row[2:] for row in results[1::2]} == {("agrees", 0, 0, 0, 0, 0)}
+    files = {*scratch.rglob("*.parquet"), *tmp_path.rglob("*.parquet")} - earlier
+    assert [row["side"] for file in files for row in pq.read_table(file).to_pylist() if "side" in row] == ["tree"] * 3
+
+
 def test_each_past_run_sees_only_what_had_arrived(spark, make_tables, tmp_path):
     tables = make_tables(
         alert_conditions=alert_nodes({"Any": ("and", ("p.amount", ">", 0))}),
