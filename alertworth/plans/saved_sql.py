@@ -88,7 +88,7 @@ def saved_sql_escalation(
     folder.write(layout.SAVED_SQL_VALUE, gated.withColumns(verdicts))
 
     stored, no_rules = folder.read(layout.SAVED_SQL_VALUE), folder.empty(layout.RULE_CANDIDATES)
-    records = reporting.recommendations(folder.read(layout.PRECISION), stored, chosen, no_rules, settings)
+    records = written(reporting.recommendations(folder.read(layout.PRECISION), stored, chosen, no_rules, settings))
     sections = reporting.report_sections(records, settings).orderBy("alert_name", "position")
     stages.write_markdown(folder, layout.SAVED_SQL_REPORT, stages.bodies(sections), settings)
     return stored

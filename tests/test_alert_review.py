@@ -4,19 +4,20 @@ import math
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from alertworth.operators import alerts, decisions, gate_history
-from alertworth.plans import history, layout, monitoring, saved_sql, tuning
+from alertworth.plans import history, layout, monitoring, saved_sql, stages, tuning
 from alertworth.plans.shared import Replay
 from alertworth.settings import DEFAULTS, Settings, Timeframe
 from alertworth.sources.run_folder import RunFolder
 from alertworth.sources.scratch import shared_folder
 from alertworth.sources.tables import Tables
-from tests.support import alert_nodes, records, rows_of, sheet, utc
+from tests.support import alert_nodes, executed_plan, records, rows_of, sheet, utc
 
 
 def let_through(*payments: tuple) -> dict[str, list[dict]]:
@@ -59,6 +60,25 @@ def test_an_alert_without_conditions_escalates_by_its_sql(spark, make_tables, tm
     assert "amount > 100" in report and "| 1w | 1 | 1 | 100.0% |" in report and "Typo" not in report
 
 
+@pytest.mark.parametrize(
+    ("text", "reported"), [(IN_BOUNDS, "Recommended alert: Any"), (None, "No alert met the escalation threshold")]
+)
+def test_the_escalation_report_does_not_join_its_records_again(
+    spark, make_tables, tmp_path, monkeypatch, text, reported
+):
+    tables = make_tables(
+        **THREE,
+        review_sheet=sheet("payment_id alert_codes added_at reviewed", ("1", "Any", "2024-01-30", "Yes")),
+        saved_queries=saved(Any=text),
+    )
+    bodies = Mock(wraps=stages.bodies)
+    monkeypatch.setattr(stages, "bodies", bodies)
+    saved_sql.saved_sql_escalation(spark, tables, str(tmp_path))
+    assert reported in (tmp_path / layout.SAVED_SQL_REPORT).read_text()
+    (sections,) = bodies.call_args.args
+    assert "Join" not in executed_plan(sections)
+
+
 def test_sql_and_conditions_are_compared_payment_by_payment(spark, make_tables, tmp_path):
     large, broken = ("and", ("p.amount", ">", 100)), ("and", ("p.gone", "=", 1))
     ach = f"{IN_BOUNDS} AND delivery_type = 'ach'"
